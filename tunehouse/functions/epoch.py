@@ -1,4 +1,4 @@
-"""UTC calendar values of epoch milliseconds, independent of the session's time zone.
+"""UTC calendar values of epoch milliseconds, as SQL expressions that ignore the session's time zone.
 
 Milliseconds are cut toward zero to whole seconds. A value outside the years 1 to 9999 has no time and gives null.
 Each function takes the name of a bigint column, or a SQL expression of that type.
@@ -6,53 +6,61 @@ Each function takes the name of a bigint column, or a SQL expression of that typ
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SECOND_MS = 1000
-HOUR_MS = 3600 * SECOND_MS
+MINUTE_MS = 60 * SECOND_MS
+HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+HOURS_PER_WEEK = 7 * 24
 
 # The least and the greatest value whose whole second lies in the years 1 to 9999.
 EARLIEST_MS = -62_135_596_800_999
 LATEST_MS = 253_402_300_799_999
 
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
-def has_time(millis: str) -> Column:
-    return F.expr(_in_range(millis))
 
+def has_time(millis: str) -> str:
+    return f"(({millis}) >= {EARLIEST_MS} and ({millis}) <= {LATEST_MS})"
 
-def epoch_second(millis: str) -> Column:
-    return F.expr(_second(millis))
 
+def epoch_second(millis: str) -> str:
+    return f"if({has_time(millis)}, ({millis}) div {SECOND_MS}, null)"
 
-def utc_time(millis: str) -> Column:
-    """The time as a timestamp without zone."""
-    return F.expr(_time(millis))
 
+def epoch_hour(millis: str) -> str:
+    """The number of the clock hour, counted from the epoch."""
+    return f"floor({epoch_second(millis)} / 3600)"
 
-def utc_date(millis: str) -> Column:
-    return F.expr(_date(millis))
 
+def time_of_second(second: str) -> str:
+    return f"({_EPOCH} + ({second}) * interval 1 second)"
 
-def utc_hour(millis: str) -> Column:
-    """The hour of the day, 0 to 23."""
-    return F.expr(f"cast(hour({_time(millis)}) as smallint)")
+
+def time_of_hour(hour: str) -> str:
+    return f"({_EPOCH} + ({hour}) * interval 1 hour)"
 
 
-def hour_start(millis: str) -> Column:
-    """The start of the clock hour, as a timestamp without zone."""
-    second = _second(millis)
-    return F.expr(_after_epoch(f"{second} - pmod({second}, 3600)"))
+def utc_time(millis: str) -> str:
+    """The time as a timestamp without zone."""
+    return time_of_second(epoch_second(millis))
+
+
+def utc_date(millis: str) -> str:
+    return f"date_from_unix_date(cast(floor({epoch_second(millis)} / 86400) as int))"
+
+
+def utc_hour(millis: str) -> str:
+    """The hour of the day, 0 to 23."""
+    return f"cast(pmod({epoch_hour(millis)}, 24) as smallint)"
 
 
-def week_start(millis: str) -> Column:
+def week_start(millis: str) -> str:
     """The Monday on or before the date."""
-    return F.expr(f"trunc({_date(millis)}, 'week')")
+    return f"trunc({utc_date(millis)}, 'week')"
 
 
-def calendar_fields(time: str) -> dict[str, Column]:
-    """The time dimension's attributes of a timestamp column.
+def calendar_fields(time: str) -> list[str]:
+    """The time dimension's attributes of a timestamp column, each under its name.
 
     The week is the ISO week but the year is the calendar year, so 2024-12-30 is in week 1 of 2024. The weekday runs
     from 0 (Sunday) to 6 (Saturday).
@@ -65,24 +73,4 @@ def calendar_fields(time: str) -> dict[str, Column]:
         "year": f"year({time})",
         "weekday": f"dayofweek({time}) - 1",
     }
-    return {name: F.expr(f"cast({sql} as smallint)") for name, sql in fields.items()}
-
-
-def _in_range(millis: str) -> str:
-    return f"(({millis}) >= {EARLIEST_MS} and ({millis}) <= {LATEST_MS})"
-
-
-def _second(millis: str) -> str:
-    return f"if({_in_range(millis)}, ({millis}) div {SECOND_MS}, null)"
-
-
-def _after_epoch(seconds: str) -> str:
-    return f"timestamp_ntz'1970-01-01 00:00:00' + ({seconds}) * interval 1 second"
-
-
-def _time(millis: str) -> str:
-    return _after_epoch(_second(millis))
-
-
-def _date(millis: str) -> str:
-    return f"cast({_time(millis)} as date)"
+    return [f"cast({sql} as smallint) as {name}" for name, sql in fields.items()]

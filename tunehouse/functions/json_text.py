@@ -1,63 +1,90 @@
-"""Strict reading of JSON objects with `from_json`.
+"""Strict reading of JSON objects inside the JVM.
 
 On its own `from_json` ignores whatever follows the first value, respells numbers (1.50 becomes 1.5) and gives the same
 text for an object as for a string that looks like one. A load must tell these apart, so the text is prepared first:
 
 - Every scalar member becomes a string. Strings gain a leading colon; numbers and booleans stay as spelled.
-- The text is wrapped in an array that ends in a sentinel, so that anything after the object is a syntax error.
+- The text is put in an array between two sentinels, so that anything beside the object shows.
 
-A value is then a *token*: null, ':text' for a string, or the JSON source of a number, boolean, object or array.
+A value is then a *token*: '' for null, ':text' for a string, or the JSON source of a number, boolean, object or array.
+
+Most records come from one serializer and have the same keys in the same order. One pattern recognizes that usual
+layout and yields the same tokens several times faster, so only the other records are parsed in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import re
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunehouse.functions.sql_text import array_literal, let, literal, mapped
+
 _SPACE = r"[ \t\r\n]*+"
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _BARE_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false"
 
+# A string whose only escapes are quotes. It cannot hold a control character, so one of those can separate tokens.
+_SIMPLE_CHARACTERS = r"[\]-\x{10ffff}#-\[ !]*+"
+_SIMPLE_BODY = rf'{_SIMPLE_CHARACTERS}(?:\\"{_SIMPLE_CHARACTERS})*+'
+_SEPARATOR = "\x1f"
+
 # Everything up to the next scalar member, then that member. \G makes each match start where the last one ended, so a
 # match never begins inside a string.
 _NEXT_SCALAR = (
     rf'(?s)\G((?:"{_STRING_BODY}"|[^":]|:(?={_SPACE}[{{\[n]))*+)'
     rf'(?:(:){_SPACE}"({_STRING_BODY})"|:{_SPACE}({_BARE_SCALAR}))'
 )
-_AS_TOKEN = '$1:"$2$3$4"'
 
-_WRAPPER_SCHEMA = "`wrapped values` array<map<string,string>>, unreadable string"
-_STRICT = {"columnNameOfCorruptRecord": "unreadable", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The text cannot forge the sentinel: any string value of its own has gained a colon.
+_SENTINEL = '{"edge":"edge"}'
+_WRAPPER = "wrapped array<map<string,string>>, unreadable string"
+_STRICT = "map('columnNameOfCorruptRecord', 'unreadable', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # A brace, or a stretch between braces with its strings skipped whole. A string that never ends takes the rest.
 _BRACE_OR_STRETCH = rf'(?s)[{{}}]|(?:"{_STRING_BODY}"?|[^"{{}}])++'
 
 
-def with_members(rows: DataFrame, text: str) -> DataFrame:
-    """Add the top-level `json_keys` and `json_tokens` of the column `text`, null unless it is exactly one object.
+def with_tokens(
+    rows: DataFrame, text: str, keys: Sequence[str], spellings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add `tokens`, the values of the top-level `keys` in that order; null unless `text` is exactly one object.
 
-    Both arrays run from the last member to the first, so the first hit of a search is the occurrence that counts.
+    Keys match in any case or, given `spellings`, only as it maps them. The last match wins and a missing key gives ''.
+    `keys` should be in the order in which most records have them.
     """
-    parsed = rows.withColumn("_parsed", _parse(F.col(text)))
-    members = parsed.withColumn("_members", _only_object(F.col("_parsed")))
-    # A generator keeps later filters from being pushed below it, where each would parse the text again.
-    return members.select(
-        *rows.columns,
-        F.expr(
-            "inline(array(struct("
-            "reverse(map_keys(_members)) as json_keys, reverse(map_values(_members)) as json_tokens)))"
-        ),
+    if spellings is None:
+        resolved, wanted = "lower(key)", [key.lower() for key in keys]
+    else:
+        resolved, wanted = mapped("key", spellings), keys
+    found = "coalesce(element_at(map_values(members), -cast(nullif(array_position(names, name), 0) as int)), '')"
+    picked = let(
+        "names",
+        f"reverse(transform(map_keys(members), key -> {resolved}))",
+        f"transform({array_literal(wanted)}, name -> {found})",
     )
+    parsed = let("members", _members(text), f"if(members is null, null, {picked})")
+    return _with_usual(rows, text, keys).selectExpr(*rows.columns, f"coalesce(usual, {parsed}) as tokens")
+
 
+def with_members(rows: DataFrame, text: str, usual_keys: Sequence[str]) -> DataFrame:
+    """Add `members`, a struct of all top-level `keys` and their `tokens` as written, repeats included.
 
-def token_for(keys: str, key: str) -> str:
-    """SQL for the token of the last member whose entry in the array `keys` is `key`; null if there is none."""
-    return f"get(json_tokens, cast(array_position({keys}, '{key}') as int) - 1)"
+    Both arrays are null unless `text` is exactly one object.
+    """
+    tokens = "transform(map_values(members), token -> coalesce(token, ''))"
+    parsed = let("members", _members(text), f"struct(map_keys(members) as keys, {tokens} as tokens)")
+    usual = f"struct({array_literal(usual_keys)} as keys, usual as tokens)"
+    members = f"if(usual is null, {parsed}, {usual}) as members"
+    return _with_usual(rows, text, usual_keys).selectExpr(*rows.columns, members)
 
 
 def token_text(token: str) -> str:
-    """SQL for a token's text: a string's content, or any other value as spelled."""
-    return f"if(startswith({token}, ':'), substring({token}, 2), {token})"
+    """SQL for a token's text: a string's content, any other value as spelled, or null."""
+    return f"if(startswith({token}, ':'), substring({token}, 2), if({token} = '', null, {token}))"
 
 
 def is_nested(token: str) -> str:
@@ -66,52 +93,54 @@ def is_nested(token: str) -> str:
 
 
 def token_type(token: str) -> str:
-    """SQL for the name of a token's JSON type."""
+    """SQL for the name of a token's JSON type, which its first character decides."""
     return f"""case
-        when {token} is null then 'null'
+        when {token} = '' then 'null'
         when startswith({token}, ':') then 'string'
         when startswith({token}, '{{') then 'object'
         when startswith({token}, '[') then 'array'
-        when {token} in ('true', 'false') then 'boolean'
+        when startswith({token}, 't') or startswith({token}, 'f') then 'boolean'
         else 'number'
     end"""
 
 
-def leading_objects(text: Column) -> Column:
-    """How a text begins, as a struct: the number of valid `objects` in a row, and whether anything is `leftover`."""
-
-    def state(objects: Column, depth: Column, pending: Column, stopped: Column) -> Column:
-        return F.struct(
-            objects.alias("objects"), depth.alias("depth"), pending.alias("pending"), stopped.alias("stopped")
-        )
-
-    def take(seen: Column, piece: Column) -> Column:
-        pending = F.concat(seen.pending, piece)
-        depth = seen.depth + (piece == "{").cast("int") - (piece == "}").cast("int")
-        is_object = _only_object(_parse(pending)).isNotNull()
-        return (
-            F.when(seen.stopped, seen)
-            .when((piece != "}") | (depth > 0), state(seen.objects, depth, pending, F.lit(False)))
-            .when(is_object, state(seen.objects + 1, F.lit(0), F.lit(""), F.lit(False)))
-            .otherwise(state(seen.objects, depth, pending, F.lit(True)))
-        )
-
-    return F.aggregate(
-        F.regexp_extract_all(text, F.lit(_BRACE_OR_STRETCH), 0),
-        state(F.lit(0), F.lit(0), F.lit(""), F.lit(False)),
-        take,
-        lambda seen: F.struct(seen.objects.alias("objects"), (~seen.pending.rlike(rf"\A{_SPACE}\z")).alias("leftover")),
-    )
-
-
-def _parse(text: Column) -> Column:
-    tokens = F.regexp_replace(text, _NEXT_SCALAR, _AS_TOKEN)
-    wrapped = F.concat(F.lit('{"wrapped values":['), tokens, F.lit(',{"end":"end"}]}'))
-    return F.from_json(wrapped, _WRAPPER_SCHEMA, _STRICT)
-
-
-def _only_object(parsed: Column) -> Column:
-    # The text cannot forge the sentinel: any string of its own has gained a colon.
-    values = parsed["wrapped values"]
-    complete = parsed["unreadable"].isNull() & (F.get(values, 1)["end"] == "end")
-    return F.when(complete, F.get(values, 0))
+def leading_objects(text: str) -> str:
+    """SQL for how a text begins: a struct of the valid `objects` in a row, and whether anything is `leftover`."""
+
+    def state(objects: str, depth: str, pending: str, stopped: str) -> str:
+        return f"struct({objects} as objects, {depth} as depth, {pending} as pending, {stopped} as stopped)"
+
+    pending = "concat(seen.pending, piece)"
+    depth = "seen.depth + cast(piece = '{' as int) - cast(piece = '}' as int)"
+    return f"""aggregate(
+        regexp_extract_all({text}, {literal(_BRACE_OR_STRETCH)}, 0),
+        {state("0", "0", "''", "false")},
+        (seen, piece) -> case
+            when seen.stopped then seen
+            when piece != '}}' or seen.depth > 1 then {state("seen.objects", depth, pending, "false")}
+            when {_members(pending)} is not null then {state("seen.objects + 1", "0", "''", "false")}
+            else {state("seen.objects", "0", pending, "true")}
+        end,
+        seen -> struct(seen.objects as objects, seen.pending not rlike {literal(rf"\A{_SPACE}\z")} as leftover)
+    )"""
+
+
+def _members(text: str) -> str:
+    """SQL for the members in written order as a map, which may repeat keys; null unless `text` is one object."""
+    tokenized = f"""regexp_replace({text}, {literal(_NEXT_SCALAR)}, '$1:"$2$3$4"')"""
+    wrapped = f"""concat('{{"wrapped":[{_SENTINEL},', {tokenized}, ',{_SENTINEL}]}}')"""
+    intact = "parsed.unreadable is null and get(parsed.wrapped, 0).edge = 'edge' and get(parsed.wrapped, 2).edge = 'edge'"
+    return let("parsed", f"from_json({wrapped}, '{_WRAPPER}', {_STRICT})", f"if({intact}, parsed.wrapped[1], null)")
+
+
+def _with_usual(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Add `usual`: the tokens of an object of just these keys, in this order, with simple values; otherwise null."""
+    value = f'(?:(:){_SPACE}"({_SIMPLE_BODY})"|:{_SPACE}(?:null|({_BARE_SCALAR})))'
+    layout = f",{_SPACE}".join(re.escape(json.dumps(key)) + value for key in keys)
+    # Any other text matches the last alternative, and then the closing brace is missing from the replacement.
+    pattern = rf"(?s)\A(?:\{{{_SPACE}{layout}{_SPACE}(?=\}}{_SPACE}\z)(\}}).*+|.*+)"
+    groups = [f"${3 * i + 1}${3 * i + 2}${3 * i + 3}" for i in range(len(keys))] + [f"${3 * len(keys) + 1}"]
+    joined = f"regexp_replace({text}, {literal(pattern)}, {literal(_SEPARATOR.join(groups))})"
+    parts = f"""split(replace({joined}, '\\\\"', '"'), '{_SEPARATOR}')"""
+    usual = let("parts", parts, f"if(parts[{len(keys)}] = '}}', slice(parts, 1, {len(keys)}), null)")
+    return rows.withColumn("usual", F.expr(usual))

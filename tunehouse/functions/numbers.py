@@ -6,7 +6,9 @@ Spark's casts round to the nearest value, and a detour through double loses digi
 
 from __future__ import annotations
 
-_PLAIN = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+NOT_A_NUMBER = "?"
+
+_PLAIN = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _ANY_NOTATION = r"\A(?:\+|(-))?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
 
 # More digits than any column holds: moving the point further than this beyond the written digits changes no outcome.
@@ -14,16 +16,21 @@ _SPARE_DIGITS = 40
 
 
 def plain_notation(text: str) -> str:
-    """A number of any size as digits with an optional point and no exponent; null if `text` is not a number."""
-    sign, whole, fraction, exponent = (f"regexp_extract(n, r'{_ANY_NOTATION}', {group})" for group in (1, 2, 3, 4))
-    reach = f"(length(n) + {_SPARE_DIGITS})"
-    shift = f"cast(greatest(-{reach}, least({reach}, coalesce(cast(nullif({exponent}, '') as double), 0))) as int)"
+    """A number of any size, perhaps padded with spaces, as digits with an optional point and no exponent.
+
+    Empty text gives null, and text that is no number gives `NOT_A_NUMBER`.
+    """
+    number = f"trim({text})"
+    sign, whole, fraction, exponent = (f"regexp_extract({number}, r'{_ANY_NOTATION}', {i})" for i in (1, 2, 3, 4))
+    reach = f"(length({text}) + {_SPARE_DIGITS})"
+    shift = f"cast(greatest(-{reach}, least({reach}, coalesce(try_cast({exponent} as double), 0))) as int)"
     zeros = f"repeat('0', {reach} + 1)"
     digits = f"concat({zeros}, {whole}, {fraction}, {zeros})"
     point_moved = f"concat({sign}, overlay({digits} placing '.' from {reach} + length({whole}) + {shift} + 2 for 0))"
     return f"""case
         when {text} rlike r'{_PLAIN}' then {text}
-        when {text} rlike r'{_ANY_NOTATION}' then transform(array({text}), n -> {point_moved})[0]
+        when {number} rlike r'{_ANY_NOTATION}' then {point_moved}
+        when {number} != '' then '{NOT_A_NUMBER}'
     end"""
 
 

@@ -15,20 +15,20 @@ other scalars in a text column stay as spelled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tunehouse.functions import json_text, numbers
-from tunehouse.operators.skew import spread
 from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS, Field
 
 BLANK = "blank"
+IS_REJECTED = f"reason != '{BLANK}'"
 MAX_MAPPED_KEYS = 10_000
 
-# The column that each lower-cased JSON key fills. Logs spell names in camel case, song files as the columns do.
-EVENT_KEYS = {name.replace("_", ""): name for name in STAGING_EVENTS.data_columns}
+# The JSON key of each staging column, in the order in which records usually have them. Logs use camel case.
+EVENT_KEYS = {name: re.sub("_(.)", lambda found: found[1].upper(), name) for name in STAGING_EVENTS.data_columns}
 SONG_KEYS = {name: name for name in STAGING_SONGS.data_columns}
 
 
@@ -36,22 +36,19 @@ def parse_events(lines: DataFrame, field_map: Mapping[str, str] | None = None, d
     """Add the staging columns and a `reason` to log lines. A blank line has the reason 'blank'.
 
     Keys match columns in any case. With a `field_map` from key to column, only the keys that it spells exactly count.
+    The raw `line` is kept only where there is a reason.
     """
+    keys, spellings = (EVENT_KEYS, None) if field_map is None else _mapped_keys(field_map)
+    tokens = json_text.with_tokens(lines, "line", list(keys.values()), spellings)
     fields = STAGING_EVENTS.with_decimals(decimals).data_fields
-    members = json_text.with_members(spread(lines), "line")
-    if field_map is None:
-        tokens = _tokens(members, lines.columns, _lower_case_keys(), EVENT_KEYS)
-    else:
-        tokens = _tokens(members, lines.columns, _mapped_keys(field_map), {f.name: f.name for f in fields})
-    return _typed(tokens, lines.columns, fields, unreadable=rf"if(line rlike r'\S', 'malformed', '{BLANK}')")
+    return _typed(tokens, "line", list(keys), fields, unreadable=rf"if(line rlike r'\S', 'malformed', '{BLANK}')")
 
 
 def parse_songs(files: DataFrame, decimals: int = 0) -> DataFrame:
-    """Add the staging columns and a `reason` to song files. Keys match columns in any case."""
+    """Add the staging columns and a `reason` to song files. The raw `content` is kept only where there is a reason."""
+    tokens = json_text.with_tokens(files, "content", list(SONG_KEYS.values()))
     fields = STAGING_SONGS.with_decimals(decimals).data_fields
-    members = json_text.with_members(spread(files), "content")
-    tokens = _tokens(members, files.columns, _lower_case_keys(), SONG_KEYS)
-    return _typed(tokens, files.columns, fields, unreadable="'malformed'")
+    return _typed(tokens, "content", list(SONG_KEYS), fields, unreadable="'malformed'")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def accepted(records: DataFrame) -> DataFrame:
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    return records.where(f"reason != '{BLANK}'")
+    return records.where(IS_REJECTED)
 
 
 def collect_field_map(mapping: DataFrame) -> dict[str, str]:
@@ -70,57 +67,51 @@ def collect_field_map(mapping: DataFrame) -> dict[str, str]:
     return {row.json_key: row.column_name for row in rows}
 
 
-def key_lookup(columns_by_key: Mapping[str, str]) -> Column:
-    """A literal map from JSON key to column name."""
-    entries = [F.lit(text) for entry in columns_by_key.items() for text in entry]
-    return F.create_map(*entries).cast("map<string,string>")
+def plain_numbers(tokens: Sequence[str]) -> str:
+    """SQL for an array of the `tokens` in plain notation."""
+    texts = ", ".join(map(json_text.token_text, tokens))
+    return f"transform(array({texts}), number -> {numbers.plain_notation('number')})"
 
 
-def _lower_case_keys() -> Column:
-    return F.expr("transform(json_keys, key -> lower(key))")
+def _mapped_keys(field_map: Mapping[str, str]) -> tuple[dict[str, str], dict[str, str]]:
+    """The main key of each column that the map feeds, and the main key that each mapped key stands for."""
+    any_key = {column: key for key, column in sorted(field_map.items())}
+    main = {
+        column: usual if field_map.get(usual) == column else any_key[column]
+        for column, usual in EVENT_KEYS.items()
+        if column in any_key
+    }
+    return main, {key: main[column] for key, column in field_map.items() if column in main}
 
 
-def _mapped_keys(field_map: Mapping[str, str]) -> Column:
-    columns = key_lookup(field_map)
-    return F.transform("json_keys", lambda key: F.try_element_at(columns, key))
-
-
-def _tokens(members: DataFrame, kept: Sequence[str], keys: Column, columns_by_key: Mapping[str, str]) -> DataFrame:
-    """One `<column>_token` per column, found under its entry in `keys`."""
-    return members.withColumn("match_keys", keys).selectExpr(
-        *kept,
-        "json_keys is not null as is_object",
-        *(f"{json_text.token_for('match_keys', key)} as {column}_token" for key, column in columns_by_key.items()),
-    )
-
-
-def _typed(tokens: DataFrame, kept: Sequence[str], fields: Sequence[Field], unreadable: str) -> DataFrame:
+def _typed(rows: DataFrame, text: str, fed: Sequence[str], fields: Sequence[Field], unreadable: str) -> DataFrame:
+    """Turn the `tokens` of the columns `fed` into typed `fields` and a `reason`."""
+    kept = [name for name in rows.columns if name not in (text, "tokens")]
+    token = {f.name: f"tokens[{fed.index(f.name)}]" if f.name in fed else "''" for f in fields}
     texts = [field for field in fields if field.type == "string"]
     numerics = [field for field in fields if field.type != "string"]
 
-    rows = tokens.selectExpr(
+    rows = rows.selectExpr("*", f"{plain_numbers([token[f.name] for f in numerics])} as numbers")
+    rows = rows.selectExpr(
         "*",
-        *(f"{json_text.token_text(f'{f.name}_token')} as {f.name}" for f in texts),
-        *(f"trim({json_text.token_text(f'{f.name}_token')}) as {f.name}_text" for f in numerics),
+        *(f"{json_text.token_text(token[f.name])} as {f.name}" for f in texts),
+        *(f"{_number(f, f'numbers[{i}]')} as {f.name}" for i, f in enumerate(numerics)),
+        f"exists(tokens, token -> {json_text.is_nested('token')}) as has_nested",
     )
-    rows = rows.selectExpr("*", *(f"{numbers.plain_notation(f'{f.name}_text')} as {f.name}_plain" for f in numerics))
-    rows = rows.selectExpr("*", *(f"{_number(field)} as {field.name}" for field in numerics))
-
-    bad_values = [json_text.is_nested(f"{f.name}_token") for f in texts]
-    bad_values += [f"({f.name} is null and {f.name}_text != '')" for f in numerics]
+    unfit = [f"({f.name} is null and numbers[{i}] is not null)" for i, f in enumerate(numerics)]
     reason = f"""case
-        when not is_object then {unreadable}
-        when {_any(bad_values)} then 'bad_value'
-        when {_any([f"octet_length({f.name}) > {f.max_bytes}" for f in texts if f.max_bytes])} then 'too_long'
+        when tokens is null then {unreadable}
+        when has_nested or {_any(unfit)} then 'bad_value'
+        when {_any([f"octet_length({f.name}) > {f.max_bytes}" for f in texts])} then 'too_long'
         when {_any([f"{f.name} is null" for f in fields if f.required])} then 'missing_required'
     end"""
-    # A generator keeps filters on these columns from being pushed below it, where they would repeat the conversion.
-    record = ", ".join(field.name for field in fields)
-    return rows.selectExpr(*kept, f"inline(array(struct({record}, {reason} as reason)))")
+    names = [field.name for field in fields]
+    # A generator keeps later filters from being pushed below it, where each of them would parse the text again.
+    rows = rows.selectExpr(*kept, text, f"inline(array(struct({', '.join(names)}, {reason} as reason)))")
+    return rows.selectExpr(*kept, *names, "reason", f"if(reason is null, null, {text}) as {text}")
 
 
-def _number(field: Field) -> str:
-    plain = f"{field.name}_plain"
+def _number(field: Field, plain: str) -> str:
     if field.decimals is None:
         return numbers.to_integer(plain, field.type)
     return numbers.to_decimal(plain, field.type, field.decimals)
