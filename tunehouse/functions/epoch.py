@@ -6,6 +6,8 @@ Each function takes the name of a bigint column, or a SQL expression of that typ
 
 from __future__ import annotations
 
+from datetime import date
+
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -19,6 +21,11 @@ LATEST_MS = 253_402_300_799_999
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
+def midnight_ms(day: date) -> int:
+    """The epoch milliseconds at which a UTC day begins."""
+    return (day - date(1970, 1, 1)).days * DAY_MS
+
+
 def has_time(millis: str) -> str:
     return f"(({millis}) >= {EARLIEST_MS} and ({millis}) <= {LATEST_MS})"
 
@@ -32,6 +39,10 @@ def epoch_hour(millis: str) -> str:
     return f"floor({epoch_second(millis)} / 3600)"
 
 
+def epoch_day(millis: str) -> str:
+    return f"cast(floor({epoch_second(millis)} / 86400) as int)"
+
+
 def time_of_second(second: str) -> str:
     return f"({_EPOCH} + ({second}) * interval 1 second)"
 
@@ -46,7 +57,7 @@ def utc_time(millis: str) -> str:
 
 
 def utc_date(millis: str) -> str:
-    return f"date_from_unix_date(cast(floor({epoch_second(millis)} / 86400) as int))"
+    return f"date_from_unix_date({epoch_day(millis)})"
 
 
 def utc_hour(millis: str) -> str:

@@ -18,6 +18,11 @@ def with_identity(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
     return rows.withColumn(name, F.expr(f"monotonically_increasing_id() + {first}"))
 
 
+def with_ordinal(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ids that rise with `order`, with gaps. The result is written, so the ids are the same in every use."""
+    return materialize(with_identity(rows.repartitionByRange(*order).sortWithinPartitions(*order), name), "ordinals")
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows 0 to n-1 in `order`, which should leave no ties, without sending them through one task.
 

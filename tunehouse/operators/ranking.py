@@ -34,6 +34,17 @@ def nulls_last_key(columns: Sequence[str]) -> Column:
     return F.expr(f"struct({parts})")
 
 
-def with_share(counts: DataFrame, count: str, within: Sequence[str], name: str = "share") -> DataFrame:
-    """Add each row's `count` as a fraction of its group's. For aggregated rows with few categories per group."""
-    return counts.withColumn(name, F.col(count) / F.sum(count).over(Window.partitionBy(*within)))
+def with_share(
+    counts: DataFrame, count: str, within: Sequence[str] = (), name: str = "share", among: DataFrame | None = None
+) -> DataFrame:
+    """Add each row's `count` as a fraction of the total `within` its group, or of all rows. Null is a group too.
+
+    If `counts` are only a selection, the totals are taken `among` all rows. Totals are aggregated and joined back,
+    because a window would put each group in one task.
+    """
+    among = counts if among is None else among
+    if not within:
+        return counts.withColumn(name, F.col(count) / among.agg(F.sum(count)).scalar())
+    totals = among.groupBy(F.struct(*within).alias("_group")).agg(F.sum(count).alias("_total"))
+    grouped = counts.withColumn("_group", F.struct(*within))
+    return grouped.join(totals, "_group").selectExpr(*counts.columns, f"{count} / _total as {name}")

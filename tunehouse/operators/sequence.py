@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tunehouse.operators.identity import with_position
 from tunehouse.operators.skew import HotKeys, hot_keys, salted_join
 
+# A block of a running total has at most 2^22 rows, about four million.
+_BLOCK_BITS = 22
+
 
 def in_sequence(
     rows: DataFrame,
@@ -55,6 +58,20 @@ def with_next_value(rows: DataFrame, group: Sequence[str], column: str) -> DataF
     return ordinary.unionByName(salted_join(crowded, values, hot_keys(crowded, [*group, column])))
 
 
+def with_running_total(rows: DataFrame, position: str, value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over all rows up to each row's `position`, a bigint that no two rows share.
+
+    Blocks of neighbouring positions are summed in parallel, each starting from the total of the blocks before it.
+    """
+    blocks = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    blocks = blocks.withColumn("_within", F.sum(value).over(Window.partitionBy("_block").orderBy(position)))
+    totals = blocks.groupBy("_block").agg(F.sum(value).alias("_total"))
+    # This window sees one row per block. For epoch milliseconds that is about 7,500 rows per year of data.
+    before = F.sum("_total").over(Window.orderBy("_block")) - F.col("_total")
+    started = blocks.join(totals.select("_block", before.alias("_before")), "_block")
+    return started.selectExpr(*rows.columns, f"_before + _within as {name}")
+
+
 def _sequence_by_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], ahead: Sequence[str]
 ) -> DataFrame:

@@ -5,6 +5,8 @@ Everything here chooses a plan; nothing here changes a result. The choices are t
 - `spark.tunehouse.largeInputBytes`: inputs up to this size on disk are left to Spark without any probing.
 - `spark.tunehouse.broadcastBytes`: the measured size up to which a lookup table is sent to every executor.
 - `spark.tunehouse.hotKeyRows`: the least number of rows that can make a key hot.
+
+If `spark.sql.autoBroadcastJoinThreshold` turns broadcasts off, no lookup table is broadcast either.
 """
 
 from __future__ import annotations
@@ -15,14 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunehouse.session import materialize
+from tunehouse.session import materialize, materialize_with
 
 DEFAULTS = {
     "spark.tunehouse.largeInputBytes": 16 << 20,
     "spark.tunehouse.broadcastBytes": 128 << 20,
-    "spark.tunehouse.hotKeyRows": 50_000,
+    "spark.tunehouse.hotKeyRows": 100_000,
 }
 
+# The bytes on disk that keep one task busy for a worthwhile time.
+TASK_BYTES = 64 << 20
+
 # The smallest hot key is expected this often in the sample, which puts its estimate within a few percent.
 _SAMPLED_PER_HOT_KEY = 500
 _BYTES_PER_CELL = 16
@@ -37,16 +42,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether any source of `rows` is large or of unknown size. This runs no job."""
+def source_bytes(rows: DataFrame) -> int:
+    """The size on disk of the largest source of `rows`; huge if it is unknown. This runs no job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return max(sizes) > setting(rows.sparkSession, "largeInputBytes")
+    return max(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
+def is_large(rows: DataFrame) -> bool:
+    return source_bytes(rows) > setting(rows.sparkSession, "largeInputBytes")
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is split well already."""
-    return rows if is_large(rows) else rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """Deal an input out to all cores ahead of costly per-row work, unless its files keep them all busy anyway."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if source_bytes(rows) < cores * TASK_BYTES else rows
+
+
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """`rows` for several uses: written once if they come from a large input, since a small one is cheaper to redo."""
+    return materialize(rows, label) if is_large(rows) else rows
 
 
 @dataclass(frozen=True)
@@ -74,7 +88,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         return HotKeys(tuple(columns))
     least_rows = setting(rows.sparkSession, "hotKeyRows")
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
-    counts = rows.select(F.xxhash64(*columns).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
+    counts = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
     half_a_task = counts.agg(F.sum("count") / (2 * shuffle_partitions(rows.sparkSession))).scalar()
     hot = counts.where((F.col("count") >= least_rows * fraction) & (F.col("count") > half_a_task))
     return HotKeys(tuple(columns), tuple(sorted(row.hash for row in hot.select("hash").collect())))
@@ -94,22 +108,43 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inn
     return salted.join(repeated, [*hot.columns, "_salt"], how).drop("_salt")
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The size of a table of scalar columns once it is in memory, from one pass over its rows."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_CELL * (len(table.columns) + 1)}L", *texts])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+def balanced_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which the hot keys of `rows` are found and salted."""
+    return salted_join(rows, table, hot_keys(rows, on), how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many `rows`, possibly skewed, to a smaller `table` with an inner, left, semi or anti join.
+@dataclass(frozen=True)
+class Lookup:
+    """A table that many rows are joined to, and whether it `fits` in the memory of every executor."""
+
+    table: DataFrame
+    fits: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Lookup:
+        """Check the size of `table`, which must have no more rows than its largest source.
+
+        A source within Spark's own broadcast threshold settles it. Otherwise the table is written once and measured.
+        """
+        spark = table.sparkSession
+        threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        limit = setting(spark, "broadcastBytes")
+        if threshold < 0:
+            return cls(table, fits=False)
+        if source_bytes(table) <= min(threshold, limit):
+            return cls(table, fits=True)
+        texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+        row_bytes = " + ".join([f"{_BYTES_PER_CELL * (len(table.columns) + 1)}L", *texts])
+        table, measured = materialize_with(table, "lookup", size=f"coalesce(sum({row_bytes}), 0)")
+        return cls(table, fits=measured["size"] <= limit)
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Broadcast the table if it fits, so that `rows` are not shuffled at all; otherwise use `balanced_join`."""
+        if self.fits:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return balanced_join(rows, self.table, on, how)
 
-    For large inputs the table is computed once and measured. If it fits, it is broadcast and `rows` are not shuffled at
-    all. Otherwise both sides are shuffled, with the hot keys of `rows` salted.
-    """
-    if not is_large(rows):
-        return rows.join(table, list(on), how)
-    table = materialize(table, "lookup")
-    if measured_bytes(table) <= setting(rows.sparkSession, "broadcastBytes"):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, hot_keys(rows, on), how)
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many `rows`, possibly skewed, to a smaller `table` with an inner, left, semi or anti join."""
+    return Lookup.of(table).join(rows, on, how)

@@ -31,7 +31,8 @@ class Table:
     """A stored table.
 
     `key` is declared but not enforced on write; the audits check it. `identity` names a column that is numbered on
-    write. `sorted_by`, `partitioned_by` and `bucketed_by` choose the layout and never change the rows.
+    write. The rest choose the layout and never change the rows: each file is `sorted_by` some columns, and in a
+    `ranged` table the files also cover separate ranges of that order, at the price of a shuffle.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Table:
     key: tuple[str, ...] = ()
     identity: str | None = None
     sorted_by: tuple[str, ...] = ()
+    ranged: bool = False
     partitioned_by: tuple[str, ...] = ()
     bucketed_by: str | None = None
 
@@ -46,6 +48,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
+
     @property
     def data_fields(self) -> list[Field]:
         """The fields that a writer supplies: all but the identity."""
@@ -55,6 +61,10 @@ class Table:
     def data_columns(self) -> list[str]:
         return [field.name for field in self.data_fields]
 
+    @property
+    def required_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.required]
+
     @property
     def attributes(self) -> list[str]:
         """The columns outside the key, in declared order."""
@@ -70,6 +80,11 @@ class Table:
         return replace(self, fields=tuple(replace(f, type=wider) if f.type == NUMERIC else f for f in self.fields))
 
 
+def fields(**types: str) -> tuple[Field, ...]:
+    """Columns without limits, given as name=type."""
+    return tuple(Field(name, kind) for name, kind in types.items())
+
+
 STAGING_EVENTS = Table(
     "staging_events",
     (
@@ -186,6 +201,7 @@ SONGPLAYS = Table(
     key=("songplay_id",),
     identity="songplay_id",
     sorted_by=("level", "start_time"),
+    ranged=True,
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
@@ -196,16 +212,6 @@ STAR_TABLES = (*DIMENSION_TABLES, SONGPLAYS)
 CREATE_ORDER = (*STAGING_TABLES, *DIMENSION_TABLES, SONGPLAYS)
 DROP_ORDER = (*STAGING_TABLES, SONGPLAYS, *DIMENSION_TABLES)
 
-EVENT_REJECTS = Table(
-    "event_rejects",
-    (Field("path", "string"), Field("line_no", "bigint"), Field("reason", "string"), Field("line", "string")),
-    key=("path", "line_no"),
-)
-
-SONG_REJECTS = Table(
-    "song_rejects",
-    (Field("path", "string"), Field("reason", "string"), Field("content", "string")),
-    key=("path",),
-)
-
+EVENT_REJECTS = Table("event_rejects", fields(path="string", line_no="bigint", reason="string", line="string"))
+SONG_REJECTS = Table("song_rejects", fields(path="string", reason="string", content="string"))
 QUARANTINE_TABLES = (EVENT_REJECTS, SONG_REJECTS)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tunehouse.folders import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -22,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folder that this process has made for itself under each scratch root.
+_run_folders: dict[str, str] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -30,7 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path under the folder that `spark.checkpoint.dir` names.
+    """A new, unused path under the folder that `spark.checkpoint.dir` names. It lasts until the application ends.
 
     A cluster must name a folder that all executors share. Only in local mode does a temporary folder stand in.
     """
@@ -38,13 +44,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-        root = f"file://{_local_scratch().name}"
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-@functools.cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tunehouse-", ignore_cleanup_errors=True)
+        root = f"file://{tempfile.gettempdir()}"
+    if root not in _run_folders:
+        own = Folder.at(spark, root) / f"tunehouse-{uuid.uuid4().hex}"
+        own.create()
+        own.remove_at_exit()
+        _run_folders[root] = own.uri
+    return f"{_run_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -57,6 +63,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, label: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and take the SQL `aggregates` of the rows in the same pass."""
+    watched, observation = observed(rows, aggregates)
+    return materialize(watched, label), observation.get
+
+
+def observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """`rows`, and an observation that holds their SQL `aggregates` once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{sql} as {name}") for name, sql in aggregates.items())), observation
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions use them."""
@@ -65,3 +83,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

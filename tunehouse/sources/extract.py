@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS, Field
+from tunehouse.sources import files
 
 # The staging tables come with the day on which each row was delivered.
 EVENTS = STAGING_EVENTS.variant("staging_events", Field("log_date", "date"))
 SONGS = STAGING_SONGS.variant("staging_songs", Field("load_date", "date"))
 
-EVENTS_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in EVENTS.fields)
-SONGS_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in SONGS.fields)
 FIELD_MAP_SCHEMA = "json_key string, column_name string"
 
 
@@ -21,12 +20,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views of earlier deliveries, typed but unchecked."""
-    return spark.read.schema(EVENTS_SCHEMA).parquet(table_path(data_dir, "staging_events"))
+    return spark.read.schema(EVENTS.ddl).parquet(table_path(data_dir, "staging_events"))
 
 
 def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song records of earlier deliveries, typed but unchecked."""
-    return spark.read.schema(SONGS_SCHEMA).parquet(table_path(data_dir, "staging_songs"))
+    return spark.read.schema(SONGS.ddl).parquet(table_path(data_dir, "staging_songs"))
 
 
 def log_location(data_dir: str) -> str:
@@ -39,6 +38,14 @@ def song_location(data_dir: str) -> str:
     return table_path(data_dir, "song_files")
 
 
+def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.read_logs(spark, log_location(data_dir))
+
+
+def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.read_song_files(spark, song_location(data_dir))
+
+
 def field_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping from log keys to staging columns."""
     return spark.read.schema(FIELD_MAP_SCHEMA).parquet(table_path(data_dir, "log_field_map"))

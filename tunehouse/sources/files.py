@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunehouse.operators.skew import lookup
+from tunehouse.operators.skew import lookup, spread
 
 LOG_ARCHIVE_SCHEMA = "path string, line_no bigint, line string"
 SONG_ARCHIVE_SCHEMA = "path string, content string"
@@ -22,7 +22,7 @@ def is_archive(location: str) -> bool:
 def read_logs(spark: SparkSession, location: str) -> DataFrame:
     """One row per `line` of the log files, with its `path`. Large files are split among tasks."""
     if is_archive(location):
-        return spark.read.schema(LOG_ARCHIVE_SCHEMA).parquet(location)
+        return spread(spark.read.schema(LOG_ARCHIVE_SCHEMA).parquet(location))
     return with_serials(text_lines(spark.read.option("recursiveFileLookup", True).text(location)))
 
 
@@ -53,7 +53,7 @@ def with_line_numbers(wanted: DataFrame, lines: DataFrame) -> DataFrame:
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per song file, with its `path` and whole `content`. Many small files are packed into each task."""
     if is_archive(location):
-        return spark.read.schema(SONG_ARCHIVE_SCHEMA).parquet(location)
+        return spread(spark.read.schema(SONG_ARCHIVE_SCHEMA).parquet(location))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
     filled = files.selectExpr(f"{_plain_path('_metadata.file_path')} as path", "cast(content as string) as content")
 

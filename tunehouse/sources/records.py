@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -27,20 +28,27 @@ BLANK = "blank"
 IS_REJECTED = f"reason != '{BLANK}'"
 MAX_MAPPED_KEYS = 10_000
 
+# Ids that the source declares as 16-bit integers and that have outgrown that.
+WIDENED_IDS = ("session_id", "user_id")
+
 # The JSON key of each staging column, in the order in which records usually have them. Logs use camel case.
 EVENT_KEYS = {name: re.sub("_(.)", lambda found: found[1].upper(), name) for name in STAGING_EVENTS.data_columns}
 SONG_KEYS = {name: name for name in STAGING_SONGS.data_columns}
 
 
-def parse_events(lines: DataFrame, field_map: Mapping[str, str] | None = None, decimals: int = 0) -> DataFrame:
+def parse_events(
+    lines: DataFrame, field_map: Mapping[str, str] | None = None, decimals: int = 0, wide_ids: bool = True
+) -> DataFrame:
     """Add the staging columns and a `reason` to log lines. A blank line has the reason 'blank'.
 
     Keys match columns in any case. With a `field_map` from key to column, only the keys that it spells exactly count.
-    The raw `line` is kept only where there is a reason.
+    Without `wide_ids`, user and session ids must fit 16 bits. The raw `line` is kept only where there is a reason.
     """
     keys, spellings = (EVENT_KEYS, None) if field_map is None else _mapped_keys(field_map)
     tokens = json_text.with_tokens(lines, "line", list(keys.values()), spellings)
     fields = STAGING_EVENTS.with_decimals(decimals).data_fields
+    if not wide_ids:
+        fields = [replace(field, type="smallint") if field.name in WIDENED_IDS else field for field in fields]
     return _typed(tokens, "line", list(keys), fields, unreadable=rf"if(line rlike r'\S', 'malformed', '{BLANK}')")
 
 

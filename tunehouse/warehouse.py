@@ -1,181 +1,259 @@
-"""The warehouse: declared Parquet tables under one location, registered in a Spark database."""
+"""The warehouse: declared Parquet tables under one location.
+
+Rows lie in `<location>/<table>/v<number>/batch=<label>/`, and the highest number is the table. Spark writes to a hidden
+folder and one rename publishes it, so a reader never sees half a write, a failed write changes nothing, and a table can
+be replaced by rows that are computed from it. A table takes one writer at a time.
+
+Replacing or dropping a table removes the versions that the same `Warehouse` object wrote. Those of earlier runs stop
+being part of the table but stay on storage; `superseded` lists them for whoever enforces retention.
+"""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Mapping
+import logging
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunehouse.folders import Folder
+from tunehouse.functions.sql_text import literal
 from tunehouse.operators.identity import with_identity
 from tunehouse.schema import Table
-from tunehouse.session import scratch_folder
+from tunehouse.session import observed, scratch_folder
+
+BATCH = "batch"
+
+log = logging.getLogger(__name__)
+
 
-DEFAULT_BUCKETS = 8
+@dataclass(frozen=True)
+class Written:
+    """What a write stored: its rows, the nulls of each required column that has any, and the next unused id."""
 
-# The partition column of tables that streams fill one micro-batch at a time.
-BATCH_ID = "batch_id"
+    table: str
+    rows: int
+    nulls: dict[str, int]
+    next_id: int
 
 
 class Warehouse:
     """Creates, reads and writes declared tables. Each write is one Spark job that commits on its own.
 
     The files are the only lasting state, so any session can open a warehouse from its location, with or without a
-    metastore. Tables can be queried in SQL as `<database>.<table>` once they have been created or read.
-
-    `decimals` is the number of digits that lengths, durations and coordinates keep after the point, and `buckets` the
-    number of buckets of bucketed tables. Both shape the files, so they must be the same whenever a location is opened.
+    metastore. `decimals` is the number of digits that lengths, durations and coordinates keep after the point; it must
+    be the same whenever a location is opened. `buckets` is the number of buckets that new bucketed tables get.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        database: str | None = None,
-        *,
-        decimals: int = 0,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, location: str, *, decimals: int = 0, buckets: int = 8):
         self.spark = spark
+        self.root = Folder.at(spark, location)
         self.decimals = decimals
         self.buckets = buckets
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        root = self._hadoop_path(location)
-        self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.location = self._files.makeQualified(root).toString()
-        self.database = database or f"tunehouse_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
-        self._registered: set[str] = set()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.location)}")
+        self._own_versions: dict[str, Folder] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **options) -> Warehouse:
+    def scratch(cls, spark: SparkSession, **options: int) -> Warehouse:
         """A new, empty warehouse in the session's scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), **options)
 
-    def name(self, table: Table) -> str:
-        return f"`{self.database}`.`{table.name}`"
+    def exists(self, table: Table) -> bool:
+        return bool(self.batches(table))
+
+    def batches(self, table: Table) -> list[str]:
+        """The labels of the writes that make up the table."""
+        return self._entries(table, f"{BATCH}=")
+
+    def holds(self, table: Table, batch: str) -> bool:
+        return (self._current(table) / _batch_folder(batch)).exists()
 
     def path(self, table: Table) -> str:
-        return f"{self.location}/{table.name}"
+        """The plain Parquet folder that holds the table now."""
+        return self._current(table).uri
+
+    def superseded(self, table: Table) -> list[str]:
+        """Folders of the table that no reader needs any more."""
+        folder, current = self.root / table.name, self.path(table)
+        return [uri for uri in (f"{folder.uri}/{name}" for name in folder.names()) if uri != current]
+
+    def next_id(self, table: Table) -> int:
+        """An identity value above all that the table holds."""
+        return max(map(int, self._entries(table, "_next-id-")), default=0)
+
+    def read(self, table: Table, with_batch: bool = False) -> DataFrame:
+        """The committed rows of a table, on request with the `batch` that brought each."""
+        if not self.exists(table):
+            raise FileNotFoundError(f"no table {table.name} in {self.root.uri}")
+        table = table.with_decimals(self.decimals)
+        if table.bucketed_by:
+            rows = self._read_buckets(table)
+        else:
+            rows = self.spark.read.schema(f"{table.ddl}, {BATCH} string").parquet(self.path(table))
+        return rows.selectExpr(*table.columns, *([BATCH] if with_batch else []))
 
-    def exists(self, table: Table) -> bool:
-        return self._files.exists(self._hadoop_path(self.path(table)))
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Make the present rows of `tables` available to `spark.sql` under their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
 
     def create(self, table: Table) -> None:
-        """Create the table empty, or attach to the rows that its folder already holds."""
-        if table.name in self._registered:
-            return
-        existed = self.exists(table)
-        self._files.mkdirs(self._hadoop_path(self.path(table)))
-        self.spark.sql(self._create_statement(table))
-        if existed and table.partitioned_by:
-            self.spark.catalog.recoverPartitions(self.name(table))
-        self._registered.add(table.name)
+        """Create the table empty, unless it exists."""
+        if not self.exists(table):
+            self.overwrite(table, self.no_rows(table), "created")
+
+    def no_rows(self, table: Table) -> DataFrame:
+        nulls = ", ".join(f"cast(null as {f.type}) as {f.name}" for f in table.with_decimals(self.decimals).fields)
+        return self.spark.sql(f"select {nulls} where false")
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        return self.read(table) if self.exists(table) else self.no_rows(table)
 
     def drop(self, table: Table) -> None:
-        """Empty the table and take it out of the catalog. A missing table is no error."""
+        """Drop the table. A missing table is no error."""
         if self.exists(table):
-            no_rows = self.spark.range(0).selectExpr(*(f"cast(null as {f.type}) as {f.name}" for f in self._fields(table)))
-            no_rows.write.mode("overwrite").partitionBy(*table.partitioned_by).option(
-                "partitionOverwriteMode", "static"
-            ).parquet(self.path(table))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self._registered.discard(table.name)
-
-    def read(self, table: Table) -> DataFrame:
-        """The committed rows of a table, including those that other sessions wrote."""
-        if table.name not in self._registered and not self.exists(table):
-            raise FileNotFoundError(f"no table {table.name} in {self.location}")
-        self.create(table)
-        self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.table(self.name(table))
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, matched to the columns by name. Their identity values follow the highest one stored."""
-        first_id = self.next_identity(table) if table.identity and self.exists(table) else 0
-        self._insert(table, rows, first_id, overwrite=False)
-
-    def overwrite(self, table: Table, rows: DataFrame, first_id: int = 0) -> None:
-        """Replace a whole table or, if it is partitioned, just the partitions that `rows` fall in.
-
-        Partitions are swapped only once all rows are written, so `rows` may be computed from the ones they replace.
-        Rows that bring their own identity column keep it; others are numbered from `first_id`.
+            with self._pending(table) as nothing:
+                nothing.create()
+                self._publish(table, nothing)
+
+    def overwrite(self, table: Table, rows: DataFrame, batch: str | None = None) -> Written:
+        """Replace the table with `rows`, matched to the columns by name.
+
+        Rows that bring their own identity column keep it; others are numbered from 0.
         """
-        self._insert(table, rows, first_id, overwrite=True)
+        with self._pending(table) as version:
+            written = self._write(table, rows, version / _batch_folder(batch), first_id=0)
+            if written.next_id:
+                version.touch(f"_next-id-{written.next_id}")
+            if table.bucketed_by:
+                version.touch(f"_buckets-{self.buckets}")
+            self._publish(table, version)
+        return written
+
+    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> Written | None:
+        """Add `rows` under identity values not yet in use, creating the table if need be.
+
+        If the table already holds a write labelled `batch`, nothing is added and the result is None.
+        """
+        if not self.exists(table):
+            return self.overwrite(table, rows.select(table.data_columns), batch)
+        if table.bucketed_by:
+            raise ValueError(f"{table.name} is bucketed and can only be replaced")
+        if batch and self.holds(table, batch):
+            log.info("%s: batch %s is already stored", table.name, batch)
+            return None
+        version = self._current(table)
+        with self._pending(table) as pending:
+            written = self._write(table, rows.select(table.data_columns), pending, self.next_id(table))
+            # Ids are reserved before they are published: a stop in between leaves a gap and never a clash.
+            if written.next_id:
+                version.touch(f"_next-id-{written.next_id}")
+            pending.rename_to(version / _batch_folder(batch))
+        return written
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Overwrite the table with `rows` and return it as stored."""
+        """Replace the table with `rows` and return it as stored."""
         self.overwrite(table, rows)
         return self.read(table)
 
-    def clear_partition(self, table: Table, values: Mapping[str, object]) -> None:
-        """Overwrite one partition with no rows, which `overwrite` cannot express."""
-        spec = ", ".join(f"{name} = {'null' if v is None else _quoted(str(v))}" for name, v in values.items())
-        nothing = ", ".join("null" for name in table.columns if name not in table.partitioned_by)
-        self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({spec}) SELECT {nothing} WHERE false")
-
-    def next_identity(self, table: Table, among: Column | None = None) -> int:
-        """The first identity value above all stored ones, or above those of the rows that satisfy `among`."""
-        rows = self.read(table) if among is None else self.read(table).where(among)
-        highest = rows.agg(F.max(table.identity)).first()[0]
-        return 0 if highest is None else highest + 1
-
-    def partitions(self, table: Table) -> list[str]:
-        """The table's partitions as 'column=value' paths, from the catalog alone."""
-        self.create(table)
-        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
-
-    def mark(self, table: Table, label: str) -> None:
-        """Put a label on the present contents of an unpartitioned table. Overwriting or dropping it clears the label."""
-        self._files.createNewFile(self._label_file(table, label))
-
-    def is_marked(self, table: Table, label: str) -> bool:
-        return self._files.exists(self._label_file(table, label))
-
-    def _label_file(self, table: Table, label: str):
-        return self._hadoop_path(f"{self.path(table)}/_LABEL_{hashlib.sha256(label.encode()).hexdigest()[:24]}")
-
-    def _fields(self, table: Table):
-        return table.with_decimals(self.decimals).fields
-
-    def _create_statement(self, table: Table) -> str:
-        columns = ", ".join(f"`{field.name}` {field.type}" for field in self._fields(table))
-        clauses = [f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet"]
-        if table.partitioned_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(table.partitioned_by)})")
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-        if table.bucketed_by:
-            column = table.bucketed_by
-            clauses.append(f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {self.buckets} BUCKETS")
-        return " ".join([*clauses, f"LOCATION {_quoted(self.path(table))}"])
-
-    def _insert(self, table: Table, rows: DataFrame, first_id: int, overwrite: bool) -> None:
-        self.create(table)
-        numbered = table.identity is None or (overwrite and table.identity in rows.columns)
-        rows = _laid_out(table, rows.select(table.columns if numbered else table.data_columns))
+    def _version_number(self, table: Table) -> int:
+        names = (self.root / table.name).names()
+        return max((int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name)), default=0)
+
+    def _version(self, table: Table, number: int) -> Folder:
+        return self.root / f"{table.name}/v{number:06d}"
+
+    def _current(self, table: Table) -> Folder:
+        return self._version(table, self._version_number(table))
+
+    def _entries(self, table: Table, prefix: str) -> list[str]:
+        return [name.removeprefix(prefix) for name in self._current(table).names() if name.startswith(prefix)]
+
+    @contextmanager
+    def _pending(self, table: Table) -> Iterator[Folder]:
+        """A new hidden folder to write to, which is removed again if the write fails."""
+        pending = self.root / f"{table.name}/_pending-{uuid.uuid4().hex}"
+        try:
+            yield pending
+        except Exception:
+            pending.remove()
+            raise
+
+    def _publish(self, table: Table, pending: Folder) -> None:
+        version = self._version(table, self._version_number(table) + 1)
+        pending.rename_to(version)
+        if table.name in self._own_versions:
+            self._own_versions[table.name].remove()
+        self._own_versions[table.name] = version
+
+    def _write(self, table: Table, rows: DataFrame, folder: Folder, first_id: int) -> Written:
+        table = table.with_decimals(self.decimals)
+        numbered = table.identity is None or table.identity in rows.columns
+        supplied = table.fields if numbered else table.data_fields
+        rows = self._laid_out(table, rows.selectExpr(*(f"cast({f.name} as {f.type}) as {f.name}" for f in supplied)))
         if not numbered:
-            rows = with_identity(rows, table.identity, first_id)
-        stored_order = [*_without(table.columns, table.partitioned_by), *table.partitioned_by]
-        rows.select(stored_order).write.insertInto(self.name(table), overwrite=overwrite)
+            rows = with_identity(rows, table.identity, first_id).selectExpr(*table.columns)
 
-
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Distribute and sort rows so that files cover narrow ranges and no writer gets a popular value alone."""
-    folders = _without(table.partitioned_by, [BATCH_ID])
-    if table.sorted_by:
-        order = [F.asc_nulls_last(name) for name in (*folders, *table.sorted_by)]
-        # Ranges never cut between equal values, so the source partition is added to tell equal rows apart.
-        ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-        return ranged.drop("_source").sortWithinPartitions(*table.partitioned_by, *order[len(folders) :])
-    if table.bucketed_by:
-        return rows.hint("rebalance", table.bucketed_by)
-    return rows.hint("rebalance", *folders) if folders else rows
-
-
-def _without(names: Iterable[str], unwanted: Iterable[str]) -> list[str]:
-    return [name for name in names if name not in unwanted]
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        totals = {name: f"count_if({name} is null)" for name in table.required_columns}
+        totals |= {"_rows": "count(*)", "_next_id": f"max({table.identity or -1}) + 1"}
+        rows, observation = observed(rows, totals)
+        if table.bucketed_by:
+            self._write_buckets(table, rows, folder)
+        else:
+            rows.write.partitionBy(*table.partitioned_by).parquet(folder.uri)
+
+        seen = observation.get
+        nulls = {name: seen[name] for name in table.required_columns if seen[name]}
+        log.info("%s: wrote %d rows", table.name, seen["_rows"])
+        if nulls:
+            log.warning("%s: nulls in required columns: %s", table.name, nulls)
+        return Written(table.name, seen["_rows"], nulls, max(seen["_next_id"] or 0, 0))
+
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Distribute and sort rows as the table declares, without giving a popular value to one writer alone."""
+        order = [F.asc_nulls_last(name) for name in table.sorted_by]
+        if table.bucketed_by:
+            return rows.hint("rebalance", self.buckets, table.bucketed_by)
+        if table.partitioned_by:
+            rows = rows.hint("rebalance", *table.partitioned_by)
+        elif table.ranged:
+            # Ranges never cut between equal values, so the source partition is added to tell equal rows apart.
+            rows = rows.withColumn("_source", F.spark_partition_id())
+            rows = rows.repartitionByRange(*order, "_source").drop("_source")
+        return rows.sortWithinPartitions(*table.partitioned_by, *order) if order else rows
+
+    def _write_buckets(self, table: Table, rows: DataFrame, folder: Folder) -> None:
+        """Spark writes buckets only through its catalog, so an external table stands over the folder meanwhile."""
+        name = _catalog_name(table, folder)
+        writer = rows.write.bucketBy(self.buckets, table.bucketed_by).sortBy(table.bucketed_by)
+        writer.saveAsTable(name, format="parquet", path=folder.uri)
+        self.spark.sql(f"drop table {name}")
+
+    def _read_buckets(self, table: Table) -> DataFrame:
+        (batch,), (buckets,) = self.batches(table), self._entries(table, "_buckets-")
+        folder = self._current(table) / _batch_folder(batch)
+        name = _catalog_name(table, folder)
+        self.spark.sql(
+            f"create table if not exists {name} ({table.ddl}) using parquet location {literal(folder.uri)} "
+            f"clustered by ({table.bucketed_by}) sorted by ({table.bucketed_by}) into {buckets} buckets"
+        )
+        return self.spark.table(name).withColumn(BATCH, F.lit(batch))
+
+
+def new_label() -> str:
+    """A batch label that no other write has."""
+    return f"w{uuid.uuid4().hex[:16]}"
+
+
+def _batch_folder(label: str | None) -> str:
+    label = label or new_label()
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+        raise ValueError(f"a batch label may hold only letters, digits and '_.-': {label!r}")
+    return f"{BATCH}={label}"
+
+
+def _catalog_name(table: Table, folder: Folder) -> str:
+    return f"tunehouse_{table.name}_{uuid.uuid5(uuid.NAMESPACE_URL, folder.uri).hex[:12]}"
