@@ -6,8 +6,9 @@ A location is either a folder of JSON files at any depth, or a Parquet archive o
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tunehouse.operators.skew import lookup, spread
 
@@ -21,19 +22,22 @@ def is_archive(location: str) -> bool:
 
 def read_logs(spark: SparkSession, location: str) -> DataFrame:
     """One row per `line` of the log files, with its `path`. Large files are split among tasks."""
-    if is_archive(location):
-        return spread(spark.read.schema(LOG_ARCHIVE_SCHEMA).parquet(location))
-    return with_serials(text_lines(spark.read.option("recursiveFileLookup", True).text(location)))
+    return ready_to_parse(_log_scan(spark.read, location))
 
 
-def text_lines(text: DataFrame) -> DataFrame:
-    """Name the columns of a batch or streaming text scan: `path`, `line` and the `split` of the file it is in."""
-    return text.selectExpr("_metadata.file_path as path", "_metadata.file_block_start as split", "value as line")
+def read_log_archive(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of a log archive as they are stored."""
+    return spark.read.schema(LOG_ARCHIVE_SCHEMA).parquet(location)
+
+
+def stream_logs(spark: SparkSession, location: str, **options: str | int) -> DataFrame:
+    """The lines of log files as they appear. `options` are those of Spark's file source, like `maxBytesPerTrigger`."""
+    return _log_scan(spark.readStream.options(**options), location)
 
 
-def with_serials(lines: DataFrame) -> DataFrame:
-    """Record the order of freshly scanned lines, from which `with_line_numbers` can number any of them later."""
-    return lines if "line_no" in lines.columns else lines.withColumn("serial", F.monotonically_increasing_id())
+def ready_to_parse(lines: DataFrame) -> DataFrame:
+    """Spread freshly scanned lines over the cores. Lines without a number first get a `serial` that keeps their order."""
+    return spread(lines if "line_no" in lines.columns else lines.withColumn("serial", F.monotonically_increasing_id()))
 
 
 def with_line_numbers(wanted: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,6 +67,14 @@ def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     return filled.unionByName(empty.withColumn("content", F.lit("")))
 
 
+def _log_scan(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """An archive's columns, or else each line's `path`, `line` and the `split` of the file that it is in."""
+    if is_archive(location):
+        return reader.schema(LOG_ARCHIVE_SCHEMA).parquet(location)
+    text = reader.option("recursiveFileLookup", True).text(location)
+    return text.selectExpr("_metadata.file_path as path", "_metadata.file_block_start as split", "value as line")
+
+
 def _plain_path(uri: str) -> str:
     """SQL that spells 'file:///a' as 'file:/a', since Spark uses both forms."""
     return f"regexp_replace({uri}, '^([^:/]+):///', '$1:/')"
