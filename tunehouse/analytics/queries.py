@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.analytics import audience, charts, plays, sessions, sketches, traffic
-from tunehouse.plans.queries import staged_star
+from tunehouse.plans.star import staged_star
 from tunehouse.sources.extract import staged_events
 from tunehouse.warehouse import Warehouse
 

@@ -15,7 +15,10 @@ from tunehouse.schema import Table, fields
 
 # 2^14 registers give a standard error of 0.8%. A sketch of few listeners takes only a few bytes for each.
 _REGISTER_BITS = 14
-_QUANTILE_ACCURACY = 10_000
+
+# A KLL sketch of this size places a quantile within 0.05% of its rank, and returns one of the values as it is.
+_QUANTILE_SKETCH_SIZE = 8192
+
 _LARGEST_BIGINT = 2**63 - 1
 
 DAILY_LISTENERS = Table(
@@ -56,9 +59,10 @@ def session_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 9
         sessions,
         ["paid"],
         sessions="count(*)",
-        durations=f"percentile_approx(duration_ms, array({fractions}), {_QUANTILE_ACCURACY})",
+        sketch=f"kll_sketch_agg_bigint(duration_ms, {_QUANTILE_SKETCH_SIZE})",
     )
-    pairs = f"map_from_arrays(array({', '.join(map(str, percentiles))}), durations)"
+    durations = f"kll_sketch_get_quantile_bigint(sketch, array({fractions}))"
+    pairs = f"map_from_arrays(array({', '.join(map(str, percentiles))}), {durations})"
     rows = groups.selectExpr("paid", "sessions", f"explode({pairs}) as (percentile, duration_ms)")
     return rows.select("paid", "percentile", "sessions", "duration_ms")
 

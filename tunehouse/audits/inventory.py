@@ -11,6 +11,11 @@ from tunehouse.schema import Table
 from tunehouse.warehouse import BATCH, Warehouse
 
 
+def row_counts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
+    """Each table's `row_count`."""
+    return union_all(warehouse.read(t).selectExpr(f"'{t.name}' as table_name", "count(*) as row_count") for t in tables)
+
+
 def key_counts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """Each table's `row_count` and the number of `distinct_keys` among its rows."""
     return union_all(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.audits import constraints, deliveries, matching, raw
-from tunehouse.plans.queries import staged_star
+from tunehouse.plans.star import staged_star
 from tunehouse.schema import SONGPLAYS
 from tunehouse.sources import records
 from tunehouse.sources.extract import log_lines, song_files, staged_events, staged_songs

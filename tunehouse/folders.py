@@ -29,6 +29,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Like `exists`, for a location that may hold wildcards."""
+        return bool(self._files.globStatus(self._path))
+
     def names(self) -> list[str]:
         """The names of the entries in order; none if the folder is missing."""
         entries = self._files.listStatus(self._path) if self.exists() else []

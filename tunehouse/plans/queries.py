@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.audits import inventory
 from tunehouse.plans import dimensions, incremental, layout, refresh
-from tunehouse.plans.star import CATALOG_COLUMNS, StagedStar, catalog_lookup, match_plays, wide_plays
+from tunehouse.plans.star import CATALOG_COLUMNS, catalog_lookup, match_plays, staged_star, wide_plays
 from tunehouse.schema import (
     ARTISTS,
     CREATE_ORDER,
@@ -25,15 +25,6 @@ from tunehouse.sources import extract
 from tunehouse.warehouse import Warehouse
 
 
-def staged_star(spark: SparkSession, data_dir: str, before: date | None = None) -> StagedStar:
-    """The star schema of an extract's staged rows, or of just those that were delivered `before` a day."""
-    events, song_records = extract.staged_events(spark, data_dir), extract.staged_songs(spark, data_dir)
-    if before:
-        events = events.where(f"log_date < date'{before}'")
-        song_records = song_records.where(f"load_date < date'{before}'")
-    return StagedStar(events, song_records)
-
-
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse from the raw delivery and profile its seven tables."""
     location = scratch_folder(spark, "warehouse")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunehouse.folders import Folder
 from tunehouse.plans import dimensions
 from tunehouse.plans.star import StoredStar, catalog_lookup, match_plays
 from tunehouse.schema import (
@@ -77,6 +78,9 @@ def rebuild(
     run_id: str | None = None,
 ) -> list[Written]:
     """Reset the warehouse and fill it from the raw files alone. With the `run_id` of a stopped run, carry that on."""
+    for location in (log_location, song_location):
+        if not Folder.at(warehouse.spark, location).matches_anything():
+            raise FileNotFoundError(f"nothing to load at {location}, so the warehouse is left as it is")
     if not (run_id and warehouse.holds(STAGING_EVENTS, run_id)):
         reset(warehouse)
     return load_delivery(warehouse, log_location, song_location, options, run_id)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS, Field
 from tunehouse.sources import files
+from tunehouse.sources.field_map import read_field_map
 
 # The staging tables come with the day on which each row was delivered.
 EVENTS = STAGING_EVENTS.variant("staging_events", Field("log_date", "date"))
 SONGS = STAGING_SONGS.variant("staging_songs", Field("load_date", "date"))
 
-FIELD_MAP_SCHEMA = "json_key string, column_name string"
-
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -46,6 +45,6 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_song_files(spark, song_location(data_dir))
 
 
-def field_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_map(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The mapping from log keys to staging columns."""
-    return spark.read.schema(FIELD_MAP_SCHEMA).parquet(table_path(data_dir, "log_field_map"))
+    return read_field_map(spark, table_path(data_dir, "log_field_map"))

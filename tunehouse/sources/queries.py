@@ -31,7 +31,7 @@ def load_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_events_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events staged through the extract's field map, which also knows the key names of older clients."""
     warehouse = Warehouse.scratch(spark)
-    options = loads.LoadOptions(field_map=records.collect_field_map(extract.field_map(spark, data_dir)))
+    options = loads.LoadOptions(field_map=extract.field_map(spark, data_dir))
     loads.load_events(warehouse, extract.log_lines(spark, data_dir), options)
     return warehouse.read(STAGING_EVENTS).drop(STAGING_EVENTS.identity)
 

@@ -26,7 +26,6 @@ from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS, Field
 
 BLANK = "blank"
 IS_REJECTED = f"reason != '{BLANK}'"
-MAX_MAPPED_KEYS = 10_000
 
 # Ids that the source declares as 16-bit integers and that have outgrown that.
 WIDENED_IDS = ("session_id", "user_id")
@@ -67,14 +66,6 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(IS_REJECTED)
 
 
-def collect_field_map(mapping: DataFrame) -> dict[str, str]:
-    """Read a table of `json_key` and `column_name`. It is configuration, so a huge one is refused as a mistake."""
-    rows = mapping.select("json_key", "column_name").take(MAX_MAPPED_KEYS + 1)
-    if len(rows) > MAX_MAPPED_KEYS:
-        raise ValueError(f"a field map may have at most {MAX_MAPPED_KEYS} keys")
-    return {row.json_key: row.column_name for row in rows}
-
-
 def plain_numbers(tokens: Sequence[str]) -> str:
     """SQL for an array of the `tokens` in plain notation."""
     texts = ", ".join(map(json_text.token_text, tokens))

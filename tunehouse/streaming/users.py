@@ -51,7 +51,7 @@ class Visits(StreamJob):
             start_ts="min(ts)",
             end_ts="max(ts)",
             events="count(*)",
-            listens="count(song)",
+            listens="sum(if(song is null, 0, 1))",
         )
         return [Flow(self._FLOW, visits.select(CLOSED_VISITS.columns), self._append)]
 
@@ -62,7 +62,9 @@ class Visits(StreamJob):
         if not (checkpoint / "commits").names():
             return closed
         state = self.warehouse.spark.read.format("statestore").load(checkpoint.uri)
-        return closed.unionByName(state.select("value.*").drop("session_window").toDF(*CLOSED_VISITS.columns))
+        # The state names each aggregate after its function, which is why `flows` uses four different ones.
+        still_open = state.select("value.user_id", "value.min", "value.max", "value.count", "value.sum")
+        return closed.unionByName(still_open.toDF(*CLOSED_VISITS.columns))
 
     def _append(self, closed: DataFrame, batch: str) -> None:
         if self.warehouse.append(CLOSED_VISITS, closed, batch) is None:

@@ -75,10 +75,9 @@ class Warehouse:
         """The plain Parquet folder that holds the table now."""
         return self._current(table).uri
 
-    def superseded(self, table: Table) -> list[str]:
-        """Folders of the table that no reader needs any more."""
-        folder, current = self.root / table.name, self.path(table)
-        return [uri for uri in (f"{folder.uri}/{name}" for name in folder.names()) if uri != current]
+    def superseded(self) -> list[str]:
+        """The folders of all table versions that a newer one has replaced."""
+        return [self._version(name, old).uri for name in self.root.names() for old in self._version_numbers(name)[:-1]]
 
     def next_id(self, table: Table) -> int:
         """An identity value above all that the table holds."""
@@ -159,15 +158,14 @@ class Warehouse:
         self.overwrite(table, rows)
         return self.read(table)
 
-    def _version_number(self, table: Table) -> int:
-        names = (self.root / table.name).names()
-        return max((int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name)), default=0)
+    def _version_numbers(self, table_name: str) -> list[int]:
+        return sorted(int(name[1:]) for name in (self.root / table_name).names() if re.fullmatch(r"v\d{6,}", name))
 
-    def _version(self, table: Table, number: int) -> Folder:
-        return self.root / f"{table.name}/v{number:06d}"
+    def _version(self, table_name: str, number: int) -> Folder:
+        return self.root / f"{table_name}/v{number:06d}"
 
     def _current(self, table: Table) -> Folder:
-        return self._version(table, self._version_number(table))
+        return self._version(table.name, max(self._version_numbers(table.name), default=0))
 
     def _entries(self, table: Table, prefix: str) -> list[str]:
         return [name.removeprefix(prefix) for name in self._current(table).names() if name.startswith(prefix)]
@@ -183,7 +181,7 @@ class Warehouse:
             raise
 
     def _publish(self, table: Table, pending: Folder) -> None:
-        version = self._version(table, self._version_number(table) + 1)
+        version = self._version(table.name, max(self._version_numbers(table.name), default=0) + 1)
         pending.rename_to(version)
         if table.name in self._own_versions:
             self._own_versions[table.name].remove()
