@@ -15,8 +15,13 @@ from tunehouse.sources.records import EVENT_KEYS
 FIRST_DAY = date(2024, 11, 25)
 DAYS = 60
 
-TITLES = ["Rain", "rain", "Rain ", "Rains", "Ruin", "Café", "Café", "", "a", "\U0001f3b5", "Ａ", "Night Bus"]
-NAMES = ["Ana", "ana", " Ana", "Bo", "Émile", "Émile", "Zed", ""]
+ACCENT = "\N{COMBINING ACUTE ACCENT}"
+
+# By code point the letter sorts before the emoji; by UTF-16 unit it would not.
+WIDE_LETTER, EMOJI = "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{MUSICAL NOTE}"
+
+TITLES = ["Rain", "rain", "Rain ", "Rains", "Ruin", "Café", f"Cafe{ACCENT}", "", "a", EMOJI, WIDE_LETTER, "Night Bus"]
+NAMES = ["Ana", "ana", " Ana", "Bo", "Émile", f"E{ACCENT}mile", "Zed", ""]
 PAGES = ["Play", "Play", "Play", "Home", "Advert", "Advert", "Upgrade", "ConfirmUpgrade", "play"]
 AGENTS = ['"App/1 (Phone; OS 1)"', "App/2 ( Car )", "App/3 (; OS)", "App/4 (open", "plain", "x) (TV;(Desk;"]
 WRONG_CLOCKS = [0, -1, -999, -1500, 1_733_000_000, EARLIEST_MS, EARLIEST_MS - 1, LATEST_MS, LATEST_MS + 1, 2**63 - 1, -(2**63)]
@@ -84,9 +89,9 @@ def odd_events(seed: int = 2) -> list[dict]:
         user, session = pick([(1, 1), (pick(range(1, 25)), pick(range(1, 4))), (pick(range(20, 60)), pick([2**40]))], 0)
         rows.append(
             event(
-                artist=pick(NAMES + ["Ana", "Bo", "Ivy", "Jo", "Kit", "Lu", "\U0001f3b8", "Ｚ"]),
+                artist=pick(NAMES + ["Ana", "Bo", "Ivy", "Jo", "Kit", "Lu", EMOJI, WIDE_LETTER]),
                 auth=pick(["member", "guest"]),
-                first_name=pick(["Al", "al", "", "Åsa", "\U0001f600", "Ａ"], nulls=0.3),
+                first_name=pick(["Al", "al", "", "Åsa", EMOJI, WIDE_LETTER], nulls=0.3),
                 gender=pick(["F", "M", "é"]),
                 item_in_session=pick(range(3), nulls=0.2),
                 last_name=pick(["Oh", "Ng"]),
@@ -133,13 +138,13 @@ NUMBERS = """0 -0 7 7.0 7.50 -7.9 -0.5 1e2 1E+2 1.5e1 1.55e1 15e-1 0e999 1e-400
 OTHER_VALUES = [
     *(f'"{number}"' for number in NUMBERS),
     *['" 39 "', '""', '"  "', '"abc"', '"1 2"', '"NaN"', '"0x10"', '"1d"', '"-"', '"007"', "null", "true", "false"],
-    *["{}", "[]", '{"a": 1, "b": ["x", {"c": null}]}', "[1, 2]", '"{}"', '"[1]"', '":x"', '"null"'],
-    *[r'"a\"b"', r'"a\\"', r'"é"', r'"🎵"', r'"tab\t"', r'"\", \"ts\": 1"', '"é"', '"$1"'],
+    *["{}", "[]", '{"a": 1, "b": ["x", {"c": null}]}', "[1, 2]", '"{}"', '"[1]"', '":x"', '"null"', '"true"'],
+    *[r'"a\"b"', r'"a\\"', json.dumps("é"), r'"tab\t"', r'"\", \"ts\": 1"', '"é"', '"$1"'],
     *['"' + "x" * 256 + '"', '"' + "é" * 129 + '"', r'"\u001f"'],
 ]
 NOT_JSON_VALUES = ["01", "+1", "1.", ".5", "NaN", "Infinity", "tru", "truex", "'a'", r'"\x"', '"a\tb"', '"open', "1 2", ""]
 NOT_ONE_OBJECT = ["{bad", "plain text", "[]", "[{}]", "null", "7", '"x"', "{}{}", "{} {}", "{},{}", "{} x", "{}]", "{},"]
-NOT_ONE_OBJECT += ['{"a":1,}', "{a:1}", '{"a" 1}', '{"a":1}}', '{"a":{"b":1}', '{}, {"edge":"edge"}]}', '{"a":1} // note']
+NOT_ONE_OBJECT += ['{"a":1,}', "{a:1}", '{"a" 1}', '{"a":1}}', '{"a":{"b":1}', '{}, {"edge":"-"}]}', '{"a":1} // note']
 
 
 def odd_lines() -> list[str]:
@@ -153,7 +158,10 @@ def odd_lines() -> list[str]:
         '{"userId": 1, "USERID": 2, "userId": "3"}',
         '{"userId": [], "userid": null}',
         '{"user_id": 5, "track": "t", "song": "s", "it\'s": "Home"}',
-        r'{"song": "escaped key", "": 1}',
+        r'{"\u0073ong": "escaped key", "": 1}',
+        r'{"song": "\u007b}", "ts": "\u0031"}',
+        log_line().replace(", ", " ", 1),
+        log_line().replace("}", ",}"),
         '{"nested": {"song": "inner", "ts": 1}}',
     ]
 

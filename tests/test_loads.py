@@ -29,6 +29,7 @@ def raw(tmp_path_factory, sample_extract):
 
     lines = made_up.odd_lines() + [damaged(line) for line in made_up.odd_lines() * 3]
     contents = made_up.odd_song_files() + [damaged(content) for content in made_up.odd_song_files() * 20]
+    lines += [made_up.log_line(song=json.dumps(made_up.EMOJI))]
     lines += [row["line"] for row in input_rows(sample_extract, "log_lines")]
     contents += [row["content"] for row in input_rows(sample_extract, "song_files")]
     return made_up.write_extract(tmp_path_factory.mktemp("raw"), [], [], lines, contents)

@@ -26,9 +26,10 @@ def notes(spark, first, end):
     return spark.range(first, end, numPartitions=3).toDF("value")
 
 
-def stored_files(warehouse, table):
+def sort_keys_by_file(warehouse, table):
     folder = Path(warehouse.path(table).removeprefix("file:"))
-    return [pq.ParquetFile(file).read().to_pylist() for file in sorted(folder.rglob("*.parquet"))]
+    files = [pq.ParquetFile(file).read().to_pylist() for file in sorted(folder.rglob("*.parquet"))]
+    return [[[(row[name] is None, row[name]) for name in table.sorted_by] for row in rows] for rows in files]
 
 
 def test_appended_rows_get_new_ids_and_old_ones_keep_theirs(spark, warehouse):
@@ -84,17 +85,17 @@ def test_a_write_reports_nulls_in_required_columns(spark, warehouse):
 
 def test_star_tables_are_stored_in_their_sort_order(spark, warehouse, odd_extract):
     star = staged_star(spark, odd_extract)
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        refresh.fill_star(warehouse, star.table(STAGING_EVENTS), star.table(STAGING_SONGS))
+    refresh.fill_star(warehouse, star.table(STAGING_EVENTS), star.table(STAGING_SONGS))
     for table in STAR_TABLES:
-        files = [
-            [[(row[name] is None, row[name]) for name in table.sorted_by] for row in rows]
-            for rows in stored_files(warehouse, table)
-        ]
-        assert all(keys == sorted(keys) for keys in files)
-        if table.ranged:
-            whole = [key for keys in files for key in keys]
-            assert len(files) > 1 and whole == sorted(whole)
+        assert all(keys == sorted(keys) for keys in sort_keys_by_file(warehouse, table))
+
+
+def test_files_of_a_ranged_table_do_not_overlap(spark, warehouse, odd_extract):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.overwrite(layout.RANGED_PLAYS, staged_star(spark, odd_extract).table(SONGPLAYS))
+    files = sort_keys_by_file(warehouse, layout.RANGED_PLAYS)
+    whole = [key for keys in files for key in keys]
+    assert len(files) > 1 and whole == sorted(whole)
 
 
 def test_range_read_hands_its_bounds_to_the_scan(spark, warehouse, capsys):

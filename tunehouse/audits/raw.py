@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tunehouse.functions import json_text, numbers
-from tunehouse.functions.sql_text import mapped
-from tunehouse.operators.frames import filled, summarize
+from tunehouse.functions.sql_text import let, mapped
+from tunehouse.operators.frames import summarize
 from tunehouse.sources.records import EVENT_KEYS, SONG_KEYS, plain_numbers
 
 # The keys whose columns the source declares as 16-bit integers.
@@ -20,8 +20,8 @@ _FITS = ("missing", "in_range", "out_of_range", "not_whole")
 
 def smallint_range(lines: DataFrame, song_files: DataFrame) -> DataFrame:
     """For each 16-bit field, how many records lack it, fit it, overflow it or hold no whole number in it."""
-    events = _fit_counts(lines, "line", list(EVENT_KEYS.values()), SMALL_EVENT_KEYS)
-    return events.unionByName(_fit_counts(song_files, "content", list(SONG_KEYS.values()), SMALL_SONG_KEYS))
+    events = _fit_counts(lines, "line", SMALL_EVENT_KEYS)
+    return events.unionByName(_fit_counts(song_files, "content", SMALL_SONG_KEYS))
 
 
 def key_census(lines: DataFrame, song_files: DataFrame) -> DataFrame:
@@ -36,29 +36,28 @@ def files_without_one_object(song_files: DataFrame) -> DataFrame:
     return scanned.where("objects != 1 or leftover")
 
 
-def _fit_counts(rows: DataFrame, text: str, keys: Sequence[str], checked: Sequence[str]) -> DataFrame:
+def _fit_counts(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     fit = f"""case
         when number is null then 'missing'
         when number = '{numbers.NOT_A_NUMBER}' or not {numbers.is_whole("number")} then 'not_whole'
         when {numbers.to_integer("number", "smallint")} is null then 'out_of_range'
         else 'in_range'
     end"""
-    values = plain_numbers([f"tokens[{keys.index(key)}]" for key in checked])
-    tokens = json_text.with_tokens(rows.select(text), text, keys)
-    fits = tokens.selectExpr(f"posexplode(if(tokens is null, null, transform({values}, number -> {fit}))) as (i, fit)")
+    values = plain_numbers(json_text.tokens(text, keys))
+    fits = rows.selectExpr(f"posexplode(transform({values}, number -> {fit})) as (i, fit)")
     counts = [
         f"""('{key}', {", ".join(f"count_if(i = {i} and fit = '{name}')" for name in _FITS)})"""
-        for i, key in enumerate(checked)
+        for i, key in enumerate(keys)
     ]
     totals = fits.selectExpr(f"array({', '.join(counts)}) as totals")
     return totals.selectExpr(f"inline(totals) as (field, {', '.join(_FITS)})")
 
 
 def _key_counts(rows: DataFrame, text: str, source: str, keys: Mapping[str, str]) -> DataFrame:
-    members = json_text.with_members(rows.select(text), text, list(keys.values())).selectExpr("inline(array(members))")
-    types = f"transform(tokens, token -> {json_text.token_type('token')}) as types"
+    types = f"transform(map_values(members), token -> {json_text.token_type('token')})"
+    shape = let("members", json_text.members(text), f"struct(map_keys(members) as keys, {types} as types)")
     # Records come in few shapes, so the shapes are counted first and only then taken apart.
-    shapes = summarize(filled(members, "keys").selectExpr("keys", types), ["keys", "types"], records="count(*)")
+    shapes = summarize(rows.selectExpr(f"inline(array({shape}))"), ["keys", "types"], records="count(*)")
     typed_keys = shapes.selectExpr("*", "explode(array_distinct(keys)) as json_key").selectExpr(
         "json_key", "element_at(types, -cast(array_position(reverse(keys), json_key) as int)) as value_type", "records"
     )

@@ -1,15 +1,11 @@
-"""Strict reading of JSON objects inside the JVM.
+"""Strict reading of JSON objects inside the JVM, as SQL expressions.
 
 On its own `from_json` ignores whatever follows the first value, respells numbers (1.50 becomes 1.5) and gives the same
-text for an object as for a string that looks like one. A load must tell these apart, so the text is prepared first:
+text for an object as for a string that looks like one. A load must tell these apart, and there are two ways to do so:
 
-- Every scalar member becomes a string. Strings gain a leading colon; numbers and booleans stay as spelled.
-- The text is put in an array between two sentinels, so that anything beside the object shows.
-
-A value is then a *token*: '' for null, ':text' for a string, or the JSON source of a number, boolean, object or array.
-
-Most records come from one serializer and have the same keys in the same order. One pattern recognizes that usual
-layout and yields the same tokens several times faster, so only the other records are parsed in full.
+- `regular_object` is the quick one. A pattern first proves that a record holds nothing that `from_json` would get wrong.
+- `members` reads any record, by rewriting it before it is parsed. Each value becomes a *token*: null, the JSON source of
+  a number, boolean, object or array, or a string's content, behind a colon if it could be mistaken for something else.
 """
 
 from __future__ import annotations
@@ -18,94 +14,92 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tunehouse.functions.sql_text import array_literal, let, literal, mapped
+from tunehouse.functions.sql_text import array_literal, identifier, let, literal, mapped
 
 _SPACE = r"[ \t\r\n]*+"
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_BARE_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false"
-
-# A string whose only escapes are quotes. It cannot hold a control character, so one of those can separate tokens.
-_SIMPLE_CHARACTERS = r"[\]-\x{10ffff}#-\[ !]*+"
-_SIMPLE_BODY = rf'{_SIMPLE_CHARACTERS}(?:\\"{_SIMPLE_CHARACTERS})*+'
-_SEPARATOR = "\x1f"
-
-# Everything up to the next scalar member, then that member. \G makes each match start where the last one ended, so a
-# match never begins inside a string.
-_NEXT_SCALAR = (
-    rf'(?s)\G((?:"{_STRING_BODY}"|[^":]|:(?={_SPACE}[{{\[n]))*+)'
-    rf'(?:(:){_SPACE}"({_STRING_BODY})"|:{_SPACE}({_BARE_SCALAR}))'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
+STRING = f'"{_STRING_BODY}"'
+
+# Everything up to the next value that is a number or a mistakable string, then that value. \G makes each match start
+# where the last one ended, so a match never begins inside a string.
+_NEXT_TO_REWRITE = (
+    rf'(?s)\G((?:{STRING}|[^":]++|:(?!{_SPACE}(?:"[-0-9tf:{{\[\\]|[-0-9])))*+)'
+    rf'(?:(:){_SPACE}"({_STRING_BODY})"|:{_SPACE}({_NUMBER}))'
 )
 
-# The text cannot forge the sentinel: any string value of its own has gained a colon.
-_SENTINEL = '{"edge":"edge"}'
-_WRAPPER = "wrapped array<map<string,string>>, unreadable string"
-_STRICT = "map('columnNameOfCorruptRecord', 'unreadable', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# A record is parsed between two sentinels, so that anything beside the object shows. It cannot forge one, because a
+# string of its own that begins with a minus has gained a colon.
+_SENTINEL = '{"edge":"-"}'
+_STRICT = "map('columnNameOfCorruptRecord', '_bad', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # A brace, or a stretch between braces with its strings skipped whole. A string that never ends takes the rest.
-_BRACE_OR_STRETCH = rf'(?s)[{{}}]|(?:"{_STRING_BODY}"?|[^"{{}}])++'
+_BRACE_OR_STRETCH = rf'(?s)[{{}}]|(?:{STRING}?|[^"{{}}])++'
 
 
-def with_tokens(
-    rows: DataFrame, text: str, keys: Sequence[str], spellings: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Add `tokens`, the values of the top-level `keys` in that order; null unless `text` is exactly one object.
+def regular_object(text: str, layout: Mapping[str, tuple[str, str]]) -> str:
+    """A struct of the members of `text` if it is one valid object in the usual `layout`, and otherwise null.
 
-    Keys match in any case or, given `spellings`, only as it maps them. The last match wins and a missing key gives ''.
-    `keys` should be in the order in which most records have them.
+    `layout` has the keys in their order, each with the pattern and the type of its value. A member may be null or absent.
     """
-    if spellings is None:
-        resolved, wanted = "lower(key)", [key.lower() for key in keys]
-    else:
-        resolved, wanted = mapped("key", spellings), keys
-    found = "coalesce(element_at(map_values(members), -cast(nullif(array_position(names, name), 0) as int)), '')"
-    picked = let(
-        "names",
-        f"reverse(transform(map_keys(members), key -> {resolved}))",
-        f"transform({array_literal(wanted)}, name -> {found})",
+    pairs = "".join(
+        rf"(?:{re.escape(json.dumps(key))}: ?+(?:{pattern}|null),?+{_SPACE})?+" for key, (pattern, _) in layout.items()
     )
-    parsed = let("members", _members(text), f"if(members is null, null, {picked})")
-    return _with_usual(rows, text, keys).selectExpr(*rows.columns, f"coalesce(usual, {parsed}) as tokens")
+    is_regular = f"{text} rlike {literal(rf'\A\{{{_SPACE}{pairs}\}}{_SPACE}\z')}"
+    schema = "".join(f"{identifier(key)} {kind}, " for key, (_, kind) in layout.items()) + "_bad string"
+    parsed = f"if({is_regular}, from_json({text}, {literal(schema)}, {_STRICT}), null)"
+    return let("parsed", parsed, "if(parsed._bad is null, parsed, null)")
 
 
-def with_members(rows: DataFrame, text: str, usual_keys: Sequence[str]) -> DataFrame:
-    """Add `members`, a struct of all top-level `keys` and their `tokens` as written, repeats included.
+def members(text: str) -> str:
+    """The top-level keys and tokens in written order, as a map that may repeat keys; null unless `text` is one object."""
+    rewritten = f"""regexp_replace({text}, {literal(_NEXT_TO_REWRITE)}, '$1:"$2$3$4"')"""
+    wrapped = f"""concat('{{"items":[{_SENTINEL},', {rewritten}, ',{_SENTINEL}]}}')"""
+    parsed = f"from_json({wrapped}, 'items array<map<string,string>>, _bad string', {_STRICT})"
+    intact = "parsed._bad is null and get(parsed.items, 0).edge = '-' and get(parsed.items, 2).edge = '-'"
+    return let("parsed", parsed, f"if({intact}, parsed.items[1], null)")
 
-    Both arrays are null unless `text` is exactly one object.
+
+def tokens(text: str, keys: Sequence[str], spellings: Mapping[str, str] | None = None) -> str:
+    """The tokens of the top-level `keys` in that order; null unless `text` is exactly one object.
+
+    Keys match in any case or, given `spellings`, only as it maps them. The last match wins and a missing key gives null.
     """
-    tokens = "transform(map_values(members), token -> coalesce(token, ''))"
-    parsed = let("members", _members(text), f"struct(map_keys(members) as keys, {tokens} as tokens)")
-    usual = f"struct({array_literal(usual_keys)} as keys, usual as tokens)"
-    members = f"if(usual is null, {parsed}, {usual}) as members"
-    return _with_usual(rows, text, usual_keys).selectExpr(*rows.columns, members)
+    if spellings is None:
+        resolved, wanted = "lower(key)", [key.lower() for key in keys]
+    else:
+        resolved, wanted = mapped("key", spellings), keys
+    found = "element_at(map_values(members), -cast(nullif(array_position(names, name), 0) as int))"
+    names = f"reverse(transform(map_keys(members), key -> {resolved}))"
+    picked = let("names", names, f"transform({array_literal(wanted)}, name -> {found})")
+    return let("members", members(text), f"if(members is null, null, {picked})")
 
 
 def token_text(token: str) -> str:
-    """SQL for a token's text: a string's content, any other value as spelled, or null."""
-    return f"if(startswith({token}, ':'), substring({token}, 2), if({token} = '', null, {token}))"
+    """A token's text: a string's content, any other value as spelled, or null."""
+    return f"if(startswith({token}, ':'), substring({token}, 2), {token})"
 
 
 def is_nested(token: str) -> str:
-    """SQL for whether a token is an object or an array."""
+    """Whether a token is an object or an array."""
     return f"(startswith({token}, '{{') or startswith({token}, '['))"
 
 
 def token_type(token: str) -> str:
-    """SQL for the name of a token's JSON type, which its first character decides."""
+    """The name of a token's JSON type."""
     return f"""case
-        when {token} = '' then 'null'
-        when startswith({token}, ':') then 'string'
+        when {token} is null then 'null'
+        when ascii({token}) between ascii('0') and ascii('9') or startswith({token}, '-') then 'number'
         when startswith({token}, '{{') then 'object'
         when startswith({token}, '[') then 'array'
-        when startswith({token}, 't') or startswith({token}, 'f') then 'boolean'
-        else 'number'
+        when {token} in ('true', 'false') then 'boolean'
+        else 'string'
     end"""
 
 
 def leading_objects(text: str) -> str:
-    """SQL for how a text begins: a struct of the valid `objects` in a row, and whether anything is `leftover`."""
+    """How a text begins: a struct of the valid `objects` in a row, and whether anything is `leftover`."""
 
     def state(objects: str, depth: str, pending: str, stopped: str) -> str:
         return f"struct({objects} as objects, {depth} as depth, {pending} as pending, {stopped} as stopped)"
@@ -118,29 +112,8 @@ def leading_objects(text: str) -> str:
         (seen, piece) -> case
             when seen.stopped then seen
             when piece != '}}' or seen.depth > 1 then {state("seen.objects", depth, pending, "false")}
-            when {_members(pending)} is not null then {state("seen.objects + 1", "0", "''", "false")}
+            when {members(pending)} is not null then {state("seen.objects + 1", "0", "''", "false")}
             else {state("seen.objects", "0", pending, "true")}
         end,
         seen -> struct(seen.objects as objects, seen.pending not rlike {literal(rf"\A{_SPACE}\z")} as leftover)
     )"""
-
-
-def _members(text: str) -> str:
-    """SQL for the members in written order as a map, which may repeat keys; null unless `text` is one object."""
-    tokenized = f"""regexp_replace({text}, {literal(_NEXT_SCALAR)}, '$1:"$2$3$4"')"""
-    wrapped = f"""concat('{{"wrapped":[{_SENTINEL},', {tokenized}, ',{_SENTINEL}]}}')"""
-    intact = "parsed.unreadable is null and get(parsed.wrapped, 0).edge = 'edge' and get(parsed.wrapped, 2).edge = 'edge'"
-    return let("parsed", f"from_json({wrapped}, '{_WRAPPER}', {_STRICT})", f"if({intact}, parsed.wrapped[1], null)")
-
-
-def _with_usual(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-    """Add `usual`: the tokens of an object of just these keys, in this order, with simple values; otherwise null."""
-    value = f'(?:(:){_SPACE}"({_SIMPLE_BODY})"|:{_SPACE}(?:null|({_BARE_SCALAR})))'
-    layout = f",{_SPACE}".join(re.escape(json.dumps(key)) + value for key in keys)
-    # Any other text matches the last alternative, and then the closing brace is missing from the replacement.
-    pattern = rf"(?s)\A(?:\{{{_SPACE}{layout}{_SPACE}(?=\}}{_SPACE}\z)(\}}).*+|.*+)"
-    groups = [f"${3 * i + 1}${3 * i + 2}${3 * i + 3}" for i in range(len(keys))] + [f"${3 * len(keys) + 1}"]
-    joined = f"regexp_replace({text}, {literal(pattern)}, {literal(_SEPARATOR.join(groups))})"
-    parts = f"""split(replace({joined}, '\\\\"', '"'), '{_SEPARATOR}')"""
-    usual = let("parts", parts, f"if(parts[{len(keys)}] = '}}', slice(parts, 1, {len(keys)}), null)")
-    return rows.withColumn("usual", F.expr(usual))

@@ -9,6 +9,10 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"
 
 
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def array_literal(texts: Iterable[str]) -> str:
     return f"cast(array({', '.join(map(literal, texts))}) as array<string>)"
 

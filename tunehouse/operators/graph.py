@@ -1,6 +1,6 @@
 """Graph algorithms as rounds of joins and aggregations over an edge table with the columns `src` and `dst`.
 
-No node's neighbours are ever gathered in one place: hubs are reduced by partial aggregation and salted in joins. Every
+A hub's neighbours are never gathered in one place: hubs are reduced by partial aggregation and split in joins. Every
 round ends in a written table, so a lost executor costs one round at most.
 """
 
@@ -10,11 +10,13 @@ import itertools
 
 from pyspark.sql import DataFrame
 
-from tunehouse.operators.frames import summarize
-from tunehouse.operators.skew import Lookup, balanced_join, hot_keys, lookup, salted_join
-from tunehouse.session import materialize, materialize_with
+from tunehouse.operators.frames import filled, summarize
+from tunehouse.operators.identity import with_identity
+from tunehouse.operators.skew import Lookup, balanced_join, lookup, reusable
+from tunehouse.session import SHARED_CODE, configured, materialize, materialize_with
 
 _PAGERANK_STEPS_PER_ROUND = 15
+_LINKS_PER_BUNDLE = 4096
 
 # If all nodes moved at once, neighbours would swap communities forever, so one in this many sits out each round.
 _RESTING_ONE_IN = 6
@@ -48,37 +50,36 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     Edges have a `weight`; a row without `dst` only introduces its `src`. The walk jumps to any node with equal chance
     where it finds no edge. That scales all scores alike, so it is left to the final division by their sum.
     """
-    weights = materialize(summarize(edges, ["src", "dst"], weight="sum(weight)"), "weights")
-    real = weights.where("dst is not null")
-    shares = lookup(real, summarize(real, ["src"], total="sum(weight)"), ["src"])
-    # A loop of no weight keeps each node in every step and carries its previous value along.
-    loops = weights.selectExpr("explode(array_compact(array(src, dst))) as src").distinct()
-    links, graph = materialize_with(
-        shares.selectExpr("src", "dst", "weight / total as share", "false as is_loop").unionByName(
-            loops.selectExpr("src", "src as dst", "0D as share", "true as is_loop")
-        ),
-        "links",
-        nodes="count_if(is_loop)",
+    names, weights = _numbered(edges)
+    outgoing = summarize(weights, ["src"], total="sum(weight)", bundles=f"ceil(count(*) / {_LINKS_PER_BUNDLE})")
+    shares = lookup(weights, outgoing, ["src"]).selectExpr(
+        "src", "pmod(xxhash64(dst), bundles) as bundle", "struct(dst, weight / total as share) as link"
     )
-    hot = hot_keys(links, ["src"])
-    ranks = links.where("is_loop").selectExpr("src", f"{1 / (1 - damping)}D as value")
+    # A loop without a share keeps each node in every step and carries its previous value along.
+    loops = names.selectExpr("id as src", "0L as bundle", "struct(id as dst, double(null) as share) as link")
+    # A node's links travel in bundles of bounded size, so each step joins about one row per node instead of per link.
+    bundles = summarize(shares.unionByName(loops), ["src", "bundle"], links="collect_list(link)")
+    bundles, graph = materialize_with(bundles, "links", nodes="count_if(bundle = 0)")
+
+    ranks, total = names.selectExpr("id as src", f"{1 / (1 - damping)}D as value"), 1.0
     while graph["nodes"]:
         for _ in range(_PAGERANK_STEPS_PER_ROUND):
             ranks = summarize(
-                salted_join(links, ranks, hot),
+                bundles.join(ranks.hint("shuffle_hash"), "src").selectExpr("value", "inline(links)"),
                 ["dst as src"],
-                value=f"1 + {damping}D * sum(share * value)",
-                previous="sum(if(is_loop, value, 0))",
+                value=f"1 + {damping}D * coalesce(sum(share * value), 0)",
+                previous="sum(if(share is null, value, 0))",
             )
-        ranks, sums = materialize_with(
-            ranks, "ranks", total="sum(value)", growth="sum(value - previous)", change="sum(abs(value - previous))"
-        )
-        if 2 * sums["change"] / sums["total"] * damping / (1 - damping) <= tolerance:
-            return ranks.selectExpr("src as node", f"value / {sums['total']}D as score")
+        with configured(edges.sparkSession, SHARED_CODE):
+            ranks, sums = materialize_with(
+                ranks, "ranks", total="sum(value)", growth="sum(value - previous)", change="sum(abs(value - previous))"
+            )
+        total = sums["total"]
+        if 2 * sums["change"] / total * damping / (1 - damping) <= tolerance:
+            break
         # The slowest error is in the total, and rescaling to the total at which jumps and losses balance removes it.
-        scale = graph["nodes"] / (graph["nodes"] - sums["growth"])
-        ranks = ranks.selectExpr("src", f"1 + {scale}D * (value - 1) as value")
-    return ranks.selectExpr("src as node", "value as score")
+        ranks = ranks.selectExpr("src", f"1 + {graph['nodes'] / (graph['nodes'] - sums['growth'])}D * (value - 1) as value")
+    return names.join(ranks.withColumnRenamed("src", "id"), "id").selectExpr("node", f"value / {total}D as score")
 
 
 def communities(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
@@ -88,24 +89,36 @@ def communities(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
     neighbouring community that suits them best, then each community becomes one node and they move again. Either phase
     ends when it adds less than `least_gain` to the modularity. Labels spread only along edges.
     """
-    both_ways = "inline(array(struct(src, dst, weight), struct(dst as src, src as dst, weight)))"
-    links, total = _with_loops(edges.selectExpr(both_ways))
+    names, weights = _numbered(edges)
+    links, total = _with_loops(weights.selectExpr("stack(2, src, dst, dst, src) as (src, dst)", "weight"))
     if not total:
-        return links.selectExpr("src as node", "src as community")
-    members, modularity, gain = _settle(links, total, least_gain)
-    labels = members
+        return names.withColumnRenamed("id", "community")
+    labels, modularity, gain = _settle(links, total, least_gain)
+    members = labels
     while gain >= least_gain:
-        merged = Lookup.of(labels.selectExpr("node as dst", "community"))
-        # Renaming the far end and turning the link around, twice, renames both ends.
-        for _ in range(2):
-            links = merged.join(links, ["dst"]).selectExpr("community as src", "src as dst", "weight")
-        links, _ = _with_loops(links)
+        links, _ = _with_loops(_renamed(links, labels.selectExpr("node", "community as id")))
         labels, modularity, gain = _settle(links, total, least_gain)
-        renamed = labels.selectExpr("node as community", "community as merged")
-        members = lookup(members, renamed, ["community"]).selectExpr("node", "merged as community")
+        merged = labels.selectExpr("node as community", "community as merged")
+        members = lookup(members, merged, ["community"]).selectExpr("node", "merged as community")
     if modularity < 0:
-        return connected_components(edges).selectExpr("node", "component as community")
-    return members
+        members = connected_components(weights).withColumnRenamed("component", "community")
+    return names.join(members.withColumnRenamed("node", "id"), "id").drop("id")
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An `id` for each `node`, and the summed `weight` between ids. Numbers join and group far faster than names."""
+    weights = materialize(summarize(edges, ["src", "dst"], weight="sum(weight)"), "edges")
+    nodes = filled(weights.selectExpr("explode(array(src, dst)) as node"), "node").distinct()
+    names = materialize(with_identity(nodes, "id"), "nodes")
+    return names, reusable(_renamed(weights, names), "edges")
+
+
+def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
+    """The links with each end's `node` replaced by its `id`: the far end is renamed and the link turned, twice."""
+    ids = Lookup.of(names.selectExpr("node as dst", "id"))
+    for _ in range(2):
+        links = ids.join(links, ["dst"]).selectExpr("id as src", "src as dst", "weight")
+    return links
 
 
 def _with_loops(links: DataFrame) -> tuple[DataFrame, float]:

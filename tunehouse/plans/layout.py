@@ -15,6 +15,9 @@ from tunehouse.operators.skew import TASK_BYTES, source_bytes
 from tunehouse.schema import SONGPLAYS, TIME, Field
 from tunehouse.warehouse import Warehouse
 
+# The fact with each file holding its own range of level and time, for a warehouse that is mostly read by period.
+RANGED_PLAYS = SONGPLAYS.variant(SONGPLAYS.name, ranged=True)
+
 # The fact's start_time is in milliseconds and the dimension's is a timestamp, so the fact gets the shared second too.
 PLAYS_BY_SECOND = SONGPLAYS.variant(
     "songplays_by_second", Field("start_second", "timestamp_ntz"), bucketed_by="start_second"
@@ -43,7 +46,8 @@ def plays_by_weekday_and_hour(warehouse: Warehouse) -> DataFrame:
 def read_plays(warehouse: Warehouse, level: str, since: date, before: date) -> DataFrame:
     """The plays of one level from UTC midnight of `since` up to that of `before`.
 
-    The fact is stored in ranges of level and time, so Parquet's statistics let the scan skip all other data.
+    The fact is sorted by level and time, so Parquet's statistics let the scan skip the other pages of each file. If it
+    was stored as `RANGED_PLAYS`, the scan skips whole files.
     """
     in_range = F.expr(f"start_time >= {epoch.midnight_ms(since)} and start_time < {epoch.midnight_ms(before)}")
     return warehouse.read(SONGPLAYS).where((F.col("level") == level) & in_range)

@@ -110,7 +110,7 @@ def songplays_sorted_range_read(
 ) -> DataFrame:
     """Store the whole fact in its sort order and read one level and period back."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.overwrite(SONGPLAYS, _plays(spark, data_dir))
+    warehouse.overwrite(layout.RANGED_PLAYS, _plays(spark, data_dir))
     return layout.read_plays(warehouse, level, since, before).drop(SONGPLAYS.identity)
 
 

@@ -201,7 +201,6 @@ SONGPLAYS = Table(
     key=("songplay_id",),
     identity="songplay_id",
     sorted_by=("level", "start_time"),
-    ranged=True,
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)

@@ -15,6 +15,9 @@ from tunehouse.folders import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Stages that do the same, like the steps of an iteration, then share one compiled class instead of one each.
+SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 # No result depends on these: every job also runs in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **SHARED_CODE,
 }
 
 # The folder that this process has made for itself under each scratch root.

@@ -5,6 +5,7 @@ A location is either a folder of JSON files at any depth, or a Parquet archive o
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -60,20 +61,10 @@ def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     filled = files.selectExpr(f"{_plain_path('_metadata.file_path')} as path", "value as content")
 
-    # Spark lists empty files but never scans them. They are bad deliveries and must not vanish.
-    scanned = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    empty = _listed_files(files).selectExpr(f"{_plain_path('value')} as path").join(
-        scanned.selectExpr(f"{_plain_path('_metadata.file_path')} as path"), "path", "left_anti"
-    )
-    return filled.unionByName(empty.withColumn("content", F.lit("")))
-
-
-def _listed_files(scan: DataFrame) -> DataFrame:
-    """The files that Spark has listed for a scan, as rows. The list stays in the JVM, which holds it anyway."""
-    spark = scan.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    # Spark lists empty files but never scans them. They are bad deliveries and must not vanish, so its listing is
+    # joined back in. That holds only the names, which any file scan has to know before it starts.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    return spread(listed.selectExpr(f"{_plain_path('uri')} as path").join(filled, "path", "full").fillna(""))
 
 
 def _log_scan(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:

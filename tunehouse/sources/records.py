@@ -22,6 +22,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tunehouse.functions import json_text, numbers
+from tunehouse.functions.sql_text import identifier, let
 from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS, Field
 
 BLANK = "blank"
@@ -34,6 +35,11 @@ WIDENED_IDS = ("session_id", "user_id")
 EVENT_KEYS = {name: re.sub("_(.)", lambda found: found[1].upper(), name) for name in STAGING_EVENTS.data_columns}
 SONG_KEYS = {name: name for name in STAGING_SONGS.data_columns}
 
+# Only speed depends on these: the numbers that most clients quote, and the spellings that always fit their type.
+_USUALLY_QUOTED = ("user_id",)
+_SAFE_DIGITS = {"smallint": 4, "int": 9, "bigint": 18}
+_SAFE_DECIMAL = r"[0-9]\.[0-9]{1,18}+[eE](?:1[0-7]|[0-9])|-?[0-9]{1,18}+(?:\.[0-9]{1,18}+)?+"
+
 
 def parse_events(
     lines: DataFrame, field_map: Mapping[str, str] | None = None, decimals: int = 0, wide_ids: bool = True
@@ -44,18 +50,16 @@ def parse_events(
     Without `wide_ids`, user and session ids must fit 16 bits. The raw `line` is kept only where there is a reason.
     """
     keys, spellings = (EVENT_KEYS, None) if field_map is None else _mapped_keys(field_map)
-    tokens = json_text.with_tokens(lines, "line", list(keys.values()), spellings)
     fields = STAGING_EVENTS.with_decimals(decimals).data_fields
     if not wide_ids:
         fields = [replace(field, type="smallint") if field.name in WIDENED_IDS else field for field in fields]
-    return _typed(tokens, "line", list(keys), fields, unreadable=rf"if(line rlike r'\S', 'malformed', '{BLANK}')")
+    return _parse(lines, "line", fields, keys, spellings, unreadable=rf"if(line rlike r'\S', 'malformed', '{BLANK}')")
 
 
 def parse_songs(files: DataFrame, decimals: int = 0) -> DataFrame:
     """Add the staging columns and a `reason` to song files. The raw `content` is kept only where there is a reason."""
-    tokens = json_text.with_tokens(files, "content", list(SONG_KEYS.values()))
     fields = STAGING_SONGS.with_decimals(decimals).data_fields
-    return _typed(tokens, "content", list(SONG_KEYS), fields, unreadable="'malformed'")
+    return _parse(files, "content", fields, SONG_KEYS, spellings=None, unreadable="'malformed'")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -66,10 +70,10 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(IS_REJECTED)
 
 
-def plain_numbers(tokens: Sequence[str]) -> str:
-    """SQL for an array of the `tokens` in plain notation."""
-    texts = ", ".join(map(json_text.token_text, tokens))
-    return f"transform(array({texts}), number -> {numbers.plain_notation('number')})"
+def plain_numbers(tokens: str) -> str:
+    """SQL for an array of `tokens` in plain notation."""
+    texts = f"transform({tokens}, token -> {json_text.token_text('token')})"
+    return f"transform({texts}, number -> {numbers.plain_notation('number')})"
 
 
 def _mapped_keys(field_map: Mapping[str, str]) -> tuple[dict[str, str], dict[str, str]]:
@@ -83,31 +87,68 @@ def _mapped_keys(field_map: Mapping[str, str]) -> tuple[dict[str, str], dict[str
     return main, {key: main[column] for key, column in field_map.items() if column in main}
 
 
-def _typed(rows: DataFrame, text: str, fed: Sequence[str], fields: Sequence[Field], unreadable: str) -> DataFrame:
-    """Turn the `tokens` of the columns `fed` into typed `fields` and a `reason`."""
-    kept = [name for name in rows.columns if name not in (text, "tokens")]
-    token = {f.name: f"tokens[{fed.index(f.name)}]" if f.name in fed else "''" for f in fields}
-    texts = [field for field in fields if field.type == "string"]
-    numerics = [field for field in fields if field.type != "string"]
-
-    rows = rows.selectExpr("*", f"{plain_numbers([token[f.name] for f in numerics])} as numbers")
-    rows = rows.selectExpr(
-        "*",
-        *(f"{json_text.token_text(token[f.name])} as {f.name}" for f in texts),
-        *(f"{_number(f, f'numbers[{i}]')} as {f.name}" for i, f in enumerate(numerics)),
-        f"exists(tokens, token -> {json_text.is_nested('token')}) as has_nested",
+def _parse(
+    rows: DataFrame,
+    text: str,
+    fields: Sequence[Field],
+    keys: Mapping[str, str],
+    spellings: Mapping[str, str] | None,
+    unreadable: str,
+) -> DataFrame:
+    """Turn the column `text` into typed `fields` and a `reason`. A field that has none of the `keys` is null."""
+    fed = [field for field in fields if field.name in keys]
+    record = f"coalesce({_regular_record(text, fed, keys)}, {_any_record(text, fed, keys, spellings)})"
+    # A generator keeps later filters from being pushed below it, where each of them would parse the text again.
+    typed = rows.selectExpr(
+        "*", f"inline_outer(array({record}))", *(f"cast(null as {f.type}) as {f.name}" for f in fields if f not in fed)
     )
-    unfit = [f"({f.name} is null and numbers[{i}] is not null)" for i, f in enumerate(numerics)]
     reason = f"""case
-        when tokens is null then {unreadable}
-        when has_nested or {_any(unfit)} then 'bad_value'
-        when {_any([f"octet_length({f.name}) > {f.max_bytes}" for f in texts])} then 'too_long'
+        when has_bad_value is null then {unreadable}
+        when has_bad_value then 'bad_value'
+        when {_any([f"octet_length({f.name}) > {f.max_bytes}" for f in fields if f.max_bytes])} then 'too_long'
         when {_any([f"{f.name} is null" for f in fields if f.required])} then 'missing_required'
-    end"""
-    names = [field.name for field in fields]
-    # A generator keeps later filters from being pushed below it, where each of them would parse the text again.
-    rows = rows.selectExpr(*kept, text, f"inline(array(struct({', '.join(names)}, {reason} as reason)))")
-    return rows.selectExpr(*kept, *names, "reason", f"if(reason is null, null, {text}) as {text}")
+    end as reason"""
+    kept = [name for name in rows.columns if name != text]
+    return typed.selectExpr(*kept, *(f.name for f in fields), reason, f"if(reason is null, null, {text}) as {text}")
+
+
+def _regular_record(text: str, fields: Sequence[Field], keys: Mapping[str, str]) -> str:
+    """SQL for the fields of a record that has only the usual keys, with values that plainly fit; otherwise null."""
+    layout, values = {}, []
+    for field in fields:
+        key = keys[field.name]
+        value = f"regular.{identifier(key)}"
+        if field.type == "string":
+            layout[key] = json_text.STRING, "string"
+        elif field.decimals is not None:
+            layout[key] = _SAFE_DECIMAL, "decimal(36,18)"
+            value = f"if({value} < 0, ceil({value}, {field.decimals}), floor({value}, {field.decimals}))"
+        elif field.name in _USUALLY_QUOTED:
+            layout[key] = f'"?+[0-9]{{0,{_SAFE_DIGITS[field.type]}}}+"?+(?!null)', "string"
+            value = f"nullif({value}, '')"
+        else:
+            layout[key] = f"-?[0-9]{{1,{_SAFE_DIGITS[field.type]}}}+", field.type
+        values.append(f"cast({value} as {field.type}) as {field.name}")
+    record = f"struct({', '.join([*values, 'false as has_bad_value'])})"
+    return let("regular", json_text.regular_object(text, layout), f"if(regular is null, null, {record})")
+
+
+def _any_record(text: str, fields: Sequence[Field], keys: Mapping[str, str], spellings: Mapping[str, str] | None) -> str:
+    """SQL for the fields of any record, and whether it `has_bad_value`; null unless it is exactly one object."""
+    number_tokens, values = [], []
+    faults = [f"exists(tokens, token -> {json_text.is_nested('token')})"]
+    for position, field in enumerate(fields):
+        value = json_text.token_text(f"tokens[{position}]")
+        if field.type != "string":
+            plain = f"numbers[{len(number_tokens)}]"
+            number_tokens.append(f"tokens[{position}]")
+            value = _number(field, plain)
+            faults.append(f"{plain} is not null and {value} is null")
+        values.append(f"{value} as {field.name}")
+    record = f"struct({', '.join([*values, f'({_any(faults)}) is true as has_bad_value'])})"
+    record = let("numbers", plain_numbers(f"cast(array({', '.join(number_tokens)}) as array<string>)"), record)
+    tokens = json_text.tokens(text, [keys[field.name] for field in fields], spellings)
+    return let("tokens", tokens, f"if(tokens is null, null, {record})")
 
 
 def _number(field: Field, plain: str) -> str:
