@@ -24,7 +24,11 @@ TITLES = ["Rain", "rain", "Rain ", "Rains", "Ruin", "Café", f"Cafe{ACCENT}", ""
 NAMES = ["Ana", "ana", " Ana", "Bo", "Émile", f"E{ACCENT}mile", "Zed", ""]
 PAGES = ["Play", "Play", "Play", "Home", "Advert", "Advert", "Upgrade", "ConfirmUpgrade", "play"]
 AGENTS = ['"App/1 (Phone; OS 1)"', "App/2 ( Car )", "App/3 (; OS)", "App/4 (open", "plain", "x) (TV;(Desk;"]
-WRONG_CLOCKS = [0, -1, -999, -1500, 1_733_000_000, EARLIEST_MS, EARLIEST_MS - 1, LATEST_MS, LATEST_MS + 1, 2**63 - 1, -(2**63)]
+WRONG_CLOCKS = [0, -1, -999, -1500, 1_733_000_000, 2**63 - 1, -(2**63)]
+WRONG_CLOCKS += [EARLIEST_MS, EARLIEST_MS - 1, LATEST_MS, LATEST_MS + 1]
+
+# Times of day that lie exactly on, and just beyond, the gaps that end a visit or an advert's reach.
+TIMES_OF_DAY = [0, 90_000, 30 * MINUTE_MS, HOUR_MS, HOUR_MS + 1, 90 * MINUTE_MS + 2, DAY_MS - 1]
 
 FIELD_MAP = {key: column for column, key in EVENT_KEYS.items() if key != "auth"} | {
     "uid": "user_id",
@@ -85,7 +89,7 @@ def odd_events(seed: int = 2) -> list[dict]:
     rows = []
     for _ in range(1800):
         day = FIRST_DAY + timedelta(pick([0, 1, 7, 8, 14, 28, 35, 36, 41, 42, DAYS - 1], nulls=0))
-        ts = midnight_ms(day) + pick([0, 90_000, 30 * MINUTE_MS, HOUR_MS, HOUR_MS + 1, 90 * MINUTE_MS + 2, DAY_MS - 1], 0)
+        ts = midnight_ms(day) + pick(TIMES_OF_DAY, nulls=0)
         user, session = pick([(1, 1), (pick(range(1, 25)), pick(range(1, 4))), (pick(range(20, 60)), pick([2**40]))], 0)
         rows.append(
             event(
@@ -128,13 +132,15 @@ def log_line(**values) -> str:
 
 def song_file(**values) -> str:
     usual = {"num_songs": 1, "artist_id": "A1", "artist_latitude": -118.9, "artist_longitude": None}
-    usual |= {"artist_location": "", "artist_name": "Ana", "song_id": "S1", "title": "Rain", "duration": 180.75, "year": 0}
+    usual |= {"artist_location": "", "artist_name": "Ana", "song_id": "S1", "title": "Rain"}
+    usual |= {"duration": 180.75, "year": 0}
     return json.dumps(usual | values)
 
 
 NUMBERS = """0 -0 7 7.0 7.50 -7.9 -0.5 1e2 1E+2 1.5e1 1.55e1 15e-1 0e999 1e-400 1e400 32767 32768 -32768 -32769
     1540919166796.0 1.540919166796E12 999999999999999999.9 1000000000000000000 9223372036854775807 9223372036854775808
-    -9223372036854775808 218.99999999999999999999999999999999999999999 123456789012345678901234567890123456789012""".split()
+    -9223372036854775808 218.99999999999999999999999999999999999999999
+    123456789012345678901234567890123456789012 9.99E17 1.0E18""".split()
 OTHER_VALUES = [
     *(f'"{number}"' for number in NUMBERS),
     *['" 39 "', '""', '"  "', '"abc"', '"1 2"', '"NaN"', '"0x10"', '"1d"', '"-"', '"007"', "null", "true", "false"],
@@ -142,8 +148,10 @@ OTHER_VALUES = [
     *[r'"a\"b"', r'"a\\"', json.dumps("é"), r'"tab\t"', r'"\", \"ts\": 1"', '"é"', '"$1"'],
     *['"' + "x" * 256 + '"', '"' + "é" * 129 + '"', r'"\u001f"'],
 ]
-NOT_JSON_VALUES = ["01", "+1", "1.", ".5", "NaN", "Infinity", "tru", "truex", "'a'", r'"\x"', '"a\tb"', '"open', "1 2", ""]
-NOT_ONE_OBJECT = ["{bad", "plain text", "[]", "[{}]", "null", "7", '"x"', "{}{}", "{} {}", "{},{}", "{} x", "{}]", "{},"]
+NOT_JSON_VALUES = ["01", "+1", "1.", ".5", "NaN", "Infinity", "tru", "truex", "1 2", "", '7"']
+NOT_JSON_VALUES += ["'a'", r'"\x"', '"a\tb"', '"open']
+NOT_ONE_OBJECT = ["{bad", "plain text", "[]", "[{}]", "null", "7", '"x"']
+NOT_ONE_OBJECT += ["{}{}", "{} {}", "{},{}", "{} x", "{}]", "{},"]
 NOT_ONE_OBJECT += ['{"a":1,}', "{a:1}", '{"a" 1}', '{"a":1}}', '{"a":{"b":1}', '{}, {"edge":"-"}]}', '{"a":1} // note']
 
 
@@ -169,9 +177,11 @@ def odd_lines() -> list[str]:
 def odd_song_files() -> list[str]:
     indented = json.dumps(json.loads(song_file(song_id="S2", title='br}ace "{', duration=180.2)), indent=2)
     return [
-        *["", " \n", *NOT_ONE_OBJECT, "{}", indented, indented + "\n" + indented, indented + indented[:30], indented[:-1]],
-        *[song_file(), song_file(), song_file(song_id="S3", duration=180.750001), song_file(song_id="S4", duration="180.1")],
-        *[song_file(song_id="N1", title="New"), song_file(song_id="S5", title=""), song_file(song_id="S6", title="zzz")],
+        *["", " \n", *NOT_ONE_OBJECT, "{}"],
+        *[indented, indented + "\n" + indented, indented + indented[:30], indented[:-1]],
+        *[song_file(), song_file()],
+        *[song_file(song_id="S3", duration=180.750001), song_file(song_id="S4", duration="180.1")],
+        *[song_file(song_id=song_id, title=title) for song_id, title in [("N1", "New"), ("S5", ""), ("S6", "zzz")]],
         *[song_file(year=year) for year in (None, "", "1999", 1999.0, 1999.5, 40000, "soon", [1999], True)],
         *[song_file(song_id="S" * 21), song_file(song_id="S" * 21, title=None), song_file(song_id="S" * 21, year=1.5)],
         *[song_file(song_id="S7", title=1.50), song_file(TITLE="Later", song_id="S8"), song_file(extra={"a": "}"})],
@@ -195,7 +205,10 @@ def write_extract(folder, events, songs, lines=None, song_files=None) -> str:
             }
         ),
         "song_files": pa.table(
-            {"path": pa.array([f"songs/{i}.json" for i in range(len(song_files))], text), "content": pa.array(song_files, text)}
+            {
+                "path": pa.array([f"songs/{i}.json" for i in range(len(song_files))], text),
+                "content": pa.array(song_files, text),
+            }
         ),
         "log_field_map": pa.table({"json_key": list(FIELD_MAP), "column_name": list(FIELD_MAP.values())}),
     }

@@ -25,7 +25,8 @@ def raw(tmp_path_factory, sample_extract):
 
     def damaged(text):
         at = chance.randrange(len(text) + 1)
-        return text[:at] + chance.choice(['"', "\\", "{", "}", "[", "]", ",", ":", " ", "1", "e", ""]) + text[at + chance.randrange(2) :]
+        stray = chance.choice(['"', "\\", "{", "}", "[", "]", ",", ":", " ", "1", "e", ""])
+        return text[:at] + stray + text[at + chance.randrange(2) :]
 
     lines = made_up.odd_lines() + [damaged(line) for line in made_up.odd_lines() * 3]
     contents = made_up.odd_song_files() + [damaged(content) for content in made_up.odd_song_files() * 20]
@@ -95,12 +96,26 @@ def test_one_bad_line_aborts_just_its_file(spark, raw, any_plans):
     for path, line_no, *_ in bad_lines_of(raw):
         bad.setdefault(path, []).append(line_no)
     expected = [
-        (path, size, len(bad[path]), min(bad[path]), "aborted", 0) if path in bad else (path, size, 0, None, "loaded", size)
+        (path, size, *((len(bad[path]), min(bad[path]), "aborted", 0) if path in bad else (0, None, "loaded", size)))
         for path, size in sizes.items()
     ]
     assert_rows(queries.load_events_strict(spark, raw), expected)
 
 
+def test_load_audit_accounts_for_every_record(spark, raw):
+    sources = {
+        "events": ([line for line in lines_of(raw) if line.strip()], STAGING_EVENTS),
+        "songs": (contents_of(raw), STAGING_SONGS),
+    }
+    counts = Counter(
+        (source, outcome if isinstance(outcome := plain_json.load(text, table), str) else "staged")
+        for source, (texts, table) in sources.items()
+        for text in texts
+    )
+    expected = [(*found, count, count / len(sources[found[0]][0])) for found, count in counts.items()]
+    assert_rows(audits.load_audit(spark, raw), expected)
+
+
 def test_smallint_range(spark, raw):
     def fit(value):
         try:
@@ -156,7 +171,9 @@ def test_precision_effect(spark, raw):
 
 
 def test_numbers_are_cut_toward_zero_and_text_stays_as_spelled(spark):
-    line = made_up.log_line(length="218.93179", registration="1.540919166796E12", userId='" 39 "', song="1.50", status='""')
+    line = made_up.log_line(
+        length="218.93179", registration="1.540919166796E12", userId='" 39 "', song="1.50", status='""'
+    )
     row = records.parse_events(spark.createDataFrame([(line,)], "line string")).first()
     assert (row.length, row.registration, row.user_id, row.song, row.status) == (218, 1540919166796, 39, "1.50", None)
     songs = spark.createDataFrame([(made_up.song_file(),)], "content string")
@@ -170,7 +187,8 @@ def test_narrow_ids_reject_what_exceeds_16_bits(spark):
 
 
 def test_very_long_records_are_read_whole(spark):
-    lines = [made_up.log_line(song=json.dumps('ab"' * 200_000)), made_up.log_line(extra=json.dumps([{"k": "v"}] * 50_000))]
+    long_title, long_extra = json.dumps('ab"' * 200_000), json.dumps([{"k": "v"}] * 50_000)
+    lines = [made_up.log_line(song=long_title), made_up.log_line(extra=long_extra)]
     parsed = records.parse_events(spark.createDataFrame([(line,) for line in lines], "line string"))
     assert_rows(parsed.select("reason"), [("too_long",), (None,)])
 

@@ -69,7 +69,7 @@ def test_recommendations_are_new_and_beat_the_charts(spark, sample_extract):
 
 def test_recommendations_list_all_unheard_artists_if_there_are_few(spark, any_plans):
     heard = {1: "abcd", 2: "a", 3: "bc"}
-    rows = [made_up.event(user_id=user, artist=artist, song="s") for user, artists in heard.items() for artist in artists]
+    rows = [made_up.event(user_id=user, artist=artist, song="s") for user in heard for artist in heard[user]]
     offered = recommend.new_artists(made_up.events_frame(spark, [*rows, made_up.event(artist="z", song="s")]))
     assert_rows(offered.select("user_id", "artist"), [(2, "b"), (2, "c"), (2, "d"), (3, "a"), (3, "d")])
 
@@ -130,10 +130,12 @@ def test_all_segments_are_used_even_if_nobody_listens_at_night(spark):
 
 def test_forecast_beats_repeating_last_week_and_ignores_the_future(spark, sample_extract):
     start = midnight_ms(date(2025, 1, 27))
-    traffic = Counter(dict(sql_rows(sample_extract, f"select floor((ts - {start}) / {HOUR_MS}), count(*) from staging_events group by 1")))
+    hours = f"select floor((ts - {start}) / {HOUR_MS}), count(*) from staging_events group by 1"
+    traffic = Counter(dict(sql_rows(sample_extract, hours)))
     rows = sorted(queries.traffic_forecast(spark, sample_extract).collect())
     assert [row.actual for row in rows] == [traffic[hour] for hour in range(168)]
-    assert sum(abs(row.forecast - row.actual) for row in rows) < sum(abs(traffic[h] - traffic[h - 168]) for h in range(168))
+    error_of_repeating = sum(abs(traffic[hour] - traffic[hour - 168]) for hour in range(168))
+    assert sum(abs(row.forecast - row.actual) for row in rows) < error_of_repeating
 
     past = staged_events(spark, sample_extract).where(f"ts < {start}")
     assert_rows(forecast.next_week(past, date(2025, 1, 27)).drop("actual"), [row[:2] for row in rows])
@@ -174,7 +176,8 @@ def test_heavy_songs_keep_their_names(spark, odd_extract):
 
 
 def test_heavy_songs_stand_out_among_far_more_songs_than_counters(spark):
-    title = "case when id % 3 = 0 then 'hit' when id % 300 = 1 then 'heavy' when id % 1200 = 2 then 'light' else id || '' end"
+    title = """case when id % 3 = 0 then 'hit' when id % 300 = 1 then 'heavy' when id % 1200 = 2 then 'light'
+        else string(id) end"""
     events = spark.range(600_000, numPartitions=6).selectExpr("'1:a' as artist", f"{title} as song")
     found = {row.song: row.listens for row in sketches.heavy_songs(events).where("artist = '1:a'").collect()}
     assert found == pytest.approx({"hit": 200_000, "heavy": 2000}, abs=600)

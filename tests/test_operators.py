@@ -108,7 +108,7 @@ def test_pairs_are_counted_exactly_when_baskets_are_large(spark, least):
     members = frame(spark, [(i, item) for i, items in enumerate(random_baskets()) for item in items], "basket item")
     pairs = baskets.co_occurrences(members, ["basket"], least, block_items=4).groupBy("first", "second").count()
     expected = Counter(pair for items in random_baskets() for pair in combinations(items, 2))
-    assert_rows(pairs.where(f"count >= {least}"), [(*pair, count) for pair, count in expected.items() if count >= least])
+    assert_rows(pairs.where(f"count >= {least}"), [(*pair, n) for pair, n in expected.items() if n >= least])
 
 
 def test_two_huge_baskets_are_never_expanded_into_pairs(spark):

@@ -57,7 +57,7 @@ def test_reset_leaves_seven_empty_tables_as_declared(spark, odd_extract):
 
 def test_full_refresh_profiles_the_tables_that_the_raw_files_give(spark, odd_extract, delivery):
     tables = {table.name: sql_rows(delivery, sql) for table, sql in CONTENTS.items()}
-    expected = [(name, len(rows), len(set(rows)), sum(row.count(None) for row in rows)) for name, rows in tables.items()]
+    expected = [(name, len(rows), len(set(rows)), sum(r.count(None) for r in rows)) for name, rows in tables.items()]
     assert_rows(queries.warehouse_full_refresh(spark, odd_extract), expected)
 
 
@@ -72,7 +72,10 @@ def test_a_missing_source_leaves_the_warehouse_alone(spark, odd_extract):
 def test_a_load_adds_to_staging_and_fills_the_star_from_all_of_it(spark, odd_extract, everything):
     before = {STAGING_EVENTS: len(made_up.odd_events()), STAGING_SONGS: len(made_up.odd_songs())}
     tables = {table: sql_rows(everything, sql) for table, sql in CONTENTS.items()}
-    expected = [(t.name, before.get(t, 0), len(rows), len(set(rows) if t == TIME else rows)) for t, rows in tables.items()]
+    expected = [
+        (table.name, before.get(table, 0), len(rows), len(set(rows) if table == TIME else rows))
+        for table, rows in tables.items()
+    ]
     assert_rows(queries.warehouse_load_and_insert(spark, odd_extract), expected)
 
 

@@ -60,7 +60,8 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, odd_extract, job_clas
     extra = [song_catalog(spark, odd_extract)] if job_class is ingest.PlayMatcher else []
     job = crashing(job_class)(Warehouse.scratch(spark), *extra)
     # The cuts fall between the day of some events and the day on which they, or their copies, arrive.
-    events = extract.staged_events(spark, odd_extract).selectExpr("*", f"datediff(log_date, '{made_up.FIRST_DAY}') as day")
+    day = f"datediff(log_date, '{made_up.FIRST_DAY}') as day"
+    events = extract.staged_events(spark, odd_extract).selectExpr("*", day)
     result = replay(job, [events.where(days) for days in ("day <= 1", "day between 2 and 36", "day > 36")])
     assert job.saves == 4
     assert_matches_sql(result, odd_extract, JOBS[job_class])
@@ -72,7 +73,8 @@ def test_deliveries_hold_every_event_once(spark, odd_extract):
 
 
 def test_streamed_log_archive_is_staged_with_its_paths(spark, odd_extract):
-    loaded = [(row["path"], plain_json.load(row["line"], STAGING_EVENTS)) for row in input_rows(odd_extract, "log_lines")]
+    lines = input_rows(odd_extract, "log_lines")
+    loaded = [(row["path"], plain_json.load(row["line"], STAGING_EVENTS)) for row in lines]
     expected = [(path, *row.values()) for path, row in loaded if isinstance(row, dict)]
     assert_rows(queries.stream_load_events(spark, odd_extract), expected)
 
@@ -96,7 +98,8 @@ def test_every_event_is_either_counted_or_set_aside(spark, odd_extract):
 def test_an_event_two_days_late_joins_two_visits(spark):
     def delivery(days_later, *minutes):
         day = made_up.FIRST_DAY + timedelta(days_later)
-        return made_up.events_frame(spark, [made_up.event(user_id=1, ts=start + m * MINUTE_MS, log_date=day) for m in minutes])
+        rows = [made_up.event(user_id=1, ts=start + minute * MINUTE_MS, log_date=day) for minute in minutes]
+        return made_up.events_frame(spark, rows)
 
     start, last_minute = midnight_ms(made_up.FIRST_DAY), 3 * 24 * 60 - 1
     deliveries = [delivery(0, 0, 60, 91), delivery(2, last_minute), delivery(2, last_minute), delivery(2, 30)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_rows
-from tunehouse.plans import dimensions, layout, refresh
+from tunehouse.plans import dimensions, layout, queries, refresh
 from tunehouse.plans.star import staged_star
 from tunehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Field, Table, fields
 from tunehouse.session import configured, scratch_folder
@@ -115,5 +115,23 @@ def test_colocated_tables_join_without_a_shuffle_in_any_session(spark, warehouse
     assert plan.count("SelectedBucketsCount: 8 out of 8") == 2
 
 
+def test_a_hot_value_is_written_by_several_tasks(spark, warehouse, cluster_plans):
+    rows = notes(spark, 0, 900).selectExpr("if(value % 3 = 0, 0, value % 20) as value")
+    for layout_of in ({"bucketed_by": "value"}, {"partitioned_by": ("value",)}):
+        table = NOTES.variant(next(iter(layout_of)), **layout_of)
+        with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            stored = warehouse.store(table, rows)
+        assert_rows(stored.select("value"), rows.collect())
+        assert stored.where("value = 0").selectExpr("input_file_name()").distinct().count() > 1
+
+
+def test_bucket_balance_foretells_the_files_of_a_bucketed_table(spark, warehouse, odd_extract):
+    by_user = SONGPLAYS.variant("plays_by_user", bucketed_by="user_id")
+    warehouse.overwrite(by_user, staged_star(spark, odd_extract).table(SONGPLAYS))
+    sizes = [len(keys) for keys in sort_keys_by_file(warehouse, by_user)]
+    foretold = queries.distribution_key_balance(spark, odd_extract, warehouse.buckets).where("column_name = 'user_id'")
+    assert_rows(foretold, [("user_id", len(sizes), max(sizes), max(sizes) * warehouse.buckets / sum(sizes))])
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")

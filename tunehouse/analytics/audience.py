@@ -21,7 +21,8 @@ def rolling_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -
     """
     days = events.selectExpr("user_id", f"{epoch.epoch_day('ts')} as day")
     until_next = "lead(day) over (partition by user_id order by day) - day"
-    stretches = filled(days, "user_id", "day").distinct().selectExpr("day", f"least({until_next}, {max(spans)}) as days")
+    active = filled(days, "user_id", "day").distinct()
+    stretches = active.selectExpr("day", f"least({until_next}, {max(spans)}) as days")
     counted = summarize(stretches, ["day", "days"], users="count(*)")
     totals = summarize(
         counted.selectExpr("*", "explode(sequence(0, days - 1)) as age"),
@@ -51,7 +52,9 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         active_users="count(*)",
         first_seen="count_if(is_first)",
     )
-    sized = cohorts.selectExpr("*", "sum(first_seen) over (partition by cohort_week) as cohort_users").drop("first_seen")
+    sized = cohorts.selectExpr(
+        "cohort_week", "week_number", "active_users", "sum(first_seen) over (partition by cohort_week) as cohort_users"
+    )
     return sized.where("week_number >= 0").selectExpr("*", "active_users / cohort_users as retention")
 
 

@@ -44,7 +44,8 @@ from plays join users u using (user_id) group by all
 """
 
 CALENDAR_ROLLUP = f"""{STAR}
-select case grouping(year, month, day) when 0 then 'day' when 1 then 'month' when 3 then 'year' else 'total' end as grain,
+select
+    case grouping(year, month, day) when 0 then 'day' when 1 then 'month' when 3 then 'year' else 'total' end as grain,
     year, month, day, count(*) as plays, count(distinct user_id) as listeners, sum(length)::decimal(28, 0) as seconds
 from (
     select year(moment)::smallint as year, month(moment)::smallint as month, day(moment)::smallint as day, *
@@ -168,7 +169,8 @@ from runs
 
 LISTENS_BY_PLATFORM = """
 select *, listens / sum(listens) over () as share from (
-    select coalesce(nullif(trim(regexp_extract(user_agent, '^[^(]*[(]([^;)]*)[;)]', 1), ' '), ''), 'unknown') as platform,
+    select coalesce(nullif(trim(regexp_extract(user_agent, '^[^(]*[(]([^;)]*)[;)]', 1), ' '), ''), 'unknown')
+            as platform,
         level, count(*) as listens, count(distinct user_id) as listeners
     from staging_events where song is not null group by all
 )

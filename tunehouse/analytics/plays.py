@@ -52,10 +52,11 @@ def calendar_rollup(star: Star) -> DataFrame:
 
 def by_song_type(star: Star) -> DataFrame:
     """Plays by the level at the time of play, the song's release decade and its length, as shares of the level."""
-    band = f"case when length < {SHORT_SONG_SECONDS} then 'short' when length < {LONG_SONG_SECONDS} then 'medium'"
+    decade = "if(year > 0, cast(year div 10 * 10 as smallint), null)"
+    band = f"if(length < {SHORT_SONG_SECONDS}, 'short', if(length < {LONG_SONG_SECONDS}, 'medium', 'long'))"
     types = summarize(
         star.play_counts(["year", "length"], ["level"]),
-        ["level", "if(year > 0, cast(year div 10 * 10 as smallint), null) as decade", f"{band} else 'long' end as length_band"],
+        ["level", f"{decade} as decade", f"{band} as length_band"],
         plays="sum(plays)",
     )
     return with_share(types, "plays", ["level"])
@@ -73,14 +74,16 @@ def artist_reach(star: Star) -> DataFrame:
     songs = summarize(star.table(SONGS), ["artist_id"], songs="count(*)")
     reach = star.table(ARTISTS).select("artist_id", "name").join(songs, "artist_id", "left")
     reach = reach.join(heard, "artist_id", "left").fillna(0)
-    return reach.selectExpr("artist_id", "name", "songs", "songs - played_songs as unplayed_songs", "plays", "listeners")
+    unplayed = "songs - played_songs as unplayed_songs"
+    return reach.selectExpr("artist_id", "name", "songs", unplayed, "plays", "listeners")
 
 
 def by_artist_region(star: Star, degrees: int = 10) -> DataFrame:
     """Artists and their plays on a map grid. Artists who lack a coordinate share the null cell."""
     heard = summarize(star.play_counts(["artist_id"]), ["artist_id"], plays="sum(plays)")
+    placed = "latitude is not null and longitude is not null"
     cell = [
-        f"if(latitude is null or longitude is null, null, bigint({axis}) - pmod(bigint({axis}), {degrees})) as cell_{axis}"
+        f"if({placed}, bigint({axis}) - pmod(bigint({axis}), {degrees}), null) as cell_{axis}"
         for axis in ("latitude", "longitude")
     ]
     artists = star.table(ARTISTS).join(heard, "artist_id", "left")

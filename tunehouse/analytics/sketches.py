@@ -80,8 +80,10 @@ def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
         f"spark_partition_id() % {shuffle_partitions(events.sparkSession)} as merger",
     )
     partial = summarize(listens, ["merger"], sketch=f"approx_top_k_accumulate(pair, {counters})", listens="count(*)")
-    merged = summarize(partial, ["true as everything"], sketch=f"approx_top_k_combine(sketch, {counters})", total="sum(listens)")
-    found = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) as (pair, listens)")
+    # Grouping by a constant gives no row, instead of an unusable sketch, when nothing was heard.
+    merged = summarize(partial, ["true"], sketch=f"approx_top_k_combine(sketch, {counters})", total="sum(listens)")
+    leaders = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"
+    found = merged.selectExpr("total", f"inline({leaders}) as (pair, listens)")
     heavy = found.where(f"listens >= {0.75 * share} * total").selectExpr(
         "*", "int(substring_index(pair, ':', 1)) as cut", "substring(pair, instr(pair, ':') + 1) as names"
     )

@@ -18,7 +18,7 @@ def peak_concurrent_listens(events: DataFrame) -> DataFrame:
     # No listen starts after the calendar ends, so a longer one can end there without overflowing a bigint.
     longest = (epoch.LATEST_MS - epoch.EARLIEST_MS) // epoch.SECOND_MS + 1
     end = f"ts + least(bigint(length), {longest}) * {epoch.SECOND_MS}"
-    changes = listens.selectExpr(f"inline(array(struct(ts as instant, 1 as change), struct({end} as instant, -1 as change)))")
+    changes = listens.selectExpr(f"stack(2, ts, 1, {end}, -1) as (instant, change)")
     instants = summarize(changes, ["instant"], change="sum(change)", starts="count_if(change > 0)")
     loads = with_running_total(instants, "instant", "change", "running").where("starts > 0")
     days = summarize(
@@ -31,7 +31,7 @@ def peak_concurrent_listens(events: DataFrame) -> DataFrame:
 
 
 def hourly_events(events: DataFrame, span: DataFrame) -> DataFrame:
-    """The `events` in each `hour` since the epoch, silent ones too, from the `first_day` to the `last_day` of `span`."""
+    """The `events` of each `hour` since the epoch, silent ones too, from `first_day` to `last_day` of `span`."""
     days = span.selectExpr("explode(sequence(unix_date(first_day), unix_date(last_day))) as day")
     hours = days.selectExpr("explode(sequence(day * 24L, day * 24L + 23)) as hour")
     counts = summarize(events, [f"{epoch.epoch_hour('ts')} as hour"], events="count(*)")
@@ -41,7 +41,7 @@ def hourly_events(events: DataFrame, span: DataFrame) -> DataFrame:
 def hourly_anomalies(events: DataFrame, factor: float = 3, margin: int = 10) -> DataFrame:
     """Flag each logged hour against the median of the same hour in the four weeks before.
 
-    An hour is a 'spike' if it exceeds `factor` times that median plus `margin`, and a 'drop' the other way round. The
+    An hour is a 'spike' if it exceeds `factor` times that median plus `margin`, and a 'drop' in the reverse case. The
     log days set the span, so that wrong clocks cannot stretch it.
     """
     hours = hourly_events(events, events.selectExpr("min(log_date) as first_day", "max(log_date) as last_day"))

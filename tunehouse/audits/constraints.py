@@ -28,7 +28,8 @@ def length_violations(star: Star, tables: Iterable[Table] = STAGING_TABLES) -> D
 
     def check(table: Table) -> DataFrame:
         counts = [
-            f"('{f.name}', {f.max_bytes}, count_if(octet_length({f.name}) > {f.max_bytes}), max(octet_length({f.name})))"
+            f"('{f.name}', {f.max_bytes}, count_if(octet_length({f.name}) > {f.max_bytes}), "
+            f"max(octet_length({f.name})))"
             for f in table.fields
             if f.max_bytes
         ]

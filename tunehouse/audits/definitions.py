@@ -133,7 +133,7 @@ NEAR_MATCHES = f"""{STAR}, missed as (
 select song, artist, length, song_id, (a != b)::int as title_distance, listens from pairs
 where a = b or list_bool_or([
     left(a, i) = left(b, i) and (
-        substr(a, i + 2) = substr(b, i + 2) or substr(a, i + 2) = substr(b, i + 1) or substr(a, i + 1) = substr(b, i + 2)
+        substr(a, i + 2) in (substr(b, i + 2), substr(b, i + 1)) or substr(a, i + 1) = substr(b, i + 2)
     ) for i in range(len(a) + 1)
 ])
 qualify row_number() over (partition by song, artist, length order by title_distance, gap, song_id) = 1

@@ -50,7 +50,11 @@ def _conflicts(rows: DataFrame, dimension: str, key: str, attributes: Sequence[s
         f"if(min({name}) != max({name}) or count({name}) not in (0, count(*)), '{name}', null)" for name in attributes
     )
     keys = summarize(
-        variants, [key], staged_rows="sum(copies)", variants="count(*)", differing_columns=f"concat_ws(',', {differing})"
+        variants,
+        [key],
+        staged_rows="sum(copies)",
+        variants="count(*)",
+        differing_columns=f"concat_ws(',', {differing})",
     )
     return keys.where("variants > 1").selectExpr(
         f"'{dimension}' as dimension", f"cast({key} as string) as key_value", *keys.columns[1:]

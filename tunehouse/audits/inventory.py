@@ -7,7 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from tunehouse.operators.frames import summarize, union_all
-from tunehouse.schema import Table
+from tunehouse.operators.ranking import with_share
+from tunehouse.schema import EVENT_REJECTS, SONG_REJECTS, STAGING_EVENTS, STAGING_SONGS, Table
 from tunehouse.warehouse import BATCH, Warehouse
 
 
@@ -55,6 +56,17 @@ def profile(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     return union_all(map(measure, tables))
 
 
+def load_outcomes(warehouse: Warehouse) -> DataFrame:
+    """For each source, the `records` that were staged and those set aside for each reason, with their `share`."""
+    sources = {"events": (STAGING_EVENTS, EVENT_REJECTS), "songs": (STAGING_SONGS, SONG_REJECTS)}
+    outcomes = union_all(
+        warehouse.read_or_empty(table).selectExpr(f"'{source}' as source", f"{outcome} as outcome")
+        for source, (staging, quarantine) in sources.items()
+        for table, outcome in [(staging, "'staged'"), (quarantine, "reason")]
+    )
+    return with_share(summarize(outcomes, ["source", "outcome"], records="count(*)"), "records", ["source"])
+
+
 def describe(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """One row per column that the tables' files declare, with its position, its type and the table's rows."""
 

@@ -6,11 +6,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunehouse.audits import constraints, deliveries, matching, raw
+from tunehouse.audits import constraints, deliveries, inventory, matching, raw
 from tunehouse.plans.star import staged_star
 from tunehouse.schema import SONGPLAYS
-from tunehouse.sources import records
+from tunehouse.sources import loads, records
 from tunehouse.sources.extract import log_lines, song_files, staged_events, staged_songs
+from tunehouse.warehouse import Warehouse
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw delivery and account for its records: how many were staged, and how many set aside and why."""
+    warehouse = Warehouse.scratch(spark)
+    loads.load_events(warehouse, log_lines(spark, data_dir))
+    loads.load_songs(warehouse, song_files(spark, data_dir))
+    return inventory.load_outcomes(warehouse)
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 On its own `from_json` ignores whatever follows the first value, respells numbers (1.50 becomes 1.5) and gives the same
 text for an object as for a string that looks like one. A load must tell these apart, and there are two ways to do so:
 
-- `regular_object` is the quick one. A pattern first proves that a record holds nothing that `from_json` would get wrong.
-- `members` reads any record, by rewriting it before it is parsed. Each value becomes a *token*: null, the JSON source of
+- `regular_object` is the quick one. A pattern first proves that a record holds nothing that `from_json` gets wrong.
+- `members` reads any record, by rewriting it before parsing. Each value becomes a *token*: null, the JSON source of
   a number, boolean, object or array, or a string's content, behind a colon if it could be mistaken for something else.
 """
 
@@ -41,7 +41,7 @@ _BRACE_OR_STRETCH = rf'(?s)[{{}}]|(?:{STRING}?|[^"{{}}])++'
 def regular_object(text: str, layout: Mapping[str, tuple[str, str]]) -> str:
     """A struct of the members of `text` if it is one valid object in the usual `layout`, and otherwise null.
 
-    `layout` has the keys in their order, each with the pattern and the type of its value. A member may be null or absent.
+    `layout` has the keys in order, each with the pattern and the type of its value. A member may be null or absent.
     """
     pairs = "".join(
         rf"(?:{re.escape(json.dumps(key))}: ?+(?:{pattern}|null),?+{_SPACE})?+" for key, (pattern, _) in layout.items()
@@ -53,7 +53,7 @@ def regular_object(text: str, layout: Mapping[str, tuple[str, str]]) -> str:
 
 
 def members(text: str) -> str:
-    """The top-level keys and tokens in written order, as a map that may repeat keys; null unless `text` is one object."""
+    """The top-level keys and tokens in order, as a map that may repeat keys; null unless `text` is one object."""
     rewritten = f"""regexp_replace({text}, {literal(_NEXT_TO_REWRITE)}, '$1:"$2$3$4"')"""
     wrapped = f"""concat('{{"items":[{_SENTINEL},', {rewritten}, ',{_SENTINEL}]}}')"""
     parsed = f"from_json({wrapped}, 'items array<map<string,string>>, _bad string', {_STRICT})"
@@ -64,7 +64,7 @@ def members(text: str) -> str:
 def tokens(text: str, keys: Sequence[str], spellings: Mapping[str, str] | None = None) -> str:
     """The tokens of the top-level `keys` in that order; null unless `text` is exactly one object.
 
-    Keys match in any case or, given `spellings`, only as it maps them. The last match wins and a missing key gives null.
+    Keys match in any case or, given `spellings`, only as it maps them. The last match wins; a missing key gives null.
     """
     if spellings is None:
         resolved, wanted = "lower(key)", [key.lower() for key in keys]

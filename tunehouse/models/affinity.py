@@ -36,12 +36,12 @@ def frequent_artist_sets(events: DataFrame, least_sessions: int = 25, longest: i
     """The sets of two to `longest` artists heard together in `least_sessions` or more, with their share of sessions."""
     members = _session_artists(events)
     all_sessions = members.select(*SESSION).distinct().selectExpr("count(*)").scalar()
-    sets = frequent_sets(members, SESSION, least_sessions, longest).selectExpr("items as artists", "baskets as sessions")
+    sets = frequent_sets(members, SESSION, least_sessions, longest).toDF("artists", "sessions")
     return sets.withColumn("support", F.col("sessions") / all_sessions)
 
 
 def similar_listeners(events: DataFrame, threshold: float = 0.4, least_artists: int = 10) -> DataFrame:
-    """All pairs of users with `least_artists` or more whose artists have a Jaccard similarity of `threshold` or more."""
+    """All pairs of users, of `least_artists` or more each, whose artists reach a Jaccard similarity of `threshold`."""
     heard = filled(events, "user_id", "song", "artist").selectExpr("user_id as owner", "artist as item").distinct()
     pairs = similar_sets(materialize(heard, "user-artists"), threshold, least_artists)
     return pairs.toDF("user_a", "user_b", "shared_artists", "jaccard")

@@ -19,7 +19,8 @@ def identity_clusters(song_records: DataFrame) -> DataFrame:
     credited = filled(song_records, "artist_id")
     names = credited.select("artist_id", text.folded("artist_name").alias("name")).where("name != ''").distinct()
     # Linking each id to the least id of its name connects as much as linking them all with all.
-    edges = lookup(names, summarize(names, ["name"], dst="min(artist_id)"), ["name"]).selectExpr("artist_id as src", "dst")
+    edges = lookup(names, summarize(names, ["name"], dst="min(artist_id)"), ["name"])
+    edges = edges.selectExpr("artist_id as src", "dst")
     linked = graph.connected_components(edges).withColumnRenamed("node", "artist_id")
     artists = credited.select("artist_id").distinct().join(linked, "artist_id", "left")
     clusters = artists.selectExpr("artist_id", "coalesce(component, artist_id) as cluster_id")
@@ -42,4 +43,5 @@ def communities(events: DataFrame) -> DataFrame:
 
 def _artist_steps(events: DataFrame) -> DataFrame:
     """An edge from each listen's artist to the next listen's; `dst` is null if no other artist follows."""
-    return listen_steps(events, ["artist"]).selectExpr("artist as src", "nullif(next_artist, artist) as dst", "1 as weight")
+    steps = listen_steps(events, ["artist"])
+    return steps.selectExpr("artist as src", "nullif(next_artist, artist) as dst", "1 as weight")

@@ -27,14 +27,17 @@ def churn_risk(events: DataFrame, as_of: date, period_days: int = 28) -> DataFra
     """For each user active in the period before `as_of`, the `risk` of having no event in the period from that day.
 
     The model learns from earlier periods, whose outcome is known by `as_of`. Later rows only give `churned`, the real
-    outcome, which is returned for evaluation. Without both outcomes to learn from, risk is the silent share of the period.
+    outcome, which is returned for evaluation. Without both outcomes to learn from, the risk is the share of the period
+    that has passed since the user was last seen.
     """
     if not 1 <= period_days <= 64:
         raise ValueError("a period must have 1 to 64 days")
     days_left = f"datediff(date'{as_of}', log_date) - 1"
     dated = filled(events, "user_id").where(f"log_date < date'{as_of + timedelta(period_days)}'")
     # Periods count backward: 0 ends at `as_of`, 1 is the one before it and -1 the one to predict.
-    dated = dated.selectExpr("*", f"floor(({days_left}) / {period_days}) as period", f"pmod({days_left}, {period_days}) as age")
+    dated = dated.selectExpr(
+        "*", f"floor(({days_left}) / {period_days}) as period", f"pmod({days_left}, {period_days}) as age"
+    )
     stays_away = "not lag(period) over (partition by user_id order by period) <=> period - 1 as churned"
     activity, history = materialize_with(
         summarize(dated, ["user_id", "period"], **FEATURES).selectExpr("*", stays_away).where("period >= 0"),

@@ -15,7 +15,7 @@ _LEVEL_WEEKS = 3
 
 
 def next_week(events: DataFrame, start: date, history_weeks: int = 12) -> DataFrame:
-    """The `forecast` for each hour of the week from `start`, learned from the weeks before, beside its `actual` traffic.
+    """The `forecast` for each hour of the week from `start`, learned from earlier weeks, and its `actual` traffic.
 
     An hour gets its median share of a week's traffic, so that past outages and spikes leave no trace. The shares are
     smoothed over neighbouring hours and scaled to the traffic of the latest weeks.
@@ -28,7 +28,10 @@ def next_week(events: DataFrame, start: date, history_weeks: int = 12) -> DataFr
     )
     past = hours.where("week < 0").selectExpr("*", "try_divide(events, sum(events) over (partition by week)) as share")
     shares = summarize(past, ["slot"], share="median(share)").selectExpr("*", "explode(array(-1, 0, 0, 1)) as shift")
-    smoothed = summarize(shares, [f"pmod(slot + shift, {epoch.HOURS_PER_WEEK}) as slot"], share="coalesce(avg(share), 0)")
+    neighbour = f"pmod(slot + shift, {epoch.HOURS_PER_WEEK}) as slot"
+    smoothed = summarize(shares, [neighbour], share="coalesce(avg(share), 0)")
     level = past.where(f"week >= -{_LEVEL_WEEKS}").selectExpr(f"avg(events) * {epoch.HOURS_PER_WEEK}").scalar()
     coming = hours.where("week = 0").join(smoothed.withColumn("level", level), "slot")
-    return coming.selectExpr(f"{epoch.time_of_hour('hour')} as hour_start", "share * level as forecast", "events as actual")
+    return coming.selectExpr(
+        f"{epoch.time_of_hour('hour')} as hour_start", "share * level as forecast", "events as actual"
+    )

@@ -55,7 +55,8 @@ def next_songs(steps: DataFrame) -> DataFrame:
     choices = summarize(
         counts, ["artist", "song"], best=f"min(struct(-({weight}), next_artist, next_song, steps))", total="sum(steps)"
     )
-    return choices.selectExpr("artist", "song", "best.next_artist", "best.next_song", "best.steps / (total + 1) as confidence")
+    confidence = "best.steps / (total + 1) as confidence"
+    return choices.selectExpr("artist", "song", "best.next_artist", "best.next_song", confidence)
 
 
 def _artist_links(events: DataFrame) -> DataFrame:
@@ -77,5 +78,6 @@ def _popular_offers(heard: DataFrame, k: int) -> DataFrame:
     stretches = summarize(heard, ["user_id"], last=f"count(*) + {k - 1}").selectExpr(
         "*", f"explode(sequence(0L, last, {_RANKS_PER_ROW})) as first"
     )
-    places = stretches.selectExpr("user_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) as place")
+    stretch = f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))"
+    places = stretches.selectExpr("user_id", f"explode({stretch}) as place")
     return lookup(places, chart, ["place"])

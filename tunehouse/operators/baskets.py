@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tunehouse.operators.frames import summarize, union_all
 from tunehouse.operators.identity import with_ordinal
 from tunehouse.operators.ranking import top_per_group
-from tunehouse.operators.skew import Lookup, balanced_join, lookup, shuffle_partitions, spread
+from tunehouse.operators.skew import Lookup, balanced_join, lookup, partitions_for
 from tunehouse.session import materialize, materialize_with
 
 # Baskets of more items than this are large. No task gathers many more than this of one basket.
@@ -81,7 +81,7 @@ def frequent_sets(
 
 def _gathered(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """The sorted `items` of groups that are known to be small, on enough tasks for the pairing that follows."""
-    spaced = members.repartition(shuffle_partitions(members.sparkSession), *group)
+    spaced = members.repartition(partitions_for(members), *group)
     return summarize(spaced, group, items="sort_array(collect_list(item))")
 
 
@@ -94,8 +94,9 @@ def _pairs_by_block(members: DataFrame, group: Sequence[str], block_items: int)
     cuts = summarize(members, group, blocks=f"ceil(count(*) / {block_items})").where("blocks > 1")
     placed = lookup(members, cuts, group, "left").selectExpr("*", "pmod(xxhash64(item), coalesce(blocks, 1)) as block")
     blocks = _gathered(placed, [*group, "block"])
-    visitors = blocks.where("block > 0").selectExpr(*group, "items as guests", "explode(sequence(0, block - 1)) as block")
-    meetings = spread(visitors.join(blocks, [*group, "block"])).selectExpr(*group, "items", "explode(guests) as guest")
+    # Each block visits all earlier ones of its basket.
+    visits = blocks.where("block > 0").selectExpr(*group, "items as guests", "explode(sequence(0, block - 1)) as block")
+    meetings = visits.join(blocks, [*group, "block"]).selectExpr(*group, "items", "explode(guests) as guest")
     across = meetings.selectExpr(*group, "guest", "explode(items) as item").selectExpr(
         *group, "least(guest, item) as first", "greatest(guest, item) as second"
     )

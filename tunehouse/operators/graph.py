@@ -1,7 +1,7 @@
-"""Graph algorithms as rounds of joins and aggregations over an edge table with the columns `src` and `dst`.
+"""Graph algorithms as repeated joins and aggregations over an edge table with the columns `src` and `dst`.
 
 A hub's neighbours are never gathered in one place: hubs are reduced by partial aggregation and split in joins. Every
-round ends in a written table, so a lost executor costs one round at most.
+pass ends in a written table, so a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from tunehouse.operators.identity import with_identity
 from tunehouse.operators.skew import Lookup, balanced_join, lookup, reusable
 from tunehouse.session import SHARED_CODE, configured, materialize, materialize_with
 
-_PAGERANK_STEPS_PER_ROUND = 15
+_PAGERANK_STEPS_PER_PASS = 15
 _LINKS_PER_BUNDLE = 4096
 
-# If all nodes moved at once, neighbours would swap communities forever, so one in this many sits out each round.
+# If all nodes moved at once, neighbours would swap communities forever, so one in this many sits out each turn.
 _RESTING_ONE_IN = 6
 
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with the least node that it can reach as its `component`.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond") turn
-    each component into a star around its least node. A chain takes rounds in the logarithm of its length.
+    each component into a star around its least node. The passes grow with the logarithm of a chain's length.
     """
     # A link always points from the greater node to the lesser.
     links = edges.where("src != dst").selectExpr("greatest(src, dst) as src", "least(src, dst) as dst").distinct()
@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = balanced_join(large, summarize(large, ["src"], least="min(dst)"), ["src"]).selectExpr(
             "if(dst = least, src, dst) as src", "least as dst", "moved or dst != least as moved"
         )
-        links, seen = materialize_with(summarize(small, ["src", "dst"], moved="any(moved)"), "links", moved="any(moved)")
+        links = summarize(small, ["src", "dst"], moved="any(moved)")
+        links, seen = materialize_with(links, "links", moved="any(moved)")
         if not seen["moved"]:
             return links.selectExpr("explode(array(src, dst)) as node", "dst as component").distinct()
 
@@ -63,7 +64,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
 
     ranks, total = names.selectExpr("id as src", f"{1 / (1 - damping)}D as value"), 1.0
     while graph["nodes"]:
-        for _ in range(_PAGERANK_STEPS_PER_ROUND):
+        for _ in range(_PAGERANK_STEPS_PER_PASS):
             ranks = summarize(
                 bundles.join(ranks.hint("shuffle_hash"), "src").selectExpr("value", "inline(links)"),
                 ["dst as src"],
@@ -78,7 +79,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
         if 2 * sums["change"] / total * damping / (1 - damping) <= tolerance:
             break
         # The slowest error is in the total, and rescaling to the total at which jumps and losses balance removes it.
-        ranks = ranks.selectExpr("src", f"1 + {graph['nodes'] / (graph['nodes'] - sums['growth'])}D * (value - 1) as value")
+        scale = graph["nodes"] / (graph["nodes"] - sums["growth"])
+        ranks = ranks.selectExpr("src", f"1 + {scale}D * (value - 1) as value")
     return names.join(ranks.withColumnRenamed("src", "id"), "id").selectExpr("node", f"value / {total}D as score")
 
 
@@ -122,9 +124,10 @@ def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _with_loops(links: DataFrame) -> tuple[DataFrame, float]:
-    """Add up parallel links and give each node a loop, through which it sees its own community. Also the total weight."""
+    """Add up parallel links and give each node a loop, to see its own community by. Also returns the total weight."""
     looped = links.selectExpr("inline(array(struct(src, dst, weight), struct(src, src as dst, 0 as weight)))")
-    links, sums = materialize_with(summarize(looped, ["src", "dst"], weight="sum(weight)"), "links", total="sum(weight)")
+    links = summarize(looped, ["src", "dst"], weight="sum(weight)")
+    links, sums = materialize_with(links, "links", total="sum(weight)")
     return links, float(sums["total"] or 0)
 
 

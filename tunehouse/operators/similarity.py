@@ -38,13 +38,17 @@ def similar_sets(members: DataFrame, threshold: float, least_size: int = 1, bloc
     rated = lookup(lookup(members, sizes, ["owner"]), summarize(members, ["item"], owners="count(*)"), ["item"])
     ordered = materialize(in_sequence(rated, ["owner"], ["owners", "item"]).drop("owners"), "ordered-sets")
 
-    # The smaller set of a pair has a partner of at least its own size; the larger one, of at least the threshold's share.
+    # A pair's smaller set has a partner of at least its own size, and the larger one of at least `threshold` of that.
     small = ordered.where(is_early("step", "size", "size"))
     large = ordered.where(is_early("step", "size", f"size * {over} div {under}"))
     cuts = summarize(small, ["item"], blocks=f"ceil(count(*) / {block_sets})")
     small = lookup(small, cuts, ["item"]).selectExpr("*", "pmod(xxhash64(owner), blocks) as block")
     large = lookup(large, cuts, ["item"]).selectExpr(
-        "item", "owner as other", "size as other_size", "step as other_step", "explode(sequence(0, blocks - 1)) as block"
+        "item",
+        "owner as other",
+        "size as other_size",
+        "step as other_step",
+        "explode(sequence(0, blocks - 1)) as block",
     )
     met = small.join(large, ["item", "block"]).where(
         f"""(size < other_size or size = other_size and owner < other) and size * {under} >= other_size * {over}
@@ -58,5 +62,8 @@ def similar_sets(members: DataFrame, threshold: float, least_size: int = 1, bloc
     common = offered.join(ordered.selectExpr("owner as other", "item"), ["other", "item"], "left_semi")
     similar = summarize(common, pair, shared="count(*)").where(f"shared * {under} >= (sizes - shared) * {over}")
     return similar.selectExpr(
-        "least(owner, other) as first", "greatest(owner, other) as second", "shared", "shared / (sizes - shared) as jaccard"
+        "least(owner, other) as first",
+        "greatest(owner, other) as second",
+        "shared",
+        "shared / (sizes - shared) as jaccard",
     )

@@ -28,6 +28,9 @@ DEFAULTS = {
 # The bytes on disk that keep one task busy for a worthwhile time.
 TASK_BYTES = 64 << 20
 
+# Rows take about this many times more room in memory than in Parquet.
+_EXPANSION = 16
+
 # The smallest hot key is expected this often in the sample, which puts its estimate within a few percent.
 _SAMPLED_PER_HOT_KEY = 500
 _BYTES_PER_CELL = 16
@@ -52,10 +55,17 @@ def is_large(rows: DataFrame) -> bool:
     return source_bytes(rows) > setting(rows.sparkSession, "largeInputBytes")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input out to all cores ahead of costly per-row work, unless its files keep them all busy anyway."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all cores by a unique `key` ahead of costly per-row work, unless their files keep all busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source_bytes(rows) < cores * TASK_BYTES else rows
+    return rows.repartition(cores, *key) if source_bytes(rows) < cores * TASK_BYTES else rows
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A partition count for steps that Spark cannot resize as it runs: the session's, or fewer for a small input."""
+    spark = rows.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, source_bytes(rows) * _EXPANSION // TASK_BYTES)
+    return min(shuffle_partitions(spark), needed)
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
@@ -78,6 +88,13 @@ class HotKeys:
         """True for the rows of a hot key, never null."""
         return F.expr(f"xxhash64({', '.join(self.columns)}) in ({', '.join(map(str, self.hashes))})")
 
+    def salt(self, otherwise: Column | int = 0) -> Column:
+        """A number that differs among the rows of a hot key, and is `otherwise` for all other rows.
+
+        It is the row's source partition rather than a random number, so a retried task sends each row the same way.
+        """
+        return F.when(self.matches, F.spark_partition_id()).otherwise(otherwise) if self else F.lit(otherwise)
+
 
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Find, from a sample, the keys that would fill more than half of an average task on their own.
@@ -95,14 +112,11 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
-    """Join on `hot.columns`, spreading each hot key of `rows` over many tasks that all get its rows of `table`.
-
-    The salt is the source partition rather than a random number, so a retried task sends each row the same way.
-    """
+    """Join on `hot.columns`, spreading each hot key of `rows` over many tasks that all get its rows of `table`."""
     if not hot:
         return rows.join(table, list(hot.columns), how)
     pieces = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(hot.matches, F.spark_partition_id() % pieces).otherwise(0))
+    salted = rows.withColumn("_salt", hot.salt() % pieces)
     last_salt = F.when(hot.matches, pieces - 1).otherwise(0)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [*hot.columns, "_salt"], how).drop("_salt")

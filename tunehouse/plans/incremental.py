@@ -91,7 +91,9 @@ def deliveries_by_play_date(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def backfill_plays(warehouse: Warehouse, events: DataFrame, old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
+def backfill_plays(
+    warehouse: Warehouse, events: DataFrame, old_catalog: DataFrame, new_catalog: DataFrame
+) -> DataFrame:
     """Bring a fact that was matched against `old_catalog` up to `new_catalog`, and return each play's `change`.
 
     Only the songs whose catalog entry differs are matched again. Their plays are compared with the stored ones, so all
@@ -105,10 +107,10 @@ def backfill_plays(warehouse: Warehouse, events: DataFrame, old_catalog: DataFra
     stored = warehouse.read(TRACED_PLAYS)
     had = changed_songs.join(stored, ["song_id"], "left_semi")
     due = match_plays(events, catalog_lookup(differing.where("side > 0"))).selectExpr(*TRACED_PLAYS.data_columns)
-    due = with_identity(due, "songplay_id", warehouse.next_id(TRACED_PLAYS))
-    sides = had.selectExpr("*", "-1 as side").unionByName(due.selectExpr("*", "1 as side"))
-    # New ids lie above all stored ones, so the least id of a play on both sides is the one that it already has.
-    compared = summarize(sides, TRACED_PLAYS.data_columns, songplay_id="min(songplay_id)", side="sum(side)")
+    sides = had.selectExpr("*", "-1 as side").unionByName(due.selectExpr("*", "1 as side", "null as songplay_id"))
+    compared = summarize(sides, TRACED_PLAYS.data_columns, old_id="max(songplay_id)", side="sum(side)")
+    numbered = with_identity(compared, "new_id", warehouse.next_id(TRACED_PLAYS))
+    compared = numbered.selectExpr("coalesce(old_id, new_id) as songplay_id", *TRACED_PLAYS.data_columns, "side")
     compared = materialize(compared, "play-changes")
 
     untouched = changed_songs.join(stored, ["song_id"], "left_anti")

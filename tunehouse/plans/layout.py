@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.functions import epoch
-from tunehouse.operators.frames import summarize
+from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.identity import with_position
-from tunehouse.operators.skew import TASK_BYTES, source_bytes
+from tunehouse.operators.skew import hot_keys, source_bytes
 from tunehouse.schema import SONGPLAYS, TIME, Field
 from tunehouse.warehouse import Warehouse
 
@@ -24,10 +26,34 @@ PLAYS_BY_SECOND = SONGPLAYS.variant(
 )
 TIME_BY_SECOND = TIME.variant("time_by_second", bucketed_by="start_time")
 
+_BUCKET_BYTES = 1 << 30
+_MOST_BUCKETS = 100_000
+
 
 def bucket_count(events: DataFrame) -> int:
-    """Enough buckets to use every core and to keep each bucket at the size of a task."""
-    return max(events.sparkSession.sparkContext.defaultParallelism, math.ceil(source_bytes(events) / (16 * TASK_BYTES)))
+    """Enough buckets to use every core and to keep each near `_BUCKET_BYTES`, within Spark's limit."""
+    wanted = min(math.ceil(source_bytes(events) / _BUCKET_BYTES), _MOST_BUCKETS)
+    return max(events.sparkSession.sparkContext.defaultParallelism, wanted)
+
+
+def bucket_balance(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """How evenly each of the candidate `keys` would spread `rows` over buckets, to choose a distribution key by.
+
+    `skew` is the fullest bucket over the average one, so it tells how much longer the slowest task would take.
+    """
+    placed = ", ".join(f"'{key}', pmod(hash({key}), {buckets})" for key in keys)
+    sizes = summarize(
+        rows.selectExpr(f"stack({len(keys)}, {placed}) as (column_name, bucket)"),
+        ["column_name", "bucket"],
+        size="count(*)",
+    )
+    return summarize(
+        sizes,
+        ["column_name"],
+        used_buckets="count(*)",
+        fullest_bucket_rows="max(size)",
+        skew=f"max(size) * {buckets} / sum(size)",
+    )
 
 
 def store_colocated(warehouse: Warehouse, plays: DataFrame, distinct_time: DataFrame) -> None:
@@ -38,7 +64,11 @@ def store_colocated(warehouse: Warehouse, plays: DataFrame, distinct_time: DataF
 
 def plays_by_weekday_and_hour(warehouse: Warehouse) -> DataFrame:
     """Plays and the seconds that had any, per weekday and hour, from the tables of `store_colocated`."""
-    seconds = summarize(warehouse.read(PLAYS_BY_SECOND), ["start_second"], plays="count(*)")
+    plays = warehouse.read(PLAYS_BY_SECOND)
+    unbucketed = warehouse.read(replace(PLAYS_BY_SECOND, bucketed_by=None))
+    # One task reads a whole bucket. If a single second floods one, the files are split freely and the counts shuffled.
+    flooded = hot_keys(filled(unbucketed, "start_second"), ["start_second"])
+    seconds = summarize(unbucketed if flooded else plays, ["start_second"], plays="count(*)")
     timed = seconds.join(warehouse.read(TIME_BY_SECOND).hint("merge"), F.expr("start_second = start_time"))
     return summarize(timed, ["weekday", "hour"], plays="sum(plays)", active_seconds="count(*)")
 

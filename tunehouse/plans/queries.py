@@ -93,6 +93,12 @@ def songplays_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.with_dense_ids(_plays(spark, data_dir).select(columns)).select("songplay_id", *columns)
 
 
+def distribution_key_balance(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """How evenly the fact would be spread if it were bucketed on each of its foreign keys or on the session."""
+    keys = ["start_time", "user_id", "song_id", "artist_id", "session_id"]
+    return layout.bucket_balance(_plays(spark, data_dir), keys, buckets)
+
+
 def songplays_time_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays by weekday and hour, from a fact and a time dimension that are stored in matching buckets."""
     events = extract.staged_events(spark, data_dir)

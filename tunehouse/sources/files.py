@@ -36,8 +36,10 @@ def stream_logs(spark: SparkSession, location: str, **options: str | int) -> Dat
 
 
 def ready_to_parse(lines: DataFrame) -> DataFrame:
-    """Spread freshly scanned lines over the cores. Lines without a number first get a `serial` that keeps their order."""
-    return spread(lines if "line_no" in lines.columns else lines.withColumn("serial", F.monotonically_increasing_id()))
+    """Spread freshly scanned lines over the cores. Unnumbered lines first get a `serial` that records their order."""
+    if "line_no" in lines.columns:
+        return spread(lines, "path", "line_no")
+    return spread(lines.withColumn("serial", F.monotonically_increasing_id()), "serial")
 
 
 def with_line_numbers(wanted: DataFrame, lines: DataFrame) -> DataFrame:
@@ -57,14 +59,14 @@ def with_line_numbers(wanted: DataFrame, lines: DataFrame) -> DataFrame:
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per song file, with its `path` and whole `content`. Many small files are packed into each task."""
     if is_archive(location):
-        return spread(spark.read.schema(SONG_ARCHIVE_SCHEMA).parquet(location))
+        return spread(spark.read.schema(SONG_ARCHIVE_SCHEMA).parquet(location), "path")
     files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     filled = files.selectExpr(f"{_plain_path('_metadata.file_path')} as path", "value as content")
 
     # Spark lists empty files but never scans them. They are bad deliveries and must not vanish, so its listing is
     # joined back in. That holds only the names, which any file scan has to know before it starts.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    return spread(listed.selectExpr(f"{_plain_path('uri')} as path").join(filled, "path", "full").fillna(""))
+    return spread(listed.selectExpr(f"{_plain_path('uri')} as path").join(filled, "path", "full").fillna(""), "path")
 
 
 def _log_scan(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:

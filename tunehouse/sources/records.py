@@ -133,7 +133,9 @@ def _regular_record(text: str, fields: Sequence[Field], keys: Mapping[str, str])
     return let("regular", json_text.regular_object(text, layout), f"if(regular is null, null, {record})")
 
 
-def _any_record(text: str, fields: Sequence[Field], keys: Mapping[str, str], spellings: Mapping[str, str] | None) -> str:
+def _any_record(
+    text: str, fields: Sequence[Field], keys: Mapping[str, str], spellings: Mapping[str, str] | None
+) -> str:
     """SQL for the fields of any record, and whether it `has_bad_value`; null unless it is exactly one object."""
     number_tokens, values = [], []
     faults = [f"exists(tokens, token -> {json_text.is_nested('token')})"]

@@ -1,11 +1,12 @@
-"""The streaming jobs, replayed over a whole extract. Each stops and resumes from its checkpoint between `deliveries`."""
+"""The streaming jobs, replayed over a whole extract. Each stops between `deliveries` and then resumes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunehouse.operators.skew import partitions_for
 from tunehouse.plans.queries import song_catalog
-from tunehouse.session import materialize
+from tunehouse.session import configured, materialize
 from tunehouse.sources import extract, files
 from tunehouse.streaming import ingest, traffic, users
 from tunehouse.streaming.job import StreamJob
@@ -56,4 +57,7 @@ def stream_upgrade_after_advert(spark: SparkSession, data_dir: str, deliveries:
 
 
 def _replay_events(job: StreamJob, data_dir: str, deliveries: int) -> DataFrame:
-    return replay(job, by_log_date(extract.staged_events(job.warehouse.spark, data_dir), deliveries))
+    events = extract.staged_events(job.warehouse.spark, data_dir)
+    # A stream keeps its first partition count for good, and each partition writes its state in every micro-batch.
+    with configured(events.sparkSession, {"spark.sql.shuffle.partitions": partitions_for(events)}):
+        return replay(job, by_log_date(events, deliveries))

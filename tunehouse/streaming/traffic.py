@@ -57,7 +57,8 @@ class HourlyTraffic(StreamJob):
 
     def _merge(self, changed: DataFrame, _batch: str) -> None:
         latest = {name: f"max({name})" for name in HOURLY_TRAFFIC.attributes}
-        self.warehouse.overwrite(HOURLY_TRAFFIC, summarize(self.result().unionByName(changed), HOURLY_TRAFFIC.key, **latest))
+        merged = summarize(self.result().unionByName(changed), HOURLY_TRAFFIC.key, **latest)
+        self.warehouse.overwrite(HOURLY_TRAFFIC, merged)
 
 
 class TrendingSongs(StreamJob):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tunehouse.folders import Folder
 from tunehouse.functions import epoch
 from tunehouse.operators.frames import filled, summarize
-from tunehouse.operators.skew import lookup
+from tunehouse.operators.skew import balanced_join, lookup
 from tunehouse.schema import Table, fields
 from tunehouse.streaming.job import ON_TIME, Flow, StreamJob, on_time
 from tunehouse.warehouse import BATCH
@@ -29,8 +29,10 @@ CURRENT_LEVELS = Table(
 ADVERTS_AND_UPGRADES = Table(
     "adverts_and_upgrades", fields(staging_event_id="bigint", user_id="bigint", ts="bigint", adverts="bigint")
 )
-# An upgrade is stored again whenever later events may have changed it.
-UPGRADE_ADVERTS = ADVERTS_AND_UPGRADES.variant("upgrade_adverts", *fields(last_advert_ts="bigint"))
+# The adverts in reach of each instant at which a user upgraded, stored again whenever they may have grown.
+ADVERTS_IN_REACH = Table(
+    "adverts_in_reach", fields(user_id="bigint", ts="bigint", adverts="bigint", last_advert_ts="bigint")
+)
 
 
 class Visits(StreamJob):
@@ -106,12 +108,10 @@ class UpgradeAdverts(StreamJob):
         return [Flow("upgrade_adverts", events.select(*self.columns), self._recount)]
 
     def result(self) -> DataFrame:
-        return summarize(
-            self.warehouse.read_or_empty(UPGRADE_ADVERTS),
-            ["staging_event_id", "user_id", "ts"],
-            adverts="max(adverts)",
-            last_advert_ts="max(last_advert_ts)",
-        )
+        upgrades = filled(self.warehouse.read_or_empty(ADVERTS_AND_UPGRADES), "staging_event_id").drop("adverts")
+        counts = self.warehouse.read_or_empty(ADVERTS_IN_REACH)
+        latest = summarize(counts, ["user_id", "ts"], adverts="max(adverts)", last_advert_ts="max(last_advert_ts)")
+        return balanced_join(upgrades, latest, ["user_id", "ts"]).select("staging_event_id", *ADVERTS_IN_REACH.columns)
 
     def _recount(self, events: DataFrame, batch: str) -> None:
         upgrade = "if(page = 'Advert', null, staging_event_id) as staging_event_id"
@@ -124,11 +124,11 @@ class UpgradeAdverts(StreamJob):
         if earliest is not None:
             nearby = stored.where(f"ts >= {earliest - ADVERT_REACH_MS} and ts <= {latest + ADVERT_REACH_MS}")
             touched = lookup(nearby, arrived.select("user_id").distinct(), ["user_id"], "left_semi")
-            self.warehouse.append(UPGRADE_ADVERTS, _adverts_in_reach(touched).where(f"ts >= {earliest}"), batch)
+            self.warehouse.append(ADVERTS_IN_REACH, _adverts_in_reach(touched).where(f"ts >= {earliest}"), batch)
 
 
 def _adverts_in_reach(rows: DataFrame) -> DataFrame:
-    """The upgrades among `rows`, each with the `adverts` in reach before it and the `last_advert_ts`.
+    """The instants of the upgrades among `rows`, each with the `adverts` in reach and the `last_advert_ts`.
 
     Time is cut into slots as long as the reach, so a busy user is spread over many. An advert counts in its own slot
     from its instant on, and in the next slot until it is out of reach.
@@ -137,9 +137,12 @@ def _adverts_in_reach(rows: DataFrame) -> DataFrame:
     own = f"struct({slot} as slot, ts as instant, adverts as change)"
     carried = f"struct({slot} + 1 as slot, ts as instant, adverts as change)"
     expired = f"struct({slot} + 1 as slot, ts + {ADVERT_REACH_MS + 1} as instant, -adverts as change)"
-    changes = rows.selectExpr("*", f"inline(if(adverts = 0, array({own}), array({own}, {carried}, {expired})))")
+    instants = summarize(rows, ["user_id", "ts"], adverts="sum(adverts)", upgrades="count(staging_event_id)")
+    changes = instants.selectExpr("*", f"inline(array({own}, {carried}, {expired}))")
     so_far = "over (partition by user_id, slot order by instant)"
-    totals = changes.selectExpr("*", f"sum(change) {so_far} as in_reach", f"max(if(change > 0, ts, null)) {so_far} as last")
-    return filled(totals, "staging_event_id").selectExpr(
-        "staging_event_id", "user_id", "ts", "in_reach as adverts", "if(in_reach > 0, last, null) as last_advert_ts"
+    totals = changes.selectExpr(
+        "*", f"sum(change) {so_far} as in_reach", f"max(if(change > 0, ts, null)) {so_far} as latest"
+    )
+    return totals.where(f"upgrades > 0 and slot = {slot}").selectExpr(
+        "user_id", "ts", "in_reach as adverts", "if(in_reach > 0, latest, null) as last_advert_ts"
     )

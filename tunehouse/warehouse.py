@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tunehouse.folders import Folder
 from tunehouse.functions.sql_text import literal
 from tunehouse.operators.identity import with_identity
+from tunehouse.operators.skew import hot_keys
 from tunehouse.schema import Table
 from tunehouse.session import observed, scratch_folder
 
@@ -214,9 +215,11 @@ class Warehouse:
         """Distribute and sort rows as the table declares, without giving a popular value to one writer alone."""
         order = [F.asc_nulls_last(name) for name in table.sorted_by]
         if table.bucketed_by:
-            return rows.hint("rebalance", self.buckets, table.bucketed_by)
+            writer = hot_keys(rows, [table.bucketed_by]).salt(otherwise=F.hash(table.bucketed_by))
+            return rows.withColumn("_writer", writer).repartitionById(self.buckets, "_writer").drop("_writer")
         if table.partitioned_by:
-            rows = rows.hint("rebalance", *table.partitioned_by)
+            rows = rows.withColumn("_salt", hot_keys(rows, table.partitioned_by).salt())
+            rows = rows.hint("rebalance", *table.partitioned_by, "_salt").drop("_salt")
         elif table.ranged:
             # Ranges never cut between equal values, so the source partition is added to tell equal rows apart.
             rows = rows.withColumn("_source", F.spark_partition_id())
