@@ -1,6 +1,8 @@
 """Comparing Spark's rows with expected ones, regardless of order."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow.parquet as pq
@@ -24,6 +26,12 @@ def assert_rows(frame, expected):
     assert actual == expected, f"surplus: {list(actual - expected)[:5]}, missing: {list(expected - actual)[:5]}"
 
 
+def plan_of(frame, mode="simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def input_rows(data_dir, table) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

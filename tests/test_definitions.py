@@ -1,8 +1,10 @@
 """Every job that SQL can state gives the rows of that SQL."""
 
+import re
+
 import pytest
 
-from tests.compare import assert_matches_sql, sql_rows
+from tests.compare import assert_matches_sql, plan_of, sql_rows
 from tunehouse.analytics import definitions as analytics_sql
 from tunehouse.analytics import queries as analytics
 from tunehouse.audits import definitions as audits_sql
@@ -75,7 +77,9 @@ def test_odd_rows_give_each_definition_something_to_find(odd_extract, query):
 
 @each_query
 def test_on_odd_rows(spark, odd_extract, any_plans, query):
-    assert_matches_sql(query(spark, odd_extract), odd_extract, DEFINITIONS[query])
+    result = query(spark, odd_extract)
+    assert_matches_sql(result, odd_extract, DEFINITIONS[query])
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
 
 
 def test_fact_has_the_defined_rows_under_unique_ids(spark, odd_extract, any_plans):

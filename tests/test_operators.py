@@ -67,7 +67,7 @@ def test_running_total_carries_over_blocks(spark):
     values = [chance.randrange(-5, 9) for _ in positions]
     rows = frame(spark, zip(positions, values, strict=True), "position value")
     expected = [(position, values[i], sum(values[: i + 1])) for i, position in enumerate(positions)]
-    assert_rows(sequence.with_running_total(rows, "position", "value", "total"), expected)
+    assert_rows(sequence.running_totals(rows, "position", "value", value="sum(value)"), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, cluster_plans):

@@ -26,6 +26,15 @@ JOBS = {
     users.CurrentLevels: definitions.CURRENT_LEVELS,
     users.UpgradeAdverts: definitions.ADVERTS_BEFORE_UPGRADES,
 }
+QUERIES = {
+    queries.stream_songplays: definitions.STREAMED_PLAYS,
+    queries.stream_dedup_events: definitions.UNIQUE_EVENTS,
+    queries.stream_hourly_traffic: definitions.HOURLY_TRAFFIC,
+    queries.stream_trending_songs: definitions.TRENDING_SONGS,
+    queries.stream_listening_sessions: definitions.VISITS,
+    queries.stream_user_current_level: definitions.CURRENT_LEVELS,
+    queries.stream_upgrade_after_advert: definitions.ADVERTS_BEFORE_UPGRADES,
+}
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -67,6 +76,11 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, odd_extract, job_clas
     assert_matches_sql(result, odd_extract, JOBS[job_class])
 
 
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_replaying_an_extract_gives_the_defined_rows(spark, odd_extract, cluster_plans, query):
+    assert_matches_sql(query(spark, odd_extract), odd_extract, QUERIES[query])
+
+
 def test_deliveries_hold_every_event_once(spark, odd_extract):
     events = extract.staged_events(spark, odd_extract)
     assert_rows(events, [row for delivery in by_log_date(events, 5) for row in delivery.collect()])

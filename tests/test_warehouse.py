@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tunehouse.plans import dimensions, layout, queries, refresh
 from tunehouse.plans.star import staged_star
 from tunehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Field, Table, fields
@@ -98,19 +98,17 @@ def test_files_of_a_ranged_table_do_not_overlap(spark, warehouse, odd_extract):
     assert len(files) > 1 and whole == sorted(whole)
 
 
-def test_range_read_hands_its_bounds_to_the_scan(spark, warehouse, capsys):
+def test_range_read_hands_its_bounds_to_the_scan(spark, warehouse):
     warehouse.create(SONGPLAYS)
-    layout.read_plays(warehouse, "paid", date(1970, 1, 2), date(1970, 1, 3)).explain("formatted")
-    plan = capsys.readouterr().out
+    plan = plan_of(layout.read_plays(warehouse, "paid", date(1970, 1, 2), date(1970, 1, 3)), "formatted")
     for bound in ("EqualTo(level,paid)", "GreaterThanOrEqual(start_time,86400000)", "LessThan(start_time,172800000)"):
         assert bound in plan
 
 
-def test_colocated_tables_join_without_a_shuffle_in_any_session(spark, warehouse, odd_extract, capsys):
+def test_colocated_tables_join_without_a_shuffle_in_any_session(spark, warehouse, odd_extract):
     star = staged_star(spark, odd_extract)
     layout.store_colocated(warehouse, star.table(SONGPLAYS), dimensions.time(star.table(STAGING_EVENTS), distinct=True))
-    layout.plays_by_weekday_and_hour(Warehouse(spark, warehouse.root.uri, buckets=3)).explain()
-    plan = capsys.readouterr().out
+    plan = plan_of(layout.plays_by_weekday_and_hour(Warehouse(spark, warehouse.root.uri, buckets=3)))
     assert "Exchange" not in plan[plan.index("SortMergeJoin") :]
     assert plan.count("SelectedBucketsCount: 8 out of 8") == 2
 

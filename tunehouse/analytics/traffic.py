@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tunehouse.functions import epoch
 from tunehouse.operators.frames import filled, summarize
-from tunehouse.operators.sequence import with_running_total
+from tunehouse.operators.sequence import running_totals
 
 
 def peak_concurrent_listens(events: DataFrame) -> DataFrame:
@@ -19,15 +19,14 @@ def peak_concurrent_listens(events: DataFrame) -> DataFrame:
     longest = (epoch.LATEST_MS - epoch.EARLIEST_MS) // epoch.SECOND_MS + 1
     end = f"ts + least(bigint(length), {longest}) * {epoch.SECOND_MS}"
     changes = listens.selectExpr(f"stack(2, ts, 1, {end}, -1) as (instant, change)")
-    instants = summarize(changes, ["instant"], change="sum(change)", starts="count_if(change > 0)")
-    loads = with_running_total(instants, "instant", "change", "running").where("starts > 0")
+    loads = running_totals(changes, "instant", "change", starts="count_if(change > 0)").where("starts > 0")
     days = summarize(
         loads,
         [f"{epoch.utc_date('instant')} as listen_date"],
         listens="sum(starts)",
-        best="max(struct(running, -instant as earliness))",
+        best="max(struct(total, -instant as earliness))",
     )
-    return days.selectExpr("listen_date", "listens", "best.running as peak", "-best.earliness as peak_ts")
+    return days.selectExpr("listen_date", "listens", "best.total as peak", "-best.earliness as peak_ts")
 
 
 def hourly_events(events: DataFrame, span: DataFrame) -> DataFrame:

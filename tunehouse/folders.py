@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -42,8 +43,10 @@ class Folder:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")
 
-    def touch(self, name: str) -> None:
-        self._files.createNewFile((self / name)._path)
+    def write(self, name: str, content: bytes = b"") -> None:
+        """Put a small file in the folder."""
+        with closing(self._files.create((self / name)._path)) as file:
+            file.write(content)
 
     def rename_to(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -70,18 +70,19 @@ def week_start(millis: str) -> str:
     return f"trunc({utc_date(millis)}, 'week')"
 
 
-def calendar_fields(time: str) -> list[str]:
-    """The time dimension's attributes of a timestamp column, each under its name.
+def calendar_fields(second: str) -> dict[str, str]:
+    """The time dimension's columns for a number of whole seconds since the epoch, by name.
 
     The week is the ISO week but the year is the calendar year, so 2024-12-30 is in week 1 of 2024. The weekday runs
     from 0 (Sunday) to 6 (Saturday).
     """
-    fields = {
-        "hour": f"hour({time})",
-        "day": f"day({time})",
-        "week": f"weekofyear({time})",
-        "month": f"month({time})",
-        "year": f"year({time})",
-        "weekday": f"dayofweek({time}) - 1",
+    day = f"date_from_unix_date(cast(floor(({second}) / 86400) as int))"
+    numbers = {
+        "hour": f"pmod({second}, 86400) div 3600",
+        "day": f"day({day})",
+        "week": f"weekofyear({day})",
+        "month": f"month({day})",
+        "year": f"year({day})",
+        "weekday": f"dayofweek({day}) - 1",
     }
-    return [f"cast({sql} as smallint) as {name}" for name, sql in fields.items()]
+    return {"start_time": time_of_second(second)} | {name: f"smallint({sql})" for name, sql in numbers.items()}

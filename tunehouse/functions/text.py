@@ -20,5 +20,6 @@ def normalized(column: str) -> Column:
 
 def platform(user_agent: str) -> Column:
     """The device platform: the text from the first '(' to the next ';' or ')', or else 'unknown'."""
-    found = F.trim(F.regexp_extract(user_agent, r"\A[^(]*+\(([^;)]*+)[;)]", 1))
-    return F.coalesce(F.nullif(found, F.lit("")), F.lit("unknown"))
+    inside = F.substring(user_agent, F.nullif(F.instr(user_agent, "("), F.lit(0)) + 1, F.octet_length(user_agent))
+    found = F.substring_index(F.substring_index(inside, ";", 1), ")", 1)
+    return F.when((found != inside) & (F.trim(found) != ""), F.trim(found)).otherwise("unknown")

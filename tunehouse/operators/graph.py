@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.identity import with_identity
-from tunehouse.operators.skew import Lookup, balanced_join, lookup, reusable
+from tunehouse.operators.skew import Lookup, balanced_join, lookup, partitions_for, reusable
 from tunehouse.session import SHARED_CODE, configured, materialize, materialize_with
 
-_PAGERANK_STEPS_PER_PASS = 15
+_PAGERANK_STEPS_PER_PASS = 12
 _LINKS_PER_BUNDLE = 4096
 
 # If all nodes moved at once, neighbours would swap communities forever, so one in this many sits out each turn.
@@ -62,6 +62,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     bundles = summarize(shares.unionByName(loops), ["src", "bundle"], links="collect_list(link)")
     bundles, graph = materialize_with(bundles, "links", nodes="count_if(bundle = 0)")
 
+    # All steps have the same shape and size, so replanning after each of them would only cost time.
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": partitions_for(bundles),
+        **SHARED_CODE,
+    }
     ranks, total = names.selectExpr("id as src", f"{1 / (1 - damping)}D as value"), 1.0
     while graph["nodes"]:
         for _ in range(_PAGERANK_STEPS_PER_PASS):
@@ -71,7 +77,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
                 value=f"1 + {damping}D * coalesce(sum(share * value), 0)",
                 previous="sum(if(share is null, value, 0))",
             )
-        with configured(edges.sparkSession, SHARED_CODE):
+        with configured(edges.sparkSession, fixed_plan):
             ranks, sums = materialize_with(
                 ranks, "ranks", total="sum(value)", growth="sum(value - previous)", change="sum(abs(value - previous))"
             )

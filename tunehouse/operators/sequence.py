@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunehouse.operators.frames import summarize
 from tunehouse.operators.identity import with_position
 from tunehouse.operators.skew import HotKeys, hot_keys, salted_join
 
@@ -58,18 +59,19 @@ def with_next_value(rows: DataFrame, group: Sequence[str], column: str) -> DataF
     return ordinary.unionByName(salted_join(crowded, values, hot_keys(crowded, [*group, column])))
 
 
-def with_running_total(rows: DataFrame, position: str, value: str, name: str) -> DataFrame:
-    """Add the sum of `value` over all rows up to each row's `position`, a bigint that no two rows share.
+def running_totals(rows: DataFrame, position: str, value: str, /, **aggregates: str) -> DataFrame:
+    """For each `position`, a bigint: the `aggregates` of its rows, and the `total` of `value` up to and including it.
 
     Blocks of neighbouring positions are summed in parallel, each starting from the total of the blocks before it.
     """
-    blocks = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
-    blocks = blocks.withColumn("_within", F.sum(value).over(Window.partitionBy("_block").orderBy(position)))
-    totals = blocks.groupBy("_block").agg(F.sum(value).alias("_total"))
+    block = f"shiftright({position}, {_BLOCK_BITS}) as _block"
     # This window sees one row per block. For epoch milliseconds that is about 7,500 rows per year of data.
-    before = F.sum("_total").over(Window.orderBy("_block")) - F.col("_total")
-    started = blocks.join(totals.select("_block", before.alias("_before")), "_block")
-    return started.selectExpr(*rows.columns, f"_before + _within as {name}")
+    starts = summarize(rows, [block], _sum=f"sum({value})").selectExpr(
+        "_block", "sum(_sum) over (order by _block) - _sum as _before"
+    )
+    positions = summarize(rows, [position], _sum=f"sum({value})", **aggregates).selectExpr("*", block)
+    total = f"_before + sum(_sum) over (partition by _block order by {position}) as total"
+    return positions.join(starts.hint("shuffle_hash"), "_block").selectExpr(position, *aggregates, total)
 
 
 def _sequence_by_position(

@@ -25,8 +25,9 @@ DEFAULTS = {
     "spark.tunehouse.hotKeyRows": 100_000,
 }
 
-# The bytes on disk that keep one task busy for a worthwhile time.
-TASK_BYTES = 64 << 20
+# The bytes on disk that make a full task, and the fewest that are worth starting one for.
+_TASK_BYTES = 64 << 20
+_LEAST_TASK_BYTES = 64 << 10
 
 # Rows take about this many times more room in memory than in Parquet.
 _EXPANSION = 16
@@ -57,14 +58,15 @@ def is_large(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out to all cores by a unique `key` ahead of costly per-row work, unless their files keep all busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if source_bytes(rows) < cores * TASK_BYTES else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _TASK_BYTES else rows
 
 
 def partitions_for(rows: DataFrame) -> int:
     """A partition count for steps that Spark cannot resize as it runs: the session's, or fewer for a small input."""
     spark = rows.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, source_bytes(rows) * _EXPANSION // TASK_BYTES)
+    needed = max(spark.sparkContext.defaultParallelism, source_bytes(rows) * _EXPANSION // _TASK_BYTES)
     return min(shuffle_partitions(spark), needed)
 
 

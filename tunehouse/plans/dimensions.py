@@ -38,5 +38,4 @@ def time(events: DataFrame, distinct: bool = False) -> DataFrame:
     seconds = events.where(epoch.has_time("ts")).selectExpr(f"ts div {epoch.SECOND_MS} as second")
     if distinct:
         seconds = seconds.distinct()
-    times = seconds.selectExpr(f"{epoch.time_of_second('second')} as start_time")
-    return times.selectExpr("start_time", *epoch.calendar_fields("start_time"))
+    return seconds.selectExpr(*(f"{sql} as {name}" for name, sql in epoch.calendar_fields("second").items()))

@@ -66,7 +66,7 @@ def merge_song_files(warehouse: Warehouse, song_files: DataFrame, batch: str | N
     """Stage a delivery of song files and merge it into songs and artists. Returns all songs with their `action`."""
     batch = batch or new_label()
     loads.load_songs(warehouse, song_files, batch=batch)
-    delivered = warehouse.read(STAGING_SONGS, with_batch=True).where(f"{BATCH} = '{batch}'")
+    delivered = warehouse.read_batch(STAGING_SONGS, batch)
     songs = materialize(merge_dimension(warehouse.read_or_empty(SONGS), dimensions.songs(delivered), SONGS), "songs")
     artists = merge_dimension(warehouse.read_or_empty(ARTISTS), dimensions.artists(delivered), ARTISTS)
     warehouse.overwrite(SONGS, songs)

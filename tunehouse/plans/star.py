@@ -145,7 +145,8 @@ def wide_plays(star: Star, play_id: str = SONGPLAYS.identity) -> DataFrame:
     """
     plays = star.plays(["song_id", "song", "year", "artist", "artist_location"]).drop("gender")
     users = star.table(USERS).selectExpr("user_id", "gender", "level as user_level")
-    wide = lookup(plays, users, ["user_id"], "left").selectExpr(
+    calendar = epoch.calendar_fields(epoch.epoch_second("ts"))
+    return lookup(plays, users, ["user_id"], "left").selectExpr(
         play_id,
         "song_id",
         "user_id",
@@ -156,6 +157,5 @@ def wide_plays(star: Star, play_id: str = SONGPLAYS.identity) -> DataFrame:
         "artist_location",
         "gender",
         "user_level",
-        f"{epoch.utc_time('ts')} as start_time",
+        *(f"{calendar[name]} as {name}" for name in ("start_time", "hour", "weekday")),
     )
-    return wide.selectExpr("*", *epoch.calendar_fields("start_time")).drop("day", "week", "month", "year")

@@ -13,7 +13,7 @@ from tunehouse.schema import EVENT_REJECTS, SONG_REJECTS, STAGING_EVENTS, STAGIN
 from tunehouse.session import cached, materialize
 from tunehouse.sources import records
 from tunehouse.sources.files import with_line_numbers
-from tunehouse.warehouse import BATCH, Warehouse, Written, new_label
+from tunehouse.warehouse import Warehouse, Written, new_label
 
 # Event staging with the file that each row came from. Readers of the plain table do not see the extra column.
 TRACED_EVENTS = STAGING_EVENTS.variant(STAGING_EVENTS.name, Field("path", "string"))
@@ -76,7 +76,7 @@ def load_whole_files(warehouse: Warehouse, lines: DataFrame, batch: str | None =
     warehouse.append(EVENT_REJECTS, rejects, batch)
     warehouse.append(TRACED_EVENTS, clean, batch)
 
-    stored = warehouse.read(TRACED_EVENTS, with_batch=True).where(f"{BATCH} = '{batch}'")
+    stored = warehouse.read_batch(TRACED_EVENTS, batch)
     return (
         summarize(parsed, ["path"], records=f"count_if(reason is null or {records.IS_REJECTED})")
         .join(aborted, "path", "left")

@@ -10,7 +10,6 @@ from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.skew import balanced_join, lookup
 from tunehouse.schema import Table, fields
 from tunehouse.streaming.job import ON_TIME, Flow, StreamJob, on_time
-from tunehouse.warehouse import BATCH
 
 VISIT_GAP_MS = 30 * epoch.MINUTE_MS
 ADVERT_REACH_MS = epoch.HOUR_MS
@@ -118,8 +117,8 @@ class UpgradeAdverts(StreamJob):
         arrived = summarize(events, [upgrade, "user_id", "ts"], adverts="count_if(page = 'Advert')")
         self.warehouse.append(ADVERTS_AND_UPGRADES, arrived, batch)
 
-        stored = self.warehouse.read(ADVERTS_AND_UPGRADES, with_batch=True)
-        arrived = stored.where(f"{BATCH} = '{batch}'")
+        stored = self.warehouse.read(ADVERTS_AND_UPGRADES)
+        arrived = self.warehouse.read_batch(ADVERTS_AND_UPGRADES, batch)
         earliest, latest = arrived.selectExpr("min(ts)", "max(ts)").first()
         if earliest is not None:
             nearby = stored.where(f"ts >= {earliest - ADVERT_REACH_MS} and ts <= {latest + ADVERT_REACH_MS}")

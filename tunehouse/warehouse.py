@@ -2,7 +2,8 @@
 
 Rows lie in `<location>/<table>/v<number>/batch=<label>/`, and the highest number is the table. Spark writes to a hidden
 folder and one rename publishes it, so a reader never sees half a write, a failed write changes nothing, and a table can
-be replaced by rows that are computed from it. A table takes one writer at a time.
+be replaced by rows that are computed from it. A table takes one writer at a time. Empty marker files beside the batches
+record the next free identity value and the number of buckets.
 
 Replacing or dropping a table removes the versions that the same `Warehouse` object wrote. Those of earlier runs stop
 being part of the table but stay on storage; `superseded` lists them for whoever enforces retention.
@@ -10,6 +11,7 @@ being part of the table but stay on storage; `superseded` lists them for whoever
 
 from __future__ import annotations
 
+import io
 import logging
 import re
 import uuid
@@ -17,8 +19,10 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunehouse.folders import Folder
 from tunehouse.functions.sql_text import literal
@@ -95,6 +99,13 @@ class Warehouse:
             rows = self.spark.read.schema(f"{table.ddl}, {BATCH} string").parquet(self.path(table))
         return rows.selectExpr(*table.columns, *([BATCH] if with_batch else []))
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        return self.read(table) if self.exists(table) else self._no_rows(table)
+
+    def read_batch(self, table: Table, batch: str) -> DataFrame:
+        """The rows that one write brought."""
+        return self.read(table, with_batch=True).where(F.col(BATCH) == batch).drop(BATCH)
+
     def create_views(self, tables: Iterable[Table]) -> None:
         """Make the present rows of `tables` available to `spark.sql` under their names."""
         for table in tables:
@@ -102,15 +113,17 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Create the table empty, unless it exists."""
-        if not self.exists(table):
-            self.overwrite(table, self.no_rows(table), "created")
-
-    def no_rows(self, table: Table) -> DataFrame:
-        nulls = ", ".join(f"cast(null as {f.type}) as {f.name}" for f in table.with_decimals(self.decimals).fields)
-        return self.spark.sql(f"select {nulls} where false")
-
-    def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table) if self.exists(table) else self.no_rows(table)
+        if self.exists(table):
+            return
+        with self._pending(table) as version:
+            batch = version / _batch_folder("created")
+            batch.create()
+            # A file without rows shows the columns to any Parquet reader. Partitions and buckets have no place for one.
+            if not (table.partitioned_by or table.bucketed_by):
+                footer = io.BytesIO()
+                pq.write_table(to_arrow_schema(self._no_rows(table).schema).empty_table(), footer)
+                batch.write("columns.parquet", footer.getvalue())
+            self._publish(table, version)
 
     def drop(self, table: Table) -> None:
         """Drop the table. A missing table is no error."""
@@ -127,9 +140,7 @@ class Warehouse:
         with self._pending(table) as version:
             written = self._write(table, rows, version / _batch_folder(batch), first_id=0)
             if written.next_id:
-                version.touch(f"_next-id-{written.next_id}")
-            if table.bucketed_by:
-                version.touch(f"_buckets-{self.buckets}")
+                version.write(f"_next-id-{written.next_id}")
             self._publish(table, version)
         return written
 
@@ -150,7 +161,7 @@ class Warehouse:
             written = self._write(table, rows.select(table.data_columns), pending, self.next_id(table))
             # Ids are reserved before they are published: a stop in between leaves a gap and never a clash.
             if written.next_id:
-                version.touch(f"_next-id-{written.next_id}")
+                version.write(f"_next-id-{written.next_id}")
             pending.rename_to(version / _batch_folder(batch))
         return written
 
@@ -159,6 +170,10 @@ class Warehouse:
         self.overwrite(table, rows)
         return self.read(table)
 
+    def _no_rows(self, table: Table) -> DataFrame:
+        nulls = ", ".join(f"cast(null as {f.type}) as {f.name}" for f in table.with_decimals(self.decimals).fields)
+        return self.spark.sql(f"select {nulls} where false")
+
     def _version_numbers(self, table_name: str) -> list[int]:
         return sorted(int(name[1:]) for name in (self.root / table_name).names() if re.fullmatch(r"v\d{6,}", name))
 
@@ -182,6 +197,8 @@ class Warehouse:
             raise
 
     def _publish(self, table: Table, pending: Folder) -> None:
+        if table.bucketed_by:
+            pending.write(f"_buckets-{self.buckets}")
         version = self._version(table.name, max(self._version_numbers(table.name), default=0) + 1)
         pending.rename_to(version)
         if table.name in self._own_versions:
