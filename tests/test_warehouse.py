@@ -11,7 +11,7 @@ from tests.compare import assert_rows, plan_of
 from tunehouse.plans import dimensions, layout, queries, refresh
 from tunehouse.plans.star import staged_star
 from tunehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Field, Table, fields
-from tunehouse.session import configured, scratch_folder
+from tunehouse.session import configured, materialize, scratch_folder, short_lived_scratch
 from tunehouse.warehouse import Warehouse
 
 NOTES = Table("notes", (*fields(id="bigint"), Field("value", "int", required=True)), identity="id")
@@ -133,3 +133,11 @@ def test_bucket_balance_foretells_the_files_of_a_bucketed_table(spark, warehouse
 
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
+
+
+def test_short_lived_scratch_goes_with_its_block_and_other_scratch_stays(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with short_lived_scratch(spark):
+        file = Path(materialize(spark.range(3), "passing").inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and lasting.count() == 3

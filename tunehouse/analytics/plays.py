@@ -110,5 +110,5 @@ def user_summary(star: Star) -> DataFrame:
         top_artist_id="min_by(artist_id, struct(-plays, artist_id))",
         last_play_ts="max(last_ts)",
     )
-    everyone = star.table(USERS).select("user_id").join(profiles, "user_id", "left")
+    everyone = star.user_ids().join(profiles, "user_id", "left")
     return everyone.fillna(0, ["plays", "songs", "artists", "seconds"])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tunehouse.analytics.sessions import SESSION
 from tunehouse.operators.frames import filled, summarize
-from tunehouse.operators.skew import shuffle_partitions
 from tunehouse.schema import Table, fields
 
 # 2^14 registers give a standard error of 0.8%. A sketch of few listeners takes only a few bytes for each.
@@ -19,6 +18,9 @@ _REGISTER_BITS = 14
 # A KLL sketch of this size places a quantile within 0.05% of its rank, and returns one of the values as it is.
 _QUANTILE_SKETCH_SIZE = 8192
 
+# The tasks' counters are merged in this many groups first, so that no task has to merge them all.
+_MERGERS = 512
+
 _LARGEST_BIGINT = 2**63 - 1
 
 DAILY_LISTENERS = Table(
@@ -77,7 +79,7 @@ def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
     # The sketch takes one text, so the artist's length leads to tell where the title begins.
     listens = filled(events, "song", "artist").selectExpr(
         "concat(char_length(artist), ':', artist, song) as pair",
-        f"spark_partition_id() % {shuffle_partitions(events.sparkSession)} as merger",
+        f"spark_partition_id() % {_MERGERS} as merger",
     )
     partial = summarize(listens, ["merger"], sketch=f"approx_top_k_accumulate(pair, {counters})", listens="count(*)")
     # Grouping by a constant gives no row, instead of an unusable sketch, when nothing was heard.

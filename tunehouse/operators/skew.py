@@ -11,8 +11,9 @@ If `spark.sql.autoBroadcastJoinThreshold` turns broadcasts off, no lookup table
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +78,13 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `columns` that are too frequent for one task, as hashes. False if there are none."""
+    """The values of `columns` that are too frequent for one task. False if there are none.
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    `hashes` has the hashes of those values, under the number of pieces that their rows are to be cut into.
+    """
+
+    columns: Sequence[str]
+    hashes: Mapping[int, Sequence[int]]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -88,40 +92,48 @@ class HotKeys:
     @property
     def matches(self) -> Column:
         """True for the rows of a hot key, never null."""
-        return F.expr(f"xxhash64({', '.join(self.columns)}) in ({', '.join(map(str, self.hashes))})")
+        return self._is_among(chain.from_iterable(self.hashes.values()))
 
-    def salt(self, otherwise: Column | int = 0) -> Column:
-        """A number that differs among the rows of a hot key, and is `otherwise` for all other rows.
+    @property
+    def pieces(self) -> Column:
+        """The number of pieces of each row's key: 1 unless it is hot."""
+        return F.coalesce(*(F.when(self._is_among(hashes), count) for count, hashes in self.hashes.items()), F.lit(1))
 
-        It is the row's source partition rather than a random number, so a retried task sends each row the same way.
-        """
-        return F.when(self.matches, F.spark_partition_id()).otherwise(otherwise) if self else F.lit(otherwise)
+    @property
+    def salt(self) -> Column:
+        """Each row's piece. It follows from the source partition, not chance, so a retried task does the same."""
+        return F.spark_partition_id() % self.pieces if self else F.lit(0)
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"xxhash64({', '.join(self.columns)}) in ({', '.join(map(str, hashes))})")
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Find, from a sample, the keys that would fill more than half of an average task on their own.
 
-    By that definition there are fewer than twice as many as shuffle partitions, which bounds what is collected.
+    By that definition there are fewer than twice as many as shuffle partitions, which bounds what is collected. Each
+    gets enough pieces to bring it under that size, as a power of 8 so that there are only a few different counts.
     """
     if not is_large(rows):
-        return HotKeys(tuple(columns))
+        return HotKeys(columns, {})
     least_rows = setting(rows.sparkSession, "hotKeyRows")
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     counts = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
     half_a_task = counts.agg(F.sum("count") / (2 * shuffle_partitions(rows.sparkSession))).scalar()
-    hot = counts.where((F.col("count") >= least_rows * fraction) & (F.col("count") > half_a_task))
-    return HotKeys(tuple(columns), tuple(sorted(row.hash for row in hot.select("hash").collect())))
+    frequent = counts.where(F.col("count") >= least_rows * fraction).withColumn("load", F.col("count") / half_a_task)
+    hot = frequent.where("load > 1").selectExpr("int(pow(8, ceil(log(8, load)))) as pieces", "hash")
+    hashes: dict[int, list[int]] = {}
+    for pieces, value in sorted(hot.collect()):
+        hashes.setdefault(pieces, []).append(value)
+    return HotKeys(columns, hashes)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join on `hot.columns`, spreading each hot key of `rows` over many tasks that all get its rows of `table`."""
     if not hot:
         return rows.join(table, list(hot.columns), how)
-    pieces = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", hot.salt() % pieces)
-    last_salt = F.when(hot.matches, pieces - 1).otherwise(0)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(repeated, [*hot.columns, "_salt"], how).drop("_salt")
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+    return rows.withColumn("_salt", hot.salt).join(repeated, [*hot.columns, "_salt"], how).drop("_salt")
 
 
 def balanced_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -154,11 +166,14 @@ class Lookup:
         table, measured = materialize_with(table, "lookup", size=f"coalesce(sum({row_bytes}), 0)")
         return cls(table, fits=measured["size"] <= limit)
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Broadcast the table if it fits, so that `rows` are not shuffled at all; otherwise use `balanced_join`."""
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+        """Broadcast the table if it fits, so that `rows` are not shuffled at all; otherwise salt their hot keys.
+
+        Finding hot keys takes a pass over `rows`. If they are costly, pass cheaper rows with keys `like` theirs.
+        """
         if self.fits:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return balanced_join(rows, self.table, on, how)
+        return salted_join(rows, self.table, hot_keys(rows if like is None else like, on), how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -63,6 +63,7 @@ def load_delivery(
     """Append a delivery to staging, then fill the star schema from all staged rows, so old events meet new songs."""
     run_id = run_id or new_label()
     spark, written = warehouse.spark, []
+    _require(spark, log_location, song_location)
     if not warehouse.holds(STAGING_EVENTS, run_id):
         written.append(loads.load_events(warehouse, files.read_logs(spark, log_location), options, run_id))
     if not warehouse.holds(STAGING_SONGS, run_id):
@@ -78,9 +79,7 @@ def rebuild(
     run_id: str | None = None,
 ) -> list[Written]:
     """Reset the warehouse and fill it from the raw files alone. With the `run_id` of a stopped run, carry that on."""
-    for location in (log_location, song_location):
-        if not Folder.at(warehouse.spark, location).matches_anything():
-            raise FileNotFoundError(f"nothing to load at {location}, so the warehouse is left as it is")
+    _require(warehouse.spark, log_location, song_location)
     if not (run_id and warehouse.holds(STAGING_EVENTS, run_id)):
         reset(warehouse)
     return load_delivery(warehouse, log_location, song_location, options, run_id)
@@ -96,3 +95,10 @@ def full_refresh(
 ) -> list[Written]:
     """`rebuild` the warehouse at a location. Returns the rows of each table that this call wrote."""
     return rebuild(Warehouse(spark, warehouse_location), log_location, song_location, options, run_id)
+
+
+def _require(spark: SparkSession, *locations: str) -> None:
+    """Stop before any table is touched if a source is missing, as after a mistyped path."""
+    for location in locations:
+        if not Folder.at(spark, location).matches_anything():
+            raise FileNotFoundError(f"nothing to load at {location}, so the warehouse is left as it is")

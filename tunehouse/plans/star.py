@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunehouse.functions import epoch
 from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.identity import with_identity
-from tunehouse.operators.skew import Lookup, balanced_join, hot_keys, lookup, salted_join
+from tunehouse.operators.skew import Lookup, balanced_join
 from tunehouse.plans import dimensions
 from tunehouse.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, Table
 from tunehouse.sources import extract
@@ -50,7 +50,7 @@ def match_plays(events: DataFrame, catalog: Lookup) -> DataFrame:
 class Star(ABC):
     """The seven tables, and the plays in the forms that reports need."""
 
-    # The columns on which `_activity` meets the catalog.
+    # The columns on which `activity` meets the catalog.
     _song_key: tuple[str, ...]
 
     @abstractmethod
@@ -58,16 +58,19 @@ class Star(ABC):
         """The rows of a staging or star table."""
 
     @abstractmethod
-    def _activity(self) -> DataFrame:
+    def activity(self) -> DataFrame:
         """The rows that become plays when joined to the catalog."""
 
     @cached_property
     def catalog(self) -> DataFrame:
         return song_catalog(self.table(SONGS), self.table(ARTISTS))
 
+    def user_ids(self) -> DataFrame:
+        return self.table(USERS).select("user_id")
+
     def plays(self, song_columns: Sequence[str]) -> DataFrame:
         """One row per play, with its event's columns and the given columns of the catalog."""
-        return self._songs(song_columns).join(self._activity(), self._song_key)
+        return self._songs(song_columns).join(self.activity(), self._song_key)
 
     def play_counts(self, song_columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Partial counts of `plays`, with their `last_ts`, by columns of the catalog and SQL expressions of the event.
@@ -76,11 +79,11 @@ class Star(ABC):
         counted before the join, which then shuffles counts instead of events.
         """
         songs = self._songs(song_columns)
-        rows = self._activity().selectExpr(*self._song_key, *by, "ts as last_ts")
+        rows = self.activity().selectExpr(*self._song_key, *by, "ts as last_ts")
         if songs.fits:
             return songs.join(rows.selectExpr("*", "1L as plays"), self._song_key)
         counts = summarize(rows, rows.columns[:-1], plays="count(*)", last_ts="max(last_ts)")
-        return salted_join(counts, songs.table, hot_keys(rows, self._song_key))
+        return songs.join(counts, self._song_key, like=rows)
 
     def _songs(self, columns: Sequence[str]) -> Lookup:
         return Lookup.of(self.catalog.selectExpr(*dict.fromkeys([*self._song_key, *columns])))
@@ -105,9 +108,12 @@ class StagedStar(Star):
     def table(self, table: Table) -> DataFrame:
         return self._builders[table]()
 
-    def _activity(self) -> DataFrame:
+    def activity(self) -> DataFrame:
         return filled(self.table(STAGING_EVENTS), *MATCH_KEY)
 
+    def user_ids(self) -> DataFrame:
+        return filled(self.table(STAGING_EVENTS), "user_id").select("user_id").distinct()
+
     def _songplays(self) -> DataFrame:
         plays = match_plays(self.table(STAGING_EVENTS), catalog_lookup(self.catalog))
         return with_identity(plays, SONGPLAYS.identity).selectExpr(*SONGPLAYS.columns)
@@ -124,7 +130,7 @@ class StoredStar(Star):
     def table(self, table: Table) -> DataFrame:
         return self._warehouse.read(table)
 
-    def _activity(self) -> DataFrame:
+    def activity(self) -> DataFrame:
         return self.table(SONGPLAYS).drop("artist_id").withColumnRenamed("start_time", "ts")
 
 
@@ -144,9 +150,9 @@ def wide_plays(star: Star, play_id: str = SONGPLAYS.identity) -> DataFrame:
     distinct time dimension would, without its shuffle.
     """
     plays = star.plays(["song_id", "song", "year", "artist", "artist_location"]).drop("gender")
-    users = star.table(USERS).selectExpr("user_id", "gender", "level as user_level")
+    users = Lookup.of(star.table(USERS).selectExpr("user_id", "gender", "level as user_level"))
     calendar = epoch.calendar_fields(epoch.epoch_second("ts"))
-    return lookup(plays, users, ["user_id"], "left").selectExpr(
+    return users.join(plays, ["user_id"], "left", like=star.activity()).selectExpr(
         play_id,
         "song_id",
         "user_id",

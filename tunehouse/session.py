@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +32,7 @@ DEFAULT_SETTINGS = {
 
 # The folder that this process has made for itself under each scratch root.
 _run_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,7 +56,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         own.create()
         own.remove_at_exit()
         _run_folders[root] = own.uri
-    return f"{_run_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_block_folder.get() or _run_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own that goes when the block ends, so that a long job piles nothing up."""
+    own = Folder.at(spark, scratch_folder(spark, "block"))
+    outer = _block_folder.set(own.uri)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        own.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tunehouse.functions import epoch
-from tunehouse.session import configured
+from tunehouse.session import configured, short_lived_scratch
 from tunehouse.warehouse import Warehouse
 
 LATE_DAYS = 2
@@ -89,7 +89,8 @@ class StreamJob(ABC):
         def save(batch: DataFrame, number: int) -> None:
             # Batch numbers start over with a new checkpoint, but the query's id changes with it.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            flow.save(batch, f"stream-{query_id[:8]}-{number}")
+            with short_lived_scratch(self.warehouse.spark):
+                flow.save(batch, f"stream-{query_id[:8]}-{number}")
 
         writer = flow.rows.writeStream.outputMode(flow.output_mode).foreachBatch(save)
         return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(flow.name))

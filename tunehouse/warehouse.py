@@ -232,10 +232,10 @@ class Warehouse:
         """Distribute and sort rows as the table declares, without giving a popular value to one writer alone."""
         order = [F.asc_nulls_last(name) for name in table.sorted_by]
         if table.bucketed_by:
-            writer = hot_keys(rows, [table.bucketed_by]).salt(otherwise=F.hash(table.bucketed_by))
+            writer = F.pmod(F.hash(table.bucketed_by), self.buckets) + hot_keys(rows, [table.bucketed_by]).salt
             return rows.withColumn("_writer", writer).repartitionById(self.buckets, "_writer").drop("_writer")
         if table.partitioned_by:
-            rows = rows.withColumn("_salt", hot_keys(rows, table.partitioned_by).salt())
+            rows = rows.withColumn("_salt", hot_keys(rows, table.partitioned_by).salt)
             rows = rows.hint("rebalance", *table.partitioned_by, "_salt").drop("_salt")
         elif table.ranged:
             # Ranges never cut between equal values, so the source partition is added to tell equal rows apart.
