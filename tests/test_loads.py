@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from tests import made_up, plain_json
@@ -75,6 +76,14 @@ def test_field_map_decides_which_keys_count(spark, raw):
     assert_rows(queries.load_events_mapped(spark, raw), expected)
 
 
+@pytest.mark.parametrize("field_map", [{}, {"song": "song", "SONG": "page", "a`b.c": "ts"}], ids=["empty", "odd-keys"])
+def test_any_field_map_is_followed(spark, field_map):
+    lines = [*made_up.odd_lines(), '{"song": "low", "SONG": "up", "a`b.c": 5}', '{"song": "low", "a`b.c": 5}']
+    parsed = records.parse_events(spark.createDataFrame(pa.table({"line": lines})), field_map)
+    expected = plain_json.accepted(lines, STAGING_EVENTS, field_map)
+    assert_rows(records.accepted(parsed).select(STAGING_EVENTS.data_columns), expected)
+
+
 def test_bad_lines_are_quarantined_with_their_reason(spark, raw):
     assert_rows(queries.load_events_rejects(spark, raw), bad_lines_of(raw))
 

@@ -11,8 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 
 from tunehouse.operators.frames import filled, summarize
-from tunehouse.operators.identity import with_identity
-from tunehouse.operators.skew import Lookup, balanced_join, lookup, partitions_for, reusable
+from tunehouse.operators.skew import Lookup, balanced_join, hot_keys, lookup, partitions_for, salted_join
 from tunehouse.session import SHARED_CODE, configured, materialize, materialize_with
 
 _PAGERANK_STEPS_PER_PASS = 12
@@ -52,15 +51,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     where it finds no edge. That scales all scores alike, so it is left to the final division by their sum.
     """
     names, weights = _numbered(edges)
-    outgoing = summarize(weights, ["src"], total="sum(weight)", bundles=f"ceil(count(*) / {_LINKS_PER_BUNDLE})")
-    shares = lookup(weights, outgoing, ["src"]).selectExpr(
-        "src", "pmod(xxhash64(dst), bundles) as bundle", "struct(dst, weight / total as share) as link"
-    )
-    # A loop without a share keeps each node in every step and carries its previous value along.
-    loops = names.selectExpr("id as src", "0L as bundle", "struct(id as dst, double(null) as share) as link")
-    # A node's links travel in bundles of bounded size, so each step joins about one row per node instead of per link.
-    bundles = summarize(shares.unionByName(loops), ["src", "bundle"], links="collect_list(link)")
-    bundles, graph = materialize_with(bundles, "links", nodes="count_if(bundle = 0)")
+    bundles, graph = materialize_with(_bundles(names, weights), "links", nodes="count_if(bundle = 0)")
+    hubs = hot_keys(weights, ["src"])
 
     # All steps have the same shape and size, so replanning after each of them would only cost time.
     fixed_plan = {
@@ -72,7 +64,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     while graph["nodes"]:
         for _ in range(_PAGERANK_STEPS_PER_PASS):
             ranks = summarize(
-                bundles.join(ranks.hint("shuffle_hash"), "src").selectExpr("value", "inline(links)"),
+                salted_join(bundles, ranks.hint("shuffle_hash"), hubs).selectExpr("value", "inline(links)"),
                 ["dst as src"],
                 value=f"1 + {damping}D * coalesce(sum(share * value), 0)",
                 previous="sum(if(share is null, value, 0))",
@@ -104,7 +96,7 @@ def communities(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
     labels, modularity, gain = _settle(links, total, least_gain)
     members = labels
     while gain >= least_gain:
-        links, _ = _with_loops(_renamed(links, labels.selectExpr("node", "community as id")))
+        links, _ = _with_loops(_between_communities(links, labels))
         labels, modularity, gain = _settle(links, total, least_gain)
         merged = labels.selectExpr("node as community", "community as merged")
         members = lookup(members, merged, ["community"]).selectExpr("node", "merged as community")
@@ -114,18 +106,40 @@ def communities(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
 
 
 def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """An `id` for each `node`, and the summed `weight` between ids. Numbers join and group far faster than names."""
+    """An `id` for each `node`, and the summed `weight` between ids. Numbers join and group far faster than names.
+
+    An id is a hash, so it is the same in every run and edges need no join to get it. If two clash, the seed changes.
+    """
     weights = materialize(summarize(edges, ["src", "dst"], weight="sum(weight)"), "edges")
     nodes = filled(weights.selectExpr("explode(array(src, dst)) as node"), "node").distinct()
-    names = materialize(with_identity(nodes, "id"), "nodes")
-    return names, reusable(_renamed(weights, names), "edges")
+    for seed in itertools.count():
+        hashed = summarize(nodes, [f"xxhash64({seed}, node) as id"], node="first(node)", nodes="count(*)")
+        names, seen = materialize_with(hashed, "nodes", clashes="count_if(nodes > 1)")
+        if not seen["clashes"]:
+            break
+    ends = [f"xxhash64({seed}, {end}) as {end}" for end in ("src", "dst")]
+    return names.select("node", "id"), filled(weights, "dst").selectExpr(*ends, "weight")
+
+
+def _bundles(names: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each node's `links` with their shares of its weight, in bundles of bounded size.
+
+    A step then joins about one row per node instead of one per link. Bundle 0 also has a loop without a share, which
+    keeps the node in every step and carries its previous value along.
+    """
+    outgoing = summarize(weights, ["src"], total="sum(weight)", bundles=f"ceil(count(*) / {_LINKS_PER_BUNDLE})")
+    shares = lookup(weights, outgoing, ["src"]).selectExpr(
+        "src", "pmod(xxhash64(dst), bundles) as bundle", "struct(dst, weight / total as share) as link"
+    )
+    loops = names.selectExpr("id as src", "0L as bundle", "struct(id as dst, double(null) as share) as link")
+    return summarize(shares.unionByName(loops), ["src", "bundle"], links="collect_list(link)")
 
 
-def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
-    """The links with each end's `node` replaced by its `id`: the far end is renamed and the link turned, twice."""
-    ids = Lookup.of(names.selectExpr("node as dst", "id"))
+def _between_communities(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links with each end replaced by its community: the far end is renamed and the link turned, twice."""
+    far_ends = Lookup.of(labels.selectExpr("node as dst", "community"))
     for _ in range(2):
-        links = ids.join(links, ["dst"]).selectExpr("id as src", "src as dst", "weight")
+        links = far_ends.join(links, ["dst"]).selectExpr("community as src", "src as dst", "weight")
     return links
 
 

@@ -37,7 +37,7 @@ SONG_KEYS = {name: name for name in STAGING_SONGS.data_columns}
 
 # Only speed depends on these: the numbers that most clients quote, and the spellings that always fit their type.
 _USUALLY_QUOTED = ("user_id",)
-_SAFE_DIGITS = {"smallint": 4, "int": 9, "bigint": 18}
+_SAFE_INTEGER = {"smallint": "-?[0-9]{1,4}+", "int": "-?[0-9]{1,9}+", "bigint": "-?[0-9]{1,18}+"}
 _SAFE_DECIMAL = r"[0-9]\.[0-9]{1,18}+[eE](?:1[0-7]|[0-9])|-?[0-9]{1,18}+(?:\.[0-9]{1,18}+)?+"
 
 
@@ -118,16 +118,19 @@ def _regular_record(text: str, fields: Sequence[Field], keys: Mapping[str, str])
     for field in fields:
         key = keys[field.name]
         value = f"regular.{identifier(key)}"
-        if field.type == "string":
+        if key.lower() in map(str.lower, layout):
+            # A schema cannot tell keys apart by case, so records that have this one are not regular.
+            value = "null"
+        elif field.type == "string":
             layout[key] = json_text.STRING, "string"
         elif field.decimals is not None:
             layout[key] = _SAFE_DECIMAL, "decimal(36,18)"
             value = f"if({value} < 0, ceil({value}, {field.decimals}), floor({value}, {field.decimals}))"
         elif field.name in _USUALLY_QUOTED:
-            layout[key] = f'"?+[0-9]{{0,{_SAFE_DIGITS[field.type]}}}+"?+(?!null)', "string"
+            layout[key] = f'"{_SAFE_INTEGER[field.type]}"|""|{_SAFE_INTEGER[field.type]}', "string"
             value = f"nullif({value}, '')"
         else:
-            layout[key] = f"-?[0-9]{{1,{_SAFE_DIGITS[field.type]}}}+", field.type
+            layout[key] = _SAFE_INTEGER[field.type], field.type
         values.append(f"cast({value} as {field.type}) as {field.name}")
     record = f"struct({', '.join([*values, 'false as has_bad_value'])})"
     return let("regular", json_text.regular_object(text, layout), f"if(regular is null, null, {record})")
