@@ -5,7 +5,7 @@ import pytest
 from tests import made_up
 from tunehouse import cli
 from tunehouse.plans.star import StoredStar
-from tunehouse.schema import SONGPLAYS
+from tunehouse.schema import SONGPLAYS, STAGING_EVENTS
 from tunehouse.warehouse import Warehouse
 
 
@@ -38,6 +38,16 @@ def test_a_strict_load_of_bad_files_fails_and_keeps_the_tables(spark, folder):
     assert Warehouse(spark, f"{folder}/warehouse").read(SONGPLAYS).count() == 2
 
 
+def test_watching_twice_loads_once_and_a_reset_lists_what_it_leaves_behind(spark, folder, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for _ in range(2):
+        assert cli.main(["watch", f"--warehouse={tmp_path}", f"--logs={folder}/logs"]) == 0
+    assert warehouse.read(STAGING_EVENTS).count() == 2
+    loaded = warehouse.path(STAGING_EVENTS)
+    assert cli.main(["reset", f"--warehouse={tmp_path}"]) == cli.main(["superseded", f"--warehouse={tmp_path}"]) == 0
+    assert warehouse.read(STAGING_EVENTS).isEmpty() and loaded in capsys.readouterr().out.splitlines()
+
+
 def test_a_query_on_an_extract_can_be_written_out(spark, odd_extract, tmp_path):
     assert cli.main(["query", "top_songs", f"--extract={odd_extract}", f"--output={tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10

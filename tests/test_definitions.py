@@ -1,9 +1,11 @@
 """Every job that SQL can state gives the rows of that SQL."""
 
+import random
 import re
 
 import pytest
 
+from tests import made_up
 from tests.compare import assert_matches_sql, plan_of, sql_rows
 from tunehouse.analytics import definitions as analytics_sql
 from tunehouse.analytics import queries as analytics
@@ -87,3 +89,21 @@ def test_fact_has_the_defined_rows_under_unique_ids(spark, odd_extract, any_plan
     assert_matches_sql(fact.drop("songplay_id"), odd_extract, plans_sql.SONGPLAYS_WITHOUT_IDS)
     ids = [row.songplay_id for row in fact.collect()]
     assert len(set(ids)) == len(ids) and min(ids) >= 0
+
+
+def test_near_matches_find_an_edit_at_any_place_in_one_artists_titles(spark, tmp_path):
+    chance = random.Random(4)
+    letters = ["a", "b", made_up.EMOJI]
+    titles = ["".join(chance.choices(letters, k=size)) for size in [*range(20), 61, 600] for _ in range(3)]
+    songs = [
+        made_up.song(song_id=f"S{i}", artist_id="A", artist_name="Ana", title=title, duration=chance.randrange(-4, 5))
+        for i, title in enumerate(titles)
+    ]
+    events = [
+        made_up.event(artist=" ANA", song=title[:at] + put + title[at + cut :], length=chance.randrange(-6, 7))
+        for title in titles
+        for at in chance.sample(range(len(title) + 1), min(len(title) + 1, 20))
+        for put, cut in [("", 1), ("b", 0), ("a", 1), ("ab", 2)]
+    ]
+    data_dir = made_up.write_extract(tmp_path, events, songs)
+    assert_matches_sql(audits.fuzzy_catalog_match(spark, data_dir), data_dir, audits_sql.NEAR_MATCHES)

@@ -214,6 +214,15 @@ def test_log_folders_are_read_at_any_depth_with_true_line_numbers(spark, tmp_pat
     assert_rows(rejects, [("a.json", 3), ("b.json", 1), ("b.json", 150), ("b.json", 300), ("c.json.gz", 2)])
 
 
+def test_events_can_come_one_per_file_and_songs_one_per_line(spark, tmp_path):
+    indented, song = json.dumps(json.loads(made_up.log_line()), indent=2), made_up.song_file()
+    folder = write_files(tmp_path, {"logs/one.json": indented, "songs/all.json": f"{song}\n\n{{bad\n{song}\n"})
+    warehouse = Warehouse.scratch(spark)
+    assert loads.load_events(warehouse, files.read_logs(spark, f"{folder}/logs", per_file=True)).rows == 1
+    assert loads.load_songs(warehouse, files.read_song_files(spark, f"{folder}/songs", per_line=True)).rows == 2
+    assert_rows(warehouse.read(SONG_REJECTS).select("content"), [("{bad",)])
+
+
 def test_song_folders_lose_no_file(spark, tmp_path):
     good = made_up.song_file()
     texts = {"A/B/one.json": good, "A b/two.json": good + "\n" + good, "A b/empty.json": "", "zipped.json.gz": good}

@@ -12,7 +12,7 @@ from tunehouse.plans import dimensions, layout, queries, refresh
 from tunehouse.plans.star import staged_star
 from tunehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Field, Table, fields
 from tunehouse.session import configured, materialize, scratch_folder, short_lived_scratch
-from tunehouse.warehouse import Warehouse
+from tunehouse.warehouse import RequiredValueMissing, Warehouse
 
 NOTES = Table("notes", (*fields(id="bigint"), Field("value", "int", required=True)), identity="id")
 
@@ -78,8 +78,12 @@ def test_drop_hides_the_rows_of_earlier_runs_but_removes_only_its_own(spark, war
     assert later.superseded() == [earlier]
 
 
-def test_a_write_reports_nulls_in_required_columns(spark, warehouse):
-    written = warehouse.overwrite(NOTES, notes(spark, 0, 5).selectExpr("nullif(value % 2, 0) as value"))
+def test_nulls_in_required_columns_are_reported_or_refused(spark, warehouse):
+    with_gaps = notes(spark, 0, 5).selectExpr("nullif(value % 2, 0) as value")
+    with pytest.raises(RequiredValueMissing):
+        warehouse.overwrite(NOTES, with_gaps, strict=True)
+    assert not warehouse.exists(NOTES)
+    written = warehouse.overwrite(NOTES, with_gaps)
     assert (written.rows, written.nulls) == (5, {"value": 3})
 
 

@@ -7,6 +7,7 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from tunehouse.sources import files
 from tunehouse.sources.field_map import read_field_map
 from tunehouse.sources.loads import LoadAborted, LoadOptions
 from tunehouse.streaming.ingest import LogLoader
-from tunehouse.warehouse import Warehouse, new_label
+from tunehouse.warehouse import RequiredValueMissing, Warehouse, new_label
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tunehouse").setLevel(logging.INFO)
     try:
         rows = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (LoadAborted, FileNotFoundError) as error:
+    except (LoadAborted, RequiredValueMissing, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if rows is not None and args.output:
@@ -105,7 +106,8 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse, run_id = _warehouse(spark, args), args.run_id or new_label()
     log.info("if this run stops, carry it on with --run-id %s", run_id)
-    args.job(warehouse, args.logs, args.songs, _load_options(spark, args), run_id)
+    options = replace(_load_options(spark, args), event_per_file=args.event_per_file, song_per_line=args.song_per_line)
+    args.job(warehouse, args.logs, args.songs, options, run_id)
     return inventory.row_counts(warehouse, filter(warehouse.exists, (*CREATE_ORDER, *QUARANTINE_TABLES)))
 
 
@@ -169,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     ]:
         loading = command(name, purpose, stored, logs, shown, run=_load, job=job)
         loading.add_argument("--songs", required=True, help="a folder of JSON song files, or a Parquet archive of them")
+        loading.add_argument("--event-per-file", action="store_true", help="each log file is one event")
+        loading.add_argument("--song-per-line", action="store_true", help="the song files are JSON lines")
         loading.add_argument("--run-id", help="a name for this run; give it again to carry on after a stop")
 
     watch = command("watch", "load log files into staging as they arrive", stored, logs, run=_watch)

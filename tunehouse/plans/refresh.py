@@ -38,7 +38,7 @@ def reset(warehouse: Warehouse) -> None:
 
 
 def fill_star(
-    warehouse: Warehouse, events: DataFrame, song_records: DataFrame, run_id: str | None = None
+    warehouse: Warehouse, events: DataFrame, song_records: DataFrame, run_id: str | None = None, strict: bool = False
 ) -> list[Written]:
     """Replace the four dimensions and then the fact, which is matched against the songs and artists just written."""
     run_id = run_id or new_label()
@@ -50,7 +50,7 @@ def fill_star(
         SONGPLAYS: lambda: match_plays(events, catalog_lookup(StoredStar(warehouse).catalog)),
     }
     unwritten = [table for table in steps if not warehouse.holds(table, run_id)]
-    return [warehouse.overwrite(table, steps[table](), run_id) for table in unwritten]
+    return [warehouse.overwrite(table, steps[table](), run_id, strict) for table in unwritten]
 
 
 def load_delivery(
@@ -65,10 +65,13 @@ def load_delivery(
     spark, written = warehouse.spark, []
     _require(spark, log_location, song_location)
     if not warehouse.holds(STAGING_EVENTS, run_id):
-        written.append(loads.load_events(warehouse, files.read_logs(spark, log_location), options, run_id))
+        lines = files.read_logs(spark, log_location, options.event_per_file)
+        written.append(loads.load_events(warehouse, lines, options, run_id))
     if not warehouse.holds(STAGING_SONGS, run_id):
-        written.append(loads.load_songs(warehouse, files.read_song_files(spark, song_location), options, run_id))
-    return written + fill_star(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS), run_id)
+        song_files = files.read_song_files(spark, song_location, options.song_per_line)
+        written.append(loads.load_songs(warehouse, song_files, options, run_id))
+    staged = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+    return written + fill_star(warehouse, *staged, run_id, options.strict)
 
 
 def rebuild(

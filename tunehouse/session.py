@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Row counts reach a job through this queue, so the events of very many tasks must not overflow it.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     **SHARED_CODE,
 }
 

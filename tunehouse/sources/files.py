@@ -20,8 +20,13 @@ def is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def read_logs(spark: SparkSession, location: str) -> DataFrame:
-    """One row per `line` of the log files, with its `path`. Large files are split among tasks."""
+def read_logs(spark: SparkSession, location: str, per_file: bool = False) -> DataFrame:
+    """One row per `line` of the log files, with its `path`. Large files are split among tasks.
+
+    If there is one event `per_file`, on any number of lines, each whole file counts as a line.
+    """
+    if per_file and not is_archive(location):
+        return _whole_files(spark, location).selectExpr("path", "1L as line_no", "content as line")
     return ready_to_parse(_log_scan(spark.read, location))
 
 
@@ -56,10 +61,19 @@ def with_line_numbers(wanted: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(wanted, shifts, ["path", "split"]).withColumn("line_no", F.expr("serial + shift")).drop("shift")
 
 
-def read_song_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per song file, with its `path` and whole `content`. Many small files are packed into each task."""
+def read_song_files(spark: SparkSession, location: str, per_line: bool = False) -> DataFrame:
+    """One row per song file, with its `path` and whole `content`. Many small files are packed into each task.
+
+    If there is one song `per_line`, as suits a large catalog, each line that is not blank counts as a file.
+    """
     if is_archive(location):
         return spread(spark.read.schema(SONG_ARCHIVE_SCHEMA).parquet(location), "path")
+    if per_line:
+        return read_logs(spark, location).where(r"line rlike r'\S'").selectExpr("path", "line as content")
+    return _whole_files(spark, location)
+
+
+def _whole_files(spark: SparkSession, location: str) -> DataFrame:
     files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     filled = files.selectExpr(f"{_plain_path('_metadata.file_path')} as path", "value as content")
 

@@ -27,14 +27,18 @@ class LoadAborted(Exception):
 class LoadOptions:
     """How a delivery is read.
 
-    - `strict`: one bad record aborts the whole load instead of going to quarantine.
+    - `strict`: one bad record aborts the whole load instead of going to quarantine, and a null in a required column
+      keeps a table of the star schema from being replaced.
     - `field_map`: log keys and the columns that they feed, instead of matching keys to columns by name.
     - `wide_ids`: if off, user and session ids beyond 16 bits are bad values.
+    - `event_per_file`, `song_per_line`: for folders that are not laid out as one event per line and one song per file.
     """
 
     strict: bool = False
     field_map: Mapping[str, str] | None = None
     wide_ids: bool = True
+    event_per_file: bool = False
+    song_per_line: bool = False
 
 
 TOLERANT = LoadOptions()

@@ -36,6 +36,10 @@ BATCH = "batch"
 log = logging.getLogger(__name__)
 
 
+class RequiredValueMissing(Exception):
+    """A strict write had nulls in a required column and was not published."""
+
+
 @dataclass(frozen=True)
 class Written:
     """What a write stored: its rows, the nulls of each required column that has any, and the next unused id."""
@@ -132,13 +136,16 @@ class Warehouse:
                 nothing.create()
                 self._publish(table, nothing)
 
-    def overwrite(self, table: Table, rows: DataFrame, batch: str | None = None) -> Written:
+    def overwrite(self, table: Table, rows: DataFrame, batch: str | None = None, strict: bool = False) -> Written:
         """Replace the table with `rows`, matched to the columns by name.
 
-        Rows that bring their own identity column keep it; others are numbered from 0.
+        Rows that bring their own identity column keep it; others are numbered from 0. Nulls in required columns are
+        reported or, if `strict`, refused.
         """
         with self._pending(table) as version:
             written = self._write(table, rows, version / _batch_folder(batch), first_id=0)
+            if strict and written.nulls:
+                raise RequiredValueMissing(f"{table.name} is left as it was, because of nulls in {written.nulls}")
             if written.next_id:
                 version.write(f"_next-id-{written.next_id}")
             self._publish(table, version)
