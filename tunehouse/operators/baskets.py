@@ -37,11 +37,14 @@ def co_occurrences(
 
     sized = lookup(members, materialize(sizes, "sizes"), group, "left")
     largest = top_per_group(sized.where("size is not null"), [*within, "item"], [F.desc("size"), *basket], least - 1)
-    held = materialize(largest.select(*group, "item"), "held")
+    held, most = materialize_with(largest, "held", per_item="max(rank)")
+    held = held.select(*group, "item")
     free = materialize(members.join(held, [*group, "item"], "left_anti"), "free")
     met = materialize(_pairs_by_block(free, group, block_items), "pairs")
 
-    candidates = met.select(*within, "first", "second").distinct()
+    # The baskets that a pair has missed were all held back by one of its items, which limits what probing can add.
+    counted = summarize(met, [*within, "first", "second"], baskets="count(*)")
+    candidates = counted.where(f"baskets + {most['per_item'] or 0} >= {least}").drop("baskets")
 
     def probed(holder: str, partner: str, among: DataFrame) -> DataFrame:
         places = balanced_join(candidates, held.withColumnRenamed("item", holder), [*within, holder])
