@@ -1,6 +1,7 @@
 """Shared fixtures: one Spark session, and the extracts that the jobs run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,7 +20,7 @@ CLUSTER_PLANS = {
 def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on the time zone shows."""
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -46,6 +47,40 @@ def any_plans(spark, request):
         yield
 
 
+@pytest.fixture(scope="session")
+def background(spark):
+    """Threads to run queries on, and the result to come for each test case that has been started."""
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_on(request, spark, background):
+    """A function that gives the computed result of the test's `query` on an extract.
+
+    One query on tiny data leaves most cores idle. So a test's first case starts all of its cases, each in a session of
+    its own with that case's `any_plans`, and every case then waits for just its result.
+    """
+    pool, results = background
+
+    def compute(data_dir, query, any_plans=None):
+        session = spark.newSession()
+        for key, value in (any_plans or {}).items():
+            session.conf.set(key, value)
+        result = query(session, data_dir)
+        result.collect()
+        return result
+
+    def result(data_dir):
+        if request.node not in results:
+            cases = [case for case in request.session.items if case.function is request.function]
+            results.update({case: pool.submit(compute, data_dir, **case.callspec.params) for case in cases})
+        return results.pop(request.node).result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def odd_extract(tmp_path_factory):
     """A small extract full of nulls, ties, copies, extreme values and one oversized session."""

@@ -78,8 +78,8 @@ def test_odd_rows_give_each_definition_something_to_find(odd_extract, query):
 
 
 @each_query
-def test_on_odd_rows(spark, odd_extract, any_plans, query):
-    result = query(spark, odd_extract)
+def test_on_odd_rows(result_on, odd_extract, any_plans, query):
+    result = result_on(odd_extract)
     assert_matches_sql(result, odd_extract, DEFINITIONS[query])
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
 

@@ -18,6 +18,6 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", extract_queries())
-def test_on_empty_tables(spark, empty_extract, name):
-    assert len(extract_queries()[name](spark, empty_extract).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("query", extract_queries().values(), ids=lambda query: query.__name__)
+def test_on_empty_tables(result_on, empty_extract, query):
+    assert len(result_on(empty_extract).collect()) == FIXED_ROWS.get(query.__name__, 0)

@@ -77,8 +77,8 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, odd_extract, job_clas
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_replaying_an_extract_gives_the_defined_rows(spark, odd_extract, cluster_plans, query):
-    assert_matches_sql(query(spark, odd_extract), odd_extract, QUERIES[query])
+def test_replaying_an_extract_gives_the_defined_rows(result_on, odd_extract, any_plans, query):
+    assert_matches_sql(result_on(odd_extract), odd_extract, QUERIES[query])
 
 
 def test_deliveries_hold_every_event_once(spark, odd_extract):
