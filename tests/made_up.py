@@ -60,10 +60,6 @@ def events_frame(spark, rows):
     return spark.createDataFrame(_arrow(EVENTS, rows))
 
 
-def songs_frame(spark, rows):
-    return spark.createDataFrame(_arrow(SONGS, rows))
-
-
 def odd_songs(seed: int = 1) -> list[dict]:
     pick = _picker(seed)
     return [

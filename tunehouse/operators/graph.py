@@ -18,7 +18,7 @@ _PAGERANK_STEPS_PER_PASS = 12
 _LINKS_PER_BUNDLE = 4096
 
 # If all nodes moved at once, neighbours would swap communities forever, so one in this many sits out each turn.
-_RESTING_ONE_IN = 6
+_RESTING_ONE_IN = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     return names.join(ranks.withColumnRenamed("src", "id"), "id").selectExpr("node", f"value / {total}D as score")
 
 
-def communities(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, least_gain: float = 0.005) -> DataFrame:
     """Each linked `node` with a `community` label, chosen for high modularity. Edges have a `weight` and no direction.
 
     This is the Louvain method (Blondel et al., "Fast unfolding of communities in large networks"): nodes move to the
