@@ -94,7 +94,7 @@ def with_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
         "struct(start, end, kind, double(if(is_seed, 1, confidence)) as confidence,"
         " max(end) over (partition by digest order by start, end, kind) as reach) as span",
     )
-    spans = summarize(found, ["digest"], spans="sort_array(collect_list(span))")
+    spans = materialize(summarize(found, ["digest"], spans="sort_array(collect_list(span))"), "spans")
     rows = balanced_join(packed(docs, digest=text_digest("text")), spans, ["digest"], "left")
     return unpacked(rows.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
