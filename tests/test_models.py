@@ -74,6 +74,18 @@ def test_recommendations_list_all_unheard_artists_if_there_are_few(spark, any_pl
     assert_rows(offered.select("user_id", "artist"), [(2, "b"), (2, "c"), (2, "d"), (3, "a"), (3, "d")])
 
 
+def test_an_artist_with_300_equally_likely_neighbours_still_leads_to_them(spark):
+    sessions = [["hub", f"near {number}"] for number in range(300)] + [["hit", "other hit"]] * 300 + [["hub"]]
+    rows = [
+        made_up.event(user_id=user, session_id=1, ts=step, item_in_session=step, artist=artist, song="s")
+        for user, artists in enumerate(sessions)
+        for step, artist in enumerate(artists)
+    ]
+    offered = recommend.new_artists(made_up.events_frame(spark, rows)).where("artist like 'near%'")
+    scores = dict(offered.groupBy("user_id").max("score").collect())
+    assert scores[600] > 3 * scores[300]
+
+
 def test_next_song_beats_always_playing_the_hit(spark, sample_extract):
     steps = f"select artist, song, next_artist, next_song from {STEPS} where"
     training = sql_rows(sample_extract, f"{steps} log_date < '2025-01-20' and next_date < '2025-01-20'")

@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunehouse.analytics.sessions import listen_steps
-from tunehouse.operators.frames import filled, summarize, union_all
+from tunehouse.models.artist_graph import communities
+from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.identity import with_position
-from tunehouse.operators.ranking import top_per_group
-from tunehouse.operators.skew import lookup
+from tunehouse.operators.ranking import top_per_group, with_share
+from tunehouse.operators.skew import balanced_join, lookup
 from tunehouse.session import materialize, materialize_with
 
-# An artist's steps are divided by this many more than there are, so that a handful of steps says little.
-_PRIOR_STEPS = 20
-
-# A link with a smaller share of an artist's steps is noise and no part of the model.
-_LEAST_LINK_SHARE = 0.01
+# Each user is taken to have heard this many more artists, drawn from everyone's taste.
+_PRIOR_ARTISTS = 1
 
 # Albums are played in order, so a step to another song of the same artist counts for this many more.
 _SAME_ARTIST_BONUS = 1.5
@@ -27,24 +24,30 @@ _RANKS_PER_ROW = 1024
 def new_artists(events: DataFrame, k: int = 10) -> DataFrame:
     """For each user with a listen, the `k` artists they have not heard that score highest, or all if there are fewer.
 
-    An artist scores the number of listens expected to reach it in one step from the user's own listens. The most widely
-    heard artists that the user lacks also score their share of all listeners, which fills a short list.
+    Artists fall into the communities that all steps from one to the next give. An artist scores the chance of being
+    drawn if the user picks a community, in proportion to the artists they know in it, and then one of its artists, in
+    proportion to their listeners. A small prior picks from all artists alike, which fills a short list.
+
+    Both parts of the score follow the number of listeners, so the best new artists are near the top of the charts of
+    the user's own communities or of the overall chart. Only those are scored, and nothing is lost by that.
     """
-    heard = summarize(filled(events, "user_id", "song", "artist"), ["user_id", "artist"], listens="count(*)")
+    heard = filled(events, "user_id", "song", "artist").select("user_id", "artist").distinct()
     heard, totals = materialize_with(heard, "heard", pairs="count(*)")
-    linked = lookup(heard, _artist_links(events), ["artist"])
-    offers = union_all(
-        [
-            linked.selectExpr("user_id", "neighbour as artist", "listens * share as score", "false as known"),
-            _popular_offers(heard, k).selectExpr(
-                "user_id", "artist", f"listeners / {totals['pairs']} as score", "false as known"
-            ),
-            heard.selectExpr("user_id", "artist", "0D as score", "true as known"),
-        ]
+    artists = summarize(heard, ["artist"], listeners="count(*)").join(communities(events), "artist", "left")
+    artists = artists.selectExpr("artist", "coalesce(community, artist) as community", "listeners")
+    artists = materialize(with_share(materialize(artists, "artists"), "listeners", ["community"]), "shares")
+    tastes = summarize(lookup(heard, artists, ["artist"]), ["user_id", "community"], known="count(*)")
+    tastes = materialize(tastes, "tastes")
+    users = summarize(tastes, ["user_id"], known="sum(known)")
+
+    offers = _chart_offers(tastes, artists, "community", k).unionByName(_chart_offers(users, artists, "0", k))
+    new = offers.distinct().join(heard, ["user_id", "artist"], "left_anti")
+    new = balanced_join(materialize(new, "offers"), tastes, ["user_id", "community"], "left")
+    chance = f"coalesce(known, 0) * share + {_PRIOR_ARTISTS} * listeners / {totals['pairs']}"
+    scores = balanced_join(new, users.withColumnRenamed("known", "all_known"), ["user_id"]).selectExpr(
+        "user_id", "artist", f"({chance}) / (all_known + {_PRIOR_ARTISTS}) as score"
     )
-    # Whole billionths add up to the same in any order, so ranks do not depend on how the rows were split.
-    scores = summarize(offers, ["user_id", "artist"], score="sum(ceil(score * 1e9)) / 1e9", known="any(known)")
-    best = top_per_group(scores.where("not known"), ["user_id"], [F.desc("score"), "artist"], k)
+    best = top_per_group(scores, ["user_id"], [F.desc("score"), "artist"], k)
     return best.select("user_id", "rank", "artist", "score")
 
 
@@ -59,25 +62,16 @@ def next_songs(steps: DataFrame) -> DataFrame:
     return choices.selectExpr("artist", "song", "best.next_artist", "best.next_song", confidence)
 
 
-def _artist_links(events: DataFrame) -> DataFrame:
-    """For each `artist`, the `share` of its steps to or from other artists that involve a `neighbour`."""
-    steps = listen_steps(events, ["artist"]).where("artist != next_artist")
-    ends = steps.selectExpr("stack(2, artist, next_artist, next_artist, artist) as (artist, neighbour)")
-    links = summarize(ends, ["artist", "neighbour"], steps="count(*)")
-    shares = lookup(links, summarize(links, ["artist"], total="sum(steps)"), ["artist"]).selectExpr(
-        "artist", "neighbour", f"steps / (total + {_PRIOR_STEPS}) as share"
-    )
-    return materialize(shares.where(f"share >= {_LEAST_LINK_SHARE}"), "artist-links")
-
-
-def _popular_offers(heard: DataFrame, k: int) -> DataFrame:
-    """The most widely heard artists for each user: `k` more than the user knows, so that `k` of them must be new."""
-    listeners = summarize(heard, ["artist"], listeners="count(*)")
-    chart = with_position(listeners, [F.desc("listeners"), "artist"], "place")
+def _chart_offers(users: DataFrame, artists: DataFrame, chart: str, k: int) -> DataFrame:
+    """The most widely heard artists of each user's SQL `chart`: `k` more than are `known`, so that `k` must be new."""
+    entries = artists.selectExpr("*", f"{chart} as chart")
+    charts = with_position(entries, ["chart", F.desc("listeners"), "artist"], "place")
+    extents = summarize(charts, ["chart"], top="min(place)", bottom="max(place)")
+    wanted = lookup(users.selectExpr("user_id", "known", f"{chart} as chart"), extents, ["chart"])
     # Two expansions, so that no row holds all the places of a user who has heard nearly everyone.
-    stretches = summarize(heard, ["user_id"], last=f"count(*) + {k - 1}").selectExpr(
-        "*", f"explode(sequence(0L, last, {_RANKS_PER_ROW})) as first"
+    stretches = wanted.selectExpr("user_id", "top", f"least(top + known + {k - 1}, bottom) as last").selectExpr(
+        "*", f"explode(sequence(top, last, {_RANKS_PER_ROW})) as first"
     )
     stretch = f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))"
     places = stretches.selectExpr("user_id", f"explode({stretch}) as place")
-    return lookup(places, chart, ["place"])
+    return lookup(places, charts, ["place"]).select("user_id", *artists.columns)
