@@ -134,3 +134,32 @@ def test_all_similar_sets_are_found(spark, threshold, least_size):
         if min(len(a), len(b)) >= least_size and len(a & b) / len(a | b) >= threshold
     ]
     assert_rows(similarity.similar_sets(members, threshold, least_size, block_sets=2), expected)
+
+
+def test_sets_without_rare_items_do_not_all_meet(spark):
+    chance = random.Random(5)
+    sets = [chance.sample(range(200), 20) for _ in range(4000)]
+    sets += [items[:12] + list(range(200, 208)) for items in sets[:40]]
+    members = frame(spark, [(i, item) for i, items in enumerate(sets) for item in items], "owner item")
+    candidates = {row[:2] for row in similarity.candidate_pairs(members, 0.4, 10).collect()}
+    assert len(candidates) < 0.02 * 4000 * 3999 / 2
+    assert sum((i, 4000 + i) in candidates for i in range(40)) >= 39
+
+
+@pytest.mark.parametrize("block_items", [4, 100])
+def test_closest_items_equal_brute_force(spark, block_items):
+    lists = random_baskets() + [range(10, 40)] * 3 + [range(25, 45), [30, 31], [38, 2], [44]]
+    members = frame(spark, [(i, item) for i, items in enumerate(lists) for item in items], "basket item")
+    places = {item: {i for i, items in enumerate(lists) if item in items} for item in range(45)}
+    expected = []
+    for item, own in places.items():
+        scored = [(-len(own & them) / len(own | them), other, len(own & them)) for other, them in places.items()]
+        best = sorted(entry for entry in scored if entry[1] != item and entry[2] >= 3)[:2]
+        expected += [(item, other, shared, -score, rank) for rank, (score, other, shared) in enumerate(best, 1)]
+    assert_rows(baskets.closest_items(members, ["basket"], least=3, k=2, block_items=block_items), expected)
+
+
+def test_items_that_share_huge_baskets_are_never_paired_all_with_all(spark):
+    members = spark.range(300_000).selectExpr("id % 3 as basket", "id div 3 as item")
+    closest = baskets.closest_items(members, ["basket"], least=3, k=2).groupBy("other").count()
+    assert_rows(closest, [(0, 99_999), (1, 99_999), (2, 2)])

@@ -6,30 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.analytics.sessions import SESSION
-from tunehouse.operators.baskets import co_occurrences, frequent_sets
-from tunehouse.operators.frames import filled, summarize
-from tunehouse.operators.ranking import top_per_group
+from tunehouse.operators.baskets import closest_items, frequent_sets
+from tunehouse.operators.frames import filled
+from tunehouse.operators.identity import with_ordinal
 from tunehouse.operators.similarity import similar_sets
-from tunehouse.operators.skew import Lookup
+from tunehouse.operators.skew import Lookup, reusable
 from tunehouse.session import materialize
 
 
 def related_artists(events: DataFrame, k: int = 5, least_shared: int = 3) -> DataFrame:
     """Each artist's `k` closest partners by the Jaccard similarity of their sessions, which discounts popularity."""
     members = _session_artists(events)
-    pairs = summarize(co_occurrences(members, SESSION, least_shared), ["first", "second"], shared="count(*)")
-    pairs = materialize(pairs.where(f"shared >= {least_shared}"), "pairs")
-
-    sessions = Lookup.of(summarize(members, ["item"], sessions="count(*)"))
-    pairs = sessions.join(pairs.selectExpr("*", "first as item"), ["item"])
-    pairs = pairs.selectExpr("first", "second", "shared", "sessions - shared as only_first", "second as item")
-    scored = sessions.join(pairs, ["item"]).selectExpr(
-        "stack(2, first, second, second, first) as (artist, related_artist)",
-        "shared as shared_sessions",
-        "shared / (only_first + sessions) as jaccard",
+    # Numbers that rise with the names keep the pairs small and break ties the same way.
+    names = Lookup.of(with_ordinal(members.selectExpr("item as name").distinct(), ["name"], "item"))
+    numbered = names.join(members.withColumnRenamed("item", "name"), ["name"]).drop("name")
+    closest = reusable(closest_items(reusable(numbered, "numbered"), SESSION, least_shared, k), "closest")
+    named = names.join(closest, ["item"]).selectExpr("name as artist", "rank", "other as item", "shared", "jaccard")
+    return names.join(named, ["item"]).selectExpr(
+        "artist", "rank", "name as related_artist", "shared as shared_sessions", "jaccard"
     )
-    closest = top_per_group(scored, ["artist"], [F.desc("jaccard"), "related_artist"], k)
-    return closest.select("artist", "rank", "related_artist", "shared_sessions", "jaccard")
 
 
 def frequent_artist_sets(events: DataFrame, least_sessions: int = 25, longest: int = 4) -> DataFrame:

@@ -40,11 +40,12 @@ def co_occurrences(
     held, most = materialize_with(largest, "held", per_item="max(rank)")
     held = held.select(*group, "item")
     free = materialize(members.join(held, [*group, "item"], "left_anti"), "free")
-    met = materialize(_pairs_by_block(free, group, block_items), "pairs")
+    met = _pairs_by_block(free, group, block_items)
 
     # The baskets that a pair has missed were all held back by one of its items, which limits what probing can add.
     counted = summarize(met, [*within, "first", "second"], baskets="count(*)")
     candidates = counted.where(f"baskets + {most['per_item'] or 0} >= {least}").drop("baskets")
+    candidates = materialize(candidates, "pairs")
 
     def probed(holder: str, partner: str, among: DataFrame) -> DataFrame:
         places = balanced_join(candidates, held.withColumnRenamed("item", holder), [*within, holder])
@@ -54,6 +55,37 @@ def co_occurrences(
     return union_all([met, probed("first", "second", members), probed("second", "first", free)])
 
 
+def closest_items(
+    members: DataFrame, basket: Sequence[str], least: int, k: int, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
+    """Each `item`'s `k` closest `other` items by the `jaccard` of their baskets, of which `least` or more are `shared`.
+
+    Ties in `rank` go to the lesser item. Only small baskets are expanded into pairs. Items that are in the same large
+    baskets form a class. Apart from its partners in small baskets, an item shares equally many baskets with all of a
+    class, so only the class's `k` + 1 rarest members can be among its closest.
+    """
+    counts = materialize(summarize(members, ["item"], baskets="count(*)").where(f"baskets >= {least}"), "items")
+    sizes = summarize(members, basket, size="count(*)").where(f"size > {block_items}").drop("size")
+    sizes, seen = materialize_with(sizes, "sizes", large="count(*)")
+    small = lookup(members, sizes, basket, "left_anti") if seen["large"] else members
+    pairs = summarize(_pairs_inside(_gathered(small, basket), basket), ["first", "second"], shared="count(*)")
+    if seen["large"]:
+        large = lookup(lookup(members, sizes, basket, "left_semi"), counts, ["item"])
+        offers = _with_large_baskets(pairs, materialize(large, "large"), basket, least, k, block_items)
+    else:
+        offers = _both_ways(pairs.where(f"shared >= {least}"))
+
+    sized = Lookup.of(counts)
+    offers = materialize(offers, "offers")
+    own = sized.join(offers, ["item"]).selectExpr(
+        "item as owner", "other as item", "shared", "baskets - shared as apart"
+    )
+    scored = sized.join(own, ["item"]).selectExpr(
+        "owner as item", "item as other", "shared", "shared / (apart + baskets) as jaccard"
+    )
+    return top_per_group(scored, ["item"], [F.desc("jaccard"), "other"], k)
+
+
 def frequent_sets(
     members: DataFrame, basket: Sequence[str], least: int, longest: int, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
@@ -82,6 +114,47 @@ def frequent_sets(
     return summarize(named, ["ids", "baskets"], items="sort_array(collect_list(name))").select("items", "baskets")
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, first, second, second, first) as (item, other)", "shared")
+
+
+def _with_large_baskets(
+    pairs: DataFrame, large: DataFrame, basket: Sequence[str], least: int, k: int, block_items: int
+) -> DataFrame:
+    """Each `item` and `other` that can be close, with all `shared` baskets, from the `pairs` of the small ones."""
+    halves = ", ".join(f"hex(bit_xor(xxhash64({seed}, {', '.join(basket)})))" for seed in (1, 2))
+    classes = summarize(large, ["item", "baskets"], kind=f"concat_ws('-', {halves})", large="count(*)")
+    classes = Lookup.of(materialize(classes, "classes"))
+    places = materialize(classes.join(large, ["item"]).select(*basket, "kind").distinct(), "class-baskets")
+
+    def classified(rows: DataFrame, side: str) -> DataFrame:
+        found = classes.join(rows.selectExpr("*", f"{side} as item"), ["item"], "left")
+        return found.selectExpr(*rows.columns, f"struct(coalesce(large, 0) as large, kind) as {side}_class")
+
+    # For the pairs from small baskets, the class with fewer large baskets looks each of them up in the other.
+    sided = classified(classified(materialize(pairs, "pairs"), "first"), "second").selectExpr(
+        *pairs.columns,
+        "least(first_class, second_class) as lesser",
+        "greatest(first_class, second_class).kind as partner",
+    )
+    sided = sided.where(f"shared + lesser.large >= {least}").selectExpr(*pairs.columns, "lesser.kind", "partner")
+    probes = balanced_join(sided.select("kind", "partner").distinct(), places, ["kind"])
+    common = probes.join(places.withColumnRenamed("kind", "partner"), [*basket, "partner"], "left_semi")
+    added = balanced_join(sided, summarize(common, ["kind", "partner"], more="count(*)"), ["kind", "partner"], "left")
+    completed = added.selectExpr("first", "second", "shared + coalesce(more, 0) as shared")
+
+    together = co_occurrences(places.withColumnRenamed("kind", "item"), basket, least, block_items=block_items)
+    within = classes.table.selectExpr("kind as item", "kind as other", "large as shared").distinct()
+    related = _both_ways(summarize(together, ["first", "second"], shared="count(*)")).unionByName(within)
+    rarest = top_per_group(classes.table, ["kind"], ["baskets", "item"], k + 1).selectExpr("kind", "item as other")
+    related = related.where(f"shared >= {least}").selectExpr("item as own_kind", "other as kind", "shared")
+    options = related.join(rarest, "kind").selectExpr("own_kind as kind", "other", "shared")
+    by_class = balanced_join(classes.table, options, ["kind"]).where("item != other").select("item", "other", "shared")
+
+    offers = _both_ways(completed.where(f"shared >= {least}")).unionByName(by_class)
+    return summarize(offers, ["item", "other"], shared="max(shared)")
+
+
 def _gathered(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """The sorted `items` of groups that are known to be small, on enough tasks for the pairing that follows."""
     spaced = members.repartition(partitions_for(members), *group)

@@ -1,12 +1,16 @@
-"""An exact set-similarity join by prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection").
+"""A set-similarity join that finds its candidates in whichever of two ways makes fewer sets meet.
 
-With each set ordered rarest item first, two similar sets must meet early in both. Sets are therefore paired only
-through their rare items, and popular items, which nearly all sets share, are merely checked afterwards.
+- Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection") misses nothing. With each
+  set ordered rarest item first, two similar sets must meet early in both, so sets are paired only through rare items.
+- Where no item is rare, nearly all sets would meet that way. They then meet on MinHash bands instead, of which there
+  are enough to find a pair right at the threshold with a chance of `RECALL`.
+
+Either way, every candidate is checked on its full sets.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from fractions import Fraction
 
@@ -14,19 +18,45 @@ from pyspark.sql import DataFrame
 
 from tunehouse.operators.frames import summarize
 from tunehouse.operators.sequence import in_sequence
-from tunehouse.operators.skew import balanced_join, lookup
-from tunehouse.session import materialize
+from tunehouse.operators.skew import balanced_join, lookup, spread
+from tunehouse.session import materialize, materialize_with
 
-# The sets that meet through one item are split into blocks of about this many, each for a task of its own.
+# The sets that meet through one token are split into blocks of about this many, each for a task of its own.
 BLOCK_SETS = 1024
 
+RECALL = 0.995
+_MOST_BANDS = 256
+_TRIAL_BANDS = 8
+
+# Up to this many meetings for each member of a set, bands could not save what it costs to compute them.
+_CHEAP_MEETINGS = 32
+
+log = logging.getLogger(__name__)
+
 
 def similar_sets(members: DataFrame, threshold: float, least_size: int = 1, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """All pairs of owners `first` < `second` whose sets have a `jaccard` of `threshold` or more, with `shared` items.
+    """The pairs of owners `first` < `second` whose sets have a `jaccard` of `threshold` or more, with `shared` items.
 
     `members` has an `owner` and an `item`, without repeats. Sets of fewer than `least_size` items take no part.
     """
     over, under = Fraction(str(threshold)).as_integer_ratio()
+    candidates = materialize(candidate_pairs(members, threshold, least_size, block_sets), "candidates")
+    offered = balanced_join(candidates, members, ["owner"])
+    common = offered.join(members.selectExpr("owner as other", "item"), ["other", "item"], "left_semi")
+    counted = summarize(common, candidates.columns, shared="count(*)")
+    return counted.where(f"shared * {under} >= (sizes - shared) * {over}").selectExpr(
+        "least(owner, other) as first",
+        "greatest(owner, other) as second",
+        "shared",
+        "shared / (sizes - shared) as jaccard",
+    )
+
+
+def candidate_pairs(
+    members: DataFrame, threshold: float, least_size: int = 1, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """Each `owner` and `other` that are worth checking, once, with the sum of their `sizes`."""
+    over, under = Fraction(str(threshold)).as_integer_ratio()
     # Asking for two early meetings instead of one weeds out most chance encounters before they are checked.
     meetings = min(2, math.ceil(Fraction(2 * least_size * over, over + under)))
 
@@ -34,36 +64,74 @@ def similar_sets(members: DataFrame, threshold: float, least_size: int = 1, bloc
         """Whether an item is early enough to be among the first `meetings` of all that two such sets must share."""
         return f"({size} - {step} + {meetings}) * {over + under} >= ({size} + {other_size}) * {over}"
 
+    def pairs_of(met: DataFrame, least_met: int) -> DataFrame:
+        met = met.where(f"size * {under} >= other_size * {over}")
+        counted = summarize(met, ["owner", "other", "size + other_size as sizes"], met="count(*)")
+        return counted.where(f"met >= {least_met}").drop("met")
+
     sizes = summarize(members, ["owner"], size="count(*)").where(f"size >= {least_size}")
     rated = lookup(lookup(members, sizes, ["owner"]), summarize(members, ["item"], owners="count(*)"), ["item"])
-    ordered = materialize(in_sequence(rated, ["owner"], ["owners", "item"]).drop("owners"), "ordered-sets")
+    ordered = in_sequence(rated, ["owner"], ["owners", "item"]).selectExpr("owner", "size", "step", "item as token")
+    ordered, seen = materialize_with(ordered, "ordered-sets", members="count(*)")
 
     # A pair's smaller set has a partner of at least its own size, and the larger one of at least `threshold` of that.
     small = ordered.where(is_early("step", "size", "size"))
     large = ordered.where(is_early("step", "size", f"size * {over} div {under}"))
-    cuts = summarize(small, ["item"], blocks=f"ceil(count(*) / {block_sets})")
-    small = lookup(small, cuts, ["item"]).selectExpr("*", "pmod(xxhash64(owner), blocks) as block")
-    large = lookup(large, cuts, ["item"]).selectExpr(
-        "item",
-        "owner as other",
-        "size as other_size",
-        "step as other_step",
-        "explode(sequence(0, blocks - 1)) as block",
+    if (by_prefix := _meeting_count(small, large)) > _CHEAP_MEETINGS * seen["members"]:
+        width, bands = _band_shape(threshold)
+        trial = _bands(ordered, width, _TRIAL_BANDS)
+        if _meeting_count(trial, trial) * bands / _TRIAL_BANDS < by_prefix:
+            log.info("too few items are rare, so sets meet on %d MinHash bands with a recall of %s", bands, RECALL)
+            banded = materialize(_bands(spread(ordered, "owner"), width, bands), "bands")
+            return pairs_of(_meet(banded, banded, block_sets), 1)
+    early = f"{is_early('step', 'size', 'other_size')} and {is_early('other_step', 'other_size', 'size')}"
+    return pairs_of(_meet(small, large, block_sets).where(early), meetings)
+
+
+def _band_shape(threshold: float) -> tuple[int, int]:
+    """The hashes per band and the number of bands: as wide as `RECALL` allows with a bounded number of them."""
+
+    def bands(width: int) -> int:
+        return math.ceil(math.log(1 - RECALL, 1 - threshold**width)) if threshold < 1 else 1
+
+    width = max((width for width in range(1, 17) if bands(width) <= _MOST_BANDS), default=1)
+    return width, bands(width)
+
+
+def _bands(sets: DataFrame, width: int, bands: int) -> DataFrame:
+    """For each set and band, a `token` that hashes `width` of the set's MinHash values."""
+    hashed = sets.selectExpr("owner", "size", "xxhash64(token) as item")
+    minima = ", ".join(f"min(xxhash64(item, band * {width} + {row}))" for row in range(width))
+    banded = hashed.selectExpr("*", f"explode(sequence(0, {bands - 1})) as band")
+    return summarize(banded, ["owner", "size", "band"], token=f"xxhash64({minima})").drop("band")
+
+
+def _token_counts(small: DataFrame, large: DataFrame) -> DataFrame:
+    both = small.selectExpr("token", "true as is_small").unionByName(large.selectExpr("token", "false as is_small"))
+    return summarize(both, ["token"], owners="count_if(is_small)", others="count_if(not is_small)")
+
+
+def _meeting_count(small: DataFrame, large: DataFrame) -> float:
+    """The rows of the join of the two on their `token`, without running it."""
+    return _token_counts(small, large).selectExpr("coalesce(sum(double(owners) * others), 0)").first()[0]
+
+
+def _meet(small: DataFrame, large: DataFrame, block_sets: int) -> DataFrame:
+    """A row for each token that a set shares with a larger `other` one. A popular token is cut on both sides."""
+    cuts = _token_counts(small, large).selectExpr(
+        "token", f"owners div {block_sets} + 1 as blocks", f"others div {block_sets} + 1 as other_blocks"
     )
-    met = small.join(large, ["item", "block"]).where(
-        f"""(size < other_size or size = other_size and owner < other) and size * {under} >= other_size * {over}
-        and {is_early("step", "size", "other_size")} and {is_early("other_step", "other_size", "size")}"""
+    owners = lookup(small, cuts, ["token"]).selectExpr(
+        *small.columns,
+        "pmod(xxhash64(owner), blocks) as block",
+        "explode(sequence(0, other_blocks - 1)) as other_block",
     )
-    pair = ["owner", "other", "sizes"]
-    candidates = summarize(met, ["owner", "other", "size + other_size as sizes"], met="count(*)")
-    candidates = materialize(candidates.where(f"met >= {meetings}").select(pair), "candidates")
-
-    offered = balanced_join(candidates, ordered.select("owner", "item"), ["owner"])
-    common = offered.join(ordered.selectExpr("owner as other", "item"), ["other", "item"], "left_semi")
-    similar = summarize(common, pair, shared="count(*)").where(f"shared * {under} >= (sizes - shared) * {over}")
-    return similar.selectExpr(
-        "least(owner, other) as first",
-        "greatest(owner, other) as second",
-        "shared",
-        "shared / (sizes - shared) as jaccard",
+    others = lookup(large, cuts, ["token"]).selectExpr(
+        "token",
+        "owner as other",
+        *(f"{name} as other_{name}" for name in large.columns if name not in ("token", "owner")),
+        "pmod(xxhash64(owner), other_blocks) as other_block",
+        "explode(sequence(0, blocks - 1)) as block",
     )
+    met = owners.join(others, ["token", "block", "other_block"])
+    return met.where("size < other_size or size = other_size and owner < other")
