@@ -59,12 +59,15 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 
 
 def upgrade_funnel(events: DataFrame) -> DataFrame:
-    """By week of their first free listen: the users who then view the upgrade page, and who then confirm it."""
+    """By week of their first free listen: the users who then view the upgrade page, and who then confirm it.
+
+    All three steps compare `ts` as it is. An entry outside the years 1 to 9999 has no date, so its week is null.
+    """
     timed = filled(events, "user_id", "ts")
     users = summarize(
         timed,
         ["user_id"],
-        entered_at=f"min(ts) filter (where level = 'free' and song is not null and {epoch.has_time('ts')})",
+        entered_at="min(ts) filter (where level = 'free' and song is not null)",
         last_confirmed_at="max(ts) filter (where page = 'ConfirmUpgrade')",
     )
     users = filled(users, "entered_at")

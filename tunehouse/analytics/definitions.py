@@ -138,8 +138,8 @@ where moment >= cohort_week group by cohort_week, week_number, cohort_users
 """
 
 UPGRADE_FUNNEL = f"""{STAR}, entries as (
-    select user_id, min(ts) as entered_at, date_trunc('week', min(moment))::date as entry_week from events
-    where user_id is not null and moment is not null and level = 'free' and song is not null group by all
+    select user_id, min(ts) as entered_at, date_trunc('week', arg_min_null(moment, ts))::date as entry_week from events
+    where user_id is not null and ts is not null and level = 'free' and song is not null group by all
 ), views as (
     select user_id, min(ts) as viewed_at from events join entries using (user_id)
     where page = 'Upgrade' and ts > entered_at group by all

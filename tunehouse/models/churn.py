@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
@@ -22,6 +23,8 @@ FEATURES = {
 
 _REGULARIZATION = 0.01
 
+log = logging.getLogger(__name__)
+
 
 def churn_risk(events: DataFrame, as_of: date, period_days: int = 28) -> DataFrame:
     """For each user active in the period before `as_of`, the `risk` of having no event in the period from that day.
@@ -46,6 +49,8 @@ def churn_risk(events: DataFrame, as_of: date, period_days: int = 28) -> DataFra
         stayed="count_if(period > 0 and not churned)",
     )
     learnable = history["left"] and history["stayed"]
+    if not learnable:
+        log.warning("the history has only one outcome, so the risk follows from the days of silence alone")
     risk = _fitted_risk(activity.where("period > 0")) if learnable else f"silent_days * silent_days / {period_days}"
     return activity.where("period = 0").selectExpr("user_id", f"{risk} as risk", "churned")
 

@@ -7,6 +7,7 @@ pass ends in a written table, so a lost executor costs one pass at most.
 from __future__ import annotations
 
 import itertools
+import logging
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,8 @@ _LINKS_PER_BUNDLE = 4096
 # If all nodes moved at once, neighbours would swap communities forever, so one in this many sits out each turn.
 _RESTING_ONE_IN = 4
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with the least node that it can reach as its `component`.
@@ -101,6 +104,7 @@ def communities(edges: DataFrame, least_gain: float = 0.005) -> DataFrame:
         merged = labels.selectExpr("node as community", "community as merged")
         members = lookup(members, merged, ["community"]).selectExpr("node", "merged as community")
     if modularity < 0:
+        log.warning("the graph shows no communities, so its connected components stand in for them")
         members = connected_components(weights).withColumnRenamed("component", "community")
     return names.join(members.withColumnRenamed("node", "id"), "id").drop("id")
 
