@@ -32,6 +32,12 @@ def plan_of(frame, mode="simple") -> str:
     return printed.getvalue()
 
 
+def files_read(frame) -> int:
+    """The number of files that a plain scan opens."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
 def input_rows(data_dir, table) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -47,6 +47,12 @@ def any_plans(spark, request):
         yield
 
 
+@pytest.fixture
+def new_run(monkeypatch):
+    """A function after which everything written so far counts as the work of an earlier run."""
+    return lambda: monkeypatch.setattr("tunehouse.warehouse._made_here", set())
+
+
 @pytest.fixture(scope="session")
 def background(spark):
     """Threads to run queries on, and the result to come for each test case that has been started."""

@@ -30,6 +30,11 @@ WRONG_CLOCKS += [EARLIEST_MS, EARLIEST_MS - 1, LATEST_MS, LATEST_MS + 1]
 # Times of day that lie exactly on, and just beyond, the gaps that end a visit or an advert's reach.
 TIMES_OF_DAY = [0, 90_000, 30 * MINUTE_MS, HOUR_MS, HOUR_MS + 1, 90 * MINUTE_MS + 2, DAY_MS - 1]
 
+_RELAYED = {"location": ("relay", "place"), "ts": ("relay", "seen", 0), "page": ("relay", "seen", 1, "via")}
+JSON_PATHS = {
+    "log_lines": [(key,) for key in EVENT_KEYS.values()],
+    "legacy_log_lines": [_RELAYED.get(column, (key,)) for column, key in EVENT_KEYS.items()],
+}
 FIELD_MAP = {key: column for column, key in EVENT_KEYS.items() if key != "auth"} | {
     "uid": "user_id",
     "track": "song",
@@ -185,6 +190,11 @@ def odd_song_files() -> list[str]:
     ]
 
 
+def paths_file(paths) -> str:
+    """A JSON paths file for paths that are given as their steps."""
+    return json.dumps({"jsonpaths": ["$" + "".join(f"[{step!r}]" for step in path) for path in paths]})
+
+
 def write_extract(folder, events, songs, lines=None, song_files=None) -> str:
     """Write an extract. Unless they are given, its raw files are the odd ones."""
     lines = odd_lines() if lines is None else lines
@@ -208,6 +218,10 @@ def write_extract(folder, events, songs, lines=None, song_files=None) -> str:
         ),
         "log_field_map": pa.table({"json_key": list(FIELD_MAP), "column_name": list(FIELD_MAP.values())}),
     }
+    tables["legacy_log_lines"] = tables["log_lines"].slice(len(lines) // 2)
+    tables["log_json_paths"] = pa.table(
+        {"source": list(JSON_PATHS), "content": [paths_file(paths) for paths in JSON_PATHS.values()]}
+    )
     for name, table in tables.items():
         pq.write_table(table, f"{folder}/{name}.parquet")
     return str(folder)

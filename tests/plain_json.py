@@ -72,13 +72,22 @@ def typed(value, field):
     raise ValueError(value)
 
 
-def load(text, table, field_map=None) -> dict | str:
+def value_at(value, path):
+    for step in path:
+        inside = value if isinstance(value, Members) else enumerate(value) if isinstance(value, list) else ()
+        value = dict(inside).get(step)
+    return value
+
+
+def load(text, table, field_map=None, paths=None) -> dict | str:
     """The staged row of a record, or the reason for rejecting it."""
     pairs = members(text)
     if pairs is None:
         return "malformed"
     names = {name.replace("_", "") if table.name == "staging_events" else name: name for name in table.data_columns}
     values = {(names.get(key.lower()) if field_map is None else field_map.get(key)): value for key, value in pairs}
+    if paths:
+        values = {name: value_at(pairs, path) for name, path in zip(table.data_columns, paths, strict=True)}
     try:
         row = {field.name: typed(values.get(field.name), field) for field in table.data_fields}
     except ValueError:
@@ -88,5 +97,5 @@ def load(text, table, field_map=None) -> dict | str:
     return "missing_required" if any(row[name] is None for name in table.required_columns) else row
 
 
-def accepted(texts, table, field_map=None) -> list[dict]:
-    return [row for text in texts if isinstance(row := load(text, table, field_map), dict)]
+def accepted(texts, table, field_map=None, paths=None) -> list[dict]:
+    return [row for text in texts if isinstance(row := load(text, table, field_map, paths), dict)]

@@ -38,12 +38,13 @@ def test_a_strict_load_of_bad_files_fails_and_keeps_the_tables(spark, folder):
     assert Warehouse(spark, f"{folder}/warehouse").read(SONGPLAYS).count() == 2
 
 
-def test_watching_twice_loads_once_and_a_reset_lists_what_it_leaves_behind(spark, folder, tmp_path, capsys):
+def test_watching_twice_loads_once_and_a_reset_lists_what_it_leaves_behind(spark, folder, tmp_path, capsys, new_run):
     warehouse = Warehouse(spark, str(tmp_path))
     for _ in range(2):
         assert cli.main(["watch", f"--warehouse={tmp_path}", f"--logs={folder}/logs"]) == 0
     assert warehouse.read(STAGING_EVENTS).count() == 2
     loaded = warehouse.path(STAGING_EVENTS)
+    new_run()
     assert cli.main(["reset", f"--warehouse={tmp_path}"]) == cli.main(["superseded", f"--warehouse={tmp_path}"]) == 0
     assert warehouse.read(STAGING_EVENTS).isEmpty() and loaded in capsys.readouterr().out.splitlines()
 
@@ -51,3 +52,16 @@ def test_watching_twice_loads_once_and_a_reset_lists_what_it_leaves_behind(spark
 def test_a_query_on_an_extract_can_be_written_out(spark, odd_extract, tmp_path):
     assert cli.main(["query", "top_songs", f"--extract={odd_extract}", f"--output={tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10
+
+
+def test_a_delivery_is_applied_compacted_and_its_user_erased(spark, folder, tmp_path):
+    location = f"--warehouse={tmp_path}/warehouse"
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    assert cli.main(["reset", location]) == cli.main(["apply", f"@{folder}/places", location]) == 0
+    assert cli.main(["compact", "songplays", location]) == 0 and warehouse.files(SONGPLAYS).count() == 1
+    assert cli.main(["publish", location, "--database=from_cli"]) == 0
+    assert spark.table("from_cli.songplays").count() == 2
+    warehouse.read(SONGPLAYS).write.parquet(f"{tmp_path}/users")
+    assert cli.main(["erase", location, f"--users={tmp_path}/users"]) == 0
+    assert spark.table("from_cli.songplays").isEmpty()
+    assert cli.main(["reset", location, "--decimals=3"]) == cli.main(["compact", "mistyped", location]) == 1

@@ -8,6 +8,8 @@ from tunehouse.cli import extract_queries
 FIXED_ROWS = {
     "warehouse_full_refresh": 7,
     "warehouse_load_and_insert": 7,
+    "warehouse_apply_delivery": 7,
+    "warehouse_erase_users": 7,
     "build_star_schema": 5,
     "not_null_violations": 19,
     "length_violations": 16,

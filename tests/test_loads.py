@@ -7,15 +7,16 @@ from collections import Counter
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up, plain_json
-from tests.compare import assert_rows, input_rows
+from tests.compare import assert_rows, input_rows, plan_of
 from tunehouse.audits import queries as audits
 from tunehouse.schema import EVENT_REJECTS, SONG_REJECTS, STAGING_EVENTS, STAGING_SONGS
 from tunehouse.session import configured
 from tunehouse.sources import files, loads, queries, records
-from tunehouse.sources.field_map import read_field_map
+from tunehouse.sources.json_paths import InvalidPaths, read_json_paths
 from tunehouse.warehouse import Warehouse
 
 
@@ -33,6 +34,19 @@ def raw(tmp_path_factory, sample_extract):
     contents = made_up.odd_song_files() + [damaged(content) for content in made_up.odd_song_files() * 20]
     lines += [made_up.log_line(song=json.dumps(made_up.EMOJI))]
     lines += [row["line"] for row in input_rows(sample_extract, "log_lines")]
+    relays = [
+        '{"place": ":x", "seen": [1.50e1, {"via": 1.50}], "Place": "other"}',
+        '{"place": "a", "place": true, "seen": [" 7 ", {"via": "[b]", "via": "{c\\": 1"}]}',
+        '{"place": {}, "seen": []}',
+        '{"seen": [[1]]}',
+        '{"seen": {"0": 1}, "place": null}',
+        '"{\\"place\\": \\"text\\"}"',
+        '{"seen": [01]}',
+        '{"seen": [null, ["via"]], 5: 1}',
+        '["place"]',
+    ]
+    relayed = [made_up.log_line(relay=relay) for relay in relays + [damaged(relay) for relay in relays * 20]]
+    lines += relayed + [row["line"] for row in input_rows(sample_extract, "legacy_log_lines")][::10]
     contents += [row["content"] for row in input_rows(sample_extract, "song_files")]
     return made_up.write_extract(tmp_path_factory.mktemp("raw"), [], [], lines, contents)
 
@@ -163,6 +177,12 @@ def test_files_that_are_not_one_object(spark, raw):
     assert_rows(audits.song_file_object_audit(spark, raw), [scan for scan in scans if scan[1:] != (1, False)])
 
 
+def test_a_huge_song_file_is_scanned_in_linear_time(spark, tmp_path):
+    content = json.dumps({"parts": [{"k": "v"}] * 400_000})
+    data_dir = made_up.write_extract(tmp_path, [], [], [], [content * 2 + "{"])
+    assert_rows(audits.song_file_object_audit(spark, data_dir), [("songs/0.json", 2, True)])
+
+
 def test_precision_effect(spark, raw):
     def plays(decimals):
         events = plain_json.accepted(lines_of(raw), STAGING_EVENTS.with_decimals(decimals))
@@ -202,7 +222,7 @@ def test_very_long_records_are_read_whole(spark):
     assert_rows(parsed.select("reason"), [("too_long",), (None,)])
 
 
-def test_log_folders_are_read_at_any_depth_with_true_line_numbers(spark, tmp_path):
+def test_log_folders_are_read_at_any_depth_with_true_line_numbers(spark, tmp_path, any_plans):
     good = made_up.log_line()
     long_file = "\n".join("{bad" if number in (1, 150, 300) else good for number in range(1, 301))
     texts = {"a.json": f"{good}\r\n\r\n[]\r\n", "x/y z/b.json": long_file, "day=3/c.json.gz": f"{good}\nnope\n"}
@@ -248,18 +268,42 @@ def test_strict_load_writes_nothing_if_a_record_is_bad(spark, tmp_path, load, re
     assert warehouse.read(table).count() == 1
 
 
-def test_json_paths_file_maps_keys_by_position(spark, tmp_path):
-    paths = ["$.performer", '$["auth"]', *(f"$['{key}']" for key in list(records.EVENT_KEYS.values())[2:])]
-    folder = write_files(
-        tmp_path,
-        {
-            "good.json": json.dumps({"jsonpaths": paths}, indent=1),
-            "short.json": json.dumps({"jsonpaths": paths[1:]}),
-            "nested.json": json.dumps({"jsonpaths": ["$.a.b", *paths[1:]]}),
-        },
-    )
-    field_map = read_field_map(spark, f"{folder}/good.json")
-    assert (field_map["performer"], field_map["auth"], field_map["userId"]) == ("artist", "auth", "user_id")
-    for name in ("short", "nested"):
-        with pytest.raises(ValueError, match="path"):
-            read_field_map(spark, f"{folder}/{name}.json")
+def test_json_paths_feed_the_columns_by_position(spark, raw):
+    expected = [
+        row
+        for source, paths in made_up.JSON_PATHS.items()
+        for row in plain_json.accepted([row["line"] for row in input_rows(raw, source)], STAGING_EVENTS, paths=paths)
+    ]
+    staged = queries.load_events_json_paths(spark, raw)
+    assert_rows(staged.drop("staging_event_id"), expected)
+    assert staged.select("staging_event_id").distinct().count() == len(expected)
+
+
+def test_a_json_paths_file_is_checked(spark, tmp_path):
+    paths = ["$.performer", '$["auth"]', "$['a.b'].c[10]", *["$.same"] * 15]
+    bad = {"short": paths[1:], "wildcard": ["$.a[*]", *paths[1:]], "number": [5, *paths[1:]], "null": None}
+    texts = {name: json.dumps({"jsonpaths": listed}, indent=1) for name, listed in {"good": paths, **bad}.items()}
+    folder = write_files(tmp_path, texts | {"empty": ""})
+    assert read_json_paths(spark, f"{folder}/good")[:4] == [("performer",), ("auth",), ("a.b", "c", 10), ("same",)]
+    for name in [*bad, "empty"]:
+        with pytest.raises(InvalidPaths, match="path"):
+            read_json_paths(spark, f"{folder}/{name}")
+
+
+def test_a_missing_or_invalid_paths_file_loads_nothing(spark, tmp_path, caplog):
+    data_dir = made_up.write_extract(tmp_path, [], [])
+    pq.write_table(pa.table({"source": ["log_lines"], "content": ["[]"]}), tmp_path / "log_json_paths.parquet")
+    assert queries.load_events_json_paths(spark, data_dir).isEmpty()
+    assert caplog.text.count("is not loaded") == 2
+
+
+def test_narrow_ids_are_stored_in_16_bits(spark, raw):
+    lines = lines_of(raw) + [row["line"] for row in input_rows(raw, "legacy_log_lines")]
+    staged = queries.load_events_narrow_ids(spark, raw).drop("staging_event_id")
+    assert {("user_id", "smallint"), ("session_id", "smallint")} <= set(staged.dtypes)
+    assert_rows(staged, plain_json.accepted(lines, records.with_narrow_ids(STAGING_EVENTS)))
+
+
+def test_song_contents_are_neither_joined_nor_listed_in_the_plan(spark, tmp_path):
+    plan = plan_of(files.read_song_files(spark, write_files(tmp_path, {"one.json": made_up.song_file()})))
+    assert not any(node in plan for node in ("LocalTableScan", "Join", "Exchange"))

@@ -4,6 +4,7 @@ import re
 
 from tests.compare import plan_of
 from tunehouse.analytics import queries as analytics
+from tunehouse.audits import queries as audits
 from tunehouse.plans import dimensions
 from tunehouse.plans.star import staged_star
 from tunehouse.schema import SONGPLAYS
@@ -41,3 +42,8 @@ def test_filtering_parsed_lines_does_not_parse_them_again(spark, odd_extract):
     parsed = records.parse_events(extract.log_lines(spark, odd_extract))
     assert plan_of(records.accepted(parsed)).count("from_json") == plan_of(parsed).count("from_json") > 0
     assert "Python" not in plan_of(parsed)
+
+
+def test_the_orphan_audit_scans_the_events_once_for_the_fact_and_once_for_the_keys(spark, odd_extract):
+    scans = re.findall(r"FileScan parquet \[(.*?)]", plan_of(audits.fk_orphans(spark, odd_extract)))
+    assert sum("user_id#" in columns or "ts#" in columns for columns in scans) == 2

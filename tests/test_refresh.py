@@ -1,15 +1,18 @@
 """The warehouse's entry points and incremental jobs, from raw files to stored tables."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from tests import made_up, plain_json
-from tests.compare import assert_matches_sql, assert_rows, bag, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, bag, files_read, plan_of, sql_rows
 from tunehouse.analytics import charts, plays
 from tunehouse.audits import inventory
-from tunehouse.plans import definitions, dimensions, incremental, queries, refresh
-from tunehouse.plans.star import StoredStar, catalog_lookup, match_plays, staged_star
+from tunehouse.catalog import NameTaken
+from tunehouse.functions.epoch import DAY_MS
+from tunehouse.plans import definitions, dimensions, incremental, layout, queries, refresh
+from tunehouse.plans.star import CATALOG_COLUMNS, StoredStar, catalog_lookup, match_plays, staged_star
 from tunehouse.schema import ARTISTS, CREATE_ORDER, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from tunehouse.sources import extract
 from tunehouse.warehouse import Warehouse
@@ -82,10 +85,10 @@ def test_a_load_adds_to_staging_and_fills_the_star_from_all_of_it(spark, odd_ext
 @pytest.mark.parametrize("failing", [STAGING_SONGS, SONGPLAYS], ids=lambda table: table.name)
 def test_a_stopped_refresh_is_carried_on_without_loss_or_doubles(spark, tmp_path, odd_extract, delivery, failing):
     class Failing(Warehouse):
-        def _laid_out(self, table, rows):
+        def _write(self, table, *arguments):
             if table == failing and self.exists(table):
                 raise OSError("storage went away")
-            return super()._laid_out(table, rows)
+            return super()._write(table, *arguments)
 
     stopped = Failing(spark, str(tmp_path))
     with pytest.raises(OSError, match="went away"):
@@ -108,7 +111,7 @@ def test_reports_are_the_same_on_staged_rows_and_on_the_warehouse(spark, odd_ext
 
 def test_upserting_the_same_users_again_changes_nothing(spark, odd_extract):
     warehouse = Warehouse.scratch(spark)
-    batches = list(incremental.monthly_batches(extract.staged_events(spark, odd_extract)))
+    batches = list(incremental.batches_by("month", extract.staged_events(spark, odd_extract)))
     for month, events in batches + batches[1:]:
         incremental.upsert_users(warehouse, events, month)
     assert_matches_sql(warehouse.read(incremental.TRACKED_USERS), odd_extract, definitions.USERS_UPSERTED_MONTHLY)
@@ -135,7 +138,7 @@ def test_merging_song_files_twice_changes_no_song_or_artist(spark, odd_extract,
 
 def test_appended_plays_equal_a_rebuild_under_unique_ids(spark, odd_extract):
     warehouse, star = Warehouse.scratch(spark), staged_star(spark, odd_extract)
-    for month, events in list(incremental.monthly_batches(star.table(STAGING_EVENTS))) * 2:
+    for month, events in list(incremental.batches_by("month", star.table(STAGING_EVENTS))) * 2:
         incremental.append_plays(warehouse, events, catalog_lookup(star.catalog), str(month))
     fact = warehouse.read(incremental.PLAYS_BY_DATE)
     assert_matches_sql(fact.select(SONGPLAYS.data_columns), odd_extract, definitions.SONGPLAYS_WITHOUT_IDS)
@@ -159,3 +162,85 @@ def test_backfill_gives_the_new_fact_and_keeps_the_ids_of_unchanged_plays(spark,
     assert all(after[play] == before[play] for play in before.keys() & after.keys())
     assert max(bag((number,) for number in after.values()).values()) == 1
     assert incremental.backfill_plays(warehouse, events, old, new).isEmpty() and ids() == after
+
+
+def test_a_backfill_rewrites_only_the_days_that_lose_a_play(spark):
+    def catalog(*titles):
+        entries = [(title, "A", title, "Ana", 9) for title in titles]
+        return spark.sql(f"select * from values {', '.join(map(str, entries))}").toDF(*CATALOG_COLUMNS)
+
+    heard = enumerate(["stays", "goes", "comes"])
+    rows = [made_up.event(song=title, artist="Ana", length=9, ts=day * DAY_MS) for day, title in heard]
+    events = made_up.events_frame(spark, rows)
+    warehouse, fact = Warehouse.scratch(spark), incremental.TRACED_PLAYS_BY_DATE
+    warehouse.overwrite(fact, match_plays(events, catalog_lookup(catalog("stays", "goes"))))
+    before = set(warehouse.files(fact).collect())
+    incremental.backfill_plays(warehouse, events, catalog("stays", "goes"), catalog("stays", "comes"))
+    assert [file.part[-10:] for file in before & set(warehouse.files(fact).collect())] == ["1970-01-01"]
+    assert_rows(warehouse.read(fact).select("song_id"), [("stays",), ("comes",)])
+
+
+def test_applying_a_delivery_reports_the_difference_to_a_rebuild(spark, odd_extract, everything):
+    def difference(table, sql):
+        old, new = Counter(sql_rows(odd_extract, sql)), Counter(sql_rows(everything, sql))
+        came, went = new - old, old - new
+        updated = len({row[0] for row in came} & {row[0] for row in went}) if table in (USERS, SONGS, ARTISTS) else 0
+        return table.name, old.total(), came.total() - updated, updated, went.total() - updated, new.total()
+
+    assert_rows(queries.warehouse_apply_delivery(spark, odd_extract), [difference(*item) for item in CONTENTS.items()])
+
+
+def test_a_delivery_that_stops_before_the_fact_still_moves_old_plays(spark, tmp_path):
+    class Failing(Warehouse):
+        def _write(self, table, *arguments, **options):
+            if table.name == SONGPLAYS.name:
+                raise OSError("storage went away")
+            return super()._write(table, *arguments, **options)
+
+    (delivered,) = plain_json.accepted([made_up.song_file()], STAGING_SONGS)
+    songs = [made_up.song(**delivered | other) for other in ({"title": "Wrong"}, {"song_id": "T", "title": "Sun"})]
+    events = [made_up.event(song=title, artist="Ana", length=180, ts=7) for title in ["Wrong", "Wrong", "Rain", "Sun"]]
+    data_dir = made_up.write_extract(tmp_path, events, songs, [made_up.log_line(ts=8)], [made_up.song_file()])
+    warehouse = Warehouse.scratch(spark)
+    refresh.take_over(warehouse, extract.staged_events(spark, data_dir), extract.staged_songs(spark, data_dir))
+    before = set(warehouse.read(SONGPLAYS).collect())
+
+    with pytest.raises(OSError, match="went away"):
+        incremental.apply_delivery(Failing(spark, warehouse.root.uri), *sources(data_dir), run_id="night")
+    written = incremental.apply_delivery(warehouse, *sources(data_dir), run_id="night")
+    assert {write.table for write in written if write.rows} == {"songplays"}
+    assert_rows(warehouse.read(SONGPLAYS).select("song_id", "start_time"), [("S1", 7), ("T", 7), ("S1", 8)])
+    assert len(before & set(warehouse.read(SONGPLAYS).collect())) == 2
+    assert warehouse.read(TIME).count() == warehouse.read(STAGING_EVENTS).count() == 5
+
+
+def test_both_editions_are_found_by_name(spark, odd_extract, delivery):
+    editions = enumerate([odd_extract, delivery], 1)
+    expected = [(number, *row) for number, data in editions for row in sql_rows(data, definitions.PLAYS_BY_MONTH)]
+    assert_rows(queries.warehouse_publish(spark, odd_extract, "editions"), expected)
+
+
+def test_later_inserts_keep_the_distributed_layout_and_show_under_the_same_names(spark, odd_extract):
+    star, warehouse = staged_star(spark, odd_extract), Warehouse.scratch(spark, layout="distributed", database="shared")
+    for table in (TIME, SONGPLAYS):
+        warehouse.overwrite(table, star.table(table))
+    analyst, plays = spark.newSession(), star.table(SONGPLAYS).count()
+    assert analyst.table("shared.songplays").count() == plays
+    Warehouse(spark, warehouse.root.uri).append(SONGPLAYS, star.table(SONGPLAYS))
+    assert analyst.table("shared.songplays").count() == 2 * plays
+
+    joined = analyst.sql(
+        "select /*+ merge(t) */ * from shared.songplays join shared.time as t on t.start_time = start_second"
+    )
+    assert "SortMergeJoin" in plan_of(joined) and "Exchange" not in plan_of(joined)
+    week = layout.read_plays(warehouse, "paid", date(2024, 12, 30), date(2025, 1, 6))
+    assert_rows(week.drop("songplay_id"), 2 * sql_rows(odd_extract, definitions.PAID_PLAYS_OF_NEW_YEAR_WEEK))
+    assert 0 < files_read(week) < warehouse.files(SONGPLAYS).count()
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark):
+    spark.sql("create database occupied")
+    spark.range(3).write.saveAsTable("occupied.users")
+    with pytest.raises(NameTaken):
+        Warehouse.scratch(spark, database="occupied").create(USERS)
+    assert spark.table("occupied.users").count() == 3

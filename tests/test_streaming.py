@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up, plain_json
-from tests.compare import assert_matches_sql, assert_rows, input_rows
-from tunehouse.functions.epoch import MINUTE_MS, midnight_ms
+from tests.compare import assert_matches_sql, assert_rows, files_read, input_rows
+from tunehouse.functions.epoch import DAY_MS, MINUTE_MS, midnight_ms
 from tunehouse.plans.queries import song_catalog
 from tunehouse.schema import EVENT_REJECTS, STAGING_EVENTS
 from tunehouse.session import configured
 from tunehouse.sources import extract, files
 from tunehouse.streaming import definitions, ingest, queries, traffic, users
-from tunehouse.streaming.job import Flow
+from tunehouse.streaming.job import Flow, StreamJob
 from tunehouse.streaming.replay import by_log_date, replay
 from tunehouse.warehouse import Warehouse
 
@@ -35,7 +35,16 @@ QUERIES = {
     queries.stream_user_current_level: definitions.CURRENT_LEVELS,
     queries.stream_upgrade_after_advert: definitions.ADVERTS_BEFORE_UPGRADES,
 }
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+SMALL_STEPS = {"spark.tunehouse.replayRows": len(made_up.odd_events()) // 5}
+
+
+@pytest.fixture(scope="module")
+def tidy():
+    """From here on, jobs tidy their tables after every other micro-batch."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "tidy_every", 2)
+        yield
 
 
 def crashing(job_class):
@@ -81,6 +90,29 @@ def test_replaying_an_extract_gives_the_defined_rows(result_on, odd_extract, any
     assert_matches_sql(result_on(odd_extract), odd_extract, QUERIES[query])
 
 
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("any_plans", [SMALL_STEPS], ids=["small-steps"])
+def test_many_micro_batches_with_compaction_between_give_the_same_rows(result_on, odd_extract, any_plans, query, tidy):
+    assert_matches_sql(result_on(odd_extract), odd_extract, QUERIES[query])
+
+
+def test_a_micro_batch_is_bounded_and_writes_only_its_own_users(spark):
+    rows = [made_up.event(user_id=user, level="free", ts=0, log_date=made_up.FIRST_DAY) for user in range(900)]
+    job = users.CurrentLevels(Warehouse.scratch(spark))
+    job.tidy_every = 100
+    with configured(spark, {"spark.tunehouse.replayRows": 300}):
+        assert replay(job, [made_up.events_frame(spark, rows)]).count() == 900
+    batches = job.warehouse.read(users.CURRENT_LEVELS, with_batch=True).groupBy("batch").count().collect()
+    assert [size for _, size in batches] == pytest.approx([300] * 3, abs=50)
+
+
+def test_looking_for_copies_of_one_day_opens_only_its_files(spark):
+    rows = [made_up.event(ts=midnight_ms(made_up.FIRST_DAY + timedelta(day))) for day in range(5)]
+    job = ingest.EventDeduplicator(Warehouse.scratch(spark))
+    replay(job, [made_up.events_frame(spark, rows)])
+    assert files_read(job.warehouse.read(ingest.UNIQUE_EVENTS).where(f"filed_under = {rows[0]['ts'] // DAY_MS}")) == 1
+
+
 def test_deliveries_hold_every_event_once(spark, odd_extract):
     events = extract.staged_events(spark, odd_extract)
     assert_rows(events, [row for delivery in by_log_date(events, 5) for row in delivery.collect()])
@@ -117,7 +149,7 @@ def test_an_event_two_days_late_joins_two_visits(spark):
 
     start, last_minute = midnight_ms(made_up.FIRST_DAY), 3 * 24 * 60 - 1
     deliveries = [delivery(0, 0, 60, 91), delivery(2, last_minute), delivery(2, last_minute), delivery(2, 30)]
-    with configured(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKS_DB}):
+    with configured(spark, {"spark.sql.streaming.stateStore.providerClass": HEAP_STATE}):
         visits = replay(users.Visits(Warehouse.scratch(spark)), deliveries)
         minutes = visits.selectExpr(f"(start_ts - {start}) / {MINUTE_MS}", "events")
         assert_rows(minutes, [(0, 3), (91, 1), (last_minute, 2)])

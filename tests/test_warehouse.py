@@ -7,12 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from tests import made_up
 from tests.compare import assert_rows, plan_of
+from tunehouse.audits import constraints
+from tunehouse.folders import Folder
 from tunehouse.plans import dimensions, layout, queries, refresh
-from tunehouse.plans.star import staged_star
-from tunehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Field, Table, fields
+from tunehouse.plans.star import StoredStar, staged_star
+from tunehouse.schema import CREATE_ORDER, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Field, Table, fields
 from tunehouse.session import configured, materialize, scratch_folder, short_lived_scratch
-from tunehouse.warehouse import RequiredValueMissing, Warehouse
+from tunehouse.warehouse import KEPT_VERSIONS, RequiredValueMissing, SettingsConflict, Warehouse
 
 NOTES = Table("notes", (*fields(id="bigint"), Field("value", "int", required=True)), identity="id")
 
@@ -62,12 +65,51 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, warehouse):
     warehouse.overwrite(NOTES, notes(spark, 0, 3))
     warehouse.overwrite(NOTES, warehouse.read(NOTES).selectExpr("id", "value * 10 as value"))
     assert_rows(warehouse.read(NOTES).select("value"), [(0,), (10,), (20,)])
+    warehouse.vacuum(NOTES)
     assert warehouse.superseded() == []
 
 
-def test_drop_hides_the_rows_of_earlier_runs_but_removes_only_its_own(spark, warehouse):
+def test_a_reader_outlives_the_next_versions_and_old_ones_do_not_pile_up(spark, warehouse):
+    reader = warehouse.store(NOTES, notes(spark, 0, 3))
+    for _ in range(KEPT_VERSIONS):
+        warehouse.overwrite(NOTES, notes(spark, 0, 1))
+    assert len(reader.collect()) == 3
+    warehouse.overwrite(NOTES, notes(spark, 0, 1))
+    assert len(warehouse.superseded()) == KEPT_VERSIONS
+
+
+def test_an_append_lists_none_of_the_earlier_writes(spark, warehouse, monkeypatch):
+    def recording(listing):
+        return lambda *arguments: listed.extend(found := listing(*arguments)) or found
+
+    for _ in range(4):
+        warehouse.append(NOTES, notes(spark, 0, 1))
+    listed = []
+    for name in ("names", "matches"):
+        monkeypatch.setattr(Folder, name, recording(getattr(Folder, name)))
+    warehouse.append(NOTES, notes(spark, 0, 1))
+    assert len(set(listed)) == 2
+
+
+def test_decimals_are_remembered_and_others_refused(spark, warehouse, tmp_path):
+    warehouse.create(STAGING_SONGS)
+    with pytest.raises(SettingsConflict):
+        Warehouse(spark, warehouse.root.uri, decimals=5)
+    Warehouse(spark, str(tmp_path / "precise"), decimals=5).create(STAGING_SONGS)
+    assert ("duration", "decimal(23,5)") in Warehouse(spark, str(tmp_path / "precise")).read(STAGING_SONGS).dtypes
+
+
+def test_a_drop_through_another_object_removes_what_this_run_wrote(spark, warehouse, tmp_path):
+    warehouse.overwrite(NOTES, notes(spark, 0, 3))
+    warehouse.append(NOTES, notes(spark, 3, 6))
+    Warehouse(spark, warehouse.root.uri).drop(NOTES)
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_drop_hides_the_rows_of_earlier_runs_but_removes_only_its_own(spark, warehouse, new_run):
     warehouse.overwrite(NOTES, notes(spark, 0, 3))
     earlier = warehouse.path(NOTES)
+    new_run()
     later = Warehouse(spark, warehouse.root.uri)
     later.drop(NOTES)
     later.drop(NOTES)
@@ -121,7 +163,7 @@ def test_a_hot_value_is_written_by_several_tasks(spark, warehouse, cluster_plans
     rows = notes(spark, 0, 900).selectExpr("if(value % 3 = 0, 0, value % 20) as value")
     for layout_of in ({"bucketed_by": "value"}, {"partitioned_by": ("value",)}):
         table = NOTES.variant(next(iter(layout_of)), **layout_of)
-        with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100b"}):
             stored = warehouse.store(table, rows)
         assert_rows(stored.select("value"), rows.collect())
         assert stored.where("value = 0").selectExpr("input_file_name()").distinct().count() > 1
@@ -135,6 +177,22 @@ def test_bucket_balance_foretells_the_files_of_a_bucketed_table(spark, warehouse
     assert_rows(foretold, [("user_id", len(sizes), max(sizes), max(sizes) * warehouse.buckets / sum(sizes))])
 
 
+def test_bucket_balance_shows_a_flood_within_one_second(spark, tmp_path):
+    events = [made_up.event(song="Rain", artist="Ana", length=9, ts=5000 + n % 1000) for n in range(4000)]
+    songs = [made_up.song(song_id="S", artist_id="A", artist_name="Ana", title="Rain", duration=9)]
+    balance = queries.distribution_key_balance(spark, made_up.write_extract(tmp_path, events, songs))
+    assert_rows(balance.where("column_name = 'start_second'"), [("start_second", 1, 4000, 64.0)])
+
+
+def test_a_repeated_key_is_found_in_each_stored_table(spark, warehouse):
+    for table in CREATE_ORDER:
+        key = "'2025-01-01 00:00:0' || id div 2" if table.name == "time" else "id div 2"
+        values = [f"{key if name in table.key else 'null'} as {name}" for name in table.columns]
+        warehouse.overwrite(table, spark.range(3, numPartitions=1).selectExpr(*values))
+    expected = [(table.name, "2025-01-01 00:00:00" if table.name == "time" else "0", 2) for table in CREATE_ORDER]
+    assert_rows(constraints.pk_duplicates(StoredStar(warehouse)), expected)
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
 

@@ -55,10 +55,15 @@ def fk_orphans(songplays: DataFrame, dimensions: Star) -> DataFrame:
     The fact is read once. Its values and the dimensions' meet in one aggregation instead of four joins, so a popular
     value is reduced to a count before it is shuffled.
     """
-    parents = {table.key[0]: table for table in DIMENSION_TABLES}
+    keys = [table.key[0] for table in DIMENSION_TABLES]
 
-    def value_of(key: str) -> list[str]:
-        return [f"'{key}' as foreign_key", *(name if name == key else f"null as {name}" for name in parents)]
+    def value_of(key: str) -> str:
+        columns = (name if name == key else f"null as {name}" for name in keys)
+        return f"struct('{key}' as foreign_key, {', '.join(columns)})"
+
+    def row_per_value(rows: DataFrame, known: bool) -> DataFrame:
+        values = f"inline(array({', '.join(map(value_of, rows.columns))}))"
+        return rows.selectExpr(values, f"{int(not known)} as plays", f"{known} as known")
 
     def totals_of(key: str) -> str:
         checked, orphaned = f"foreign_key = '{key}'", f"foreign_key = '{key}' and not known"
@@ -66,15 +71,11 @@ def fk_orphans(songplays: DataFrame, dimensions: Star) -> DataFrame:
         return f"('{key}', {plays}, count_if({orphaned}))"
 
     timed = songplays.withColumn("start_time", F.expr(epoch.utc_time("start_time")))
-    structs = ", ".join(f"struct({', '.join(value_of(key))})" for key in parents)
-    used = timed.selectExpr(f"inline(array({structs}))", "1 as plays", "false as known")
-    used = used.where(" or ".join(f"{key} is not null" for key in parents))
-    known = [
-        dimensions.table(table).selectExpr(*value_of(key), "0 as plays", "true as known")
-        for key, table in parents.items()
-    ]
-    values = summarize(union_all([used, *known]), ["foreign_key", *parents], plays="sum(plays)", known="any(known)")
-    totals = values.selectExpr(f"array({', '.join(map(totals_of, parents))}) as totals")
+    known = [row_per_value(rows, known=True) for rows in dimensions.dimension_keys()]
+    values = union_all([row_per_value(timed.select(keys), known=False), *known])
+    values = values.where(" or ".join(f"{key} is not null" for key in keys))
+    values = summarize(values, ["foreign_key", *keys], plays="sum(plays)", known="any(known)")
+    totals = values.selectExpr(f"array({', '.join(map(totals_of, keys))}) as totals")
     return totals.selectExpr("inline(totals) as (foreign_key, checked_rows, orphan_rows, orphan_keys)")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from tunehouse.operators.frames import summarize, union_all
 from tunehouse.operators.ranking import with_share
-from tunehouse.schema import EVENT_REJECTS, SONG_REJECTS, STAGING_EVENTS, STAGING_SONGS, Table
-from tunehouse.warehouse import BATCH, Warehouse
+from tunehouse.schema import ARTISTS, EVENT_REJECTS, SONG_REJECTS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS, Table
+from tunehouse.warehouse import Warehouse
+from tunehouse.writer import BATCH, WRITE
 
 
 def row_counts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
@@ -40,6 +41,67 @@ def growth(warehouse: Warehouse, tables: Iterable[Table], rows_before: Mapping[s
     )
 
 
+def user_counts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
+    """The number of different `users` in each of the tables that has a `user_id`."""
+    return union_all(
+        warehouse.read(table).selectExpr(f"'{table.name}' as table_name", "count(distinct user_id) as users")
+        for table in tables
+        if "user_id" in table.columns
+    )
+
+
+def changes(warehouse: Warehouse, before: Mapping[Table, DataFrame]) -> DataFrame:
+    """The rows `inserted`, `updated` and `deleted` in each table since it was read as `before`.
+
+    Users, songs and artists compare by id. The others compare as multisets without their identity, so nothing in them
+    counts as updated.
+    """
+
+    def compare(table: Table) -> DataFrame:
+        old, new = before[table].selectExpr("*", "true as old"), warehouse.read(table).selectExpr("*", "false as old")
+        counts = summarize(old.unionByName(new), table.data_columns, had="count_if(old)", has="count_if(not old)")
+        if table in (USERS, SONGS, ARTISTS):
+            counts = summarize(counts, table.key, had="sum(had)", has="sum(has)", variants="count(*)")
+        else:
+            counts = counts.selectExpr("*", "1 as variants")
+        return counts.selectExpr(
+            f"'{table.name}' as table_name",
+            "coalesce(sum(had), 0) as rows_before",
+            "coalesce(sum(greatest(has - had, 0)), 0) as inserted",
+            "count_if(variants > 1) as updated",
+            "coalesce(sum(greatest(had - has, 0)), 0) as deleted",
+            "coalesce(sum(has), 0) as rows_after",
+        )
+
+    return union_all(map(compare, before))
+
+
+def compaction_effect(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per `play_date` of a stored fact that was read twice: its plays and files each time, and the plays in both."""
+    sides = union_all(
+        plays.selectExpr("*", f"{old} as old", "input_file_name() as file")
+        for plays, old in [(before, True), (after, False)]
+    )
+    plays = summarize(
+        sides,
+        before.columns,
+        had="count_if(old)",
+        has="count_if(not old)",
+        old_file="max(if(old, file, null))",
+        new_file="max(if(old, null, file))",
+    )
+    return summarize(
+        plays,
+        ["play_date"],
+        plays_before="sum(had)",
+        plays_after="sum(has)",
+        plays_kept="sum(least(had, has))",
+        listeners="count(distinct if(has > 0, user_id, null))",
+        files_before="count(distinct old_file)",
+        files_after="count(distinct new_file)",
+    )
+
+
 def profile(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """Each table's `row_count`, its `distinct_rows` apart from the identity, and its `null_values`."""
 
@@ -71,7 +133,7 @@ def describe(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """One row per column that the tables' files declare, with its position, its type and the table's rows."""
 
     def columns(table: Table) -> DataFrame:
-        stored = warehouse.spark.read.parquet(warehouse.path(table)).drop(BATCH)
+        stored = warehouse.spark.read.parquet(warehouse.path(table)).drop(BATCH, WRITE)
         listed = ", ".join(f"('{name}', {place}, '{kind}')" for place, (name, kind) in enumerate(stored.dtypes, 1))
         return stored.selectExpr("count(*) as row_count").selectExpr(
             f"'{table.name}' as table_name",

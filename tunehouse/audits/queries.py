@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.audits import constraints, deliveries, inventory, matching, raw
-from tunehouse.plans.star import staged_star
-from tunehouse.schema import SONGPLAYS
+from tunehouse.plans.refresh import fill_star
+from tunehouse.plans.star import StoredStar, staged_star
+from tunehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from tunehouse.sources import loads, records
 from tunehouse.sources.extract import log_lines, song_files, staged_events, staged_songs
 from tunehouse.warehouse import Warehouse
@@ -33,8 +34,11 @@ def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pk_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The primary key values that repeat in any of the seven tables."""
-    return constraints.pk_duplicates(staged_star(spark, data_dir))
+    """The primary key values that repeat in the staging tables or in the star schema, as stored from them."""
+    warehouse = Warehouse.scratch(spark)
+    staging = {STAGING_EVENTS: staged_events(spark, data_dir), STAGING_SONGS: staged_songs(spark, data_dir)}
+    fill_star(warehouse, *staging.values())
+    return constraints.pk_duplicates(StoredStar(warehouse, staging))
 
 
 def fk_orphans(spark: SparkSession, data_dir: str, refreshed_on: date = date(2025, 1, 6)) -> DataFrame:

@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.analytics import audience, charts, plays, sessions, traffic
 from tunehouse.audits import constraints, deliveries, inventory, matching
-from tunehouse.plans import refresh
+from tunehouse.catalog import NameTaken
+from tunehouse.plans import incremental, maintenance, refresh
 from tunehouse.plans.star import Star, StoredStar, wide_plays
-from tunehouse.schema import CREATE_ORDER, QUARANTINE_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from tunehouse.schema import CREATE_ORDER, LAYOUTS, QUARANTINE_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from tunehouse.session import build_session
 from tunehouse.sources import files
 from tunehouse.sources.field_map import read_field_map
+from tunehouse.sources.json_paths import InvalidPaths, read_json_paths
 from tunehouse.sources.loads import LoadAborted, LoadOptions
 from tunehouse.streaming.ingest import LogLoader
-from tunehouse.warehouse import RequiredValueMissing, Warehouse, new_label
+from tunehouse.warehouse import RequiredValueMissing, SettingsConflict, Warehouse, new_label
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tunehouse").setLevel(logging.INFO)
     try:
         rows = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (LoadAborted, RequiredValueMissing, FileNotFoundError) as error:
+    except (LoadAborted, RequiredValueMissing, SettingsConflict, InvalidPaths, NameTaken, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if rows is not None and args.output:
@@ -91,12 +93,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, decimals=args.decimals)
+    return Warehouse(
+        spark, args.warehouse, decimals=args.decimals, layout=args.layout, buckets=args.buckets, database=args.database
+    )
 
 
 def _load_options(spark: SparkSession, args: argparse.Namespace) -> LoadOptions:
     field_map = read_field_map(spark, args.field_map) if args.field_map else None
-    return LoadOptions(args.strict, field_map, wide_ids=not args.narrow_ids)
+    json_paths = read_json_paths(spark, args.json_paths) if args.json_paths else None
+    return LoadOptions(args.strict, field_map, wide_ids=not args.narrow_ids, json_paths=json_paths)
 
 
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,6 +126,26 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         job.catch_up(lines)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, args)
+    tables = {table.name: table for table in warehouse.tables()}
+    if missing := set(args.tables) - tables.keys():
+        raise FileNotFoundError(f"no table {', '.join(sorted(missing))} in {warehouse.root.uri}")
+    for name in args.tables or tables:
+        maintenance.compact(warehouse, tables[name], args.file_bytes)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in maintenance.erase_users(_warehouse(spark, args), spark.read.parquet(args.users)):
+        print(folder)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, args)
+    for table in warehouse.tables():
+        warehouse.register(table)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return REPORTS[args.name](StoredStar(_warehouse(spark, args)))
 
@@ -143,12 +168,17 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-    stored.add_argument("--decimals", type=int, default=0, help="digits of lengths and coordinates after the point")
+    stored.add_argument("--decimals", type=int, help="digits of lengths and coordinates after the point")
+    stored.add_argument("--layout", choices=LAYOUTS, help="how the fact and the time dimension are stored")
+    stored.add_argument("--buckets", type=int, help="the number of buckets in the distributed layout")
+    stored.add_argument("--database", help="keep the tables under their names in this database of Spark's catalog")
 
     logs = argparse.ArgumentParser(add_help=False)
     logs.add_argument("--logs", required=True, help="a folder of JSON-lines files, or a Parquet archive of them")
     logs.add_argument("--strict", action="store_true", help="abort on a bad record instead of setting it aside")
-    logs.add_argument("--field-map", help="a Parquet table or JSON paths file that maps log keys to columns")
+    mapping = logs.add_mutually_exclusive_group()
+    mapping.add_argument("--field-map", help="a Parquet table that maps log keys to columns")
+    mapping.add_argument("--json-paths", help="a JSON paths file with one path for each column")
     logs.add_argument("--narrow-ids", action="store_true", help="reject user and session ids beyond 16 bits")
 
     shown = argparse.ArgumentParser(add_help=False)
@@ -168,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job, purpose in [
         ("load", refresh.load_delivery, "append a delivery to staging and fill the star schema"),
         ("refresh", refresh.rebuild, "reset, then load"),
+        ("apply", incremental.apply_delivery, "bring a filled warehouse up to date with a delivery, without a rebuild"),
     ]:
         loading = command(name, purpose, stored, logs, shown, run=_load, job=job)
         loading.add_argument("--songs", required=True, help="a folder of JSON song files, or a Parquet archive of them")
@@ -179,6 +210,14 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running and look this often, like '1 minute'; otherwise catch up and stop")
     watch.add_argument("--batch-bytes", type=int, default=64 << 30, help="the size of a micro-batch")
 
+    compact = command("compact", "merge the small files that appends have left", stored, run=_compact)
+    compact.add_argument("tables", nargs="*", metavar="TABLE", help="the tables; all if none is named")
+    compact.add_argument("--file-bytes", type=int, default=maintenance.FILE_BYTES, help="the size of a merged file")
+
+    erase = command("erase", "erase users, and list the old folders that must be deleted too", stored, run=_erase)
+    erase.add_argument("--users", required=True, help="a Parquet table with the column user_id")
+    command("publish", "enter all existing tables in the warehouse's database", stored, run=_publish)
+
     report = command("report", "run a report or an audit on the warehouse", stored, shown, run=_report)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     command("sql", "query the warehouse's tables in Spark SQL", stored, shown, run=_sql).add_argument("statement")

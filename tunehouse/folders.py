@@ -39,6 +39,24 @@ class Folder:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths of the entries, at any depth, that a `pattern` with wildcards matches."""
+        depth = pattern.count("/") + 1
+        entries = self._files.globStatus((self / pattern)._path) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
+
+    def notes(self) -> dict[str, str]:
+        """The values that `note` has put in the folder, by name."""
+        return dict(entry.split("=", 1) for entry in self.names())
+
+    def note(self, name: str, value: object) -> None:
+        """Keep a short value in the name of an empty file, where one rename can change it."""
+        before = self.notes().get(name)
+        if before is None:
+            self.write(f"{name}={value}")
+        elif before != str(value):
+            (self / f"{name}={before}").rename_to(self / f"{name}={value}")
+
     def create(self) -> None:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")
@@ -48,6 +66,11 @@ class Folder:
         with closing(self._files.create((self / name)._path)) as file:
             file.write(content)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        with closing(self._files.open((self / name)._path)) as file:
+            return bytes(file.readAllBytes())
+
     def rename_to(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from tunehouse.functions.sql_text import array_literal, identifier, let, literal, mapped
 
@@ -29,6 +30,12 @@ _NEXT_TO_REWRITE = (
     rf'(?:(:){_SPACE}"({_STRING_BODY})"|:{_SPACE}({_NUMBER}))'
 )
 
+# The same for every string and number that is not a key, so for the elements of arrays too.
+_NEXT_SCALAR = rf'(?s)\G((?:{STRING}{_SPACE}:|[^-"0-9]++)*+)(?:"({_STRING_BODY})"|({_NUMBER})(?!{_SPACE}:))'
+
+# The steps from a record to one of its values: keys of objects, and positions in arrays from 0.
+JsonPath = tuple[str | int, ...]
+
 # A record is parsed between two sentinels, so that anything beside the object shows. It cannot forge one, because a
 # string of its own that begins with a minus has gained a colon.
 _SENTINEL = '{"edge":"-"}'
@@ -54,7 +61,10 @@ def regular_object(text: str, layout: Mapping[str, tuple[str, str]]) -> str:
 
 def members(text: str) -> str:
     """The top-level keys and tokens in order, as a map that may repeat keys; null unless `text` is one object."""
-    rewritten = f"""regexp_replace({text}, {literal(_NEXT_TO_REWRITE)}, '$1:"$2$3$4"')"""
+    return _only_object(f"""regexp_replace({text}, {literal(_NEXT_TO_REWRITE)}, '$1:"$2$3$4"')""")
+
+
+def _only_object(rewritten: str) -> str:
     wrapped = f"""concat('{{"items":[{_SENTINEL},', {rewritten}, ',{_SENTINEL}]}}')"""
     parsed = f"from_json({wrapped}, 'items array<map<string,string>>, _bad string', {_STRICT})"
     intact = "parsed._bad is null and get(parsed.items, 0).edge = '-' and get(parsed.items, 2).edge = '-'"
@@ -76,6 +86,33 @@ def tokens(text: str, keys: Sequence[str], spellings: Mapping[str, str] | None =
     return let("members", members(text), f"if(members is null, null, {picked})")
 
 
+def tokens_at(text: str, paths: Sequence[JsonPath]) -> str:
+    """The tokens at the ends of `paths`, with numbers as strings; null unless `text` is exactly one object.
+
+    Keys match exactly, and of repeated ones the last wins. A path that leads nowhere gives null.
+    """
+
+    def member(pairs: str, key: str) -> str:
+        place = f"array_position(reverse(map_keys({pairs})), {literal(key)})"
+        return f"element_at(map_values({pairs}), -cast(nullif({place}, 0) as int))"
+
+    def inside(token: str, step: str | int) -> str:
+        if isinstance(step, int):
+            found = f"if(startswith(outer, '['), get(from_json(outer, 'array<string>'), {step}), null)"
+        else:
+            pairs = "if(startswith(outer, '{'), from_json(outer, 'map<string,string>'), null)"
+            found = let("pairs", pairs, member("pairs", step))
+        return let("outer", token, found)
+
+    def at(path: JsonPath) -> str:
+        if not path:
+            return "'{}'"
+        return reduce(inside, path[1:], member("members", path[0])) if isinstance(path[0], str) else "string(null)"
+
+    record = _only_object(f"""regexp_replace({text}, {literal(_NEXT_SCALAR)}, '$1":$2$3"')""")
+    return let("members", record, f"if(members is null, null, array({', '.join(map(at, paths))}))")
+
+
 def token_text(token: str) -> str:
     """A token's text: a string's content, any other value as spelled, or null."""
     return f"if(startswith({token}, ':'), substring({token}, 2), {token})"
@@ -99,21 +136,26 @@ def token_type(token: str) -> str:
 
 
 def leading_objects(text: str) -> str:
-    """How a text begins: a struct of the valid `objects` in a row, and whether anything is `leftover`."""
+    """How a text begins: a struct of the valid `objects` in a row, and whether anything is `leftover`.
+
+    The scan carries only the number of pieces that are `done` and cuts each object out once, so its time is linear.
+    """
 
-    def state(objects: str, depth: str, pending: str, stopped: str) -> str:
-        return f"struct({objects} as objects, {depth} as depth, {pending} as pending, {stopped} as stopped)"
+    def state(objects: str, depth: str, done: str, stopped: str) -> str:
+        return f"struct({objects} as objects, {depth} as depth, {done} as done, {stopped} as stopped)"
 
-    pending = "concat(seen.pending, piece)"
-    depth = "seen.depth + cast(piece = '{' as int) - cast(piece = '}' as int)"
-    return f"""aggregate(
-        regexp_extract_all({text}, {literal(_BRACE_OR_STRETCH)}, 0),
-        {state("0", "0", "''", "false")},
-        (seen, piece) -> case
+    depth = "seen.depth + cast(pieces[place] = '{' as int) - cast(pieces[place] = '}' as int)"
+    closed = "array_join(slice(pieces, seen.done + 1, place + 1 - seen.done), '')"
+    rest = "array_join(slice(pieces, seen.done + 1, size(pieces)), '')"
+    scan = f"""aggregate(
+        transform(pieces, (piece, place) -> place),
+        {state("0", "0", "0", "false")},
+        (seen, place) -> case
             when seen.stopped then seen
-            when piece != '}}' or seen.depth > 1 then {state("seen.objects", depth, pending, "false")}
-            when {members(pending)} is not null then {state("seen.objects + 1", "0", "''", "false")}
-            else {state("seen.objects", "0", pending, "true")}
+            when pieces[place] != '}}' or seen.depth > 1 then {state("seen.objects", depth, "seen.done", "false")}
+            when {members(closed)} is not null then {state("seen.objects + 1", "0", "place + 1", "false")}
+            else {state("seen.objects", "0", "seen.done", "true")}
         end,
-        seen -> struct(seen.objects as objects, seen.pending not rlike {literal(rf"\A{_SPACE}\z")} as leftover)
+        seen -> struct(seen.objects as objects, {rest} not rlike {literal(rf"\A{_SPACE}\z")} as leftover)
     )"""
+    return let("pieces", f"regexp_extract_all({text}, {literal(_BRACE_OR_STRETCH)}, 0)", scan)

@@ -5,6 +5,7 @@ Everything here chooses a plan; nothing here changes a result. The choices are t
 - `spark.tunehouse.largeInputBytes`: inputs up to this size on disk are left to Spark without any probing.
 - `spark.tunehouse.broadcastBytes`: the measured size up to which a lookup table is sent to every executor.
 - `spark.tunehouse.hotKeyRows`: the least number of rows that can make a key hot.
+- `spark.tunehouse.replayRows`: the rows of a micro-batch when history is replayed through a streaming job.
 
 If `spark.sql.autoBroadcastJoinThreshold` turns broadcasts off, no lookup table is broadcast either.
 """
@@ -24,6 +25,7 @@ DEFAULTS = {
     "spark.tunehouse.largeInputBytes": 16 << 20,
     "spark.tunehouse.broadcastBytes": 128 << 20,
     "spark.tunehouse.hotKeyRows": 100_000,
+    "spark.tunehouse.replayRows": 200_000_000,
 }
 
 # The bytes on disk that make a full task, and the fewest that are worth starting one for.

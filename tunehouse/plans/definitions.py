@@ -52,6 +52,12 @@ union all select 'time', count(*), count(distinct start_time) from times
 union all select 'songplays', count(*), count(*) from plays
 """
 
+PLAYS_BY_MONTH = f"""{STAR}
+select year(moment)::smallint as year, month(moment)::smallint as month, level, count(*) as plays,
+    count(distinct user_id) as listeners, count(distinct artist) as artist_names, sum(length) as seconds
+from plays group by all
+"""
+
 DENSE_PLAY_IDS = f"""{STAR}
 select row_number() over (order by ts, staging_event_id, song_id) - 1 as songplay_id,
     start_time, staging_event_id, song_id

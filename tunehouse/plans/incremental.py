@@ -3,41 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunehouse.functions import epoch
 from tunehouse.operators.frames import summarize
-from tunehouse.operators.identity import with_identity
 from tunehouse.operators.ranking import nulls_last_key
-from tunehouse.operators.skew import Lookup
+from tunehouse.operators.sequence import in_sequence
+from tunehouse.operators.skew import Lookup, reusable
 from tunehouse.plans import dimensions
-from tunehouse.plans.star import CATALOG_COLUMNS, catalog_lookup, match_plays
-from tunehouse.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_SONGS, USERS, Table, fields
-from tunehouse.session import materialize
+from tunehouse.plans.refresh import stage_delivery
+from tunehouse.plans.star import CATALOG_COLUMNS, StoredStar, catalog_lookup, match_plays, song_catalog
+from tunehouse.schema import (
+    ARTISTS,
+    CHANGED_SONGS,
+    PLAY_DATE,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    Table,
+    fields,
+)
+from tunehouse.session import materialize, short_lived_scratch
 from tunehouse.sources import loads
-from tunehouse.warehouse import BATCH, Warehouse, Written, new_label
+from tunehouse.warehouse import Warehouse, new_label
+from tunehouse.writer import BATCH, Written
 
 # The user dimension with the months in which each row was inserted and last replaced.
 TRACKED_USERS = USERS.variant(USERS.name, *fields(inserted_month="date", updated_month="date"))
 
-# The fact with the event behind each play, which a repair needs.
+# The fact with the event behind each play, and the same in one folder per day, so that a repair rewrites only a few.
 TRACED_PLAYS = SONGPLAYS.variant(SONGPLAYS.name, *fields(staging_event_id="bigint"))
+TRACED_PLAYS_BY_DATE = TRACED_PLAYS.variant(SONGPLAYS.name, PLAY_DATE, partitioned_by=(PLAY_DATE.name,))
 
 # The fact in one folder per day of play, with the day on which each play was delivered.
 PLAYS_BY_DATE = SONGPLAYS.variant(
-    "songplays_by_date", *fields(log_date="date", play_date="date"), partitioned_by=("play_date",)
+    "songplays_by_date", *fields(log_date="date"), PLAY_DATE, partitioned_by=(PLAY_DATE.name,)
 )
 
 
-def monthly_batches(events: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """The first day and the events of each calendar month of `log_date`, oldest first."""
-    months = events.selectExpr("trunc(log_date, 'month') as month").distinct().collect()
-    for month in sorted(row.month for row in months):
-        following = (month + timedelta(days=31)).replace(day=1)
-        yield month, events.where(f"log_date >= date'{month}' and log_date < date'{following}'")
+def batches_by(period: str, events: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """The first day and the events of each 'week' or 'month' of `log_date`, oldest first."""
+    periods = summarize(events, [f"trunc(log_date, '{period}')"], last="max(log_date)")
+    for first, last in sorted(periods.collect()):
+        yield first, events.where(f"log_date between date'{first}' and date'{last}'")
 
 
 def merge_dimension(stored: DataFrame, offered: DataFrame, table: Table) -> DataFrame:
@@ -76,8 +89,7 @@ def merge_song_files(warehouse: Warehouse, song_files: DataFrame, batch: str | N
 
 def append_plays(warehouse: Warehouse, events: DataFrame, catalog: Lookup, batch: str) -> Written | None:
     """Add a delivery's plays to the fact by date. Late plays join their own day; a repeated `batch` adds nothing."""
-    plays = match_plays(events, catalog).withColumn("play_date", F.expr(epoch.utc_date("start_time")))
-    return warehouse.append(PLAYS_BY_DATE, plays, batch)
+    return warehouse.append(PLAYS_BY_DATE, match_plays(events, catalog), batch)
 
 
 def deliveries_by_play_date(warehouse: Warehouse) -> DataFrame:
@@ -99,20 +111,73 @@ def backfill_plays(
     Only the songs whose catalog entry differs are matched again. Their plays are compared with the stored ones, so all
     plays that still hold keep their ids and a second run finds nothing to change.
     """
-    old_catalog, new_catalog = (catalog.selectExpr(*CATALOG_COLUMNS) for catalog in (old_catalog, new_catalog))
-    entries = old_catalog.selectExpr("*", "-1 as side").unionByName(new_catalog.selectExpr("*", "1 as side"))
-    differing = materialize(summarize(entries, CATALOG_COLUMNS, side="sum(side)").where("side != 0"), "catalog-changes")
-    changed_songs = Lookup.of(differing.select("song_id"))
-
-    stored = warehouse.read(TRACED_PLAYS)
-    had = changed_songs.join(stored, ["song_id"], "left_semi")
-    due = match_plays(events, catalog_lookup(differing.where("side > 0"))).selectExpr(*TRACED_PLAYS.data_columns)
-    sides = had.selectExpr("*", "-1 as side").unionByName(due.selectExpr("*", "1 as side", "null as songplay_id"))
-    compared = summarize(sides, TRACED_PLAYS.data_columns, old_id="max(songplay_id)", side="sum(side)")
-    numbered = with_identity(compared, "new_id", warehouse.next_id(TRACED_PLAYS))
-    compared = numbered.selectExpr("coalesce(old_id, new_id) as songplay_id", *TRACED_PLAYS.data_columns, "side")
-    compared = materialize(compared, "play-changes")
-
-    untouched = changed_songs.join(stored, ["song_id"], "left_anti")
-    warehouse.overwrite(TRACED_PLAYS, untouched.unionByName(compared.where("side >= 0").drop("side")))
-    return compared.where("side != 0").selectExpr(*TRACED_PLAYS.columns, "if(side > 0, 'added', 'removed') as change")
+    return _repair_plays(warehouse, TRACED_PLAYS, events, new_catalog, _changed_songs(old_catalog, new_catalog))[0]
+
+
+def apply_delivery(
+    warehouse: Warehouse,
+    log_location: str,
+    song_location: str,
+    options: loads.LoadOptions = loads.TOLERANT,
+    run_id: str | None = None,
+) -> list[Written]:
+    """Bring all tables of a filled warehouse up to date with one raw delivery, and return what was written.
+
+    The delivery is staged and merged into the dimensions. Earlier events are matched again only against the songs whose
+    catalog entry changed. The delivery's own plays come last, so once the fact holds `run_id` there is nothing left to
+    do. After a stop, finish a delivery under the same id before applying the next one.
+    """
+    run_id = run_id or new_label()
+    if warehouse.holds(SONGPLAYS, run_id):
+        return []
+    old_catalog = StoredStar(warehouse).catalog
+    written = stage_delivery(warehouse, log_location, song_location, options, run_id)
+    events, records = warehouse.read_batch(STAGING_EVENTS, run_id), warehouse.read_batch(STAGING_SONGS, run_id)
+    offered = {USERS: dimensions.users(events), SONGS: dimensions.songs(records), ARTISTS: dimensions.artists(records)}
+    with short_lived_scratch(warehouse.spark):
+        merged = {
+            table: materialize(merge_dimension(warehouse.read(table), rows, table), table.name)
+            for table, rows in offered.items()
+        }
+        # The changes are stored first, since a retry could not find them any more once the dimensions are updated.
+        new_catalog = song_catalog(merged[SONGS], merged[ARTISTS])
+        warehouse.append(CHANGED_SONGS, _changed_songs(old_catalog, new_catalog), run_id)
+        for table, rows in merged.items():
+            updated = rows.where("action = 'updated'").select(*table.key)
+            written.append(warehouse.replace_rows(table, updated, rows.where("action != 'unchanged'")))
+        written.append(warehouse.append(TIME, dimensions.time(events), run_id))
+
+        earlier = warehouse.read(STAGING_EVENTS, with_batch=True).where(F.col(BATCH) != run_id)
+        changed = warehouse.read_batch(CHANGED_SONGS, run_id)
+        written.append(_repair_plays(warehouse, SONGPLAYS, earlier, new_catalog, changed)[1])
+        written.append(warehouse.append(SONGPLAYS, match_plays(events, catalog_lookup(new_catalog)), run_id))
+    return [write for write in written if write]
+
+
+def _changed_songs(old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
+    entries = old_catalog.selectExpr(*CATALOG_COLUMNS).unionByName(new_catalog.selectExpr(*CATALOG_COLUMNS))
+    return summarize(entries, CATALOG_COLUMNS, sides="count(*)").where("sides = 1").select("song_id").distinct()
+
+
+def _repair_plays(
+    warehouse: Warehouse, fact: Table, events: DataFrame, catalog: DataFrame, song_ids: DataFrame
+) -> tuple[DataFrame, Written | None]:
+    """Make the stored plays of some songs those that `events` give under `catalog`. Returns the changes and the write.
+
+    Missing plays are appended, and only the parts that lose a play are rewritten.
+    """
+    songs = Lookup.of(materialize(song_ids, "changed-songs"))
+    entries = catalog_lookup(songs.join(catalog, ["song_id"], "left_semi"))
+
+    def numbered(plays: DataFrame, identity: str) -> DataFrame:
+        """Equal plays are numbered, so that the two sides compare as multisets."""
+        packed = plays.selectExpr(f"struct({', '.join(fact.data_columns)}) as play", f"{identity} as id")
+        return in_sequence(reusable(packed, "plays"), ["play"], ["id"])
+
+    had = numbered(songs.join(warehouse.read(fact), ["song_id"], "left_semi"), "songplay_id")
+    due = numbered(match_plays(events, entries), "staging_event_id").withColumnRenamed("id", "event_id")
+    differing = had.join(due, ["play", "step"], "full").where("id is null or event_id is null")
+    changes = differing.selectExpr("id as songplay_id", "play.*", "if(id is null, 'added', 'removed') as change")
+    changes = materialize(changes, "play-changes")
+    removed = changes.where("change = 'removed'").select("songplay_id")
+    return changes, warehouse.replace_rows(fact, removed, changes.where("change = 'added'"))

@@ -4,27 +4,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunehouse.functions import epoch
 from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.identity import with_position
-from tunehouse.operators.skew import hot_keys, source_bytes
-from tunehouse.schema import SONGPLAYS, TIME, Field
+from tunehouse.operators.skew import HotKeys, hot_keys, source_bytes
+from tunehouse.schema import PLAY_MONTH, SONGPLAYS, START_SECOND, TIME
 from tunehouse.warehouse import Warehouse
 
 # The fact with each file holding its own range of level and time, for a warehouse that is mostly read by period.
 RANGED_PLAYS = SONGPLAYS.variant(SONGPLAYS.name, ranged=True)
 
-# The fact's start_time is in milliseconds and the dimension's is a timestamp, so the fact gets the shared second too.
-PLAYS_BY_SECOND = SONGPLAYS.variant(
-    "songplays_by_second", Field("start_second", "timestamp_ntz"), bucketed_by="start_second"
-)
-TIME_BY_SECOND = TIME.variant("time_by_second", bucketed_by="start_time")
+# Sorted by their second as well, these two also join without a sort.
+PLAYS_BY_SECOND = SONGPLAYS.variant("songplays_by_second", START_SECOND, bucketed_by=START_SECOND.name, sorted_by=())
+TIME_BY_SECOND = TIME.variant("time_by_second", bucketed_by="start_time", sorted_by=())
 
 _BUCKET_BYTES = 1 << 30
 _MOST_BUCKETS = 100_000
@@ -56,20 +53,26 @@ def bucket_balance(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFr
     )
 
 
-def store_colocated(warehouse: Warehouse, plays: DataFrame, distinct_time: DataFrame) -> None:
+def hot_seconds(events: DataFrame) -> HotKeys:
+    """The seconds with too many events for one writer. They are hot in the time dimension and in the fact alike."""
+    return hot_keys(events.selectExpr(f"{epoch.utc_time('ts')} as second"), ["second"])
+
+
+def store_colocated(
+    warehouse: Warehouse, plays: DataFrame, distinct_time: DataFrame, hot: HotKeys | None = None
+) -> None:
     """Store the fact and the time dimension in matching buckets of their second, so that they join with no shuffle."""
-    warehouse.overwrite(PLAYS_BY_SECOND, plays.withColumn("start_second", F.expr(epoch.utc_time("start_time"))))
-    warehouse.overwrite(TIME_BY_SECOND, distinct_time)
+    warehouse.overwrite(PLAYS_BY_SECOND, plays, hot=hot)
+    warehouse.overwrite(TIME_BY_SECOND, distinct_time, hot=HotKeys([], {}))
 
 
 def plays_by_weekday_and_hour(warehouse: Warehouse) -> DataFrame:
     """Plays and the seconds that had any, per weekday and hour, from the tables of `store_colocated`."""
-    plays = warehouse.read(PLAYS_BY_SECOND)
-    unbucketed = warehouse.read(replace(PLAYS_BY_SECOND, bucketed_by=None))
+    plays, unbucketed = warehouse.read_bucketed(PLAYS_BY_SECOND), warehouse.read(PLAYS_BY_SECOND)
     # One task reads a whole bucket. If a single second floods one, the files are split freely and the counts shuffled.
     flooded = hot_keys(filled(unbucketed, "start_second"), ["start_second"])
     seconds = summarize(unbucketed if flooded else plays, ["start_second"], plays="count(*)")
-    timed = seconds.join(warehouse.read(TIME_BY_SECOND).hint("merge"), F.expr("start_second = start_time"))
+    timed = seconds.join(warehouse.read_bucketed(TIME_BY_SECOND).hint("merge"), F.expr("start_second = start_time"))
     return summarize(timed, ["weekday", "hour"], plays="sum(plays)", active_seconds="count(*)")
 
 
@@ -77,12 +80,30 @@ def read_plays(warehouse: Warehouse, level: str, since: date, before: date) -> D
     """The plays of one level from UTC midnight of `since` up to that of `before`.
 
     The fact is sorted by level and time, so Parquet's statistics let the scan skip the other pages of each file. If it
-    was stored as `RANGED_PLAYS`, the scan skips whole files.
+    was stored as `RANGED_PLAYS` or in the distributed layout, the scan skips whole files.
     """
     in_range = F.expr(f"start_time >= {epoch.midnight_ms(since)} and start_time < {epoch.midnight_ms(before)}")
-    return warehouse.read(SONGPLAYS).where((F.col("level") == level) & in_range)
+    plays = warehouse.read(warehouse.declaration(SONGPLAYS))
+    if PLAY_MONTH.name in plays.columns:
+        plays = plays.where(F.col(PLAY_MONTH.name).between(since.replace(day=1), before))
+    return plays.where((F.col("level") == level) & in_range).select(SONGPLAYS.columns)
 
 
 def with_dense_ids(plays: DataFrame) -> DataFrame:
     """Number plays 0 to n-1 by time, event and song. Unlike identity values, these ids are the same in every run."""
     return with_position(plays, [F.asc_nulls_last("start_time"), "staging_event_id", "song_id"], SONGPLAYS.identity)
+
+
+def published_plays_by_month(session: SparkSession, database: str) -> DataFrame:
+    """Plays, listeners, artist names and listening time per month and level, from the tables' names alone."""
+    return session.sql(f"""
+        select time.year, time.month, play.level, count(*) as plays, count(distinct listener.user_id) as listeners,
+            count(distinct artist.name) as artist_names, sum(song.duration) as seconds
+        from {database}.songplays as play
+        left join (
+            select start_time, min(year) as year, min(month) as month from {database}.time group by start_time
+        ) as time on time.start_time = play.start_second
+        join {database}.songs as song on song.song_id = play.song_id
+        join {database}.artists as artist on artist.artist_id = play.artist_id
+        left join {database}.users as listener on listener.user_id = play.user_id
+        group by time.year, time.month, play.level""")

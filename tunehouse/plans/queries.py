@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.audits import inventory
-from tunehouse.plans import dimensions, incremental, layout, refresh
+from tunehouse.operators.frames import summarize
+from tunehouse.plans import dimensions, incremental, layout, maintenance, refresh
 from tunehouse.plans.star import CATALOG_COLUMNS, catalog_lookup, match_plays, staged_star, wide_plays
 from tunehouse.schema import (
     ARTISTS,
@@ -17,10 +18,11 @@ from tunehouse.schema import (
     STAGING_EVENTS,
     STAGING_SONGS,
     STAR_TABLES,
+    START_SECOND,
     TIME,
     USERS,
 )
-from tunehouse.session import scratch_folder
+from tunehouse.session import materialize, scratch_folder
 from tunehouse.sources import extract
 from tunehouse.warehouse import Warehouse
 
@@ -28,7 +30,7 @@ from tunehouse.warehouse import Warehouse
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse from the raw delivery and profile its seven tables."""
     location = scratch_folder(spark, "warehouse")
-    refresh.full_refresh(spark, extract.log_location(data_dir), extract.song_location(data_dir), location)
+    refresh.full_refresh(spark, *_raw_locations(data_dir), location)
     return inventory.profile(Warehouse(spark, location), CREATE_ORDER)
 
 
@@ -41,14 +43,67 @@ def warehouse_load_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     for table in STAR_TABLES:
         warehouse.create(table)
-    refresh.load_delivery(warehouse, extract.log_location(data_dir), extract.song_location(data_dir))
+    refresh.load_delivery(warehouse, *_raw_locations(data_dir))
     return inventory.growth(warehouse, CREATE_ORDER, {written.table: written.rows for written in earlier})
 
 
+def warehouse_apply_delivery(spark: SparkSession, data_dir: str, run_id: str = "next-delivery") -> DataFrame:
+    """Apply the raw delivery to a warehouse of the earlier ones, retry it, and report how each table changed."""
+    warehouse = Warehouse.scratch(spark)
+    refresh.take_over(warehouse, *_staged(spark, data_dir))
+    before = {table: warehouse.read(table) for table in CREATE_ORDER}
+    for _ in range(2):
+        incremental.apply_delivery(warehouse, *_raw_locations(data_dir), run_id=run_id)
+    return inventory.changes(warehouse, before)
+
+
+def warehouse_compact(spark: SparkSession, data_dir: str, file_bytes: int = maintenance.FILE_BYTES) -> DataFrame:
+    """Append the plays week by week, compact the fact, retry two weeks, and compare each play date before and after."""
+    warehouse, fact = Warehouse.scratch(spark), incremental.PLAYS_BY_DATE
+    warehouse.create(fact)
+    catalog = catalog_lookup(materialize(song_catalog(spark, data_dir), "catalog"))
+    weeks = list(incremental.batches_by("week", extract.staged_events(spark, data_dir)))
+    for monday, events in weeks:
+        incremental.append_plays(warehouse, events, catalog, str(monday))
+    before = warehouse.read(fact)
+    maintenance.compact(warehouse, fact, file_bytes)
+    for monday, events in weeks[:1] + weeks[-1:]:
+        incremental.append_plays(warehouse, events, catalog, str(monday))
+    return inventory.compaction_effect(before, warehouse.read(fact))
+
+
+def warehouse_erase_users(spark: SparkSession, data_dir: str, absent_since: date = date(2025, 1, 6)) -> DataFrame:
+    """Erase the users who were last logged before `absent_since` from a filled warehouse, and report what is left."""
+    warehouse, (events, song_records) = Warehouse.scratch(spark), _staged(spark, data_dir)
+    before = {written.table: written.rows for written in refresh.take_over(warehouse, events, song_records)}
+    absent = summarize(events, ["user_id"], last_seen="max(log_date)").where(f"last_seen < date'{absent_since}'")
+    maintenance.erase_users(warehouse, absent)
+    users = inventory.user_counts(warehouse, CREATE_ORDER).withColumnRenamed("users", "users_after")
+    return inventory.growth(warehouse, CREATE_ORDER, before).join(users, "table_name", "left")
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str, database: str = "tunehouse_extract") -> DataFrame:
+    """What another session finds by name: first from the earlier deliveries, then after a refresh from the raw one."""
+    events, song_records = _staged(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, layout="distributed", buckets=layout.bucket_count(events), database=database)
+    analyst, location = spark.newSession(), scratch_folder(spark, "editions")
+    analyst.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def record(edition: int) -> DataFrame:
+        report = layout.published_plays_by_month(analyst, database).selectExpr(f"{edition} as edition", "*")
+        report.write.parquet(f"{location}/{edition}")
+        return spark.read.schema(report.schema).parquet(f"{location}/{edition}")
+
+    refresh.take_over(warehouse, events, song_records)
+    first = record(1)
+    refresh.rebuild(warehouse, *_raw_locations(data_dir))
+    return first.unionByName(record(2))
+
+
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and the four dimensions of the staged rows, and count their rows and keys."""
     warehouse = Warehouse.scratch(spark)
-    refresh.fill_star(warehouse, extract.staged_events(spark, data_dir), extract.staged_songs(spark, data_dir))
+    refresh.fill_star(warehouse, *_staged(spark, data_dir))
     return inventory.key_counts(warehouse, STAR_TABLES)
 
 
@@ -94,16 +149,17 @@ def songplays_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distribution_key_balance(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
-    """How evenly the fact would be spread if it were bucketed on each of its foreign keys or on the session."""
-    keys = ["start_time", "user_id", "song_id", "artist_id", "session_id"]
-    return layout.bucket_balance(_plays(spark, data_dir), keys, buckets)
+    """How evenly the fact would be spread if it were bucketed on its second, another foreign key or the session."""
+    plays = _plays(spark, data_dir).selectExpr("*", f"{START_SECOND.generated} as {START_SECOND.name}")
+    return layout.bucket_balance(plays, [START_SECOND.name, "user_id", "song_id", "artist_id", "session_id"], buckets)
 
 
 def songplays_time_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays by weekday and hour, from a fact and a time dimension that are stored in matching buckets."""
     events = extract.staged_events(spark, data_dir)
     warehouse = Warehouse.scratch(spark, buckets=layout.bucket_count(events))
-    layout.store_colocated(warehouse, _plays(spark, data_dir), dimensions.time(events, distinct=True))
+    seconds = dimensions.time(events, distinct=True)
+    layout.store_colocated(warehouse, _plays(spark, data_dir), seconds, layout.hot_seconds(events))
     return layout.plays_by_weekday_and_hour(warehouse)
 
 
@@ -128,7 +184,7 @@ def songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension after merging the staged events into it month by month."""
     warehouse = Warehouse.scratch(spark)
-    for month, events in incremental.monthly_batches(extract.staged_events(spark, data_dir)):
+    for month, events in incremental.batches_by("month", extract.staged_events(spark, data_dir)):
         incremental.upsert_users(warehouse, events, month)
     return warehouse.read_or_empty(incremental.TRACKED_USERS)
 
@@ -147,7 +203,7 @@ def songplays_incremental_append(spark: SparkSession, data_dir: str) -> DataFram
     warehouse = Warehouse.scratch(spark)
     warehouse.create(incremental.PLAYS_BY_DATE)
     catalog = catalog_lookup(staged_star(spark, data_dir).catalog)
-    batches = list(incremental.monthly_batches(extract.staged_events(spark, data_dir)))
+    batches = list(incremental.batches_by("month", extract.staged_events(spark, data_dir)))
     for month, events in batches + batches[-1:]:
         incremental.append_plays(warehouse, events, catalog, f"{month:%Y-%m}")
     return incremental.deliveries_by_play_date(warehouse)
@@ -158,7 +214,7 @@ def songplays_late_song_backfill(spark: SparkSession, data_dir: str, built_on: d
     warehouse = Warehouse.scratch(spark)
     events = extract.staged_events(spark, data_dir)
     old_catalog, new_catalog = staged_star(spark, data_dir, built_on).catalog, staged_star(spark, data_dir).catalog
-    warehouse.overwrite(incremental.TRACED_PLAYS, match_plays(events, catalog_lookup(old_catalog)))
+    warehouse.overwrite(incremental.TRACED_PLAYS_BY_DATE, match_plays(events, catalog_lookup(old_catalog)))
     changes = incremental.backfill_plays(warehouse, events, old_catalog, new_catalog)
     return changes.select("staging_event_id", "song_id", "artist_id", "change")
 
@@ -166,3 +222,11 @@ def songplays_late_song_backfill(spark: SparkSession, data_dir: str, built_on: d
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
     star = staged_star(spark, data_dir)
     return match_plays(star.table(STAGING_EVENTS), catalog_lookup(star.catalog))
+
+
+def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return extract.staged_events(spark, data_dir), extract.staged_songs(spark, data_dir)
+
+
+def _raw_locations(data_dir: str) -> tuple[str, str]:
+    return extract.log_location(data_dir), extract.song_location(data_dir)

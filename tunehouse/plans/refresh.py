@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.folders import Folder
 from tunehouse.plans import dimensions
+from tunehouse.plans.layout import hot_seconds
 from tunehouse.plans.star import StoredStar, catalog_lookup, match_plays
 from tunehouse.schema import (
     ARTISTS,
+    CHANGED_SONGS,
     CREATE_ORDER,
     DROP_ORDER,
     QUARANTINE_TABLES,
@@ -26,12 +28,13 @@ from tunehouse.schema import (
 )
 from tunehouse.sources import files, loads
 from tunehouse.sources.loads import TOLERANT, LoadOptions
-from tunehouse.warehouse import Warehouse, Written, new_label
+from tunehouse.warehouse import Warehouse, new_label
+from tunehouse.writer import Written
 
 
 def reset(warehouse: Warehouse) -> None:
     """Drop whichever tables exist, with their quarantines, and create all seven empty."""
-    for table in (*DROP_ORDER, *QUARANTINE_TABLES):
+    for table in (*DROP_ORDER, *QUARANTINE_TABLES, CHANGED_SONGS):
         warehouse.drop(table)
     for table in CREATE_ORDER:
         warehouse.create(table)
@@ -50,18 +53,20 @@ def fill_star(
         SONGPLAYS: lambda: match_plays(events, catalog_lookup(StoredStar(warehouse).catalog)),
     }
     unwritten = [table for table in steps if not warehouse.holds(table, run_id)]
-    return [warehouse.overwrite(table, steps[table](), run_id, strict) for table in unwritten]
+    hot = hot_seconds(events) if warehouse.layout == "distributed" else None
+    return [warehouse.overwrite(table, steps[table](), run_id, strict, hot) for table in unwritten]
 
 
-def load_delivery(
-    warehouse: Warehouse,
-    log_location: str,
-    song_location: str,
-    options: LoadOptions = TOLERANT,
-    run_id: str | None = None,
+def take_over(warehouse: Warehouse, events: DataFrame, song_records: DataFrame) -> list[Written]:
+    """Fill all seven tables from rows that were staged elsewhere. They keep their ids."""
+    staged = [warehouse.overwrite(STAGING_EVENTS, events), warehouse.overwrite(STAGING_SONGS, song_records)]
+    return staged + fill_star(warehouse, events, song_records)
+
+
+def stage_delivery(
+    warehouse: Warehouse, log_location: str, song_location: str, options: LoadOptions, run_id: str
 ) -> list[Written]:
-    """Append a delivery to staging, then fill the star schema from all staged rows, so old events meet new songs."""
-    run_id = run_id or new_label()
+    """Append whichever of the two sources the staging tables do not yet hold under `run_id`."""
     spark, written = warehouse.spark, []
     _require(spark, log_location, song_location)
     if not warehouse.holds(STAGING_EVENTS, run_id):
@@ -70,6 +75,19 @@ def load_delivery(
     if not warehouse.holds(STAGING_SONGS, run_id):
         song_files = files.read_song_files(spark, song_location, options.song_per_line)
         written.append(loads.load_songs(warehouse, song_files, options, run_id))
+    return written
+
+
+def load_delivery(
+    warehouse: Warehouse,
+    log_location: str,
+    song_location: str,
+    options: LoadOptions = TOLERANT,
+    run_id: str | None = None,
+) -> list[Written]:
+    """Append a delivery to staging, then fill the star schema from all staged rows, so old events meet new songs."""
+    run_id = run_id or new_label()
+    written = stage_delivery(warehouse, log_location, song_location, options, run_id)
     staged = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
     return written + fill_star(warehouse, *staged, run_id, options.strict)
 
@@ -95,9 +113,10 @@ def full_refresh(
     warehouse_location: str,
     options: LoadOptions = TOLERANT,
     run_id: str | None = None,
+    **settings: int | str,
 ) -> list[Written]:
-    """`rebuild` the warehouse at a location. Returns the rows of each table that this call wrote."""
-    return rebuild(Warehouse(spark, warehouse_location), log_location, song_location, options, run_id)
+    """`rebuild` the warehouse at a location, with the `settings` of `Warehouse`. Returns what this call wrote."""
+    return rebuild(Warehouse(spark, warehouse_location, **settings), log_location, song_location, options, run_id)
 
 
 def _require(spark: SparkSession, *locations: str) -> None:

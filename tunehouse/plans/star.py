@@ -9,7 +9,7 @@ Reports and audits take a `Star`, and work the same on staged rows (`StagedStar`
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -18,9 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tunehouse.functions import epoch
 from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.identity import with_identity
-from tunehouse.operators.skew import Lookup, balanced_join
+from tunehouse.operators.skew import Lookup, hot_keys, salted_join
 from tunehouse.plans import dimensions
-from tunehouse.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, Table
+from tunehouse.schema import (
+    ARTISTS,
+    DIMENSION_TABLES,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    Table,
+)
 from tunehouse.sources import extract
 from tunehouse.warehouse import Warehouse
 
@@ -28,12 +38,15 @@ MATCH_KEY = ("song", "artist", "length")
 CATALOG_COLUMNS = ("song_id", "artist_id", *MATCH_KEY)
 
 
-def song_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Each song with its artist, under the names that events use, plus its `year` and the `artist_location`."""
-    return balanced_join(
+def song_catalog(songs: DataFrame, artists: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Each song with its artist, under the names that events use, plus its `year` and the `artist_location`.
+
+    If `songs` are costly to compute, pass cheaper rows with artist ids `like` theirs to find the prolific artists in.
+    """
+    return salted_join(
         filled(songs, "artist_id").selectExpr("song_id", "artist_id", "title as song", "duration as length", "year"),
         artists.selectExpr("artist_id", "name as artist", "location as artist_location"),
-        ["artist_id"],
+        hot_keys(songs if like is None else like, ["artist_id"]),
     )
 
 
@@ -53,6 +66,9 @@ class Star(ABC):
     # The columns on which `activity` meets the catalog.
     _song_key: tuple[str, ...]
 
+    # The table from which the songs are read without any computing.
+    _song_source: Table
+
     @abstractmethod
     def table(self, table: Table) -> DataFrame:
         """The rows of a staging or star table."""
@@ -63,7 +79,11 @@ class Star(ABC):
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return song_catalog(self.table(SONGS), self.table(ARTISTS))
+        return song_catalog(self.table(SONGS), self.table(ARTISTS), like=self.table(self._song_source))
+
+    def dimension_keys(self) -> list[DataFrame]:
+        """Rows whose columns hold all key values of the four dimensions, possibly with repeats and nulls."""
+        return [self.table(table).select(*table.key) for table in DIMENSION_TABLES]
 
     def user_ids(self) -> DataFrame:
         return self.table(USERS).select("user_id")
@@ -93,6 +113,7 @@ class StagedStar(Star):
     """The star schema that staged events and song records give, computed on demand without storing it."""
 
     _song_key = MATCH_KEY
+    _song_source = STAGING_SONGS
 
     def __init__(self, events: DataFrame, song_records: DataFrame):
         self._builders = {
@@ -114,21 +135,27 @@ class StagedStar(Star):
     def user_ids(self) -> DataFrame:
         return filled(self.table(STAGING_EVENTS), "user_id").select("user_id").distinct()
 
+    def dimension_keys(self) -> list[DataFrame]:
+        events = self.table(STAGING_EVENTS).selectExpr("user_id", f"{epoch.utc_time('ts')} as start_time")
+        return [events, self.table(STAGING_SONGS).select("song_id", "artist_id")]
+
     def _songplays(self) -> DataFrame:
         plays = match_plays(self.table(STAGING_EVENTS), catalog_lookup(self.catalog))
         return with_identity(plays, SONGPLAYS.identity).selectExpr(*SONGPLAYS.columns)
 
 
 class StoredStar(Star):
-    """The star schema that a warehouse holds."""
+    """The star schema that a warehouse holds. Tables that are stored `elsewhere` can be given with their rows."""
 
     _song_key = ("song_id",)
+    _song_source = SONGS
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, elsewhere: Mapping[Table, DataFrame] | None = None):
         self._warehouse = warehouse
+        self._elsewhere = elsewhere or {}
 
     def table(self, table: Table) -> DataFrame:
-        return self._warehouse.read(table)
+        return self._elsewhere[table] if table in self._elsewhere else self._warehouse.read(table)
 
     def activity(self) -> DataFrame:
         return self.table(SONGPLAYS).drop("artist_id").withColumnRenamed("start_time", "ts")

@@ -5,7 +5,11 @@ The loaders, the audits and the storage layer all work from these declarations,
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, replace
+
+from tunehouse.functions import epoch
 
 WHOLE_DIGITS = 18
 NUMERIC = f"decimal({WHOLE_DIGITS},0)"
@@ -13,12 +17,16 @@ NUMERIC = f"decimal({WHOLE_DIGITS},0)"
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `max_bytes` limits text in UTF-8 bytes; `required` declares it NOT NULL."""
+    """A column. `max_bytes` limits text in UTF-8 bytes; `required` declares it NOT NULL.
+
+    A `generated` column is computed on write, by that SQL expression over the others.
+    """
 
     name: str
     type: str
     max_bytes: int | None = None
     required: bool = False
+    generated: str | None = None
 
     @property
     def decimals(self) -> int | None:
@@ -32,7 +40,8 @@ class Table:
 
     `key` is declared but not enforced on write; the audits check it. `identity` names a column that is numbered on
     write. The rest choose the layout and never change the rows: each file is `sorted_by` some columns, and in a
-    `ranged` table the files also cover separate ranges of that order, at the price of a shuffle.
+    `ranged` table the files also cover separate ranges of that order, at the price of a shuffle. It can be
+    `partitioned_by` numbers and dates, and `bucketed_by` a column, into as many `buckets` as the warehouse decides.
     """
 
     name: str
@@ -43,6 +52,15 @@ class Table:
     ranged: bool = False
     partitioned_by: tuple[str, ...] = ()
     bucketed_by: str | None = None
+    buckets: int = 0
+
+    @classmethod
+    def from_json(cls, text: str | bytes) -> Table:
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()}
+        return cls(**values | {"fields": tuple(Field(**field) for field in values["fields"])})
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
 
     @property
     def columns(self) -> list[str]:
@@ -54,8 +72,8 @@ class Table:
 
     @property
     def data_fields(self) -> list[Field]:
-        """The fields that a writer supplies: all but the identity."""
-        return [field for field in self.fields if field.name != self.identity]
+        """The fields that a writer supplies: all but the identity and the generated ones."""
+        return [field for field in self.fields if field.name != self.identity and not field.generated]
 
     @property
     def data_columns(self) -> list[str]:
@@ -70,6 +88,15 @@ class Table:
         """The columns outside the key, in declared order."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def bucket_order(self) -> list[str]:
+        """The order of the rows in one file of a bucket."""
+        return [name for name in dict.fromkeys([*self.sorted_by, self.bucketed_by]) if name not in self.partitioned_by]
+
+    def with_fields(self, others: Iterable[Field]) -> Table:
+        """The same table with those of the `others` at the end whose names it lacks."""
+        return self.variant(self.name, *(field for field in others if field.name not in self.columns))
+
     def variant(self, name: str, *extra: Field, **changes) -> Table:
         """The same table under another name, with `extra` columns at the end and other `changes` applied."""
         return replace(self, name=name, fields=self.fields + extra, **changes)
@@ -203,6 +230,25 @@ SONGPLAYS = Table(
     sorted_by=("level", "start_time"),
 )
 
+# The fact's start_time is in milliseconds and the dimension's is a timestamp, so a layout derives what it needs.
+START_SECOND = Field("start_second", "timestamp_ntz", generated=epoch.utc_time("start_time"))
+PLAY_DATE = Field("play_date", "date", generated=epoch.utc_date("start_time"))
+PLAY_MONTH = Field("play_month", "date", generated=f"trunc({PLAY_DATE.generated}, 'month')")
+
+
+def _distributed(table: Table) -> Table:
+    """The fact and the time dimension divided by month and in matching buckets of their second."""
+    if table.name == TIME.name:
+        return replace(table, partitioned_by=("year", "month"), bucketed_by="start_time")
+    if table.name == SONGPLAYS.name:
+        table = table.with_fields([START_SECOND, PLAY_MONTH])
+        return replace(table, partitioned_by=(PLAY_MONTH.name,), bucketed_by=START_SECOND.name)
+    return table
+
+
+# 'plain' only sorts each file and so writes without a shuffle. 'distributed' pays for one, to spare readers theirs.
+LAYOUTS: dict[str, Callable[[Table], Table]] = {"plain": lambda table: table, "distributed": _distributed}
+
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 DIMENSION_TABLES = (USERS, SONGS, ARTISTS, TIME)
 STAR_TABLES = (*DIMENSION_TABLES, SONGPLAYS)
@@ -214,3 +260,6 @@ DROP_ORDER = (*STAGING_TABLES, SONGPLAYS, *DIMENSION_TABLES)
 EVENT_REJECTS = Table("event_rejects", fields(path="string", line_no="bigint", reason="string", line="string"))
 SONG_REJECTS = Table("song_rejects", fields(path="string", reason="string", content="string"))
 QUARANTINE_TABLES = (EVENT_REJECTS, SONG_REJECTS)
+
+# The songs whose catalog entry each applied delivery changed.
+CHANGED_SONGS = Table("changed_songs", fields(song_id="string"))

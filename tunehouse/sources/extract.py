@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunehouse.functions.json_text import JsonPath
 from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS, Field
 from tunehouse.sources import files
 from tunehouse.sources.field_map import read_field_map
+from tunehouse.sources.json_paths import parse_json_paths
 
 # The staging tables come with the day on which each row was delivered.
 EVENTS = STAGING_EVENTS.variant("staging_events", Field("log_date", "date"))
 SONGS = STAGING_SONGS.variant("staging_songs", Field("load_date", "date"))
 
+# The archives of raw log lines: the main installation's, and those of an older one with 16-bit ids.
+LOG_SOURCES = ("log_lines", "legacy_log_lines")
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -37,8 +42,8 @@ def song_location(data_dir: str) -> str:
     return table_path(data_dir, "song_files")
 
 
-def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.read_logs(spark, log_location(data_dir))
+def log_lines(spark: SparkSession, data_dir: str, source: str = "log_lines") -> DataFrame:
+    return files.read_logs(spark, table_path(data_dir, source))
 
 
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +53,10 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_map(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The mapping from log keys to staging columns."""
     return read_field_map(spark, table_path(data_dir, "log_field_map"))
+
+
+def json_paths(spark: SparkSession, data_dir: str, source: str) -> list[JsonPath]:
+    """The paths that feed the staging columns from one of the `LOG_SOURCES`. Raises `InvalidPaths` without any."""
+    listed = spark.read.schema("source string, content string").parquet(table_path(data_dir, "log_json_paths"))
+    file = listed.where(listed.source == source).first()
+    return parse_json_paths(file.content if file else "")

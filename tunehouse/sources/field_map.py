@@ -2,44 +2,15 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from tunehouse.schema import STAGING_EVENTS
-from tunehouse.sources.files import is_archive
+from pyspark.sql import SparkSession
 
 # A field map is configuration and becomes part of the query, so a huge one is refused as a mistake.
 MAX_KEYS = 10_000
 
-_TOP_LEVEL_PATH = re.compile(r"""\$(?:\.(\w+)|\['([^']+)'\]|\["([^"]+)"\])""")
-
 
 def read_field_map(spark: SparkSession, location: str) -> dict[str, str]:
-    """Read a map from log key to column, in either of two forms.
-
-    - A Parquet table of `json_key` and `column_name`, in which several keys can feed one column.
-    - A JSON file like `{"jsonpaths": ["$.artist", "$['auth']", ...]}`, with one path for each column in declared order.
-    """
-    if is_archive(location):
-        return dict(_bounded(spark.read.schema("json_key string, column_name string").parquet(location)))
-    document = spark.read.json(location, schema="jsonpaths array<string>", multiLine=True, mode="FAILFAST")
-    keys = [_key_of(row.path) for row in _bounded(document.selectExpr("explode(jsonpaths) as path"))]
-    columns = STAGING_EVENTS.data_columns
-    if len(keys) != len(columns) or len(set(keys)) != len(keys):
-        raise ValueError(f"{location} must list {len(columns)} different paths, one for each of {columns}")
-    return dict(zip(keys, columns, strict=True))
-
-
-def _bounded(entries: DataFrame) -> list[Row]:
-    rows = entries.take(MAX_KEYS + 1)
-    if len(rows) > MAX_KEYS:
+    """Read a Parquet table of `json_key` and `column_name`, in which several keys can feed one column."""
+    entries = spark.read.schema("json_key string, column_name string").parquet(location).take(MAX_KEYS + 1)
+    if len(entries) > MAX_KEYS:
         raise ValueError(f"a field map may have at most {MAX_KEYS} keys")
-    return rows
-
-
-def _key_of(path: str) -> str:
-    found = _TOP_LEVEL_PATH.fullmatch(path)
-    if not found:
-        raise ValueError(f"not the path of a top-level key: {path!r}")
-    return found[found.lastindex]
+    return dict(entries)

@@ -1,20 +1,26 @@
 """Readers for raw deliveries. They return text, so that a bad record can be set aside exactly as it came.
 
-A location is either a folder of JSON files at any depth, or a Parquet archive of such files (`*.parquet`).
+A location is either a folder of JSON files at any depth, or a Parquet archive of such files (`*.parquet`). As
+everywhere in Spark, files and folders whose names begin with `_` or `.` count as hidden and are not read, so that
+markers and unfinished uploads can lie beside the data.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tunehouse.operators.skew import lookup, spread
+from tunehouse.session import materialize
 
 LOG_ARCHIVE_SCHEMA = "path string, line_no bigint, line string"
 SONG_ARCHIVE_SCHEMA = "path string, content string"
 
+_NAMES_PER_TASK = 10_000
+
 
 def is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
@@ -75,12 +81,24 @@ def read_song_files(spark: SparkSession, location: str, per_line: bool = False)
 
 def _whole_files(spark: SparkSession, location: str) -> DataFrame:
     files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    filled = files.selectExpr(f"{_plain_path('_metadata.file_path')} as path", "value as content")
-
-    # Spark lists empty files but never scans them. They are bad deliveries and must not vanish, so its listing is
-    # joined back in. That holds only the names, which any file scan has to know before it starts.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    return spread(listed.selectExpr(f"{_plain_path('uri')} as path").join(filled, "path", "full").fillna(""), "path")
+    path = f"{_plain_path('_metadata.file_path')} as path"
+
+    # Spark lists empty files but never scans them. They are bad deliveries and must not vanish, so they are found
+    # apart, by names alone: those that it lists but that a scan without contents does not return.
+    scanned = spark.read.load(location, "binaryFile", recursiveFileLookup=True).selectExpr(path)
+    empty = materialize(_listed_paths(files).join(scanned, "path", "left_anti"), "empty-files")
+    return files.selectExpr(path, "value as content").unionByName(empty.selectExpr("path", "'' as content"))
+
+
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The names that a file scan already holds, dealt straight from the JVM to the executors."""
+    spark = files.sparkSession
+    listing = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles())
+    names = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing)
+    tasks = max(1, math.ceil(names.size() / _NAMES_PER_TASK))
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(spark._jsc.parallelize(names, tasks).rdd(), text)
+    return DataFrame(listed.toDF(), spark).selectExpr(f"{_plain_path('value')} as path")
 
 
 def _log_scan(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:

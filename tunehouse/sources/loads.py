@@ -1,23 +1,29 @@
-"""Loads of raw records into the staging tables. Every record ends up either staged or in a quarantine table."""
+"""Loads of raw records into the staging tables. Every record that is read ends up staged or in quarantine."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tunehouse.functions.json_text import JsonPath
 from tunehouse.operators.frames import summarize
-from tunehouse.operators.skew import lookup
+from tunehouse.operators.skew import is_large, lookup
 from tunehouse.schema import EVENT_REJECTS, SONG_REJECTS, STAGING_EVENTS, STAGING_SONGS, Field, Table
-from tunehouse.session import cached, materialize
+from tunehouse.session import cached, configured, materialize, scratch_folder, short_lived_scratch
 from tunehouse.sources import records
 from tunehouse.sources.files import with_line_numbers
-from tunehouse.warehouse import Warehouse, Written, new_label
+from tunehouse.warehouse import Warehouse, new_label
+from tunehouse.writer import Written
 
 # Event staging with the file that each row came from. Readers of the plain table do not see the extra column.
 TRACED_EVENTS = STAGING_EVENTS.variant(STAGING_EVENTS.name, Field("path", "string"))
 
+# More than there are reasons, so that a task can write all of them side by side without sorting its records.
+_OPEN_FILES = 8
+
 
 class LoadAborted(Exception):
     """A strict load met a bad record and wrote nothing."""
@@ -30,7 +36,8 @@ class LoadOptions:
     - `strict`: one bad record aborts the whole load instead of going to quarantine, and a null in a required column
       keeps a table of the star schema from being replaced.
     - `field_map`: log keys and the columns that they feed, instead of matching keys to columns by name.
-    - `wide_ids`: if off, user and session ids beyond 16 bits are bad values.
+    - `json_paths`: for each column in order, where in a record its value lies, instead of either.
+    - `wide_ids`: if off, user and session ids beyond 16 bits are bad values, and a new table stores them in 16 bits.
     - `event_per_file`, `song_per_line`: for folders that are not laid out as one event per line and one song per file.
     """
 
@@ -39,6 +46,7 @@ class LoadOptions:
     wide_ids: bool = True
     event_per_file: bool = False
     song_per_line: bool = False
+    json_paths: Sequence[JsonPath] | None = None
 
 
 TOLERANT = LoadOptions()
@@ -52,7 +60,9 @@ def load_events(
     table: Table = STAGING_EVENTS,
 ) -> Written | None:
     """Append log lines to event staging. A `batch` label that was loaded before adds nothing and gives None."""
-    with cached(records.parse_events(lines, options.field_map, warehouse.decimals, options.wide_ids)) as parsed:
+    table = table if options.wide_ids else records.with_narrow_ids(table)
+    events = records.parse_events(lines, options.field_map, warehouse.decimals, options.wide_ids, options.json_paths)
+    with _parsed_once(events) as parsed:
         rejects = with_line_numbers(records.rejected(parsed), parsed)
         _set_aside(warehouse, EVENT_REJECTS, rejects, options, batch)
         return warehouse.append(table, records.accepted(parsed), batch)
@@ -62,7 +72,7 @@ def load_songs(
     warehouse: Warehouse, files: DataFrame, options: LoadOptions = TOLERANT, batch: str | None = None
 ) -> Written | None:
     """Append song files to song staging. A `batch` label that was loaded before adds nothing and gives None."""
-    with cached(records.parse_songs(files, warehouse.decimals)) as parsed:
+    with _parsed_once(records.parse_songs(files, warehouse.decimals)) as parsed:
         _set_aside(warehouse, SONG_REJECTS, records.rejected(parsed), options, batch)
         return warehouse.append(STAGING_SONGS, records.accepted(parsed), batch)
 
@@ -96,6 +106,22 @@ def load_whole_files(warehouse: Warehouse, lines: DataFrame, batch: str | None =
     )
 
 
+@contextmanager
+def _parsed_once(parsed: DataFrame) -> Iterator[DataFrame]:
+    """Records for several uses: a small delivery in memory, a large one in shared scratch until the load is over."""
+    if not is_large(parsed):
+        with cached(parsed):
+            yield parsed
+        return
+    spark = parsed.sparkSession
+    with short_lived_scratch(spark):
+        # Divided by reason, so that neither the staging table nor the quarantine reads the other's records.
+        location = scratch_folder(spark, "parsed")
+        with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES}):
+            parsed.write.partitionBy("reason").parquet(location)
+        yield spark.read.schema(parsed.schema).parquet(location)
+
+
 def _set_aside(
     warehouse: Warehouse, quarantine: Table, rejects: DataFrame, options: LoadOptions, batch: str | None
 ) -> None:

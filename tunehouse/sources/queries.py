@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tunehouse.operators.frames import union_all
 from tunehouse.schema import EVENT_REJECTS, SONG_REJECTS, STAGING_EVENTS, STAGING_SONGS
 from tunehouse.sources import extract, loads, records
+from tunehouse.sources.json_paths import InvalidPaths
 from tunehouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event staging table after loading the logs, with bad lines set aside."""
@@ -36,6 +42,27 @@ def load_events_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STAGING_EVENTS).drop(STAGING_EVENTS.identity)
 
 
+def load_events_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of both installations, each staged through its own JSON paths file. An invalid file loads nothing."""
+    warehouse = Warehouse.scratch(spark)
+    for source in extract.LOG_SOURCES:
+        try:
+            options = loads.LoadOptions(json_paths=extract.json_paths(spark, data_dir, source))
+        except InvalidPaths as error:
+            log.error("%s is not loaded: %s", source, error)
+        else:
+            loads.load_events(warehouse, extract.log_lines(spark, data_dir, source), options)
+    return warehouse.read_or_empty(STAGING_EVENTS)
+
+
+def load_events_narrow_ids(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The events of both installations whose user and session ids fit 16 bits, stored in that width."""
+    warehouse = Warehouse.scratch(spark)
+    lines = union_all(extract.log_lines(spark, data_dir, source) for source in extract.LOG_SOURCES)
+    loads.load_events(warehouse, lines, loads.LoadOptions(strict, wide_ids=False))
+    return warehouse.read(warehouse.declaration(STAGING_EVENTS))
+
+
 def load_events_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the logs: each line that cannot be staged, as it came, with the reason."""
     parsed = records.parse_events(extract.log_lines(spark, data_dir))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from tunehouse.functions import json_text, numbers
 from tunehouse.functions.sql_text import identifier, let
-from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS, Field
+from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS, Field, Table
 
 BLANK = "blank"
 IS_REJECTED = f"reason != '{BLANK}'"
@@ -41,25 +41,39 @@ _SAFE_INTEGER = {"smallint": "-?[0-9]{1,4}+", "int": "-?[0-9]{1,9}+", "bigint":
 _SAFE_DECIMAL = r"[0-9]\.[0-9]{1,18}+[eE](?:1[0-7]|[0-9])|-?[0-9]{1,18}+(?:\.[0-9]{1,18}+)?+"
 
 
+def with_narrow_ids(table: Table) -> Table:
+    """An event table with user and session ids in the 16 bits that the source declares."""
+    narrowed = (replace(field, type="smallint") if field.name in WIDENED_IDS else field for field in table.fields)
+    return replace(table, fields=tuple(narrowed))
+
+
 def parse_events(
-    lines: DataFrame, field_map: Mapping[str, str] | None = None, decimals: int = 0, wide_ids: bool = True
+    lines: DataFrame,
+    field_map: Mapping[str, str] | None = None,
+    decimals: int = 0,
+    wide_ids: bool = True,
+    json_paths: Sequence[json_text.JsonPath] | None = None,
 ) -> DataFrame:
     """Add the staging columns and a `reason` to log lines. A blank line has the reason 'blank'.
 
-    Keys match columns in any case. With a `field_map` from key to column, only the keys that it spells exactly count.
-    Without `wide_ids`, user and session ids must fit 16 bits. The raw `line` is kept only where there is a reason.
+    Keys match columns in any case. With a `field_map` from key to column, only the keys that it spells exactly count,
+    and with `json_paths` each column has its own path instead. Without `wide_ids`, user and session ids must fit 16
+    bits. The raw `line` is kept only where there is a reason.
     """
-    keys, spellings = (EVENT_KEYS, None) if field_map is None else _mapped_keys(field_map)
-    fields = STAGING_EVENTS.with_decimals(decimals).data_fields
-    if not wide_ids:
-        fields = [replace(field, type="smallint") if field.name in WIDENED_IDS else field for field in fields]
-    return _parse(lines, "line", fields, keys, spellings, unreadable=rf"if(line rlike r'\S', 'malformed', '{BLANK}')")
+    fields = (STAGING_EVENTS if wide_ids else with_narrow_ids(STAGING_EVENTS)).with_decimals(decimals).data_fields
+    if json_paths is None:
+        keys, spellings = (EVENT_KEYS, None) if field_map is None else _mapped_keys(field_map)
+        typed = _by_keys(lines, "line", fields, keys, spellings)
+    else:
+        typed = _with_record(lines, _any_record(fields, json_text.tokens_at("line", json_paths)))
+    return _judged(typed, lines.columns, "line", fields, unreadable=rf"if(line rlike r'\S', 'malformed', '{BLANK}')")
 
 
 def parse_songs(files: DataFrame, decimals: int = 0) -> DataFrame:
     """Add the staging columns and a `reason` to song files. The raw `content` is kept only where there is a reason."""
     fields = STAGING_SONGS.with_decimals(decimals).data_fields
-    return _parse(files, "content", fields, SONG_KEYS, spellings=None, unreadable="'malformed'")
+    typed = _by_keys(files, "content", fields, SONG_KEYS, spellings=None)
+    return _judged(typed, files.columns, "content", fields, unreadable="'malformed'")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -87,28 +101,30 @@ def _mapped_keys(field_map: Mapping[str, str]) -> tuple[dict[str, str], dict[str
     return main, {key: main[column] for key, column in field_map.items() if column in main}
 
 
-def _parse(
-    rows: DataFrame,
-    text: str,
-    fields: Sequence[Field],
-    keys: Mapping[str, str],
-    spellings: Mapping[str, str] | None,
-    unreadable: str,
+def _by_keys(
+    rows: DataFrame, text: str, fields: Sequence[Field], keys: Mapping[str, str], spellings: Mapping[str, str] | None
 ) -> DataFrame:
-    """Turn the column `text` into typed `fields` and a `reason`. A field that has none of the `keys` is null."""
+    """Add the typed `fields` of the column `text`. A field that has none of the `keys` is null."""
     fed = [field for field in fields if field.name in keys]
-    record = f"coalesce({_regular_record(text, fed, keys)}, {_any_record(text, fed, keys, spellings)})"
+    tokens = json_text.tokens(text, [keys[field.name] for field in fed], spellings)
+    record = f"coalesce({_regular_record(text, fed, keys)}, {_any_record(fed, tokens)})"
+    return _with_record(rows, record, *(f"cast(null as {f.type}) as {f.name}" for f in fields if f not in fed))
+
+
+def _with_record(rows: DataFrame, record: str, *others: str) -> DataFrame:
     # A generator keeps later filters from being pushed below it, where each of them would parse the text again.
-    typed = rows.selectExpr(
-        "*", f"inline_outer(array({record}))", *(f"cast(null as {f.type}) as {f.name}" for f in fields if f not in fed)
-    )
+    return rows.selectExpr("*", f"inline_outer(array({record}))", *others)
+
+
+def _judged(typed: DataFrame, sources: Sequence[str], text: str, fields: Sequence[Field], unreadable: str) -> DataFrame:
+    """The `sources` columns, the `fields` and each record's `reason`."""
     reason = f"""case
         when has_bad_value is null then {unreadable}
         when has_bad_value then 'bad_value'
         when {_any([f"octet_length({f.name}) > {f.max_bytes}" for f in fields if f.max_bytes])} then 'too_long'
         when {_any([f"{f.name} is null" for f in fields if f.required])} then 'missing_required'
     end as reason"""
-    kept = [name for name in rows.columns if name != text]
+    kept = [name for name in sources if name != text]
     return typed.selectExpr(*kept, *(f.name for f in fields), reason, f"if(reason is null, null, {text}) as {text}")
 
 
@@ -136,10 +152,8 @@ def _regular_record(text: str, fields: Sequence[Field], keys: Mapping[str, str])
     return let("regular", json_text.regular_object(text, layout), f"if(regular is null, null, {record})")
 
 
-def _any_record(
-    text: str, fields: Sequence[Field], keys: Mapping[str, str], spellings: Mapping[str, str] | None
-) -> str:
-    """SQL for the fields of any record, and whether it `has_bad_value`; null unless it is exactly one object."""
+def _any_record(fields: Sequence[Field], tokens: str) -> str:
+    """SQL for the fields that have the given `tokens`, and whether the record `has_bad_value`; null without tokens."""
     number_tokens, values = [], []
     faults = [f"exists(tokens, token -> {json_text.is_nested('token')})"]
     for position, field in enumerate(fields):
@@ -152,7 +166,6 @@ def _any_record(
         values.append(f"{value} as {field.name}")
     record = f"struct({', '.join([*values, f'({_any(faults)}) is true as has_bad_value'])})"
     record = let("numbers", plain_numbers(f"cast(array({', '.join(number_tokens)}) as array<string>)"), record)
-    tokens = json_text.tokens(text, [keys[field.name] for field in fields], spellings)
     return let("tokens", tokens, f"if(tokens is null, null, {record})")
 
 

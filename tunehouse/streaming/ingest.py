@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tunehouse.functions import epoch
 from tunehouse.operators.frames import summarize
+from tunehouse.operators.skew import lookup
 from tunehouse.plans.incremental import TRACED_PLAYS
 from tunehouse.plans.star import MATCH_KEY, catalog_lookup, match_plays
-from tunehouse.schema import SONGPLAYS, STAGING_EVENTS, Field
+from tunehouse.schema import EVENT_REJECTS, SONGPLAYS, STAGING_EVENTS, Field
+from tunehouse.session import materialize_with
 from tunehouse.sources import files, loads
 from tunehouse.streaming.job import Flow, StreamJob
 from tunehouse.warehouse import Warehouse
 
 # Staging without copies. Copies share their ts, so each event is filed under a day that is taken from its ts alone.
-UNIQUE_EVENTS = STAGING_EVENTS.variant("unique_events", Field("filed_under", "int"), sorted_by=("filed_under",))
+UNIQUE_EVENTS = STAGING_EVENTS.variant("unique_events", Field("filed_under", "int"), partitioned_by=("filed_under",))
 
 
 class LogLoader(StreamJob):
@@ -27,7 +30,7 @@ class LogLoader(StreamJob):
         self._options = options
 
     def flows(self, stream: DataFrame) -> list[Flow]:
-        return [Flow("log_loader", stream, self._load)]
+        return [Flow("log_loader", stream, self._load, appends=[STAGING_EVENTS, EVENT_REJECTS])]
 
     def result(self) -> DataFrame:
         return self.warehouse.read_or_empty(loads.TRACED_EVENTS).select("path", *STAGING_EVENTS.data_columns)
@@ -40,14 +43,15 @@ class EventDeduplicator(StreamJob):
     """Stores each event once, however late a copy of it is sent.
 
     No watermark could ever expire that state, so the stored table serves as the memory instead of the state store. A
-    micro-batch reads back only the days that its own events are filed under.
+    micro-batch reads back only the days that its own events are filed under, and compares in full only the stored rows
+    that have the hash of one of them.
     """
 
     columns = tuple(STAGING_EVENTS.data_columns)
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         filed = stream.selectExpr(*self.columns, f"coalesce({epoch.epoch_day('ts')}, 0) as filed_under")
-        return [Flow("event_deduplicator", filed, self._add_unseen)]
+        return [Flow("event_deduplicator", filed, self._add_unseen, appends=[UNIQUE_EVENTS])]
 
     def result(self) -> DataFrame:
         return self.warehouse.read_or_empty(UNIQUE_EVENTS).select(*self.columns)
@@ -55,10 +59,14 @@ class EventDeduplicator(StreamJob):
     def _add_unseen(self, events: DataFrame, batch: str) -> None:
         both = events.selectExpr("*", "false as seen")
         if self.warehouse.exists(UNIQUE_EVENTS):
-            # The calendar bounds this list.
-            days = [str(row.filed_under) for row in events.select("filed_under").distinct().collect()]
-            stored = self.warehouse.read(UNIQUE_EVENTS).where(f"filed_under in ({', '.join(days) or 'null'})")
-            both = both.unionByName(stored.selectExpr(*events.columns, "true as seen"))
+            row_hash = f"xxhash64({', '.join(self.columns)}) as row_hash"
+            # The calendar bounds the list of days.
+            hashes, arrived = materialize_with(
+                events.selectExpr("filed_under", row_hash).distinct(), "hashes", days="collect_set(filed_under)"
+            )
+            stored = self.warehouse.read(UNIQUE_EVENTS).where(F.col("filed_under").isin(arrived["days"]))
+            alike = lookup(stored.selectExpr("*", row_hash), hashes.select("row_hash"), ["row_hash"], "left_semi")
+            both = both.unionByName(alike.selectExpr(*events.columns, "true as seen"))
         self.warehouse.append(UNIQUE_EVENTS, summarize(both, events.columns, seen="any(seen)").where("not seen"), batch)
 
 
@@ -72,7 +80,7 @@ class PlayMatcher(StreamJob):
         self._catalog = catalog_lookup(catalog)
 
     def flows(self, stream: DataFrame) -> list[Flow]:
-        return [Flow("play_matcher", stream.select(*self.columns), self._append)]
+        return [Flow("play_matcher", stream.select(*self.columns), self._append, appends=[TRACED_PLAYS])]
 
     def result(self) -> DataFrame:
         plays = self.warehouse.read_or_empty(TRACED_PLAYS)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tunehouse.functions import epoch
+from tunehouse.plans.maintenance import compact
+from tunehouse.schema import Table
 from tunehouse.session import configured, short_lived_scratch
 from tunehouse.warehouse import Warehouse
 
@@ -25,6 +27,13 @@ _SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Unless the session chooses a state store, state lies on the executors' disks and only its changes are checkpointed.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_STATE = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def on_time(events: DataFrame) -> DataFrame:
     """The events that are on time, with an `event_time` under a watermark that none of them can fall behind.
@@ -38,12 +47,16 @@ def on_time(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Flow:
-    """One streaming query. `save` gets each micro-batch of `rows` and a label that is the same if it is replayed."""
+    """One streaming query. `save` gets each micro-batch of `rows` and a label that is the same if it is replayed.
+
+    The tables that it `appends` to are compacted from time to time, so that their folders do not pile up.
+    """
 
     name: str
     rows: DataFrame
     save: Callable[[DataFrame, str], object]
     output_mode: str = "append"
+    appends: Sequence[Table] = ()
 
 
 class StreamJob(ABC):
@@ -56,6 +69,9 @@ class StreamJob(ABC):
     # The columns that the job reads from its stream.
     columns: Sequence[str]
 
+    # The number of micro-batches after which a flow's tables are tidied.
+    tidy_every = 100
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
@@ -67,12 +83,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The answer for everything that has been processed."""
 
+    def tidy(self, table: Table) -> None:
+        """Merge what many micro-batches have appended to a table."""
+        compact(self.warehouse, table)
+
     def checkpoint(self, flow_name: str) -> str:
         return f"{self.warehouse.root.uri}/checkpoints/{flow_name}"
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
-        with configured(stream.sparkSession, _SETTINGS):
+        chosen = stream.sparkSession.conf.get(_STATE_STORE, None)
+        with configured(stream.sparkSession, _SETTINGS if chosen else _SETTINGS | _DEFAULT_STATE):
             return [self._start(flow, trigger or {"processingTime": "1 minute"}) for flow in self.flows(stream)]
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -91,6 +112,9 @@ class StreamJob(ABC):
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with short_lived_scratch(self.warehouse.spark):
                 flow.save(batch, f"stream-{query_id[:8]}-{number}")
+                if (number + 1) % self.tidy_every == 0:
+                    for table in filter(self.warehouse.exists, flow.appends):
+                        self.tidy(table)
 
         writer = flow.rows.writeStream.outputMode(flow.output_mode).foreachBatch(save)
         return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(flow.name))

@@ -1,29 +1,43 @@
 """Running a streaming job over history, for example to fill its tables before it goes live.
 
-History is cut into deliveries. Each one is put in an inbox folder, and the job is started, catches up from its
-checkpoint and stops again, just as a scheduled run would.
+History comes in deliveries, and a large delivery is cut into steps of bounded size in the order of its log days. Each
+step is put in an inbox folder, and the job is started, catches up from its checkpoint and stops again, just as a
+scheduled run would. So the watermark moves after every step, and state never covers more than one step and the allowed
+lateness.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tunehouse.folders import Folder
+from tunehouse.operators.frames import summarize
+from tunehouse.operators.skew import setting
 from tunehouse.session import scratch_folder
 from tunehouse.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:
-    """Run `job` once for each delivery, in order, and return its result."""
+    """Run `job` over all deliveries, in order, and return its result.
+
+    A micro-batch has about `spark.tunehouse.replayRows` rows at most.
+    """
     spark = job.warehouse.spark
-    inbox = scratch_folder(spark, "inbox")
-    for delivery in deliveries:
-        needed = delivery.selectExpr(*job.columns)
-        needed.write.mode("append").parquet(inbox)
-        job.catch_up(spark.readStream.schema(needed.schema).parquet(inbox))
+    inbox = Folder.at(spark, scratch_folder(spark, "inbox"))
+    inbox.create()
+    for number, delivery in enumerate(deliveries):
+        waiting = Folder.at(spark, scratch_folder(spark, "waiting"))
+        stepped = _with_steps(delivery).selectExpr(*job.columns, "step")
+        stepped.write.partitionBy("step").parquet(waiting.uri)
+        for step in sorted(int(name.removeprefix("step=")) for name in waiting.matches("step=*")):
+            (waiting / f"step={step}").rename_to(inbox / f"{number}-{step}")
+            job.catch_up(spark.readStream.schema(stepped.schema[:-1]).parquet(inbox.uri, recursiveFileLookup=True))
     return job.result()
 
 
@@ -39,3 +53,18 @@ def by_log_date(events: DataFrame, parts: int) -> list[DataFrame]:
 def by_file(lines: DataFrame, parts: int) -> list[DataFrame]:
     """All log `lines`, as `parts` deliveries of whole files."""
     return [lines.where(f"pmod(xxhash64(path), {parts}) = {part}") for part in range(parts)]
+
+
+def _with_steps(delivery: DataFrame) -> DataFrame:
+    """Add each row's `step`. Steps follow the `log_date`, if there is one, and can end in the middle of a day."""
+    step_rows, rows = setting(delivery.sparkSession, "replayRows"), delivery.count()
+    draw = f"xxhash64({', '.join(delivery.columns)})"
+    if rows <= step_rows:
+        return delivery.selectExpr("*", "0 as step")
+    if "log_date" not in delivery.columns:
+        return delivery.selectExpr("*", f"pmod({draw}, {math.ceil(rows / step_rows)}) as step")
+    # One row per log day, so the calendar bounds both the window and the broadcast.
+    days = summarize(delivery, ["log_date"], _rows="count(*)")
+    days = days.selectExpr("*", "sum(_rows) over (order by log_date) - _rows as _before")
+    step = f"(_before + pmod({draw}, _rows)) div {step_rows} as step"
+    return delivery.join(F.broadcast(days), "log_date").selectExpr(*delivery.columns, step)

@@ -1,6 +1,7 @@
 """Live counts over event-time windows.
 
-Both jobs emit each count whenever it changes. Counts only grow, so merging by the greater count is safe to repeat.
+Both jobs emit each count whenever it changes. Counts only grow, so merging by the greater count is safe to repeat. The
+tables have a few rows per hour, so each micro-batch publishes a new version, and readers of the last ones can finish.
 """
 
 from __future__ import annotations
@@ -47,9 +48,10 @@ class HourlyTraffic(StreamJob):
             errors="count_if(status >= 400)",
         )
         hours = counts.selectExpr(f"{_WINDOW_START} as hour_start", *HOURLY_TRAFFIC.columns[1:])
+        set_aside = partial(self.warehouse.append, UNTIMELY_EVENTS)
         return [
             Flow("hourly_traffic", hours, self._merge, "update"),
-            Flow("untimely_events", stream.where(f"not {ON_TIME}"), partial(self.warehouse.append, UNTIMELY_EVENTS)),
+            Flow("untimely_events", stream.where(f"not {ON_TIME}"), set_aside, appends=[UNTIMELY_EVENTS]),
         ]
 
     def result(self) -> DataFrame:

@@ -8,7 +8,7 @@ from tunehouse.folders import Folder
 from tunehouse.functions import epoch
 from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.skew import balanced_join, lookup
-from tunehouse.schema import Table, fields
+from tunehouse.schema import Field, Table, fields
 from tunehouse.streaming.job import ON_TIME, Flow, StreamJob, on_time
 
 VISIT_GAP_MS = 30 * epoch.MINUTE_MS
@@ -26,7 +26,12 @@ CURRENT_LEVELS = Table(
 )
 # A row is either an upgrade, with its event's id, or the number of adverts that a user got at one instant.
 ADVERTS_AND_UPGRADES = Table(
-    "adverts_and_upgrades", fields(staging_event_id="bigint", user_id="bigint", ts="bigint", adverts="bigint")
+    "adverts_and_upgrades",
+    (
+        *fields(staging_event_id="bigint", user_id="bigint", ts="bigint", adverts="bigint"),
+        Field("day", "int", generated=f"floor(ts / {epoch.DAY_MS})"),
+    ),
+    partitioned_by=("day",),
 )
 # The adverts in reach of each instant at which a user upgraded, stored again whenever they may have grown.
 ADVERTS_IN_REACH = Table(
@@ -44,6 +49,9 @@ class Visits(StreamJob):
     columns = ("ts", "log_date", "user_id", "song")
     _FLOW = "visits"
 
+    # The state names each aggregate after its function, which is why `flows` uses four different ones.
+    _STATE_FIELDS = ("user_id", "min", "max", "count", "sum")
+
     def flows(self, stream: DataFrame) -> list[Flow]:
         # A session window leaves out its end. One microsecond more lets a silence of exactly the gap continue a visit.
         visits = summarize(
@@ -54,7 +62,7 @@ class Visits(StreamJob):
             events="count(*)",
             listens="sum(if(song is null, 0, 1))",
         )
-        return [Flow(self._FLOW, visits.select(CLOSED_VISITS.columns), self._append)]
+        return [Flow(self._FLOW, visits.select(CLOSED_VISITS.columns), self._append, appends=[CLOSED_VISITS])]
 
     def result(self) -> DataFrame:
         """All visits, the open ones included. Read it while the job is stopped, so that table and state agree."""
@@ -63,9 +71,10 @@ class Visits(StreamJob):
         if not (checkpoint / "commits").names():
             return closed
         state = self.warehouse.spark.read.format("statestore").load(checkpoint.uri)
-        # The state names each aggregate after its function, which is why `flows` uses four different ones.
-        still_open = state.select("value.user_id", "value.min", "value.max", "value.count", "value.sum")
-        return closed.unionByName(still_open.toDF(*CLOSED_VISITS.columns))
+        state = state.select("value.*")
+        if any(state.dtypes.count((name, "bigint")) != 1 for name in self._STATE_FIELDS):
+            raise RuntimeError(f"cannot read open visits: this Spark version keeps its state as {state.dtypes}")
+        return closed.unionByName(state.select(*self._STATE_FIELDS).toDF(*CLOSED_VISITS.columns))
 
     def _append(self, closed: DataFrame, batch: str) -> None:
         if self.warehouse.append(CLOSED_VISITS, closed, batch) is None:
@@ -74,7 +83,11 @@ class Visits(StreamJob):
 
 
 class CurrentLevels(StreamJob):
-    """Keeps each user's latest subscription level. Event time decides, so a late event never undoes a newer one."""
+    """Keeps each user's latest subscription level. Event time decides, so a late event never undoes a newer one.
+
+    An upsert appends the latest row of just the users in its micro-batch. Reading takes each user's latest row, and
+    tidying drops the others.
+    """
 
     columns = ("staging_event_id", "ts", "log_date", "user_id", "level")
 
@@ -82,15 +95,16 @@ class CurrentLevels(StreamJob):
         # A clock that runs ahead would pin its level for good.
         usable = filled(stream, "user_id", "level").where(f"{epoch.epoch_day('ts')} <= unix_date(log_date)")
         levels = usable.withColumnRenamed("ts", "as_of_ts").select(CURRENT_LEVELS.columns)
-        return [Flow("current_levels", levels, self._upsert)]
+        return [Flow("current_levels", levels, self._upsert, appends=[CURRENT_LEVELS])]
 
     def result(self) -> DataFrame:
-        return self.warehouse.read_or_empty(CURRENT_LEVELS).drop("staging_event_id")
+        return _latest_levels(self.warehouse.read_or_empty(CURRENT_LEVELS)).drop("staging_event_id")
 
-    def _upsert(self, levels: DataFrame, _batch: str) -> None:
-        known = self.warehouse.read_or_empty(CURRENT_LEVELS).unionByName(levels)
-        latest = summarize(known, ["user_id"], latest="max(struct(as_of_ts, staging_event_id, level))")
-        self.warehouse.overwrite(CURRENT_LEVELS, latest.select("user_id", "latest.*"))
+    def tidy(self, table: Table) -> None:
+        self.warehouse.overwrite(table, _latest_levels(self.warehouse.read(table)))
+
+    def _upsert(self, levels: DataFrame, batch: str) -> None:
+        self.warehouse.append(CURRENT_LEVELS, _latest_levels(levels), batch)
 
 
 class UpgradeAdverts(StreamJob):
@@ -104,7 +118,8 @@ class UpgradeAdverts(StreamJob):
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         events = filled(stream, "user_id").where(f"page in ('Advert', 'ConfirmUpgrade') and {ON_TIME}")
-        return [Flow("upgrade_adverts", events.select(*self.columns), self._recount)]
+        tables = [ADVERTS_AND_UPGRADES, ADVERTS_IN_REACH]
+        return [Flow("upgrade_adverts", events.select(*self.columns), self._recount, appends=tables)]
 
     def result(self) -> DataFrame:
         upgrades = filled(self.warehouse.read_or_empty(ADVERTS_AND_UPGRADES), "staging_event_id").drop("adverts")
@@ -121,11 +136,18 @@ class UpgradeAdverts(StreamJob):
         arrived = self.warehouse.read_batch(ADVERTS_AND_UPGRADES, batch)
         earliest, latest = arrived.selectExpr("min(ts)", "max(ts)").first()
         if earliest is not None:
-            nearby = stored.where(f"ts >= {earliest - ADVERT_REACH_MS} and ts <= {latest + ADVERT_REACH_MS}")
+            first, last = earliest - ADVERT_REACH_MS, latest + ADVERT_REACH_MS
+            days = f"day between {first // epoch.DAY_MS} and {last // epoch.DAY_MS}"
+            nearby = stored.where(f"{days} and ts between {first} and {last}")
             touched = lookup(nearby, arrived.select("user_id").distinct(), ["user_id"], "left_semi")
             self.warehouse.append(ADVERTS_IN_REACH, _adverts_in_reach(touched).where(f"ts >= {earliest}"), batch)
 
 
+def _latest_levels(levels: DataFrame) -> DataFrame:
+    latest = summarize(levels, ["user_id"], latest="max(struct(as_of_ts, staging_event_id, level))")
+    return latest.select("user_id", "latest.*").select(CURRENT_LEVELS.columns)
+
+
 def _adverts_in_reach(rows: DataFrame) -> DataFrame:
     """The instants of the upgrades among `rows`, each with the `adverts` in reach and the `last_advert_ts`.
 

@@ -1,37 +1,50 @@
 """The warehouse: declared Parquet tables under one location.
 
-Rows lie in `<location>/<table>/v<number>/batch=<label>/`, and the highest number is the table. Spark writes to a hidden
-folder and one rename publishes it, so a reader never sees half a write, a failed write changes nothing, and a table can
-be replaced by rows that are computed from it. A table takes one writer at a time. Empty marker files beside the batches
-record the next free identity value and the number of buckets.
+Rows lie in `<location>/<table>/v<number>/write=<label>/`, below that in Spark's partition folders, and the highest
+number is the table. Spark writes to a hidden folder and one rename publishes it, so a reader never sees half a write, a
+failed write changes nothing, and a table can be replaced by rows that are computed from it. A table takes one writer at
+a time.
 
-Replacing or dropping a table removes the versions that the same `Warehouse` object wrote. Those of earlier runs stop
-being part of the table but stay on storage; `superseded` lists them for whoever enforces retention.
+A *part* is what one write put in one partition. A rewrite is a write that also names the parts which it replaces.
+
+Nothing is changed in place, and what has just been replaced stays for a while, so readers can finish. A run removes
+only folders that it wrote itself. Those of earlier runs stop being part of the table but stay on storage; `superseded`
+lists them for whoever enforces retention.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tunehouse import catalog
 from tunehouse.folders import Folder
 from tunehouse.functions.sql_text import literal
-from tunehouse.operators.identity import with_identity
-from tunehouse.operators.skew import hot_keys
-from tunehouse.schema import Table
-from tunehouse.session import observed, scratch_folder
+from tunehouse.operators.skew import HotKeys, Lookup
+from tunehouse.schema import LAYOUTS, Field, Table
+from tunehouse.session import materialize, scratch_folder
+from tunehouse.writer import BATCH, WRITE, Written, conformed, distributed, write_rows
+
+# Readers of this many replaced versions can still finish.
+KEPT_VERSIONS = 3
 
-BATCH = "batch"
+_DECLARATION = "_table.json"
+_REPLACED = "_replaced.json"
+_REWRITE = "rewrite-"
+
+# The versions and writes that this process has published.
+_made_here: set[str] = set()
 
 log = logging.getLogger(__name__)
 
@@ -40,158 +53,292 @@ class RequiredValueMissing(Exception):
     """A strict write had nulls in a required column and was not published."""
 
 
-@dataclass(frozen=True)
-class Written:
-    """What a write stored: its rows, the nulls of each required column that has any, and the next unused id."""
-
-    table: str
-    rows: int
-    nulls: dict[str, int]
-    next_id: int
+class SettingsConflict(Exception):
+    """A warehouse was opened with other decimals than its rows have."""
 
 
 class Warehouse:
     """Creates, reads and writes declared tables. Each write is one Spark job that commits on its own.
 
     The files are the only lasting state, so any session can open a warehouse from its location, with or without a
-    metastore. `decimals` is the number of digits that lengths, durations and coordinates keep after the point; it must
-    be the same whenever a location is opened. `buckets` is the number of buckets that new bucketed tables get.
+    metastore. Options are stored with it and need not be given again:
+
+    - `decimals`: the digits that lengths, durations and coordinates keep after the point. It cannot be changed.
+    - `layout`: one of `schema.LAYOUTS`, and `buckets`: the number of buckets. They apply when a table is replaced.
+    - `database`: the database of Spark's catalog in which every table is kept under its name.
     """
 
-    def __init__(self, spark: SparkSession, location: str, *, decimals: int = 0, buckets: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        *,
+        decimals: int | None = None,
+        layout: str | None = None,
+        buckets: int | None = None,
+        database: str | None = None,
+    ):
         self.spark = spark
         self.root = Folder.at(spark, location)
-        self.decimals = decimals
-        self.buckets = buckets
-        self._own_versions: dict[str, Folder] = {}
+        if layout not in (None, *LAYOUTS) or not re.fullmatch(r"\w*", database or ""):
+            raise ValueError(f"layout must be one of {list(LAYOUTS)}, and database a plain name")
+        settings = self.root / "_settings"
+        if decimals is not None and decimals != int(settings.notes().get("decimals", 0)) and self.tables():
+            raise SettingsConflict(f"{self.root.uri} was not filled with {decimals} decimals")
+        for name, value in {"decimals": decimals, "layout": layout, "buckets": buckets, "database": database}.items():
+            if value is not None:
+                settings.note(name, value)
+        stored = settings.notes()
+        self.decimals, self.buckets = int(stored.get("decimals", 0)), int(stored.get("buckets", 8))
+        self.layout, self.database = stored.get("layout", "plain"), stored.get("database")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **options: int) -> Warehouse:
+    def scratch(cls, spark: SparkSession, **options: int | str) -> Warehouse:
         """A new, empty warehouse in the session's scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), **options)
 
-    def exists(self, table: Table) -> bool:
-        return bool(self.batches(table))
+    def tables(self) -> list[Table]:
+        """The declarations of all tables that exist."""
+        return [table for name in self.root.names() if (table := _declaration(self._current(name)))]
 
-    def batches(self, table: Table) -> list[str]:
-        """The labels of the writes that make up the table."""
-        return self._entries(table, f"{BATCH}=")
+    def declaration(self, table: Table) -> Table:
+        """The table as it was created here, with its layout."""
+        return self._open(table)[1]
+
+    def exists(self, table: Table) -> bool:
+        return (self._current(table.name) / _DECLARATION).exists()
 
     def holds(self, table: Table, batch: str) -> bool:
-        return (self._current(table) / _batch_folder(batch)).exists()
+        """Whether a write with this label went into the table, even if its rows have been rewritten since."""
+        return _holds(self._current(table.name), batch)
 
     def path(self, table: Table) -> str:
-        """The plain Parquet folder that holds the table now."""
-        return self._current(table).uri
+        """The Parquet folder that holds the table now, along with any parts that `superseded` lists."""
+        return self._current(table.name).uri
 
     def superseded(self) -> list[str]:
-        """The folders of all table versions that a newer one has replaced."""
-        return [self._version(name, old).uri for name in self.root.names() for old in self._version_numbers(name)[:-1]]
-
-    def next_id(self, table: Table) -> int:
-        """An identity value above all that the table holds."""
-        return max(map(int, self._entries(table, "_next-id-")), default=0)
+        """The folders of all versions and parts that have been replaced."""
+        folders = []
+        for name in self.root.names():
+            current = self._current(name)
+            folders += [self._version(name, number) for number in self._version_numbers(name)[:-1]]
+            folders += [current / part for part in _last_rewrite(current)[1]]
+        return [folder.uri for folder in folders if folder.exists()]
 
     def read(self, table: Table, with_batch: bool = False) -> DataFrame:
         """The committed rows of a table, on request with the `batch` that brought each."""
-        if not self.exists(table):
-            raise FileNotFoundError(f"no table {table.name} in {self.root.uri}")
-        table = table.with_decimals(self.decimals)
-        if table.bucketed_by:
-            rows = self._read_buckets(table)
-        else:
-            rows = self.spark.read.schema(f"{table.ddl}, {BATCH} string").parquet(self.path(table))
-        return rows.selectExpr(*table.columns, *([BATCH] if with_batch else []))
+        return self._live_rows(table).selectExpr(*table.columns, *([BATCH] if with_batch else []))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self._no_rows(table)
 
     def read_batch(self, table: Table, batch: str) -> DataFrame:
-        """The rows that one write brought."""
+        """The rows that one write brought. Unless they have been rewritten, no other folder is looked at."""
+        version, stored = self._open(table)
+        if (version / _write_folder(batch)).exists() and not (version / "_labels" / batch).exists():
+            return self._scan(table, stored, version, [_write_folder(batch)]).selectExpr(*table.columns)
         return self.read(table, with_batch=True).where(F.col(BATCH) == batch).drop(BATCH)
 
+    def read_bucketed(self, table: Table) -> DataFrame:
+        """Like `read`, but through Spark's catalog, the only place from which a plan can learn of the buckets."""
+        version, stored = self._open(table)
+        name = catalog.private_name(stored, version)
+        catalog.register(self.spark, name, stored, version, _live_parts(version, stored))
+        return self.spark.table(name).selectExpr(*table.columns)
+
+    def files(self, table: Table) -> DataFrame:
+        """One row per current data file, with its `path`, its `part` and its `bytes`. No file is opened."""
+        version, _ = self._open(table)
+        listed = self.spark.read.load(version.uri, "binaryFile", recursiveFileLookup=True)
+        part = f"regexp_extract(path, '/({WRITE}=[^/]*(?:/[^/]*=[^/]*)*)/[^/]*$', 1) as part"
+        files = listed.selectExpr("path", part, "length as bytes")
+        return files.where(_none_of("part", _last_rewrite(version)[1]))
+
     def create_views(self, tables: Iterable[Table]) -> None:
-        """Make the present rows of `tables` available to `spark.sql` under their names."""
+        """Make the present rows of `tables` available to this session's `spark.sql` under their names."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
+    def register(self, table: Table) -> None:
+        """Bring the table's entry in the `database` up to date, if there is one. Every write does so by itself."""
+        if not self.database:
+            return
+        name, version = f"{self.database}.{table.name}", self._current(table.name)
+        catalog.create_database(self.spark, self.database, self.root / "_database")
+        if stored := _declaration(version):
+            catalog.register(self.spark, name, stored, version, _live_parts(version, stored))
+        else:
+            catalog.unregister(self.spark, name)
+
     def create(self, table: Table) -> None:
         """Create the table empty, unless it exists."""
         if self.exists(table):
             return
+        table = self._new_declaration(table)
         with self._pending(table) as version:
-            batch = version / _batch_folder("created")
-            batch.create()
             # A file without rows shows the columns to any Parquet reader. Partitions and buckets have no place for one.
             if not (table.partitioned_by or table.bucketed_by):
                 footer = io.BytesIO()
                 pq.write_table(to_arrow_schema(self._no_rows(table).schema).empty_table(), footer)
-                batch.write("columns.parquet", footer.getvalue())
+                (version / _write_folder("created")).write("columns.parquet", footer.getvalue())
+            version.write(_DECLARATION, table.to_json().encode())
             self._publish(table, version)
 
     def drop(self, table: Table) -> None:
-        """Drop the table. A missing table is no error."""
+        """Drop the table, and `vacuum` it. A missing table is no error."""
         if self.exists(table):
             with self._pending(table) as nothing:
                 nothing.create()
                 self._publish(table, nothing)
+            self.vacuum(table)
+
+    def vacuum(self, table: Table) -> None:
+        """Remove all replaced versions and parts that this run wrote, without waiting for their readers."""
+        for number in self._version_numbers(table.name)[:-1]:
+            _remove_own_version(self._version(table.name, number))
+        if self.exists(table):
+            _remove_own_replaced_parts(*self._open(table))
 
-    def overwrite(self, table: Table, rows: DataFrame, batch: str | None = None, strict: bool = False) -> Written:
-        """Replace the table with `rows`, matched to the columns by name.
+    def overwrite(
+        self, table: Table, rows: DataFrame, batch: str | None = None, strict: bool = False, hot: HotKeys | None = None
+    ) -> Written:
+        """Replace the table with `rows`, matched to the columns by name. It forgets the labels of earlier writes.
 
         Rows that bring their own identity column keep it; others are numbered from 0. Nulls in required columns are
-        reported or, if `strict`, refused.
+        reported or, if `strict`, refused. Pass the `hot` values of a bucket column if they are known.
         """
+        batch = batch or new_label()
+        rows = _labelled(table, rows, batch, keep_identity=True)
+        table = self._new_declaration(table)
         with self._pending(table) as version:
-            written = self._write(table, rows, version / _batch_folder(batch), first_id=0)
+            written = self._write(table, rows, version / _write_folder(batch), 0, hot)
             if strict and written.nulls:
                 raise RequiredValueMissing(f"{table.name} is left as it was, because of nulls in {written.nulls}")
-            if written.next_id:
-                version.write(f"_next-id-{written.next_id}")
+            version.write(_DECLARATION, table.to_json().encode())
+            _reserve_ids(version, written)
             self._publish(table, version)
         return written
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> Written | None:
-        """Add `rows` under identity values not yet in use, creating the table if need be.
+        """Add `rows` in the table's layout and under identity values not yet in use, creating the table if need be.
 
-        If the table already holds a write labelled `batch`, nothing is added and the result is None.
+        If the table already holds a write labelled `batch`, nothing is added and the result is None. The work does not
+        depend on the number of earlier writes.
         """
-        if not self.exists(table):
-            return self.overwrite(table, rows.select(table.data_columns), batch)
-        if table.bucketed_by:
-            raise ValueError(f"{table.name} is bucketed and can only be replaced")
-        if batch and self.holds(table, batch):
+        batch, version = batch or new_label(), self._current(table.name)
+        stored = _declaration(version)
+        if not stored:
+            return self.overwrite(table, rows.selectExpr(*table.data_columns), batch)
+        if _holds(version, batch):
             log.info("%s: batch %s is already stored", table.name, batch)
             return None
-        version = self._current(table)
         with self._pending(table) as pending:
-            written = self._write(table, rows.select(table.data_columns), pending, self.next_id(table))
-            # Ids are reserved before they are published: a stop in between leaves a gap and never a clash.
-            if written.next_id:
-                version.write(f"_next-id-{written.next_id}")
-            pending.rename_to(version / _batch_folder(batch))
+            widened = stored.with_fields(table.with_decimals(self.decimals).fields)
+            written = self._write(widened, _labelled(table, rows, batch), pending, _next_id(version))
+            if not written.rows:
+                pending.remove()
+                (version / "_labels").write(batch)
+                return written
+            _commit(version, pending, _write_folder(batch), written)
+        name = f"{self.database}.{table.name}"
+        if self.database and self.spark.catalog.tableExists(name):
+            catalog.add_parts(self.spark, name, _parts(version, stored, _write_folder(batch)))
+        else:
+            self.register(table)
+        return written
+
+    def rewrite(
+        self, table: Table, parts: Sequence[str], change: Callable[[DataFrame], DataFrame], redistribute: bool = True
+    ) -> Written:
+        """In one commit, replace some `parts` with what `change` makes of their rows. Other files are not touched.
+
+        The rows have every stored column, their ids and their `batch`. Without `redistribute`, each of the result's
+        partitions goes to one writer as it is.
+        """
+        version, stored = self._open(table)
+        footers = self.spark.read.parquet(*((version / part).uri for part in parts), mergeSchema=True).drop(BATCH)
+        full = stored.with_fields(Field(name, kind) for name, kind in footers.dtypes)
+        rows = change(self._scan(full, stored, version, parts).drop(WRITE))
+        with self._pending(table) as pending:
+            written = self._write(full, rows, pending, _next_id(version), redistribute=redistribute)
+            for label in {part.split("/")[0].removeprefix(f"{WRITE}=") for part in parts}:
+                (version / "_labels").write(label)
+            _remove_own_replaced_parts(version, stored)
+            number, earlier = _last_rewrite(version)
+            replaced = [part for part in earlier if (version / part).exists()] + list(parts)
+            pending.write(_REPLACED, json.dumps(replaced).encode())
+            _commit(version, pending, f"{WRITE}={_rewrite_label(number + 1)}", written)
+        self.register(table)
         return written
 
+    def replace_rows(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> Written | None:
+        """In one commit, remove the rows that agree with one of `keys` in all its columns, and add `rows`.
+
+        Only the parts that lose a row are rewritten. The result is None if there was nothing to write.
+        """
+        doomed, stored = Lookup.of(materialize(keys.distinct(), "keys")), self.declaration(table)
+        hits = doomed.join(self._live_rows(table), keys.columns, "left_semi")
+        parts = sorted(part for (part,) in hits.selectExpr(_part_of(stored)).distinct().collect())
+        if not parts:
+            return None if rows is None else self.append(table, rows)
+
+        def change(present: DataFrame) -> DataFrame:
+            kept = doomed.join(present, keys.columns, "left_anti")
+            return kept if rows is None else kept.unionByName(_labelled(table, rows, new_label()), True)
+
+        return self.rewrite(table, parts, change)
+
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows` and return it as stored."""
         self.overwrite(table, rows)
         return self.read(table)
 
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        folder: Folder,
+        first_id: int,
+        hot: HotKeys | None = None,
+        redistribute: bool = True,
+    ) -> Written:
+        rows = conformed(table, rows)
+        return write_rows(table, distributed(table, rows, hot) if redistribute else rows, folder, first_id)
+
+    def _new_declaration(self, table: Table) -> Table:
+        table = LAYOUTS[self.layout](table.with_decimals(self.decimals))
+        return replace(table, buckets=self.buckets) if table.bucketed_by else table
+
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = ", ".join(f"cast(null as {f.type}) as {f.name}" for f in table.with_decimals(self.decimals).fields)
         return self.spark.sql(f"select {nulls} where false")
 
+    def _scan(self, table: Table, stored: Table, version: Folder, folders: Sequence[str] = ()) -> DataFrame:
+        columns = table.with_decimals(self.decimals).with_fields(stored.fields).ddl
+        reader = self.spark.read.schema(f"{columns}, {BATCH} string, {WRITE} string").option("basePath", version.uri)
+        return reader.parquet(*[(version / folder).uri for folder in folders] or [version.uri])
+
+    def _live_rows(self, table: Table) -> DataFrame:
+        version, stored = self._open(table)
+        number, replaced = _last_rewrite(version)
+        # A rewrite that is published while the files are being listed must not show beside the parts that it replaces.
+        known = f"not (startswith({WRITE}, '{_REWRITE}') and {WRITE} > '{_rewrite_label(number)}')"
+        return self._scan(table, stored, version).where(f"{known} and {_none_of(_part_of(stored), replaced)}")
+
     def _version_numbers(self, table_name: str) -> list[int]:
         return sorted(int(name[1:]) for name in (self.root / table_name).names() if re.fullmatch(r"v\d{6,}", name))
 
     def _version(self, table_name: str, number: int) -> Folder:
         return self.root / f"{table_name}/v{number:06d}"
 
-    def _current(self, table: Table) -> Folder:
-        return self._version(table.name, max(self._version_numbers(table.name), default=0))
+    def _current(self, table_name: str) -> Folder:
+        return self._version(table_name, max(self._version_numbers(table_name), default=0))
 
-    def _entries(self, table: Table, prefix: str) -> list[str]:
-        return [name.removeprefix(prefix) for name in self._current(table).names() if name.startswith(prefix)]
+    def _open(self, table: Table) -> tuple[Folder, Table]:
+        version = self._current(table.name)
+        if stored := _declaration(version):
+            return version, stored
+        raise FileNotFoundError(f"no table {table.name} in {self.root.uri}")
 
     @contextmanager
     def _pending(self, table: Table) -> Iterator[Folder]:
@@ -204,68 +351,16 @@ class Warehouse:
             raise
 
     def _publish(self, table: Table, pending: Folder) -> None:
-        if table.bucketed_by:
-            pending.write(f"_buckets-{self.buckets}")
-        version = self._version(table.name, max(self._version_numbers(table.name), default=0) + 1)
+        numbers = self._version_numbers(table.name)
+        version = self._version(table.name, max(numbers, default=0) + 1)
+        names = pending.names()
         pending.rename_to(version)
-        if table.name in self._own_versions:
-            self._own_versions[table.name].remove()
-        self._own_versions[table.name] = version
-
-    def _write(self, table: Table, rows: DataFrame, folder: Folder, first_id: int) -> Written:
-        table = table.with_decimals(self.decimals)
-        numbered = table.identity is None or table.identity in rows.columns
-        supplied = table.fields if numbered else table.data_fields
-        rows = self._laid_out(table, rows.selectExpr(*(f"cast({f.name} as {f.type}) as {f.name}" for f in supplied)))
-        if not numbered:
-            rows = with_identity(rows, table.identity, first_id).selectExpr(*table.columns)
-
-        totals = {name: f"count_if({name} is null)" for name in table.required_columns}
-        totals |= {"_rows": "count(*)", "_next_id": f"max({table.identity or -1}) + 1"}
-        rows, observation = observed(rows, totals)
-        if table.bucketed_by:
-            self._write_buckets(table, rows, folder)
-        else:
-            rows.write.partitionBy(*table.partitioned_by).parquet(folder.uri)
-
-        seen = observation.get
-        nulls = {name: seen[name] for name in table.required_columns if seen[name]}
-        log.info("%s: wrote %d rows", table.name, seen["_rows"])
-        if nulls:
-            log.warning("%s: nulls in required columns: %s", table.name, nulls)
-        return Written(table.name, seen["_rows"], nulls, max(seen["_next_id"] or 0, 0))
-
-    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Distribute and sort rows as the table declares, without giving a popular value to one writer alone."""
-        order = [F.asc_nulls_last(name) for name in table.sorted_by]
-        if table.bucketed_by:
-            writer = F.pmod(F.hash(table.bucketed_by), self.buckets) + hot_keys(rows, [table.bucketed_by]).salt
-            return rows.withColumn("_writer", writer).repartitionById(self.buckets, "_writer").drop("_writer")
-        if table.partitioned_by:
-            rows = rows.withColumn("_salt", hot_keys(rows, table.partitioned_by).salt)
-            rows = rows.hint("rebalance", *table.partitioned_by, "_salt").drop("_salt")
-        elif table.ranged:
-            # Ranges never cut between equal values, so the source partition is added to tell equal rows apart.
-            rows = rows.withColumn("_source", F.spark_partition_id())
-            rows = rows.repartitionByRange(*order, "_source").drop("_source")
-        return rows.sortWithinPartitions(*table.partitioned_by, *order) if order else rows
-
-    def _write_buckets(self, table: Table, rows: DataFrame, folder: Folder) -> None:
-        """Spark writes buckets only through its catalog, so an external table stands over the folder meanwhile."""
-        name = _catalog_name(table, folder)
-        writer = rows.write.bucketBy(self.buckets, table.bucketed_by).sortBy(table.bucketed_by)
-        writer.saveAsTable(name, format="parquet", path=folder.uri)
-        self.spark.sql(f"drop table {name}")
-
-    def _read_buckets(self, table: Table) -> DataFrame:
-        (batch,), (buckets,) = self.batches(table), self._entries(table, "_buckets-")
-        folder = self._current(table) / _batch_folder(batch)
-        name = _catalog_name(table, folder)
-        self.spark.sql(
-            f"create table if not exists {name} ({table.ddl}) using parquet location {literal(folder.uri)} "
-            f"clustered by ({table.bucketed_by}) sorted by ({table.bucketed_by}) into {buckets} buckets"
-        )
-        return self.spark.table(name).withColumn(BATCH, F.lit(batch))
+        _made_here.update([version.uri, *(f"{version.uri}/{name}" for name in names if name.startswith(WRITE))])
+        self.register(table)
+        for age, number in enumerate(reversed(numbers[-KEPT_VERSIONS - 1 :])):
+            old = self._version(table.name, number)
+            if age == KEPT_VERSIONS or not (old / _DECLARATION).exists():
+                _remove_own_version(old)
 
 
 def new_label() -> str:
@@ -273,12 +368,96 @@ def new_label() -> str:
     return f"w{uuid.uuid4().hex[:16]}"
 
 
-def _batch_folder(label: str | None) -> str:
-    label = label or new_label()
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-        raise ValueError(f"a batch label may hold only letters, digits and '_.-': {label!r}")
-    return f"{BATCH}={label}"
+def partition_path(table: Table) -> str:
+    """SQL for the folders of a row's partition, like '/year=2025/month=1'. Partition values are numbers or dates."""
+    folders = [f"'/{name}=', coalesce(string({name}), '{catalog.NULL_PARTITION}')" for name in table.partitioned_by]
+    return f"concat({', '.join(folders) or "''"})"
 
 
-def _catalog_name(table: Table, folder: Folder) -> str:
-    return f"tunehouse_{table.name}_{uuid.uuid5(uuid.NAMESPACE_URL, folder.uri).hex[:12]}"
+def _part_of(table: Table) -> str:
+    return f"concat('{WRITE}=', {WRITE}, {partition_path(table)})"
+
+
+def _none_of(value: str, texts: Sequence[str]) -> str:
+    return f"{value} not in ({', '.join(map(literal, texts))})" if texts else "true"
+
+
+def _labelled(table: Table, rows: DataFrame, batch: str, keep_identity: bool = False) -> DataFrame:
+    identity = [table.identity] if keep_identity and table.identity in rows.columns else []
+    return rows.selectExpr(*identity, *table.data_columns, f"{literal(batch)} as {BATCH}")
+
+
+def _write_folder(label: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", label) or label.startswith(_REWRITE):
+        raise ValueError(f"a batch label holds only letters, digits and '_.-', and no leading '{_REWRITE}': {label!r}")
+    return f"{WRITE}={label}"
+
+
+def _rewrite_label(number: int) -> str:
+    return f"{_REWRITE}{number:09d}"
+
+
+def _declaration(version: Folder) -> Table | None:
+    return Table.from_json(version.read(_DECLARATION)) if (version / _DECLARATION).exists() else None
+
+
+def _holds(version: Folder, batch: str) -> bool:
+    """A write is known by its folder or, where it was empty or its folder may go, by a marker."""
+    return (version / _write_folder(batch)).exists() or (version / "_labels" / batch).exists()
+
+
+def _next_id(version: Folder) -> int:
+    return int((version / "_identity").notes().get("next", 0))
+
+
+def _reserve_ids(version: Folder, written: Written) -> None:
+    if written.next_id and written.next_id > _next_id(version):
+        (version / "_identity").note("next", written.next_id)
+
+
+def _commit(version: Folder, pending: Folder, name: str, written: Written) -> None:
+    # Ids are reserved before they are published: a stop in between leaves a gap and never a clash.
+    _reserve_ids(version, written)
+    pending.rename_to(version / name)
+    _made_here.add(f"{version.uri}/{name}")
+
+
+def _last_rewrite(version: Folder) -> tuple[int, list[str]]:
+    """Its number, and all parts that it or an earlier one replaced and that were still on storage then."""
+    last = max(version.matches(f"{WRITE}={_REWRITE}*"), default=None)
+    return (int(last.rpartition("-")[2]), json.loads((version / last).read(_REPLACED))) if last else (0, [])
+
+
+def _parts(version: Folder, table: Table, write: str = f"{WRITE}=*") -> list[str]:
+    return version.matches("/".join([write, *(f"{name}=*" for name in table.partitioned_by)]))
+
+
+def _live_parts(version: Folder, table: Table) -> list[str]:
+    return sorted(set(_parts(version, table)) - set(_last_rewrite(version)[1]))
+
+
+def _remove_own(folder: Folder) -> bool:
+    if folder.uri not in _made_here:
+        return False
+    folder.remove()
+    _made_here.remove(folder.uri)
+    return True
+
+
+def _remove_own_version(version: Folder) -> None:
+    removed = [_remove_own(version / write) for write in version.matches(f"{WRITE}=*")]
+    if all(removed):
+        _remove_own(version)
+
+
+def _remove_own_replaced_parts(version: Folder, table: Table) -> None:
+    replaced = set(_last_rewrite(version)[1])
+    for write in {part.split("/")[0] for part in replaced}:
+        if f"{version.uri}/{write}" not in _made_here:
+            continue
+        parts = set(_parts(version, table, write))
+        if parts <= replaced:
+            _remove_own(version / write)
+        else:
+            for part in parts & replaced:
+                (version / part).remove()
