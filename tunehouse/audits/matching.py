@@ -12,8 +12,8 @@ from tunehouse.plans import dimensions
 from tunehouse.plans.star import MATCH_KEY, song_catalog
 from tunehouse.session import materialize
 
-# Titles are cut into this many parts for the tolerant match. One edit spoils only one of them.
-_TITLE_PARTS = 6
+# Titles are cut into parts of this many code points. Two titles meet only if they differ within a single part.
+_PART_LENGTH = 2
 
 
 def daily_reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -78,9 +78,8 @@ def near_matches(events: DataFrame, catalog: DataFrame, slack_seconds: int = 2)
     def blocks(rows: DataFrame, bands: str, sizes: str) -> DataFrame:
         """`sizes` are the numbers of code points that the catalog's title may have; they decide where its parts end."""
         rows = rows.selectExpr("*", f"explode({bands}) as band").selectExpr("*", f"explode({sizes}) as size")
-        rows = rows.selectExpr("*", f"explode(sequence(0, {_TITLE_PARTS - 1})) as part")
-        before = f"left(title, cast(size * part div {_TITLE_PARTS} as int))"
-        after = f"right(title, cast(size - size * (part + 1) div {_TITLE_PARTS} as int))"
+        rows = rows.selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0), {_PART_LENGTH})) as part")
+        before, after = "left(title, part)", f"right(title, size - part - {_PART_LENGTH})"
         block = f"xxhash64(name, band, size, part, {before}, {after}) as block"
         return rows.selectExpr("*", block).drop("band", "size", "part")
 
