@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -38,6 +38,8 @@ _REPEAT = b"\0"
 # A worker takes at least this many steps per round, going over a small sample several times.
 _LEAST_STEPS = 1000
 
+_MODEL_PIECES = 64
+
 
 @dataclass(frozen=True)
 class Training:
@@ -134,30 +136,39 @@ def _untrained(settings: Training, examples: int) -> QualityModel:
 
 
 def _averaged_round(model: QualityModel, sample: DataFrame, turn: int) -> QualityModel:
-    """Let each worker improve its own copy of the model, and take the mean of the copies."""
-    start = {"embeddings": model.embeddings, "output": model.output, "bias": model.bias}
+    """Let each worker improve its own copy of the model. The copies are averaged piece by piece on the executors."""
 
     def improved(examples: pa.Table) -> pa.Table:
-        copy = {name: values.copy() for name, values in start.items()}
+        parameters = np.concatenate([model.embeddings.ravel(), model.output.ravel(), model.bias])
         in_order = examples.sort_by([(name, "ascending") for name in ("doc_id", "label", "text")])
-        _descend(model.settings, turn, in_order, **copy)
-        return pa.table({name: [values.tobytes()] for name, values in copy.items()})
+        _descend(_with_parameters(model, parameters), turn, in_order)
+        pieces = [piece.tobytes() for piece in np.array_split(parameters, _MODEL_PIECES)]
+        return pa.table({"piece": range(_MODEL_PIECES), "numbers": pieces})
+
+    def averaged(copies: pa.Table) -> pa.Table:
+        # Sorted, so that rounding does not depend on the order in which the copies arrive.
+        mean = np.mean([np.frombuffer(copy, np.float32) for copy in sorted(copies["numbers"].to_pylist())], axis=0)
+        return pa.table({"piece": copies["piece"][:1], "numbers": [mean.tobytes()]})
 
     workers = min(model.settings.workers, math.ceil(model.examples / _LEAST_STEPS))
     # Ranges give every worker a task of its own, where hashing would put some of them together.
     parts = sample.withColumn("worker", F.pmod(F.xxhash64("doc_id"), workers)).repartitionByRange(workers, "worker")
-    copies = parts.groupBy("worker").applyInArrow(improved, ", ".join(f"{name} binary" for name in start)).collect()
-    means = {
-        name: (sum(np.frombuffer(copy[name], np.float32) for copy in copies) / len(copies)).reshape(values.shape)
-        for name, values in start.items()
-    }
-    return QualityModel(model.settings, examples=model.examples, **means)
+    copies = parts.groupBy("worker").applyInArrow(improved, "piece bigint, numbers binary")
+    means = sorted(copies.groupBy("piece").applyInArrow(averaged, copies.schema).collect())
+    return _with_parameters(model, np.concatenate([np.frombuffer(numbers, np.float32) for _, numbers in means]))
+
+
+def _with_parameters(model: QualityModel, parameters: np.ndarray) -> QualityModel:
+    """A model of the same shape whose arrays are views of one vector."""
+    embeddings, output, bias = np.split(parameters, [model.embeddings.size, -model.bias.size])
+    return replace(
+        model, embeddings=embeddings.reshape(-1, len(model.output)), output=output.reshape(-1, len(bias)), bias=bias
+    )
 
 
-def _descend(
-    settings: Training, turn: int, examples: pa.Table, embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray
-) -> None:
+def _descend(model: QualityModel, turn: int, examples: pa.Table) -> None:
     """One round of gradient steps on the cross-entropy, an example at a time, at a rate that falls to 0 by the last."""
+    settings, embeddings, output, bias = model.settings, model.embeddings, model.output, model.bias
     bags = [_bag(settings, text) for text in examples["text"].to_pylist()]
     labels = examples["label"].to_numpy()
     random = np.random.default_rng([settings.seed, turn])
