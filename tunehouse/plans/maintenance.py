@@ -82,7 +82,7 @@ def erase_users(warehouse: Warehouse, user_ids: DataFrame) -> list[str]:
             if "user_id" in table.columns:
                 warehouse.replace_rows(table, erased.table)
             warehouse.vacuum(table)
-    remaining = warehouse.superseded()
+    remaining = warehouse.superseded() + warehouse.unfinished()
     if remaining:
         log.warning("%d folders of earlier runs may still hold erased rows and must be deleted", len(remaining))
     return remaining

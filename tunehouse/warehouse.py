@@ -40,6 +40,7 @@ from tunehouse.writer import BATCH, WRITE, Written, conformed, distributed, writ
 KEPT_VERSIONS = 3
 
 _DECLARATION = "_table.json"
+_PENDING = "_pending-"
 _REPLACED = "_replaced.json"
 _REWRITE = "rewrite-"
 
@@ -64,7 +65,7 @@ class Warehouse:
     metastore. Options are stored with it and need not be given again:
 
     - `decimals`: the digits that lengths, durations and coordinates keep after the point. It cannot be changed.
-    - `layout`: one of `schema.LAYOUTS`, and `buckets`: the number of buckets. They apply when a table is replaced.
+    - `layout`: one of `schema.LAYOUTS`, and `buckets`, by default one per core. They apply when a table is replaced.
     - `database`: the database of Spark's catalog in which every table is kept under its name.
     """
 
@@ -89,7 +90,8 @@ class Warehouse:
             if value is not None:
                 settings.note(name, value)
         stored = settings.notes()
-        self.decimals, self.buckets = int(stored.get("decimals", 0)), int(stored.get("buckets", 8))
+        self.decimals = int(stored.get("decimals", 0))
+        self.buckets = int(stored.get("buckets", spark.sparkContext.defaultParallelism))
         self.layout, self.database = stored.get("layout", "plain"), stored.get("database")
 
     @classmethod
@@ -125,6 +127,10 @@ class Warehouse:
             folders += [current / part for part in _last_rewrite(current)[1]]
         return [folder.uri for folder in folders if folder.exists()]
 
+    def unfinished(self) -> list[str]:
+        """The folders of writes that are under way, or that a run left behind when it died."""
+        return [(self.root / folder).uri for folder in self.root.matches(f"*/{_PENDING}*")]
+
     def read(self, table: Table, with_batch: bool = False) -> DataFrame:
         """The committed rows of a table, on request with the `batch` that brought each."""
         return self._live_rows(table).selectExpr(*table.columns, *([BATCH] if with_batch else []))
@@ -343,7 +349,7 @@ class Warehouse:
     @contextmanager
     def _pending(self, table: Table) -> Iterator[Folder]:
         """A new hidden folder to write to, which is removed again if the write fails."""
-        pending = self.root / f"{table.name}/_pending-{uuid.uuid4().hex}"
+        pending = self.root / f"{table.name}/{_PENDING}{uuid.uuid4().hex}"
         try:
             yield pending
         except Exception:
