@@ -134,10 +134,10 @@ def _followers(originals: DataFrame) -> DataFrame:
     to what they have in common.
     """
     members = originals.selectExpr("id", "explode(bands) as bucket")
-    crowds = summarize(members, ["bucket"], others="count(*) - 1").where("others > 0")
+    crowds = materialize(summarize(members, ["bucket"], others="count(*) - 1").where("others > 0"), "crowds")
     shared = balanced_join(members, crowds, ["bucket"])
     shared = materialize(shared.selectExpr("bucket", "id", "sum(others) over (partition by id) as company"), "buckets")
-    leaders = summarize(shared, ["bucket"], leader="min_by(id, struct(-company, id))")
+    leaders = materialize(summarize(shared, ["bucket"], leader="min_by(id, struct(-company, id))"), "leaders")
     followers = balanced_join(shared, leaders, ["bucket"]).where("id != leader").select("leader", "id").distinct()
     return materialize(followers, "followers")
 
@@ -169,16 +169,31 @@ def _components(texts: DataFrame, originals: DataFrame, likeness: Likeness) -> D
 
     alone = "leader", "id", "id as component", "false as is_stray"
     leaders = followers.selectExpr("leader", "leader as id").distinct()
-    families = connected_components(links(leaders.selectExpr(*alone), followers.selectExpr(*alone)))
-    families = materialize(families.withColumnRenamed("node", "id"), "families")
+    families = _families(materialize(links(leaders.selectExpr(*alone), followers.selectExpr(*alone)), "links"))
 
     undecided = materialize(_undecided(followers, families), "undecided")
     bridges, seen = materialize_with(links(undecided.where("is_stray"), undecided), "bridges", links="count(*)")
-    if not seen["links"]:
-        return families
-    merged = connected_components(bridges).selectExpr("node as component", "component as merged")
-    members = families.unionByName(merged.selectExpr("component as id", "component")).distinct()
-    return balanced_join(members, merged, ["component"], "left").selectExpr("id", "nvl(merged, component) as component")
+    return _merged(families, bridges) if seen["links"] else families
+
+
+def _families(links: DataFrame) -> DataFrame:
+    """The `component` of every `id` in `links`.
+
+    The links form stars, so each id first follows its least hub, and only the few hubs are searched for components.
+    """
+    nearest = materialize(summarize(links, ["src"], least="min(dst)"), "nearest")
+    hubs = links.selectExpr("dst as src").distinct()
+    through_members = links.join(nearest, "src").selectExpr("dst as src", "least")
+    between_hubs = through_members.unionByName(nearest.join(hubs, "src", "semi")).withColumnRenamed("least", "dst")
+    return _merged(nearest.unionByName(hubs.selectExpr("src", "src as least")).toDF("id", "component"), between_hubs)
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `id` with its `component`, once the components that `links` connect have become one."""
+    merged = materialize(connected_components(links).toDF("component", "merged"), "merged")
+    members = labels.unionByName(merged.selectExpr("component as id", "component"))
+    relabelled = balanced_join(members, merged, ["component"], "left")
+    return materialize(relabelled.selectExpr("id", "coalesce(merged, component) as component").distinct(), "components")
 
 
 def _undecided(followers: DataFrame, families: DataFrame) -> DataFrame:
@@ -186,7 +201,7 @@ def _undecided(followers: DataFrame, families: DataFrame) -> DataFrame:
     labelled = followers.join(families, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = summarize(labelled, ["leader", "component"], members="count(*)")
     mixed = summarize(sizes, ["leader"], largest="max_by(component, struct(members, component))", parts="count(*)")
-    undecided = balanced_join(labelled, mixed.where("parts > 1"), ["leader"])
+    undecided = balanced_join(labelled, materialize(mixed.where("parts > 1"), "mixed"), ["leader"])
     return undecided.selectExpr("leader", "id", "component", "component != largest as is_stray")
 
 
