@@ -19,6 +19,9 @@ from pyspark.sql.types import DataType
 from tunehouse.folders import Folder
 from tunehouse.session import scratch_folder
 
+# Values take several times more room as Python objects than in Arrow, so a batch is converted in slices.
+_SLICE_BYTES = 4 << 20
+
 _ARCHIVE = "tunehouse-workers.zip"
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -42,7 +45,7 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(function: Callable[[list], Iterable], values: Column, result_type: str) -> Column:
-    """The column that `function` makes of `values`, which it gets one Arrow batch at a time, as a list.
+    """The column that `function` makes of `values`, which it gets a few megabytes at a time, as a list.
 
     Spark broadcasts a large `function`, such as a method of a model, so each executor fetches it once.
     """
@@ -51,7 +54,9 @@ def map_batches(function: Callable[[list], Iterable], values: Column, result_typ
 
     @F.arrow_udf(result_type)
     def mapped(batch: pa.Array) -> pa.Array:
-        return pa.array(function(batch.to_pylist()), arrow_type)
+        step = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
+        slices = (batch.slice(start, step).to_pylist() for start in range(0, max(len(batch), 1), step))
+        return pa.concat_arrays([pa.array(function(values), arrow_type) for values in slices])
 
     return mapped(values)
 
