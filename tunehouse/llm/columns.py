@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
 
 
+def word_runs(rows: DataFrame, words: str, names: Sequence[str], *kept: str) -> DataFrame:
+    """A row for each element of the SQL array `words`, with it and its successors in the columns `names`.
+
+    Successors beyond the end are null. Unlike a lambda over the array, this stays inside generated code.
+    """
+    shifted = ", ".join(f"slice(words, {start}, size(words))" for start in range(1, len(names) + 1))
+    runs = f"inline(arrays_zip({shifted})) as ({', '.join(names)})"
+    return rows.selectExpr(*kept, f"{words} as words").selectExpr(*kept, runs)
+
+
 def document_key() -> Column:
     """A join key for a row's `doc_id` and `text` that also works where ids are null or repeat."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

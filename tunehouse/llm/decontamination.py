@@ -15,18 +15,18 @@ Spark expressions.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tunehouse.functions.sql_text import let, literal
-from tunehouse.llm.columns import document_key, packed, unpacked
+from tunehouse.functions.sql_text import literal
+from tunehouse.llm.columns import document_key, packed, unpacked, word_runs
 from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.skew import lookup
 from tunehouse.session import materialize
 
-_WORDS = f"array_remove(split(lower(text), {literal(r'[^\p{L}\p{M}\p{N}]+')}), '')"
+_WORDS = f"regexp_extract_all(lower(text), {literal(r'[\p{L}\p{M}\p{N}]+')}, 0)"
 
 
 @dataclass(frozen=True)
@@ -83,11 +83,11 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     candidates = materialize(_candidates(texts, entries, ceilings), "candidates")
 
     suspects = lookup(texts, candidates.select("document"), ["document"], "semi")
-    present = _per_width(suspects, ceilings, _shingles, "shingle")
+    present = _per_run(suspects, ceilings, lambda words: f"concat_ws(' ', {', '.join(words)})", "shingle")
     wanted = entries.selectExpr("item", "size", "needed", "posexplode(shingles) as (place, shingle)")
     matches = lookup(present, materialize(wanted, "shingles"), ["shingle"])
     shared = summarize(matches, ["document", "item", "size", "needed"], shared="size(collect_set(place))")
-    confirmed = shared.where("shared >= needed")
+    confirmed = shared.where("shared >= needed").join(candidates, ["document", "item"], "semi")
     return summarize(confirmed, ["document", "item.item_id as item_id"], containment="max(shared / size)")
 
 
@@ -95,11 +95,12 @@ def _sketched_items(items: DataFrame, rule: Containment) -> DataFrame:
     """Each distinct item with its `shingles`, how many are `needed`, its `sketch` and the `least_hits` on it."""
     worded = filled(items.select("item_id", "text"), "item_id", "text").selectExpr("item_id", f"{_WORDS} as words")
     worded = worded.distinct().where(f"size(words) >= {rule.least_words}")
+    runs = "transform(sequence(1, size(words) - width + 1), start -> slice(words, start, width))"
     shingled = worded.selectExpr("*", f"least(size(words), {rule.shingle_words}) as width").selectExpr(
         "struct(item_id, xxhash64(words) as wording) as item",
         "width",
-        f"array_distinct({_shingles('width')}) as shingles",
-        f"sort_array(array_distinct({_hashes('width')})) as hashes",
+        f"array_distinct(transform({runs}, run -> array_join(run, ' '))) as shingles",
+        f"sort_array(array_distinct(transform({runs}, run -> xxhash64(run)))) as hashes",
     )
     sized = shingled.selectExpr(
         "*",
@@ -114,31 +115,20 @@ def _sketched_items(items: DataFrame, rule: Containment) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, entries: DataFrame, ceilings: dict[int, int]) -> DataFrame:
-    """The documents whose sketch shares enough hashes with that of some item."""
+    """Each `document` and `item` whose sketches share enough hashes."""
 
-    def sketch(width: int) -> str:
-        return f"filter({_hashes(width)}, hash -> hash <= {ceilings[width]}L)"
+    def sketched(words: Sequence[str]) -> str:
+        hashed = f"xxhash64({', '.join(words)})"
+        return f"if({hashed} <= {ceilings[len(words)]}L, {hashed}, null)"
 
     index = materialize(entries.selectExpr("item", "least_hits", "explode(sketch) as hash"), "sketches")
-    hits = lookup(_per_width(texts, ceilings, sketch, "hash"), index, ["hash"])
-    pairs = summarize(hits, ["document", "item", "least_hits"], hits="count(*)")
-    return pairs.where("hits >= least_hits").select("document").distinct()
+    hits = lookup(filled(_per_run(texts, ceilings, sketched, "hash"), "hash"), index, ["hash"])
+    pairs = summarize(hits, ["document", "item", "least_hits"], hits="size(collect_set(hash))")
+    return pairs.where("hits >= least_hits").select("document", "item")
 
 
-def _per_width(texts: DataFrame, widths: Iterable[int], values: Callable[[int], str], name: str) -> DataFrame:
-    """One row per `document` and distinct element of the arrays that the SQL `values` make of its `words`."""
-    together = f"array_distinct(concat({', '.join(map(values, widths))}))"
-    return texts.selectExpr("document", f"explode({let('words', _WORDS, together)}) as {name}")
-
-
-def _shingles(width: int | str) -> str:
-    return _each_run(width, f"array_join(slice(words, start, {width}), ' ')")
-
-
-def _hashes(width: int | str) -> str:
-    return _each_run(width, f"xxhash64(slice(words, start, {width}))")
-
-
-def _each_run(width: int | str, value: str) -> str:
-    """SQL for the array of `value` at the `start` of every run of `width` in the array `words`."""
-    return f"transform(if(size(words) >= {width}, sequence(1, size(words) - {width} + 1), array()), start -> {value})"
+def _per_run(texts: DataFrame, widths: Collection[int], value: Callable[[Sequence[str]], str], name: str) -> DataFrame:
+    """A row for each run of words in a `document` that has one of the `widths`, with the SQL `value` of its words."""
+    words = [f"word_{place}" for place in range(max(widths))]
+    values = ", ".join(value(words[:width]) for width in widths)
+    return word_runs(texts, _WORDS, words, "document").selectExpr("document", f"explode(array({values})) as {name}")
