@@ -7,6 +7,7 @@ from tests.llm.made_up import frame
 from tunehouse.llm.blocks import compare_in_blocks
 from tunehouse.llm.hashing import code_points, ngram_hashes
 from tunehouse.llm.sampling import bounded_sample
+from tunehouse.llm.sieve import sieved
 
 
 def test_each_pair_of_a_key_meets_once_and_no_block_is_large(spark):
@@ -36,3 +37,8 @@ def test_ngrams_are_complete_across_pieces_and_stop_at_separators():
     grams = [text[start : start + length] for length in (1, 3, 4) for start in range(len(text) - length + 1)]
     expected = Counter(gram for gram in grams if " " not in gram[1:-1])
     assert sorted(Counter(hashes.tolist()).values()) == sorted(expected.values())
+
+
+def test_the_sieve_keeps_every_key_and_hardly_anything_else(spark):
+    passed = {row.id for row in sieved(spark.range(300_000), spark.range(0, 300_000, 10), "id").collect()}
+    assert passed >= set(range(0, 300_000, 10)) and len(passed) < 30_010

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 
 from tunehouse.functions.sql_text import literal
 from tunehouse.llm.columns import document_key, packed, unpacked, word_runs
+from tunehouse.llm.sieve import sieved
 from tunehouse.operators.frames import filled, summarize
-from tunehouse.operators.skew import lookup
+from tunehouse.operators.skew import Lookup, lookup
 from tunehouse.session import materialize
 
 _WORDS = f"regexp_extract_all(lower(text), {literal(r'[\p{L}\p{M}\p{N}]+')}, 0)"
@@ -85,7 +86,7 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     suspects = lookup(texts, candidates.select("document"), ["document"], "semi")
     present = _per_run(suspects, ceilings, lambda words: f"concat_ws(' ', {', '.join(words)})", "shingle")
     wanted = entries.selectExpr("item", "size", "needed", "posexplode(shingles) as (place, shingle)")
-    matches = lookup(present, materialize(wanted, "shingles"), ["shingle"])
+    matches = _matching(present, wanted, "shingle")
     shared = summarize(matches, ["document", "item", "size", "needed"], shared="size(collect_set(place))")
     confirmed = shared.where("shared >= needed").join(candidates, ["document", "item"], "semi")
     return summarize(confirmed, ["document", "item.item_id as item_id"], containment="max(shared / size)")
@@ -121,12 +122,18 @@ def _candidates(texts: DataFrame, entries: DataFrame, ceilings: dict[int, int])
         hashed = f"xxhash64({', '.join(words)})"
         return f"if({hashed} <= {ceilings[len(words)]}L, {hashed}, null)"
 
-    index = materialize(entries.selectExpr("item", "least_hits", "explode(sketch) as hash"), "sketches")
-    hits = lookup(filled(_per_run(texts, ceilings, sketched, "hash"), "hash"), index, ["hash"])
+    index = entries.selectExpr("item", "least_hits", "explode(sketch) as hash")
+    hits = _matching(filled(_per_run(texts, ceilings, sketched, "hash"), "hash"), index, "hash")
     pairs = summarize(hits, ["document", "item", "least_hits"], hits="size(collect_set(hash))")
     return pairs.where("hits >= least_hits").select("document", "item")
 
 
+def _matching(runs: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """Join the corpus's `runs` to an `index` of the items. If that is too large to broadcast, few runs are shuffled."""
+    wanted = Lookup.of(materialize(index, "index"))
+    return wanted.join(runs if wanted.fits else materialize(sieved(runs, wanted.table, key), "sieved"), [key])
+
+
 def _per_run(texts: DataFrame, widths: Collection[int], value: Callable[[Sequence[str]], str], name: str) -> DataFrame:
     """A row for each run of words in a `document` that has one of the `widths`, with the SQL `value` of its words."""
     words = [f"word_{place}" for place in range(max(widths))]
