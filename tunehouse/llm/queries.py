@@ -19,7 +19,7 @@ from tunehouse.llm import (
 )
 from tunehouse.llm.columns import text_bytes, word_count
 from tunehouse.llm.url_filter import ALLOW, BLOCK, Rule
-from tunehouse.operators.skew import reusable
+from tunehouse.operators.skew import is_large, reusable, spread
 from tunehouse.sources.extract import table_path
 
 SHARDS = 16
@@ -58,7 +58,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.concat(*map(of_kind, kinds))
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _texts(spark, data_dir)
     return personal_data.with_personal_data(docs).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.FORMS),
@@ -69,7 +69,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best supported licence, if any, with its coefficient and extent, and all its licences."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _texts(spark, data_dir)
     found = licenses.with_licenses(docs).withColumn("best", F.get("licenses", 0))
     names = "array_join(sort_array(array_distinct(licenses.license)), ',') as all_licenses"
     return found.selectExpr("doc_id", "best.license", "best.dice", "best.start", "best.end", names)
@@ -79,7 +79,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     model = language.train_language_model(docs.where(~is_held_out()))
-    found = language.with_language(docs.select("doc_id", "text"), model)
+    found = language.with_language(_texts(spark, data_dir), model)
     return found.select("doc_id", is_held_out(), "lang_pred", "score", "bits")
 
 
@@ -92,14 +92,14 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, and 1 if that is high enough to keep it."""
     score = quality_model(spark, data_dir).score("text")
-    scored = read_table(spark, data_dir, "documents").select("doc_id", is_held_out(), score.alias("score"))
+    scored = _texts(spark, data_dir).select("doc_id", is_held_out(), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.LEAST_GOOD_SCORE).cast("int"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linking those that share at least 80% of their word pairs."""
     likeness = near_duplicates.Likeness(shingle_words=2, similarity=0.8)
-    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), likeness)
+    return near_duplicates.near_duplicate_groups(_texts(spark, data_dir), likeness)
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, how many, the greatest containment and the items' ids."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _texts(spark, data_dir)
     return decontamination.with_benchmark_items(docs, read_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
         "size(items) > 0 as contaminated",
@@ -144,3 +144,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = url_filter.train_url_model(url_filter.starter_labels(spark))
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.with_url_verdict(pages, model, URL_RULES).drop("url")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's id and text. A small table is a single row group, so it is dealt out to all cores."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return docs if is_large(docs) else spread(docs, "doc_id")
