@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.functions.sql_text import let, literal
-from tunehouse.llm.columns import packed, text_digest, unpacked
+from tunehouse.llm.columns import packed, text_digest, unpacked, word_runs
 from tunehouse.operators.frames import summarize
 from tunehouse.operators.skew import Lookup, balanced_join
 from tunehouse.session import materialize, materialize_with
@@ -164,16 +164,17 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) ->
     edges = materialize(summarize(edges, ["pattern", "instance"], is_seed="any(is_seed)", uses="sum(copies)"), "edges")
     patterns = summarize(edges, ["pattern"], instances="count(*)", uses="sum(uses)")
     patterns = patterns.where(f"instances >= {settings.least_support}")
-    patterns = materialize(patterns.withColumn("phrase", F.expr("btrim(pattern, '_ ')")), "patterns")
+    phrase = F.expr("xxhash64(array_remove(split(pattern, ' '), '_'))")
+    patterns = materialize(patterns.withColumn("phrase", phrase), "patterns")
     specific = patterns.join(_phrase_counts(docs, patterns.select("phrase")), "phrase")
     specific = specific.where(f"uses >= {settings.least_specificity} * occurrences").select("pattern")
     return materialize(balanced_join(edges, specific, ["pattern"], "semi"), "graph")
 
 
 def _phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The `occurrences` in all texts of at least the given phrases, which have one or two words."""
-    pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)"
-    seen = docs.select("text").selectExpr(f"explode({let('words', _words('text'), f'words || {pairs}')}) as phrase")
+    """The `occurrences` in all texts of at least the given phrases, each the hash of one word or of two."""
+    runs = word_runs(docs, _words("text"), ["word", "next"])
+    seen = runs.selectExpr("explode(array(xxhash64(word), if(next is null, null, xxhash64(word, next)))) as phrase")
     wanted = Lookup.of(phrases)
     if wanted.fits:
         seen = wanted.join(seen, ["phrase"], "semi")
