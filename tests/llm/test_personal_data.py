@@ -70,7 +70,7 @@ def test_patterns_spread_from_seeds_to_unseen_forms_over_several_rounds(spark):
     assert learned_values(with_personal_data(docs)) == {*first_hop, "555 0199 22"}
 
 
-def test_listed_seeds_start_patterns_of_their_own(spark):
+def test_listed_seeds_start_patterns_of_their_own(spark, cluster_plans):
     badges = [f"B{number}" for number in range(500100, 500105)]
     docs = numbered(spark, [f"{prose(badge, 3)} staff badge {badge}" for badge in badges] + ["page B777777"])
     seeds = frame(spark, [(badge,) for badge in [*badges[:4], badges[0], None]], "value string")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tunehouse.functions.sql_text import let, literal
 from tunehouse.llm.columns import packed, text_digest, unpacked, word_runs
+from tunehouse.llm.sieve import sieved
 from tunehouse.operators.frames import summarize
 from tunehouse.operators.skew import Lookup, balanced_join
 from tunehouse.session import materialize, materialize_with
@@ -176,8 +177,7 @@ def _phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     runs = word_runs(docs, _words("text"), ["word", "next"])
     seen = runs.selectExpr("explode(array(xxhash64(word), if(next is null, null, xxhash64(word, next)))) as phrase")
     wanted = Lookup.of(phrases)
-    if wanted.fits:
-        seen = wanted.join(seen, ["phrase"], "semi")
+    seen = wanted.join(seen, ["phrase"], "semi") if wanted.fits else sieved(seen, wanted.table, "phrase")
     return summarize(seen, ["phrase"], occurrences="count(*)")
 
 
