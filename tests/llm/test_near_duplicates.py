@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_rows, bag
 from tests.llm.made_up import cluttered, frame, numbered, prose, words
 from tunehouse.llm import hyperminhash, near_duplicates
+from tunehouse.llm.blocks import compare_in_blocks
 from tunehouse.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 
 
@@ -58,10 +59,26 @@ def test_groups_equal_brute_force(spark):
 
 def test_groups_equal_brute_force_when_families_span_many_blocks(spark, cluster_plans, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", 1500)
+    monkeypatch.setattr(near_duplicates, "_CROWD", 2)
     texts = tangled_corpus()
     assert_rows(near_duplicate_groups(numbered(spark, texts), Likeness(shingle_words=2)), brute_force_groups(texts, 2))
 
 
+def test_strangers_that_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    meetings = []
+
+    def counted(left, right, key, *arguments, **options):
+        meetings.append(left.select(key).join(right.select(key), key).count())
+        return compare_in_blocks(left, right, key, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "compare_in_blocks", counted)
+    strangers = [f"{prose('passage', 100)} {prose(seed, 16 + seed % 30)}" for seed in range(3000)]
+    texts = strangers + [f"{text} again" for text in strangers[:1000]]
+    groups = near_duplicate_groups(numbered(spark, texts))
+    assert_rows(groups.select("doc_id", "component_id"), [(n, n % len(strangers)) for n in range(len(texts))])
+    assert sum(meetings) < 50 * len(texts)
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 150_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \t"), (5, "One\x0bTwo"), (6, "one  two"), (7, "É"), (8, "é")]

@@ -3,7 +3,8 @@
 Equal texts are set aside first. The others become candidates when a band of their registers agrees. Each band's bucket
 elects a leader, which is compared with all its members. That settles a large family of near copies in linear time. Only
 the members that are then still in different groups are compared with each other, in blocks, so no candidate is skipped
-and no pairs are written out. A comparison looks at the sketches first and confirms on the full sets.
+and no pairs are written out. Where many are left, as when strangers share a passage, counting their shingles first
+rules out those that can have no link. A comparison looks at the sketches first and confirms on the full sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ _ESTIMATE_MARGIN = 0.15
 _BLOCK_SHINGLES = 200_000
 _SKETCH_SHINGLES = 100
 
+# Beyond this many strays under one leader, counting shingles costs less than the comparisons that it can save.
+_CROWD = 256
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -58,13 +62,18 @@ class Likeness:
         shifted = (words[start:] for start in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted, strict=False)))
 
-    def sketch(self, text: bytes) -> tuple[int, bytes | None]:
-        """The number of distinct shingles, and their registers if there are any."""
+    def hashes(self, text: bytes) -> np.ndarray:
+        """The hashes of the distinct shingles, in rising order."""
         words = word_hashes(text.lower().split())
         if not len(words):
-            return 0, None
+            return words
         hashes = np.sort(np.concatenate(list(ngram_hashes(words, [min(self.shingle_words, len(words))]))))
-        return 1 + np.count_nonzero(hashes[1:] != hashes[:-1]), hyperminhash.sketch(hashes).tobytes()
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+    def sketch(self, text: bytes) -> tuple[int, bytes | None]:
+        """The number of distinct shingles, and their registers if there are any."""
+        hashes = self.hashes(text)
+        return len(hashes), hyperminhash.sketch(hashes).tobytes() if len(hashes) else None
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -171,7 +180,10 @@ def _components(texts: DataFrame, originals: DataFrame, likeness: Likeness) -> D
     leaders = followers.selectExpr("leader", "leader as id").distinct()
     families = _families(materialize(links(leaders.selectExpr(*alone), followers.selectExpr(*alone)), "links"))
 
-    undecided = materialize(_undecided(followers, families), "undecided")
+    undecided, seen = materialize_with(_undecided(followers, families), "undecided", crowds="any(is_crowded)")
+    if seen["crowds"]:
+        hopeful = _within_reach(undecided.where("is_crowded"), profiles, likeness)
+        undecided = materialize(undecided.where("not is_crowded").unionByName(hopeful), "undecided")
     bridges, seen = materialize_with(links(undecided.where("is_stray"), undecided), "bridges", links="count(*)")
     return _merged(families, bridges) if seen["links"] else families
 
@@ -200,9 +212,41 @@ def _undecided(followers: DataFrame, families: DataFrame) -> DataFrame:
     """The followers of each leader who has several components among them. Those outside the largest are strays."""
     labelled = followers.join(families, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = summarize(labelled, ["leader", "component"], members="count(*)")
-    mixed = summarize(sizes, ["leader"], largest="max_by(component, struct(members, component))", parts="count(*)")
-    undecided = balanced_join(labelled, materialize(mixed.where("parts > 1"), "mixed"), ["leader"])
-    return undecided.selectExpr("leader", "id", "component", "component != largest as is_stray")
+    mixed = summarize(
+        sizes, ["leader"], largest="max_by(component, struct(members, component))", strays="sum(members) - max(members)"
+    )
+    undecided = balanced_join(labelled, materialize(mixed.where("strays > 0"), "mixed"), ["leader"])
+    return undecided.selectExpr(
+        "leader", "id", "component", "component != largest as is_stray", f"strays > {_CROWD} as is_crowded"
+    )
+
+
+def _within_reach(crowds: DataFrame, profiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """The followers in `crowds` that could be similar to a follower of the same leader in another component.
+
+    Two such documents have at most the shingles in common that the first one shares with any other component. Their
+    union is at least the first one and the shingles that the second one's component has to itself. No link is lost.
+    """
+    members = profiles.join(crowds.select("id", "component").distinct(), "id")
+    bounds = summarize(
+        _shared_shingles(members, likeness),
+        ["id"],
+        own="min(size - shared)",
+        room=f"max(ceil(shared / {likeness.similarity}) - size)",
+    )
+    bounded = materialize(crowds.join(bounds, "id"), "bounds")
+    plainest = summarize(bounded, ["leader"], least_own="min(own)")
+    return lookup(bounded, plainest, ["leader"]).where("least_own <= room").select(crowds.columns)
+
+
+def _shared_shingles(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each member: its `id`, its `size`, and how many of its shingles are `shared` with another `component`."""
+    hashes = map_values(lambda text: likeness.hashes(text).view(np.int64), F.col("text"), "array<bigint>")
+    hashed = members.select("id", "size", "component", F.xxhash64("text").alias("wording"), hashes.alias("hashes"))
+    shingles = materialize(hashed, "shingles").withColumn("shingle", F.explode("hashes")).drop("hashes")
+    owners = summarize(shingles, ["shingle"], is_shared="min(component) != max(component)")
+    marked = lookup(shingles, materialize(owners.where("is_shared"), "shared"), ["shingle"], "left")
+    return summarize(marked, ["id", "wording", "size"], shared="count(is_shared)")
 
 
 def _confirmed_links(likeness: Likeness, left: pa.Table, right: pa.Table) -> Iterator[tuple[int, int]]:
