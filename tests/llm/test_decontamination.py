@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_rows, bag
 from tests.llm.made_up import cluttered, frame, numbered, prose, words
+from tunehouse.llm import decontamination
 from tunehouse.llm.decontamination import Containment, drop_contaminated, with_benchmark_items
 
 ITEMS = "item_id bigint, text string"
@@ -17,7 +18,8 @@ def runs(tokens, width):
 def test_items_of_all_sizes_are_found_as_by_brute_force(spark, any_plans, share):
     chance = random.Random(8)
     items = [words(seed, length) for seed, length in enumerate([3, 4, 5, 6, 9, 14, 20, 37, 70, 150, 600] * 2)]
-    items += [words(40, 12) + words(50 + seed, 6) for seed in range(5)]
+    items += [words(40, 12) + words(50 + seed, 1 + 2 * seed) for seed in range(12)]
+    items += [words(41, 90) + words(70 + seed, 20 + 30 * seed) for seed in range(12)]
     texts = []
     for seed in range(250):
         item = chance.choice(items)
@@ -34,6 +36,22 @@ def test_items_of_all_sizes_are_found_as_by_brute_force(spark, any_plans, share)
     assert_rows(found.selectExpr("doc_id", "inline(items)"), expected)
 
 
+def test_a_template_does_not_pair_its_documents_with_all_its_items(spark, monkeypatch):
+    joined, matching = [], decontamination._matching
+
+    def recorded(*arguments):
+        joined.append(matching(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "_matching", recorded)
+    template = prose("template", 15)
+    items = [f"{template} {prose(seed, 20)}" for seed in range(300)]
+    texts = items + [f"{template} {prose(1000 + seed, 20)}" for seed in range(300)]
+    found = with_benchmark_items(numbered(spark, texts), frame(spark, enumerate(items), ITEMS))
+    assert_rows(found.selectExpr("doc_id", "inline(items)"), [(n, n, 1.0) for n in range(len(items))])
+    assert max(rows.count() for rows in joined) < sum(len(text.split()) for text in texts)
+
+
 def test_odd_rows(spark):
     question = "Which river, of all in Åland, runs uphill on Sundays?"
     disguised = f"**{question.upper().replace(' ', ' |\n')}**"

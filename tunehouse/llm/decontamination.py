@@ -4,7 +4,8 @@ An item's containment in a document is the share of its distinct word shingles t
 cannot see that, since a short item barely changes the sketch of a long document. So items are partitioned by size, as
 in LSH Ensemble (Zhu et al., 2016), and each partition sets its own terms:
 
-- An item's sketch is its k least shingle hashes, with k just large enough for the partition's largest size.
+- An item's sketch is its k least shingle hashes, with k just large enough for the partition's largest size. It avoids
+  wording that many items share, so a document that quotes only their template does not meet them all.
 - A document's sketch is all its hashes up to the partition's ceiling, the greatest one in any of those sketches. It
   grows with the document and shrinks as the items get longer.
 
@@ -14,21 +15,24 @@ Spark expressions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tunehouse.functions.sql_text import literal
 from tunehouse.llm.columns import document_key, packed, unpacked, word_runs
 from tunehouse.llm.sieve import sieved
 from tunehouse.operators.frames import filled, summarize
 from tunehouse.operators.skew import Lookup, lookup
-from tunehouse.session import materialize
+from tunehouse.session import materialize, materialize_with
 
 _WORDS = f"regexp_extract_all(lower(text), {literal(r'[\p{L}\p{M}\p{N}]+')}, 0)"
 
+# A shingle of more items than this belongs to a template, such as an instruction that opens every question.
+_TEMPLATE_ITEMS = 8
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -47,11 +51,8 @@ class Containment:
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.least_words) < 1 or not 0 < self.share <= 1:
             raise ValueError("word counts must be positive, and share above 0 and at most 1")
-
-    @property
-    def longest_sketch(self) -> int:
-        """The number of hashes that are all absent from a document that holds the item with a chance of `miss_rate`."""
-        return math.ceil(math.log(self.miss_rate, 1 - self.share)) if self.share < 1 else 1
+        if not 0 < self.miss_rate < 1:
+            raise ValueError("miss_rate must lie between 0 and 1")
 
 
 def with_benchmark_items(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
@@ -76,24 +77,18 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Con
 def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     """Each `document` and `item_id` whose `containment` reaches the rule's share."""
     texts = docs.select(document_key().alias("document"), "text")
-    entries = materialize(_sketched_items(items, rule), "items")
+    entries = materialize(_sketched(_without_templates(_shingled(items, rule)), rule), "items")
     # Partitions of one shingle width have nested document sketches, so the highest ceiling serves them all in one pass.
     ceilings = dict(summarize(entries, ["width"], ceiling="max(array_max(sketch))").collect())
     if not ceilings:
         texts, ceilings = texts.limit(0), {rule.shingle_words: 0}
     candidates = materialize(_candidates(texts, entries, ceilings), "candidates")
-
-    suspects = lookup(texts, candidates.select("document"), ["document"], "semi")
-    present = _per_run(suspects, ceilings, lambda words: f"concat_ws(' ', {', '.join(words)})", "shingle")
-    wanted = entries.selectExpr("item", "size", "needed", "posexplode(shingles) as (place, shingle)")
-    matches = _matching(present, wanted, "shingle")
-    shared = summarize(matches, ["document", "item", "size", "needed"], shared="size(collect_set(place))")
-    confirmed = shared.where("shared >= needed").join(candidates, ["document", "item"], "semi")
+    confirmed = _overlaps(texts, candidates, entries, ceilings).where("shared >= needed")
     return summarize(confirmed, ["document", "item.item_id as item_id"], containment="max(shared / size)")
 
 
-def _sketched_items(items: DataFrame, rule: Containment) -> DataFrame:
-    """Each distinct item with its `shingles`, how many are `needed`, its `sketch` and the `least_hits` on it."""
+def _shingled(items: DataFrame, rule: Containment) -> DataFrame:
+    """Each distinct `item` with its `shingles`, their sorted `hashes`, their number and how many are `needed`."""
     worded = filled(items.select("item_id", "text"), "item_id", "text").selectExpr("item_id", f"{_WORDS} as words")
     worded = worded.distinct().where(f"size(words) >= {rule.least_words}")
     runs = "transform(sequence(1, size(words) - width + 1), start -> slice(words, start, width))"
@@ -103,15 +98,31 @@ def _sketched_items(items: DataFrame, rule: Containment) -> DataFrame:
         f"array_distinct(transform({runs}, run -> array_join(run, ' '))) as shingles",
         f"sort_array(array_distinct(transform({runs}, run -> xxhash64(run)))) as hashes",
     )
-    sized = shingled.selectExpr(
-        "*",
-        "size(shingles) as size",
-        f"ceil(size(shingles) * {rule.share}BD) as needed",
-        "shiftleft(1L, int(ceil(log2(size(shingles))))) as partition_size",
-    )
-    # A document that holds an item lacks at most size - needed of its hashes, so it cannot lack a longer sketch.
-    length = f"int(least(partition_size - ceil(partition_size * {rule.share}BD) + 1, {rule.longest_sketch}))"
-    sketched = sized.selectExpr("item", "width", "shingles", "size", "needed", f"slice(hashes, 1, {length}) as sketch")
+    return shingled.selectExpr("*", "size(shingles) as size", f"int(ceil(size(shingles) * {rule.share}BD)) as needed")
+
+
+def _without_templates(items: DataFrame) -> DataFrame:
+    """Take the `hashes` of templates from each item, the most used first, but always fewer than are `needed`."""
+    hashes = items.selectExpr("item", "explode(hashes) as hash")
+    templates = summarize(hashes, ["hash"], uses="count(*)").where(f"uses > {_TEMPLATE_ITEMS}")
+    templates, seen = materialize_with(templates, "templates", hashes="count(*)")
+    if not seen["hashes"]:
+        return items
+    by_use = "sort_array(collect_list(struct(uses, hash)), false).hash"
+    common = summarize(lookup(hashes, templates, ["hash"]), ["item"], common=by_use)
+    telling = F.expr("array_except(hashes, slice(coalesce(common, array()), 1, needed - 1))")
+    return items.join(common, "item", "left").withColumn("hashes", telling).drop("common")
+
+
+def _sketched(items: DataFrame, rule: Containment) -> DataFrame:
+    """The items with a `sketch` in place of their hashes, and the `least_hits` on it of a document that holds them."""
+    # A document that holds an item lacks at most size - needed of its hashes. So it cannot lack a longer sketch, and
+    # the chance that it lacks a shorter one falls with every hash.
+    partition_size = "shiftleft(1L, int(ceil(log2(size))))"
+    certain = f"{partition_size} - ceil({partition_size} * {rule.share}BD) + 1"
+    likely = f"ceil(try_divide(ln({rule.miss_rate}D), ln((size - needed) / size(hashes))))"
+    sketch = f"slice(hashes, 1, int(least({certain}, {likely}))) as sketch"
+    sketched = items.selectExpr("item", "width", "shingles", "size", "needed", sketch)
     return sketched.selectExpr("*", "greatest(size(sketch) - (size - needed), 1) as least_hits")
 
 
@@ -128,6 +139,17 @@ def _candidates(texts: DataFrame, entries: DataFrame, ceilings: dict[int, int])
     return pairs.where("hits >= least_hits").select("document", "item")
 
 
+def _overlaps(texts: DataFrame, candidates: DataFrame, entries: DataFrame, widths: Collection[int]) -> DataFrame:
+    """How many of the item's shingles are `shared` by the document, for the candidate pairs and no others."""
+    proposed = entries.join(candidates.select("item").distinct(), "item", "semi")
+    wanted = materialize(proposed.selectExpr("item", "size", "needed", "explode(shingles) as shingle"), "wanted")
+    suspects = lookup(texts, candidates.select("document"), ["document"], "semi")
+    runs = _per_run(suspects, widths, lambda words: f"concat_ws(' ', {', '.join(words)})", "shingle")
+    present = _matching(runs, wanted.select("shingle").distinct(), "shingle").distinct()
+    matches = lookup(candidates, wanted, ["item"]).join(present, ["document", "shingle"])
+    return summarize(matches, ["document", "item", "size", "needed"], shared="count(*)")
+
+
 def _matching(runs: DataFrame, index: DataFrame, key: str) -> DataFrame:
     """Join the corpus's `runs` to an `index` of the items. If that is too large to broadcast, few runs are shuffled."""
     wanted = Lookup.of(materialize(index, "index"))
