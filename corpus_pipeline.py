@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.llm import decontamination, mixing, near_duplicates, quality, sharding
 from tunehouse.llm.queries import MIXTURE, SHARDS, SOURCE_WEIGHTS, quality_model, read_table
+from tunehouse.operators.skew import is_large, spread
 from tunehouse.session import build_session, materialize
 
 
@@ -56,6 +57,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the extract's documents. Each result is written to shared scratch and read again."""
     docs = read_table(spark, sf_dir, "documents")
+    if not is_large(docs):
+        # A small table is a single row group, which would leave every stage to one core.
+        docs = materialize(spread(docs, "doc_id"), "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
