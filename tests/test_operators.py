@@ -45,6 +45,17 @@ def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark):
             assert skew.Lookup.of(table).fits == fits
 
 
+@pytest.mark.parametrize(
+    "wrapped", ["binary(text)", "struct(id, text)", "array(text, null)", "map(id, text)", "array(struct(array(text)))"]
+)
+def test_binary_and_nested_values_count_toward_a_lookup_tables_size(spark, wrapped):
+    texts = spark.range(101).selectExpr("id", "if(id > 0, repeat('x', 10000), null) as text")
+    table = texts.selectExpr("id", f"{wrapped} as `the payload`")
+    for limit, fits in [(1_000_000, False), (1_100_000, True)]:
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 1, "spark.tunehouse.broadcastBytes": limit}):
+            assert skew.Lookup.of(table).fits == fits
+
+
 def test_positions_are_dense_across_many_ranges(spark):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = with_position(spark.range(1000).selectExpr("id * 37 % 1000 as value"), ["value"], "place")

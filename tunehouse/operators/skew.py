@@ -18,7 +18,9 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tunehouse.functions.sql_text import identifier
 from tunehouse.session import materialize, materialize_with
 
 DEFAULTS = {
@@ -163,8 +165,8 @@ class Lookup:
             return cls(table, fits=False)
         if source_bytes(table) <= min(threshold, limit):
             return cls(table, fits=True)
-        texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-        row_bytes = " + ".join([f"{_BYTES_PER_CELL * (len(table.columns) + 1)}L", *texts])
+        cells = (_cell_bytes(identifier(field.name), field.dataType) for field in table.schema)
+        row_bytes = " + ".join([f"{_BYTES_PER_CELL}L", *cells])
         table, measured = materialize_with(table, "lookup", size=f"coalesce(sum({row_bytes}), 0)")
         return cls(table, fits=measured["size"] <= limit)
 
@@ -181,3 +183,20 @@ class Lookup:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many `rows`, possibly skewed, to a smaller `table` with an inner, left, semi or anti join."""
     return Lookup.of(table).join(rows, on, how)
+
+
+def _cell_bytes(value: str, kind: DataType) -> str:
+    """SQL for the room that the SQL `value` takes in a broadcast table, with everything that is nested in it."""
+    match kind:
+        case StringType() | BinaryType():
+            parts = [f"octet_length({value})"]
+        case StructType():
+            parts = [_cell_bytes(f"{value}.{identifier(field.name)}", field.dataType) for field in kind]
+        case ArrayType():
+            parts = [f"aggregate({value}, 0L, (total, element) -> total + {_cell_bytes('element', kind.elementType)})"]
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            parts = [_cell_bytes(f"map_entries({value})", ArrayType(entry))]
+        case _:
+            parts = []
+    return " + ".join([f"{_BYTES_PER_CELL}L", *(f"coalesce({part}, 0)" for part in parts)])
