@@ -3,6 +3,7 @@
 import io
 from collections import Counter
 from contextlib import redirect_stdout
+from typing import NamedTuple
 
 import duckdb
 import pyarrow.parquet as pq
@@ -38,6 +39,36 @@ def files_read(frame) -> int:
     return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
 
 
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
+    tasks: int
+
+
+def shuffles_of(frame) -> list[Shuffle]:
+    """What each shuffle moves when the frame is computed."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            yield Shuffle(list(node.schema().fieldNames()), rows, node.numPartitions())
+        elif kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
+def rows_shuffled(frame, column) -> int:
+    """The number of rows with a `column` that all of the frame's shuffles move."""
+    return sum(shuffle.rows for shuffle in shuffles_of(frame) if column in shuffle.columns)
+
+
 def input_rows(data_dir, table) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tunehouse.analytics.sessions import SESSION
 from tunehouse.operators.frames import summarize, union_all
 from tunehouse.operators.ranking import with_share
+from tunehouse.operators.skew import per_key, tasks_for
 from tunehouse.schema import ARTISTS, EVENT_REJECTS, SONG_REJECTS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS, Table
+from tunehouse.session import materialize_with
 from tunehouse.warehouse import Warehouse
 from tunehouse.writer import BATCH, WRITE
 
@@ -51,19 +55,15 @@ def user_counts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
 
 
 def changes(warehouse: Warehouse, before: Mapping[Table, DataFrame]) -> DataFrame:
-    """The rows `inserted`, `updated` and `deleted` in each table since it was read as `before`.
+    """The rows `inserted`, `updated` and `deleted` in each table since `Warehouse.read` gave it as `before`.
 
     Users, songs and artists compare by id. The others compare as multisets without their identity, so nothing in them
     counts as updated.
     """
 
     def compare(table: Table) -> DataFrame:
-        old, new = before[table].selectExpr("*", "true as old"), warehouse.read(table).selectExpr("*", "false as old")
-        counts = summarize(old.unionByName(new), table.data_columns, had="count_if(old)", has="count_if(not old)")
-        if table in (USERS, SONGS, ARTISTS):
-            counts = summarize(counts, table.key, had="sum(had)", has="sum(has)", variants="count(*)")
-        else:
-            counts = counts.selectExpr("*", "1 as variants")
+        sides = _both_sides(before[table], warehouse.read(table))
+        counts = _tally_by_id(sides, table) if table in (USERS, SONGS, ARTISTS) else _tally_by_value(sides, table)
         return counts.selectExpr(
             f"'{table.name}' as table_name",
             "coalesce(sum(had), 0) as rows_before",
@@ -142,3 +142,48 @@ def describe(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
         )
 
     return union_all(map(columns, tables))
+
+
+def _both_sides(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of two readings of a table, each with its `file` and whether it is `old`."""
+    return union_all(
+        rows.selectExpr("*", f"{old} as old", "input_file_name() as file")
+        for rows, old in [(before, True), (after, False)]
+    )
+
+
+def _tally(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How many rows each group `had` and `has`."""
+    return summarize(sides, by, had="count_if(old)", has="count_if(not old)")
+
+
+def _tally_equal_rows(sides: DataFrame, columns: Sequence[str], rows: int) -> DataFrame:
+    """`_tally` by all `columns`. Rows are dealt by session if they have one, as those repeat most of their text."""
+    key = SESSION if set(SESSION) <= set(columns) else columns
+    return per_key(sides, key, tasks_for(sides.sparkSession, rows), lambda dealt: _tally(dealt, columns))
+
+
+def _tally_by_id(sides: DataFrame, table: Table) -> DataFrame:
+    def tally(dealt: DataFrame) -> DataFrame:
+        counts = _tally(dealt, table.data_columns)
+        return summarize(counts, table.key, had="sum(had)", has="sum(has)", variants="count(*)")
+
+    return per_key(sides, table.key, tasks_for(sides.sparkSession, sides.count()), tally)
+
+
+def _tally_by_value(sides: DataFrame, table: Table) -> DataFrame:
+    """Counts whose surpluses on either side add up to those of the rows as multisets.
+
+    Files never change, so the rows of a file that is on both sides cancel out. The other rows are compared in full,
+    unless they are all on one side.
+    """
+    files, own = materialize_with(
+        _tally(sides, ["file"]), "files", old="sum(if(had = has, 0, had))", new="sum(if(had = has, 0, has))"
+    )
+    counts = files.select("had", "has")
+    if own["old"] and own["new"]:
+        # One row per file, like the listing that Spark itself holds for the scan.
+        unshared = sides.join(F.broadcast(files.where("had != has")), "file", "left_semi")
+        compared = _tally_equal_rows(unshared, table.data_columns, own["old"] + own["new"])
+        counts = counts.where("had = has").unionByName(compared.select("had", "has"))
+    return counts.selectExpr("*", "1 as variants")

@@ -6,21 +6,24 @@ Everything here chooses a plan; nothing here changes a result. The choices are t
 - `spark.tunehouse.broadcastBytes`: the measured size up to which a lookup table is sent to every executor.
 - `spark.tunehouse.hotKeyRows`: the least number of rows that can make a key hot.
 - `spark.tunehouse.replayRows`: the rows of a micro-batch when history is replayed through a streaming job.
+- `spark.tunehouse.taskRows`: the rows that one task groups, where the number of tasks follows the input.
 
 If `spark.sql.autoBroadcastJoinThreshold` turns broadcasts off, no lookup table is broadcast either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tunehouse.functions.sql_text import identifier
+from tunehouse.operators.frames import summarize
 from tunehouse.session import materialize, materialize_with
 
 DEFAULTS = {
@@ -28,6 +31,7 @@ DEFAULTS = {
     "spark.tunehouse.broadcastBytes": 128 << 20,
     "spark.tunehouse.hotKeyRows": 100_000,
     "spark.tunehouse.replayRows": 200_000_000,
+    "spark.tunehouse.taskRows": 500_000,
 }
 
 # The bytes on disk that make a full task, and the fewest that are worth starting one for.
@@ -75,6 +79,12 @@ def partitions_for(rows: DataFrame) -> int:
     return min(shuffle_partitions(spark), needed)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that gives each a bounded share of so many `rows`, and keeps the cores busy."""
+    least = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(least, math.ceil(rows / setting(spark, "taskRows")))
+
+
 def reusable(rows: DataFrame, label: str) -> DataFrame:
     """`rows` for several uses: written once if they come from a large input, since a small one is cheaper to redo."""
     return materialize(rows, label) if is_large(rows) else rows
@@ -112,18 +122,19 @@ class HotKeys:
         return F.expr(f"xxhash64({', '.join(self.columns)}) in ({', '.join(map(str, hashes))})")
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+def hot_keys(rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> HotKeys:
     """Find, from a sample, the keys that would fill more than half of an average task on their own.
 
     By that definition there are fewer than twice as many as shuffle partitions, which bounds what is collected. Each
     gets enough pieces to bring it under that size, as a power of 8 so that there are only a few different counts.
+    Pass the number of `tasks` if it is not the session's number of shuffle partitions.
     """
     if not is_large(rows):
         return HotKeys(columns, {})
     least_rows = setting(rows.sparkSession, "hotKeyRows")
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     counts = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
-    half_a_task = counts.agg(F.sum("count") / (2 * shuffle_partitions(rows.sparkSession))).scalar()
+    half_a_task = counts.agg(F.sum("count") / (2 * (tasks or shuffle_partitions(rows.sparkSession)))).scalar()
     frequent = counts.where(F.col("count") >= least_rows * fraction).withColumn("load", F.col("count") / half_a_task)
     hot = frequent.where("load > 1").selectExpr("int(pow(8, ceil(log(8, load)))) as pieces", "hash")
     hashes: dict[int, list[int]] = {}
@@ -132,6 +143,21 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     return HotKeys(columns, hashes)
 
 
+def per_key(
+    rows: DataFrame, key: Sequence[str], tasks: int, work: Callable[[DataFrame], DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
+    """Deal `rows` to `tasks` by `key` and apply `work`, which must treat the rows of each key on their own.
+
+    This is for groups of very few rows. Spark would hold a whole input split in memory to aggregate them before the
+    shuffle, and gain nothing. Here any groupings that include the key share one shuffle, in which rows of one key stay
+    together and compress well. The rows of `hot` keys are not dealt, so Spark combines and spreads them as usual.
+    """
+    hot = hot_keys(rows, key, tasks) if hot is None else hot
+    if not hot:
+        return work(rows.repartition(tasks, *key))
+    return work(rows.where(~hot.matches).repartition(tasks, *key)).unionByName(work(rows.where(hot.matches)))
+
+
 def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join on `hot.columns`, spreading each hot key of `rows` over many tasks that all get its rows of `table`."""
     if not hot:
@@ -159,15 +185,12 @@ class Lookup:
         A source within Spark's own broadcast threshold settles it. Otherwise the table is written once and measured.
         """
         spark = table.sparkSession
-        threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        limit = setting(spark, "broadcastBytes")
+        threshold, limit = _broadcast_threshold(spark), setting(spark, "broadcastBytes")
         if threshold < 0:
             return cls(table, fits=False)
         if source_bytes(table) <= min(threshold, limit):
             return cls(table, fits=True)
-        cells = (_cell_bytes(identifier(field.name), field.dataType) for field in table.schema)
-        row_bytes = " + ".join([f"{_BYTES_PER_CELL}L", *cells])
-        table, measured = materialize_with(table, "lookup", size=f"coalesce(sum({row_bytes}), 0)")
+        table, measured = materialize_with(table, "lookup", size=f"coalesce(sum({_row_bytes(table)}), 0)")
         return cls(table, fits=measured["size"] <= limit)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None) -> DataFrame:
@@ -179,12 +202,52 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, hot_keys(rows if like is None else like, on), how)
 
+    def match(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """An inner join for `rows` that are cheap to read again but wide to shuffle.
+
+        If the table does not fit, the entries that `rows` use most are broadcast, as many as the limit allows. Only the
+        rarer entries and their rows are shuffled, and entries that no row uses are not moved at all.
+        """
+        spark = rows.sparkSession
+        # Equal values of different types have different hashes.
+        if self.fits or _broadcast_threshold(spark) < 0 or rows.select(*on).dtypes != self.table.select(*on).dtypes:
+            return self.join(rows, on)
+        hashed = rows.withColumn("_hash", F.xxhash64(*on))
+        # A tier is a quarter of a doubling in use, so there are at most 256.
+        used = Lookup.of(summarize(hashed, ["_hash"], _tier="int(4 * log2(count(*)))"))
+        entries = used.join(self.table.withColumn("_hash", F.xxhash64(*on)), ["_hash"])
+        entries = entries if used.fits else materialize(entries, "entries")
+        tiers = summarize(entries, ["_tier as tier"], size=f"sum({_row_bytes(self.table)})", entries="count(*)")
+        tiers, limit = sorted(tiers.collect(), reverse=True), setting(spark, "broadcastBytes")
+        beyond = [tier for tier, size in zip(tiers, accumulate(t.size for t in tiers), strict=True) if size > limit]
+        is_popular = F.col("_tier") > (beyond[0].tier if beyond else -1)
+        popular, rare = entries.where(is_popular), entries.where(~is_popular)
+
+        matched = rows.join(F.broadcast(popular.drop("_hash", "_tier")), list(on))
+        if not beyond:
+            return matched
+        if 2 * _BYTES_PER_CELL * sum(tier.entries for tier in beyond) <= limit:
+            others = hashed.join(F.broadcast(rare.select("_hash")), "_hash", "left_semi")
+        else:
+            others = hashed.join(F.broadcast(popular.select("_hash")), "_hash", "left_anti")
+        return matched.unionByName(balanced_join(others.drop("_hash"), rare.drop("_hash", "_tier"), on))
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many `rows`, possibly skewed, to a smaller `table` with an inner, left, semi or anti join."""
     return Lookup.of(table).join(rows, on, how)
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _row_bytes(table: DataFrame) -> str:
+    """SQL for the room that a row of `table` takes when it is broadcast."""
+    cells = (_cell_bytes(identifier(field.name), field.dataType) for field in table.schema)
+    return " + ".join([f"{_BYTES_PER_CELL}L", *cells])
+
+
 def _cell_bytes(value: str, kind: DataType) -> str:
     """SQL for the room that the SQL `value` takes in a broadcast table, with everything that is nested in it."""
     match kind:

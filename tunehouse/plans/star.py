@@ -57,7 +57,7 @@ def catalog_lookup(catalog: DataFrame) -> Lookup:
 
 def match_plays(events: DataFrame, catalog: Lookup) -> DataFrame:
     """The fact rows of `events`, not yet numbered: each with its song's ids and with `ts` as `start_time`."""
-    return catalog.join(filled(events, *MATCH_KEY), MATCH_KEY).withColumnRenamed("ts", "start_time")
+    return catalog.match(filled(events, *MATCH_KEY), MATCH_KEY).withColumnRenamed("ts", "start_time")
 
 
 class Star(ABC):
