@@ -7,12 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
-from tests.compare import assert_matches_sql, assert_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, shuffles_of, sql_rows
 from tests.test_refresh import CONTENTS
+from tunehouse.audits import inventory
 from tunehouse.folders import Folder
 from tunehouse.plans import definitions, queries, refresh
+from tunehouse.plans.incremental import PLAYS_BY_DATE
 from tunehouse.plans.maintenance import compact, erase_users
 from tunehouse.schema import EVENT_REJECTS, SONGPLAYS, STAGING_EVENTS, TIME, Table, fields
+from tunehouse.session import configured
 from tunehouse.sources import extract
 from tunehouse.warehouse import Warehouse
 
@@ -81,6 +84,19 @@ def test_weekly_appends_end_in_one_file_per_date(spark, odd_extract):
     assert {row.files_after for row in rows} == {1} and max(row.files_before for row in rows) > 1
 
 
+def test_plays_are_compared_in_bounded_tasks_and_without_their_file_names(spark):
+    values = {"songplay_id": "id", "start_time": "nullif(id, 0)", "user_id": "id % 7", "session_id": "id"}
+    plays = spark.range(100).selectExpr(*(f"{values.get(name, 'null')} as {name}" for name in PLAYS_BY_DATE.columns))
+    warehouse = Warehouse.scratch(spark)
+    before = warehouse.store(PLAYS_BY_DATE, plays)
+    after = warehouse.store(PLAYS_BY_DATE, plays.where("songplay_id != 9").replace(5, 500, "session_id"))
+    with configured(spark, {"spark.tunehouse.taskRows": 20}):
+        effect = inventory.compaction_effect(before, after)
+    assert_rows(effect, [(None, 1, 1, 1, 1, 1, 1), (date(1970, 1, 1), 99, 98, 97, 7, 1, 1)])
+    (wide,) = [shuffle for shuffle in shuffles_of(effect) if "user_agent" in shuffle.columns]
+    assert wide.tasks == 10 and set(wide.columns) == {*before.columns, "old"}
+
+
 def test_a_stopped_erasure_is_completed_and_leaves_no_trace_on_storage(spark, odd_extract, tmp_path):
     class Failing(Warehouse):
         def _write(self, table, *arguments, **options):

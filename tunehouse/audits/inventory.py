@@ -78,27 +78,19 @@ def changes(warehouse: Warehouse, before: Mapping[Table, DataFrame]) -> DataFram
 
 def compaction_effect(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per `play_date` of a stored fact that was read twice: its plays and files each time, and the plays in both."""
-    sides = union_all(
-        plays.selectExpr("*", f"{old} as old", "input_file_name() as file")
-        for plays, old in [(before, True), (after, False)]
-    )
-    plays = summarize(
-        sides,
-        before.columns,
-        had="count_if(old)",
-        has="count_if(not old)",
-        old_file="max(if(old, file, null))",
-        new_file="max(if(old, null, file))",
-    )
+    sides = _both_sides(before, after)
+    files, read = materialize_with(_tally(sides, ["play_date", "file"]), "files", total="coalesce(sum(had + has), 0)")
+    files = files.selectExpr("play_date", "had > 0 as old_file", "has > 0 as new_file")
+    plays = _tally_equal_rows(sides, before.columns, read["total"]).select("play_date", "user_id", "had", "has")
     return summarize(
-        plays,
+        plays.unionByName(files, allowMissingColumns=True),
         ["play_date"],
         plays_before="sum(had)",
         plays_after="sum(has)",
         plays_kept="sum(least(had, has))",
         listeners="count(distinct if(has > 0, user_id, null))",
-        files_before="count(distinct old_file)",
-        files_after="count(distinct new_file)",
+        files_before="count_if(old_file)",
+        files_after="count_if(new_file)",
     )
 
 
