@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up, plain_json
-from tests.compare import assert_matches_sql, assert_rows, files_read, input_rows
+from tests.compare import assert_matches_sql, assert_rows, files_read, input_rows, rows_shuffled
 from tunehouse.functions.epoch import DAY_MS, MINUTE_MS, midnight_ms
 from tunehouse.plans.queries import song_catalog
 from tunehouse.schema import EVENT_REJECTS, STAGING_EVENTS
@@ -16,6 +16,7 @@ from tunehouse.streaming import definitions, ingest, queries, traffic, users
 from tunehouse.streaming.job import Flow, StreamJob
 from tunehouse.streaming.replay import by_log_date, replay
 from tunehouse.warehouse import Warehouse
+from tunehouse.writer import write_rows
 
 JOBS = {
     ingest.PlayMatcher: definitions.STREAMED_PLAYS,
@@ -113,6 +114,34 @@ def test_looking_for_copies_of_one_day_opens_only_its_files(spark):
     assert files_read(job.warehouse.read(ingest.UNIQUE_EVENTS).where(f"filed_under = {rows[0]['ts'] // DAY_MS}")) == 1
 
 
+def test_events_are_shuffled_once_on_their_way_to_the_table(spark, monkeypatch):
+    def measured(table, rows, *place):
+        shuffled.append(rows_shuffled(rows, "user_agent"))
+        return write_rows(table, rows, *place)
+
+    shuffled = []
+    monkeypatch.setattr("tunehouse.warehouse.write_rows", measured)
+    rows = [made_up.event(ts=number * DAY_MS // 20, session_id=number) for number in range(100)]
+    deliveries = [made_up.events_frame(spark, part) for part in (rows[:50], rows[45:])]
+    assert replay(ingest.EventDeduplicator(Warehouse.scratch(spark)), deliveries).count() == 100
+    assert shuffled == [50, 55 + 5]
+
+
+def test_one_huge_session_is_deduplicated_by_many_tasks(spark, cluster_plans):
+    rows = [made_up.event(user_id=1, session_id=1, ts=min(number, 199)) for number in range(400)]
+    job = ingest.EventDeduplicator(Warehouse.scratch(spark))
+    assert_rows(replay(job, [made_up.events_frame(spark, rows)] * 2).select("ts"), [(ts,) for ts in range(200)])
+    assert job.warehouse.files(ingest.UNIQUE_EVENTS).count() == 4
+
+
+def test_an_empty_micro_batch_adds_no_event(spark, tmp_path):
+    job, events = ingest.EventDeduplicator(Warehouse.scratch(spark)), made_up.events_frame(spark, [made_up.event()])
+    for arrived, stored in [(0, 0), (1, 1), (0, 1)]:
+        events.limit(arrived).write.parquet(str(tmp_path), mode="append")
+        job.catch_up(spark.readStream.schema(events.schema).parquet(str(tmp_path)))
+        assert job.result().count() == stored
+
+
 def test_deliveries_hold_every_event_once(spark, odd_extract):
     events = extract.staged_events(spark, odd_extract)
     assert_rows(events, [row for delivery in by_log_date(events, 5) for row in delivery.collect()])

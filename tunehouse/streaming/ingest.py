@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunehouse.analytics.sessions import SESSION
 from tunehouse.functions import epoch
 from tunehouse.operators.frames import summarize
-from tunehouse.operators.skew import lookup
+from tunehouse.operators.skew import hot_keys, lookup, tasks_for
 from tunehouse.plans.incremental import TRACED_PLAYS
 from tunehouse.plans.star import MATCH_KEY, catalog_lookup, match_plays
 from tunehouse.schema import EVENT_REJECTS, SONGPLAYS, STAGING_EVENTS, Field
@@ -44,7 +45,7 @@ class EventDeduplicator(StreamJob):
 
     No watermark could ever expire that state, so the stored table serves as the memory instead of the state store. A
     micro-batch reads back only the days that its own events are filed under, and compares in full only the stored rows
-    that have the hash of one of them.
+    that have the hash of one of them. Its events are shuffled once: the task that drops the copies writes the rest.
     """
 
     columns = tuple(STAGING_EVENTS.data_columns)
@@ -57,17 +58,32 @@ class EventDeduplicator(StreamJob):
         return self.warehouse.read_or_empty(UNIQUE_EVENTS).select(*self.columns)
 
     def _add_unseen(self, events: DataFrame, batch: str) -> None:
+        # The calendar bounds the list of days, and so the window and the broadcast of their sizes.
+        days = summarize(events, ["filed_under"], _rows="count(*)")
+        days = days.selectExpr("*", "sum(_rows) over (order by filed_under) - _rows as _before")
+        days, arrived = materialize_with(days, "days", days="collect_set(filed_under)", total="greatest(sum(_rows), 1)")
         both = events.selectExpr("*", "false as seen")
         if self.warehouse.exists(UNIQUE_EVENTS):
-            row_hash = f"xxhash64({', '.join(self.columns)}) as row_hash"
-            # The calendar bounds the list of days.
-            hashes, arrived = materialize_with(
-                events.selectExpr("filed_under", row_hash).distinct(), "hashes", days="collect_set(filed_under)"
-            )
-            stored = self.warehouse.read(UNIQUE_EVENTS).where(F.col("filed_under").isin(arrived["days"]))
-            alike = lookup(stored.selectExpr("*", row_hash), hashes.select("row_hash"), ["row_hash"], "left_semi")
-            both = both.unionByName(alike.selectExpr(*events.columns, "true as seen"))
-        self.warehouse.append(UNIQUE_EVENTS, summarize(both, events.columns, seen="any(seen)").where("not seen"), batch)
+            both = both.unionByName(self._stored_alike(events, arrived["days"]).selectExpr("*", "true as seen"))
+
+        # Each task gets an equal stretch of the days. A session's rows stay together, where they compress well.
+        tasks = tasks_for(events.sparkSession, arrived["total"])
+        draw = F.xxhash64(*SESSION)
+        if hot := hot_keys(events, ["filed_under", *SESSION], tasks):
+            both = both.where(~hot.matches).unionByName(both.where(hot.matches).distinct())
+            draw = F.when(hot.matches, F.xxhash64(*self.columns)).otherwise(draw)
+        task = F.expr(f"int((_before + pmod(_draw, _rows)) * {tasks} div {arrived['total']})")
+        dealt = both.withColumn("_draw", draw).join(F.broadcast(days), "filed_under").withColumn("_task", task)
+        groups = summarize(dealt.repartitionById(tasks, "_task"), ["_task", *events.columns], seen="any(seen)")
+        self.warehouse.append(UNIQUE_EVENTS, groups.where("not seen"), batch, redistribute=False)
+
+    def _stored_alike(self, events: DataFrame, days: list[int]) -> DataFrame:
+        """The stored rows of some `days` that have the hash of one of `events`."""
+        row_hash = f"xxhash64({', '.join(self.columns)}) as row_hash"
+        stored = self.warehouse.read(UNIQUE_EVENTS).where(F.col("filed_under").isin(days))
+        stored_days = [day for (day,) in stored.select("filed_under").distinct().collect()]
+        hashes = events.where(F.col("filed_under").isin(stored_days)).selectExpr(row_hash).distinct()
+        return lookup(stored.selectExpr("*", row_hash), hashes, ["row_hash"], "left_semi").select(*events.columns)
 
 
 class PlayMatcher(StreamJob):
