@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from tunehouse.functions import epoch
 from tunehouse.operators.frames import filled, summarize, union_all
 from tunehouse.operators.ranking import with_share
+from tunehouse.operators.skew import Lookup, hot_keys, per_key, tasks_for
 from tunehouse.schema import ARTISTS, SONGS, STAGING_EVENTS, USERS
+from tunehouse.session import materialize_with
 
 
 def dimension_conflicts(events: DataFrame, song_records: DataFrame) -> DataFrame:
@@ -24,10 +26,33 @@ def dimension_conflicts(events: DataFrame, song_records: DataFrame) -> DataFrame
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:
-    """One row per event that was delivered more than once: equal in everything but its id and its day of delivery."""
+    """One row per event that was delivered more than once: equal in everything but its id and its day of delivery.
+
+    Hashes are counted first, and only the events that share one are compared in full. If those hashes are too many to
+    broadcast, all events are. Either way the number of tasks follows the rows, so each task holds a bounded share.
+    """
+    spark, key = events.sparkSession, ["row_hash"]
+    hashed = events.selectExpr("*", f"xxhash64({', '.join(STAGING_EVENTS.data_columns)}) as row_hash")
+    tasks = tasks_for(spark, events.count())
+    hot = hot_keys(hashed, key, tasks)
+    repeats = per_key(hashed, key, tasks, lambda rows: summarize(rows, key, copies="count(*)").where("copies > 1"), hot)
+    repeats, alike = materialize_with(repeats, "repeats", total="coalesce(sum(copies), 0)")
+    shared = Lookup.of(repeats.select(*key))
+    if shared.fits:
+        hashed, tasks = shared.join(hashed, key, "left_semi"), tasks_for(spark, alike["total"])
+    return per_key(hashed, key, tasks, _copies, hot)
+
+
+def late_arrivals(events: DataFrame) -> DataFrame:
+    """Each log day's events by the days since they happened, which shows how far back incremental loads must reach."""
+    lag = f"unix_date(log_date) - {epoch.epoch_day('ts')} as lag_days"
+    return with_share(summarize(events, ["log_date", lag], events="count(*)"), "events", ["log_date"])
+
+
+def _copies(hashed: DataFrame) -> DataFrame:
     groups = summarize(
-        events,
-        STAGING_EVENTS.data_columns,
+        hashed,
+        ["row_hash", *STAGING_EVENTS.data_columns],
         first_event_id="min(staging_event_id)",
         copies="count(*)",
         first_log_date="min(log_date)",
@@ -37,12 +62,6 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     return repeated.select("first_event_id", "copies", "first_log_date", "last_log_date", "user_id", "ts")
 
 
-def late_arrivals(events: DataFrame) -> DataFrame:
-    """Each log day's events by the days since they happened, which shows how far back incremental loads must reach."""
-    lag = f"unix_date(log_date) - {epoch.epoch_day('ts')} as lag_days"
-    return with_share(summarize(events, ["log_date", lag], events="count(*)"), "events", ["log_date"])
-
-
 def _conflicts(rows: DataFrame, dimension: str, key: str, attributes: Sequence[str]) -> DataFrame:
     variants = summarize(filled(rows, key), [key, *attributes], copies="count(*)")
     # Null is a value of its own, so a column also differs if only some of the variants fill it.
