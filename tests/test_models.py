@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 
 from tests import made_up, plain_graphs
-from tests.compare import assert_rows, sql_rows
+from tests.compare import assert_rows, shuffles_of, sql_rows
 from tunehouse.analytics import queries as analytics
 from tunehouse.analytics import sketches
 from tunehouse.functions.epoch import HOUR_MS, midnight_ms
-from tunehouse.models import churn, forecast, queries, recommend, segments
+from tunehouse.models import artist_graph, churn, forecast, queries, recommend, segments
+from tunehouse.session import materialize
 from tunehouse.sources.extract import staged_events
 
 LISTENS = "(from staging_events where song is not null and artist is not null and user_id is not null)"
@@ -74,6 +75,37 @@ def test_recommendations_list_all_unheard_artists_if_there_are_few(spark, any_pl
     assert_rows(offered.select("user_id", "artist"), [(2, "b"), (2, "c"), (2, "d"), (3, "a"), (3, "d")])
 
 
+def test_offers_are_shuffled_once_as_numbers_and_rank_as_if_all_artists_were_scored(spark, monkeypatch):
+    def measured(rows, label):
+        shuffles.extend(shuffles_of(rows))
+        return materialize(rows, label)
+
+    heard = {user: {f"{(user + step // 3) % 3}-{user * step % 11}" for step in range(4)} for user in range(40)}
+    rows = [
+        made_up.event(user_id=user, session_id=1, ts=step, artist=artist, song="s")
+        for user in heard
+        for step, artist in enumerate(sorted(heard[user]))
+    ]
+    events, shuffles = made_up.events_frame(spark, rows), []
+    community = dict(artist_graph.communities(events).select("artist", "community").collect())
+    listeners, volumes = Counter(row["artist"] for row in rows), Counter(community[row["artist"]] for row in rows)
+
+    def score(user, artist):
+        known = sum(community[other] == community[artist] for other in heard[user])
+        chance = known * (listeners[artist] / volumes[community[artist]]) + listeners[artist] / len(rows)
+        return chance / (len(heard[user]) + 1)
+
+    def best(user):
+        unheard = sorted(listeners.keys() - heard[user], key=lambda artist: (-score(user, artist), artist))
+        return [(user, rank, artist, score(user, artist)) for rank, artist in enumerate(unheard[:3], 1)]
+
+    monkeypatch.setattr(recommend, "materialize", measured)
+    offered = recommend.new_artists(events, k=3)
+    assert_rows(offered, [row for user in heard for row in best(user)])
+    moved = [shuffle.columns for shuffle in shuffles + shuffles_of(offered) if shuffle.rows > len(rows)]
+    assert moved == [["user_id", "item", "score"]]
+
+
 def test_an_artist_with_300_equally_likely_neighbours_still_leads_to_them(spark):
     sessions = [["hub", f"near {number}"] for number in range(300)] + [["hit", "other hit"]] * 300 + [["hub"]]
     rows = [

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.models.artist_graph import communities
-from tunehouse.operators.frames import filled, summarize
-from tunehouse.operators.identity import with_position
+from tunehouse.operators.frames import filled, summarize, union_all
+from tunehouse.operators.identity import with_ordinal, with_position
 from tunehouse.operators.ranking import top_per_group, with_share
-from tunehouse.operators.skew import balanced_join, lookup
+from tunehouse.operators.skew import Lookup, hot_keys, lookup, per_key, tasks_for
 from tunehouse.session import materialize, materialize_with
 
 # Each user is taken to have heard this many more artists, drawn from everyone's taste.
@@ -35,20 +35,33 @@ def new_artists(events: DataFrame, k: int = 10) -> DataFrame:
     heard, totals = materialize_with(heard, "heard", pairs="count(*)")
     artists = summarize(heard, ["artist"], listeners="count(*)").join(communities(events), "artist", "left")
     artists = artists.selectExpr("artist", "coalesce(community, artist) as community", "listeners")
+    # Numbers that rise with the names keep the offers small and break ties the same way.
     artists = materialize(with_share(materialize(artists, "artists"), "listeners", ["community"]), "shares")
-    tastes = summarize(lookup(heard, artists, ["artist"]), ["user_id", "community"], known="count(*)")
-    tastes = materialize(tastes, "tastes")
-    users = summarize(tastes, ["user_id"], known="sum(known)")
-
-    offers = _chart_offers(tastes, artists, "community", k).unionByName(_chart_offers(users, artists, "0", k))
-    new = offers.distinct().join(heard, ["user_id", "artist"], "left_anti")
-    new = balanced_join(materialize(new, "offers"), tastes, ["user_id", "community"], "left")
-    chance = f"coalesce(known, 0) * share + {_PRIOR_ARTISTS} * listeners / {totals['pairs']}"
-    scores = balanced_join(new, users.withColumnRenamed("known", "all_known"), ["user_id"]).selectExpr(
-        "user_id", "artist", f"({chance}) / (all_known + {_PRIOR_ARTISTS}) as score"
-    )
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), "artist"], k)
-    return best.select("user_id", "rank", "artist", "score")
+    artists = with_ordinal(artists, ["artist"], "item")
+    names = Lookup.of(artists.select("artist", "item", "community"))
+    known = names.join(heard, ["artist"])
+    tastes = summarize(known, ["user_id", "community"], known="count(*)")
+    tastes, charts = materialize_with(tastes, "tastes", wanted="count(*)")
+    users = materialize(summarize(tastes, ["user_id"], all_known="sum(known)"), "users")
+
+    def scored(offers: DataFrame, known_in_community: str) -> DataFrame:
+        chance = f"{known_in_community} * share + {_PRIOR_ARTISTS} * listeners / {totals['pairs']}"
+        return offers.selectExpr("user_id", "item", f"({chance}) / (all_known + {_PRIOR_ARTISTS}) as score")
+
+    def best_unheard(offers: DataFrame) -> DataFrame:
+        merged = summarize(offers, ["user_id", "item"], score="max(score)", heard="any(score is null)")
+        return top_per_group(merged.where("not heard").drop("heard"), ["user_id"], [F.desc("score"), "item"], k)
+
+    # The overall chart gives only the prior. An artist who is due more either gets it from their community's chart,
+    # or stands behind `k` better ones there.
+    offers = [
+        scored(_chart_offers(lookup(tastes, users, ["user_id"]), artists, "community", k), "known"),
+        scored(_chart_offers(users.selectExpr("*", "all_known as known"), artists, "0", k), "0"),
+        known.selectExpr("user_id", "item", "double(null) as score"),
+    ]
+    tasks = tasks_for(events.sparkSession, 3 * totals["pairs"] + 2 * k * charts["wanted"])
+    best = per_key(union_all(offers), ["user_id"], tasks, best_unheard, hot_keys(heard, ["user_id"], tasks))
+    return names.join(materialize(best, "best"), ["item"]).select("user_id", "rank", "artist", "score")
 
 
 def next_songs(steps: DataFrame) -> DataFrame:
@@ -67,11 +80,11 @@ def _chart_offers(users: DataFrame, artists: DataFrame, chart: str, k: int) -> D
     entries = artists.selectExpr("*", f"{chart} as chart")
     charts = with_position(entries, ["chart", F.desc("listeners"), "artist"], "place")
     extents = summarize(charts, ["chart"], top="min(place)", bottom="max(place)")
-    wanted = lookup(users.selectExpr("user_id", "known", f"{chart} as chart"), extents, ["chart"])
+    wanted = lookup(users.selectExpr("*", f"{chart} as chart"), extents, ["chart"])
     # Two expansions, so that no row holds all the places of a user who has heard nearly everyone.
-    stretches = wanted.selectExpr("user_id", "top", f"least(top + known + {k - 1}, bottom) as last").selectExpr(
+    stretches = wanted.selectExpr("*", f"least(top + known + {k - 1}, bottom) as last").selectExpr(
         "*", f"explode(sequence(top, last, {_RANKS_PER_ROW})) as first"
     )
     stretch = f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))"
-    places = stretches.selectExpr("user_id", f"explode({stretch}) as place")
-    return lookup(places, charts, ["place"]).select("user_id", *artists.columns)
+    places = stretches.selectExpr("user_id", "known", "all_known", f"explode({stretch}) as place")
+    return lookup(places, charts.select("place", "item", "share", "listeners"), ["place"])

@@ -150,7 +150,8 @@ def _between_communities(links: DataFrame, labels: DataFrame) -> DataFrame:
 def _with_loops(links: DataFrame) -> tuple[DataFrame, float]:
     """Add up parallel links and give each node a loop, to see its own community by. Also returns the total weight."""
     looped = links.selectExpr("inline(array(struct(src, dst, weight), struct(src, src as dst, 0 as weight)))")
-    links = summarize(looped, ["src", "dst"], weight="sum(weight)")
+    # A node's links are stored together, so that every turn adds them up before its shuffle. Spark splits a hub's.
+    links = summarize(looped, ["src", "dst"], weight="sum(weight)").hint("rebalance", "src")
     links, sums = materialize_with(links, "links", total="sum(weight)")
     return links, float(sums["total"] or 0)
 
