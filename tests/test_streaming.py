@@ -123,13 +123,16 @@ def test_events_are_shuffled_once_on_their_way_to_the_table(spark, monkeypatch):
     monkeypatch.setattr("tunehouse.warehouse.write_rows", measured)
     rows = [made_up.event(ts=number * DAY_MS // 20, session_id=number) for number in range(100)]
     deliveries = [made_up.events_frame(spark, part) for part in (rows[:50], rows[45:])]
-    assert replay(ingest.EventDeduplicator(Warehouse.scratch(spark)), deliveries).count() == 100
+    job = ingest.EventDeduplicator(Warehouse.scratch(spark))
+    job.tidy_every = 100
+    assert replay(job, deliveries).count() == 100
     assert shuffled == [50, 55 + 5]
 
 
 def test_one_huge_session_is_deduplicated_by_many_tasks(spark, cluster_plans):
     rows = [made_up.event(user_id=1, session_id=1, ts=min(number, 199)) for number in range(400)]
     job = ingest.EventDeduplicator(Warehouse.scratch(spark))
+    job.tidy_every = 100
     assert_rows(replay(job, [made_up.events_frame(spark, rows)] * 2).select("ts"), [(ts,) for ts in range(200)])
     assert job.warehouse.files(ingest.UNIQUE_EVENTS).count() == 4
 

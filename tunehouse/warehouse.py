@@ -206,13 +206,7 @@ class Warehouse:
             _remove_own_replaced_parts(*self._open(table))
 
     def overwrite(
-        self,
-        table: Table,
-        rows: DataFrame,
-        batch: str | None = None,
-        strict: bool = False,
-        hot: HotKeys | None = None,
-        redistribute: bool = True,
+        self, table: Table, rows: DataFrame, batch: str | None = None, strict: bool = False, hot: HotKeys | None = None
     ) -> Written:
         """Replace the table with `rows`, matched to the columns by name. It forgets the labels of earlier writes.
 
@@ -223,7 +217,7 @@ class Warehouse:
         rows = _labelled(table, rows, batch, keep_identity=True)
         table = self._new_declaration(table)
         with self._pending(table) as version:
-            written = self._write(table, rows, version / _write_folder(batch), 0, hot, redistribute)
+            written = self._write(table, rows, version / _write_folder(batch), 0, hot)
             if strict and written.nulls:
                 raise RequiredValueMissing(f"{table.name} is left as it was, because of nulls in {written.nulls}")
             version.write(_DECLARATION, table.to_json().encode())
@@ -239,17 +233,19 @@ class Warehouse:
         If the table already holds a write labelled `batch`, nothing is added and the result is None. The work does not
         depend on the number of earlier writes. Without `redistribute`, each partition of `rows` goes to one writer.
         """
+        if not redistribute:
+            self.create(table)
         batch, version = batch or new_label(), self._current(table.name)
         stored = _declaration(version)
         if not stored:
-            return self.overwrite(table, rows.selectExpr(*table.data_columns), batch, redistribute=redistribute)
+            return self.overwrite(table, rows.selectExpr(*table.data_columns), batch)
         if _holds(version, batch):
             log.info("%s: batch %s is already stored", table.name, batch)
             return None
         with self._pending(table) as pending:
             widened = stored.with_fields(table.with_decimals(self.decimals).fields)
             rows = _labelled(table, rows, batch)
-            written = self._write(widened, rows, pending, _next_id(version), redistribute=redistribute)
+            written = self._write(widened, rows, pending, _next_id(version), None, redistribute)
             if not written.rows:
                 pending.remove()
                 (version / "_labels").write(batch)
